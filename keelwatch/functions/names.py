@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,11 +22,13 @@ def has_keyword(name: ColumnLike, keywords: Sequence[str] = SERVICE_KEYWORDS, wh
 
     With ``whole_words`` a keyword counts only where no letter stands directly before or after it.
     """
-    never = "(?!)"
-    pattern = "|".join(re.escape(keyword.upper()) for keyword in keywords) or never
-    if whole_words:
-        pattern = rf"(?<!\p{{L}})(?:{pattern})(?!\p{{L}})"
-    return F.upper(column(name)).rlike(pattern)
+    name, keywords = F.upper(column(name)), [keyword.upper() for keyword in keywords]
+    if not keywords:
+        return F.when(name.isNotNull(), False)
+    anywhere = reduce(or_, map(name.contains, keywords))
+    if not whole_words:
+        return anywhere
+    return anywhere & name.rlike(rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, keywords))})(?!\p{{L}})")
 
 
 def keywords_in(name: ColumnLike, keywords: Sequence[str] = SERVICE_KEYWORDS) -> Column:

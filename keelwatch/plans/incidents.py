@@ -26,14 +26,13 @@ FROM incidents
 _AROUND_REPORT_SQL = "ts BETWEEN reported_ts - INTERVAL 10 MINUTE AND reported_ts + INTERVAL 10 MINUTE"
 
 
-def typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents, with their vessels read as numbers."""
+def _typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.type_incidents(load_table(spark, data_dir, "incidents"))
 
 
 def incident_reconstruction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How close each incident's two vessels came, and when. Their tracks are written to ``incident_tracks``."""
-    reported = typed_incidents(spark, data_dir)
+    reported = _typed_incidents(spark, data_dir)
     tracks = incidents.incident_tracks(reported, valid_pings(spark, data_dir, through="lon"))
     tracks = materialize(tracks.select("incident_id", "mmsi", "ts", "lat", "lon", "side"))
     replace_partitions(tracks, f"{output_dir or fresh_path(spark, 'incidents')}/incident_tracks", "side")
@@ -65,7 +64,7 @@ def _bystanders_sql(in_time: str) -> str:
 
 def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other vessels that were within two miles of each incident when it happened."""
-    return incidents.witnesses(typed_incidents(spark, data_dir), vessel_fixes(spark, data_dir, through="lon"))
+    return incidents.witnesses(_typed_incidents(spark, data_dir), vessel_fixes(spark, data_dir, through="lon"))
 
 
 INCIDENT_WITNESSES_SQL = f"""
@@ -76,7 +75,7 @@ FROM ({_bystanders_sql(_AROUND_REPORT_SQL)}) WHERE distance_nm <= 2 GROUP BY inc
 
 def incident_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon a rescue, patrol, pilot or tug vessel reached each incident."""
-    return incidents.responders(typed_incidents(spark, data_dir), vessel_fixes(spark, data_dir, through="ship_name"))
+    return incidents.responders(_typed_incidents(spark, data_dir), vessel_fixes(spark, data_dir, through="ship_name"))
 
 
 INCIDENT_RESPONDERS_SQL = f"""

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.functions.clock import instant
 from keelwatch.models import TEST_FROM, anomaly, classifier, forecast, incident_verdict, lanes, ship_type
-from keelwatch.plans.incidents import typed_incidents
+from keelwatch.operators.incidents import type_incidents
 from keelwatch.plans.pings import stored_search_pings, valid_pings, vessel_fixes
 from keelwatch.sources.files import exists
 from keelwatch.sources.scratch import fresh_path, materialize
+from keelwatch.sources.tables import load_table
 
 
 def _model_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -35,8 +36,8 @@ def incident_verdict_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """A predicted verdict for every incident, learned from the labelled ones by how their vessels moved."""
-    pings = valid_pings(spark, data_dir, through="sog")
-    examples = incident_verdict.examples(typed_incidents(spark, data_dir), pings, test_from)
+    incidents = type_incidents(load_table(spark, data_dir, "incidents"))
+    examples = incident_verdict.examples(incidents, valid_pings(spark, data_dir, through="sog"), test_from)
     return _classify(examples, _model_path(spark, output_dir, "verdict")).drop("label")
 
 

@@ -26,6 +26,11 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files from any path as one of the tables of :data:`SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables of :data:`SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the tables from its place in a data folder."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
