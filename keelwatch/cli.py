@@ -72,7 +72,7 @@ def _backfill(args: Namespace) -> None:
 def _archive(args: Namespace) -> None:
     """Store raw reports as fixes by day, and quarantine the rejected ones."""
     reports = _reports(build_session(), args)
-    archive.quarantine(reports, args.output_dir)
+    archive.quarantine(reports, args.output_dir, source=args.data_path)
     archive.store_fixes(reports, args.output_dir)
 
 
@@ -96,7 +96,7 @@ def _stream(args: Namespace) -> None:
     spark, start = build_session(), STREAMS[args.stream]
     areas = read_table(spark, args.areas, "watch_areas") if args.areas else None
     output = StreamOutput(args.output_dir, args.interval)
-    start(read_feed(spark, args.data_path), output=output, **_accepted(start, search=args.search, areas=areas)).wait()
+    start(read_feed(spark, args.data_path), output, **_accepted(start, search=args.search, areas=areas)).wait()
 
 
 def _query(args: Namespace) -> None:

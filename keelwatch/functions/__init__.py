@@ -1,15 +1,38 @@
-"""Column expressions built from Spark's own functions, so that they run in generated JVM code."""
+"""Column expressions built from Spark's own functions, so that they run in generated JVM code.
+
+Formulas that nearly every query uses are written as SQL text and parsed once. Spelling them with
+``Column`` operators costs several calls into the JVM per operator, about a second per query.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str | float
+# An argument of a formula: a column name, a SQL expression or a number.
+Operand = str | float
+
+ColumnLike = Column | Operand
+
+
+def sql(value: Operand) -> str:
+    """An operand as SQL text that can stand next to any operator."""
+    if isinstance(value, Column):
+        raise TypeError("give the name of a column or a SQL expression, not a Column")
+    return f"({float(value)!r}D)" if isinstance(value, float) else f"({value})"
 
 
 def column(value: ColumnLike) -> Column:
-    """Read a string as a column name and a number as a constant."""
+    """An operand as a column."""
     if isinstance(value, Column):
         return value
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+    return F.expr(value) if isinstance(value, str) else F.lit(value)
+
+
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that filters will test.
+
+    The optimizer moves filters below a projection by pasting its expression into every comparison,
+    which would parse a latitude five times. It cannot do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

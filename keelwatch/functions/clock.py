@@ -12,86 +12,100 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keelwatch.config import Period
-from keelwatch.functions import ColumnLike, column
+from keelwatch.functions import Operand, sql
 
 MICROS_PER_SECOND = 1_000_000
 HOUR_S = 3600
 DAY_S = 86_400
 
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND_S = 1 / MICROS_PER_SECOND
+
+def _instant(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
+
+
+def _interval(amount_s: float) -> str:
+    return f"INTERVAL '{amount_s:.6f}' SECOND"
+
+
+_EPOCH = _instant(datetime(1970, 1, 1))
+_FIRST_DAY = _instant(datetime.min)
+_MICROSECOND = _interval(1 / MICROS_PER_SECOND)
 
 
 def instant(moment: datetime) -> Column:
     """A constant ``timestamp_ntz``."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+    return F.expr(_instant(moment))
 
 
-def seconds(amount: float) -> Column:
-    """A constant interval, to add to a timestamp or to compare with the difference of two."""
-    return F.expr(f"INTERVAL '{amount:.6f}' SECOND")
+def shifted(ts: str, by_s: float) -> str:
+    """SQL for the time that lies ``by_s`` seconds later."""
+    return f"({sql(ts)} + {_interval(by_s)})"
 
 
-def within_period(ts: ColumnLike, period: Period) -> Column:
+def within_period(ts: str, period: Period) -> Column:
     """Whether the time lies in the period, ends included."""
-    return column(ts).between(instant(period.start), instant(period.end))
+    return F.expr(f"{sql(ts)} BETWEEN {_instant(period.start)} AND {_instant(period.end)}")
 
 
-def micros_between(earlier: ColumnLike, later: ColumnLike) -> Column:
+def micros_between(earlier: str, later: str) -> Column:
     """The exact number of microseconds from one time to another."""
-    return F.call_function("div", column(later) - column(earlier), seconds(_MICROSECOND_S))
+    return F.expr(f"({sql(later)} - {sql(earlier)}) DIV {_MICROSECOND}")
 
 
-def seconds_between(earlier: ColumnLike, later: ColumnLike) -> Column:
+def seconds_between(earlier: str, later: str) -> Column:
     """The seconds from one time to another, with their fraction."""
     return micros_between(earlier, later) / MICROS_PER_SECOND
 
 
-def epoch_micros(ts: ColumnLike) -> Column:
+def epoch_micros(ts: str) -> Column:
     """Microseconds since 1970."""
-    return micros_between(instant(_EPOCH), ts)
+    return micros_between(_EPOCH, ts)
 
 
-def from_epoch_micros(micros: ColumnLike) -> Column:
+def from_epoch_micros(micros: Operand) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return instant(_EPOCH) + seconds(_MICROSECOND_S) * column(micros)
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * {sql(micros)}")
 
 
-def time_slot(ts: ColumnLike, width_s: float) -> Column:
+def time_slot(ts: str, width_s: float) -> Column:
     """The number of the slot of ``width_s`` seconds that holds the time.
 
     Slots count from the first day of the calendar, so they are never negative, and they align
     with the clock for every width that divides a day.
     """
-    return F.call_function("div", column(ts) - instant(datetime.min), seconds(width_s))
+    return F.expr(_slot(ts, width_s))
+
+
+def _slot(ts: str, width_s: float) -> str:
+    return f"({sql(ts)} - {_FIRST_DAY}) DIV {_interval(width_s)}"
 
 
-def slots_spanned(first: ColumnLike, last: ColumnLike, width_s: float) -> Column:
+def slots_spanned(first: str, last: str, width_s: float) -> Column:
     """The array of all slots from that of ``first`` to that of ``last``."""
     return F.sequence(time_slot(first, width_s), time_slot(last, width_s))
 
 
-def slot_start(slot: ColumnLike, width_s: float) -> Column:
+def slot_start(slot: str, width_s: float) -> Column:
     """The time at which a slot of :func:`time_slot` begins."""
-    return instant(datetime.min) + seconds(width_s) * column(slot)
+    return F.expr(f"{_FIRST_DAY} + {_interval(width_s)} * {sql(slot)}")
 
 
-def hour_start(ts: ColumnLike) -> Column:
+def hour_start(ts: str) -> Column:
     """The time cut to its clock hour."""
-    return slot_start(time_slot(ts, HOUR_S), HOUR_S)
+    return slot_start(_slot(ts, HOUR_S), HOUR_S)
 
 
-def whole_second(ts: ColumnLike) -> Column:
+def whole_second(ts: str) -> Column:
     """The time without its fraction of a second."""
-    return slot_start(time_slot(ts, 1), 1)
+    return slot_start(_slot(ts, 1), 1)
 
 
-def day_of(ts: ColumnLike) -> Column:
+def day_of(ts: str) -> Column:
     """The calendar day."""
-    return column(ts).cast("date")
+    return F.expr(f"CAST({ts} AS DATE)")
 
 
-def time_text(ts: ColumnLike) -> Column:
+def time_text(ts: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, followed by six decimals only if the time has a fraction."""
-    text = column(ts).cast("string")
+    text = F.expr(f"CAST({ts} AS STRING)")
     return F.when(text.contains("."), F.rpad(text, len("yyyy-MM-dd HH:mm:ss.SSSSSS"), "0")).otherwise(text)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+"|")*+),'
 
 
-def split_fields(line: Column) -> Column:
-    """The array of a line's fields, split at commas outside double quotes, without enclosing quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+def split_fields(line: str) -> Column:
+    """The array of a line's fields, split at commas outside double quotes. Fields keep their quotes."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(F.contains(line, F.lit('"')), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
-    is_enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(is_enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_at(fields: str, position: str) -> str:
+    """SQL for the text of the field at a position, counted from 1, without enclosing quotes; null if it is missing."""
+    field = f"get({fields}, {position} - 1)"
+    is_enclosed = f"""startswith({field}, '"') AND endswith({field}, '"') AND length({field}) > 1"""
+    return f"""IF({is_enclosed}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keelwatch.config import CELL_DEG, Area
-from keelwatch.functions import ColumnLike, column
+from keelwatch.functions import Operand, sql
 
 # The mean radius of the Earth, the length of a nautical mile, and the navigator's rule that a
 # mile is one minute of latitude. On this sphere a degree is slightly more than 60 miles.
@@ -18,53 +18,53 @@ METRES_PER_NM = 1852.0
 NM_PER_DEGREE = 60.0
 
 
-def haversine_nm(lat_a: ColumnLike, lon_a: ColumnLike, lat_b: ColumnLike, lon_b: ColumnLike) -> Column:
+def haversine_nm(lat_a: Operand, lon_a: Operand, lat_b: Operand, lon_b: Operand) -> Column:
     """The great-circle distance between two positions; null if any coordinate is null."""
-    lat_a, lon_a, lat_b, lon_b = map(column, (lat_a, lon_a, lat_b, lon_b))
-    shrink = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    half_chord = F.sqrt(_haversine(lat_b - lat_a) + shrink * _haversine(lon_b - lon_a))
-    # Rounding can lift the half chord of antipodes above 1. As least() skips nulls, the cap is
-    # made null along with the coordinates.
-    cap = (lat_a + lon_a + lat_b + lon_b) * 0.0 + 1.0
-    return F.asin(F.least(half_chord, cap)) * (2 * EARTH_RADIUS_NM)
+    lat_a, lon_a, lat_b, lon_b = map(sql, (lat_a, lon_a, lat_b, lon_b))
+    shrink = f"cos(radians({lat_a})) * cos(radians({lat_b}))"
+    half_chord = f"sqrt({_haversine(lat_a, lat_b)} + {shrink} * {_haversine(lon_a, lon_b)})"
+    # Rounding can lift the half chord of antipodes above 1, where the arc sine is not a number.
+    return F.expr(f"nanvl(asin({half_chord}), pi() / 2) * {sql(2 * EARTH_RADIUS_NM)}")
 
 
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(F.radians(angle) * 0.5), 2.0)
+def _haversine(start: str, end: str) -> str:
+    return f"pow(sin(radians({end} - {start}) * 0.5D), 2D)"
 
 
-def on_globe(lat: ColumnLike, lon: ColumnLike) -> Column:
+def on_globe(lat: str, lon: str) -> Column:
     """Whether both coordinates are in range; NaN is not."""
-    return column(lat).between(-90, 90) & column(lon).between(-180, 180)
+    return F.expr(f"{lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180")
 
 
-def wrap_longitude(lon: ColumnLike) -> Column:
-    """Bring a longitude, or a difference of two, from at most one turn away into [-180, 180)."""
-    lon = column(lon)
-    return F.when(lon >= 180, lon - 360).when(lon < -180, lon + 360).otherwise(lon)
+def wrap_longitude(lon: str) -> str:
+    """SQL that brings a longitude, or a difference of two, from at most one turn away into [-180, 180)."""
+    lon = sql(lon)
+    return f"CASE WHEN {lon} >= 180 THEN {lon} - 360 WHEN {lon} < -180 THEN {lon} + 360 ELSE {lon} END"
 
 
-def midpoint(lat_a: ColumnLike, lon_a: ColumnLike, lat_b: ColumnLike, lon_b: ColumnLike) -> tuple[Column, Column]:
+def midpoint(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> tuple[Column, Column]:
     """The mean latitude and the mean longitude of two nearby positions, also across the 180th meridian."""
-    lon_a, lon_b = column(lon_a), column(lon_b)
-    mean_lon = (lon_a + lon_b) / 2
-    mid_lon = F.when(F.abs(lon_a - lon_b) > 180, wrap_longitude(mean_lon + 180)).otherwise(mean_lon)
-    return (column(lat_a) + column(lat_b)) / 2, mid_lon
+    mean_lon = f"({lon_a} + {lon_b}) / 2"
+    mid_lon = f"IF(abs({lon_a} - {lon_b}) > 180, {wrap_longitude(f'{mean_lon} + 180')}, {mean_lon})"
+    return F.expr(f"({lat_a} + {lat_b}) / 2"), F.expr(mid_lon)
 
 
-def grid_cell(lat: ColumnLike = "lat", lon: ColumnLike = "lon", cell_deg: float = CELL_DEG) -> dict[str, Column]:
+def grid_cell(lat: str = "lat", lon: str = "lon", cell_deg: float = CELL_DEG) -> dict[str, Column]:
     """The columns ``cell_lat`` and ``cell_lon`` of a position on a grid of ``cell_deg`` degrees."""
     return {
-        "cell_lat": F.floor(column(lat) / cell_deg).cast("int"),
-        "cell_lon": F.floor(column(lon) / cell_deg).cast("int"),
+        "cell_lat": F.expr(f"CAST(floor({lat} / {sql(cell_deg)}) AS INT)"),
+        "cell_lon": F.expr(f"CAST(floor({lon} / {sql(cell_deg)}) AS INT)"),
     }
 
 
-def earth_centred(lat: ColumnLike, lon: ColumnLike) -> tuple[Column, Column, Column]:
-    """The position as x, y and z miles from the Earth's centre: coordinates with no seam or pole."""
-    lat, lon = F.radians(column(lat)), F.radians(column(lon))
-    from_axis = F.cos(lat) * EARTH_RADIUS_NM
-    return from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_NM
+def earth_centred(lat: str, lon: str) -> tuple[str, str, str]:
+    """SQL for the position as x, y and z miles from the Earth's centre: coordinates with no seam or pole."""
+    radius = sql(EARTH_RADIUS_NM)
+    return (
+        f"{radius} * cos(radians({lat})) * cos(radians({lon}))",
+        f"{radius} * cos(radians({lat})) * sin(radians({lon}))",
+        f"{radius} * sin(radians({lat}))",
+    )
 
 
 class Box(NamedTuple):
@@ -75,11 +75,11 @@ class Box(NamedTuple):
     west: float
     east: float
 
-    def holds(self, lat: ColumnLike = "lat", lon: ColumnLike = "lon") -> Column:
+    def holds(self, lat: str = "lat", lon: str = "lon") -> Column:
         """Whether the position is inside. The limits are constants, so scans can skip data by them."""
-        past_west, before_east = column(lon) >= self.west, column(lon) <= self.east
-        in_longitude = past_west & before_east if self.west <= self.east else past_west | before_east
-        return column(lat).between(self.south, self.north) & in_longitude
+        south, north, west, east = map(sql, self)
+        both_or_either = "AND" if self.west <= self.east else "OR"
+        return F.expr(f"{lat} BETWEEN {south} AND {north} AND ({lon} >= {west} {both_or_either} {lon} <= {east})")
 
 
 def bounding_box(area: Area) -> Box:

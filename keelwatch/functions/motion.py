@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelwatch.functions import ColumnLike, column
+from keelwatch.functions import Operand, column, sql
 from keelwatch.functions.geo import NM_PER_DEGREE, wrap_longitude
 
 
@@ -20,7 +20,7 @@ class Vector(NamedTuple):
     @classmethod
     def named(cls, prefix: str) -> Vector:
         """The vector that :meth:`columns` stored under this prefix."""
-        return cls(F.col(f"{prefix}_east"), F.col(f"{prefix}_north"))
+        return cls(column(f"{prefix}_east"), column(f"{prefix}_north"))
 
     def columns(self, prefix: str) -> dict[str, Column]:
         """The two components, ready for ``withColumns``."""
@@ -43,28 +43,27 @@ class Vector(NamedTuple):
         return F.sqrt(self.dot(self))
 
 
-def is_course(cog: ColumnLike) -> Column:
+def is_course(cog: str) -> Column:
     """Whether a reported course is one; transponders send 360 for unknown."""
-    return (column(cog) >= 0) & (column(cog) < 360)
+    return F.expr(f"{cog} >= 0 AND {cog} < 360")
 
 
-def course_difference(cog_a: ColumnLike, cog_b: ColumnLike) -> Column:
+def course_difference(cog_a: str, cog_b: str) -> Column:
     """The smaller angle between two courses, from 0 to 180 degrees."""
-    apart = F.abs(column(cog_a) - column(cog_b))
-    return F.least(apart, 360 - apart)
+    apart = f"abs({cog_a} - {cog_b})"
+    return F.expr(f"least({apart}, 360 - {apart})")
 
 
-def velocity(sog: ColumnLike, cog: ColumnLike) -> Vector:
+def velocity(sog: Operand, cog: str) -> Vector:
     """The velocity of a vessel with this speed and course."""
-    course = F.radians(column(cog))
-    return Vector(column(sog) * F.sin(course), column(sog) * F.cos(course))
+    return Vector(F.expr(f"{sql(sog)} * sin(radians({cog}))"), F.expr(f"{sql(sog)} * cos(radians({cog}))"))
 
 
-def offset(lat_a: ColumnLike, lon_a: ColumnLike, lat_b: ColumnLike, lon_b: ColumnLike) -> Vector:
+def offset(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Vector:
     """Where position b lies as seen from position a."""
-    lat_a, lon_a, lat_b, lon_b = map(column, (lat_a, lon_a, lat_b, lon_b))
-    shrink = F.cos(F.radians((lat_a + lat_b) / 2))
-    return Vector(wrap_longitude(lon_b - lon_a) * NM_PER_DEGREE * shrink, (lat_b - lat_a) * NM_PER_DEGREE)
+    shrink = f"cos(radians(({lat_a} + {lat_b}) / 2))"
+    east = f"{wrap_longitude(f'{lon_b} - {lon_a}')} * {sql(NM_PER_DEGREE)} * {shrink}"
+    return Vector(F.expr(east), F.expr(f"({lat_b} - {lat_a}) * {sql(NM_PER_DEGREE)}"))
 
 
 def time_to_closest(apart: Vector, closing: Vector) -> Column:

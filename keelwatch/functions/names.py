@@ -25,7 +25,7 @@ def has_keyword(name: ColumnLike, keywords: Sequence[str] = SERVICE_KEYWORDS, wh
     name, keywords = F.upper(column(name)), [keyword.upper() for keyword in keywords]
     if not keywords:
         return F.when(name.isNotNull(), False)
-    anywhere = reduce(or_, map(name.contains, keywords))
+    anywhere = reduce(or_, (F.contains(name, F.lit(keyword)) for keyword in keywords))
     if not whole_words:
         return anywhere
     return anywhere & name.rlike(rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, keywords))})(?!\p{{L}})")

@@ -1,4 +1,4 @@
-"""Read numbers and times from text. Unreadable text gives null, with ANSI mode on or off.
+"""Read numbers and times from text columns. Unreadable text gives null, with ANSI mode on or off.
 
 Spark's casts accept more than position reports may hold ("NaN", "1d", "2021-1-3"), and a failing
 ``try_cast`` costs an exception. A pattern in front of each cast settles both.
@@ -6,12 +6,9 @@ Spark's casts accept more than position reports may hold ("NaN", "1d", "2021-1-3
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelwatch.functions import ColumnLike, column
 from keelwatch.functions.clock import from_epoch_micros
 
 _WHOLE_NUMBER = r"^ *+[+-]?+[0-9]++ *+\z"
@@ -27,29 +24,27 @@ _ISO_PLAIN = rf"^ *+{_ISO_DATE}(?:{_ISO_CLOCK})?+ *+\z"
 _ISO_OFFSET = rf"^ *+{_ISO_DATE}{_ISO_CLOCK}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}}) *+\z"
 
 
-def whole_number(text: ColumnLike) -> Column:
+def _has_form(text: str, pattern: str) -> Column:
+    return F.regexp_like(text, F.lit(pattern))
+
+
+def whole_number(text: str) -> Column:
     """Optionally signed digits that fit 64 bits, with any spaces around them."""
-    text = column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    return F.when(_has_form(text, _WHOLE_NUMBER), F.expr(f"try_cast({text} AS BIGINT)"))
 
 
-def decimal_number(text: ColumnLike) -> Column:
+def decimal_number(text: str) -> Column:
     """A finite number with optional sign, point and exponent, with any spaces around it."""
-    text = column(text)
-    value = text.try_cast("double")
-    # Only an exponent or hundreds of digits can overflow, so other text is converted just once.
-    cannot_overflow = (F.octet_length(text) < 300) & ~text.contains("e") & ~text.contains("E")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (cannot_overflow | (F.abs(value) < math.inf)), value)
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    finite = F.expr(f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)")
+    return F.when(_has_form(text, _DECIMAL_NUMBER), finite)
 
 
-def report_time(text: ColumnLike) -> Column:
+def report_time(text: str) -> Column:
     """A day-first or ISO time as UTC without a zone; a date alone means its midnight."""
-    text = column(text)
-    year_first = F.concat(
-        F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)), text.substr(11, 9)
-    )
+    year_first = f"concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', left({text}, 2), substr({text}, 11, 9))"
     return (
-        F.when(text.rlike(_DAY_FIRST), year_first.try_cast("timestamp_ntz"))
-        .when(text.rlike(_ISO_PLAIN), text.try_cast("timestamp_ntz"))
-        .when(text.rlike(_ISO_OFFSET), from_epoch_micros(F.unix_micros(text.try_cast("timestamp_ltz"))))
+        F.when(_has_form(text, _DAY_FIRST), F.expr(f"try_cast({year_first} AS TIMESTAMP_NTZ)"))
+        .when(_has_form(text, _ISO_PLAIN), F.expr(f"try_cast({text} AS TIMESTAMP_NTZ)"))
+        .when(_has_form(text, _ISO_OFFSET), from_epoch_micros(f"unix_micros(try_cast({text} AS TIMESTAMP_LTZ))"))
     )

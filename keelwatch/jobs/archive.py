@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,18 @@ def read_fixes(spark: SparkSession, archive_dir: str, period: Period) -> DataFra
     return days.where(within_period("ts", period)).select(*PING_COLUMNS)
 
 
-def quarantine(reports: DataFrame, archive_dir: str) -> DataFrame:
-    """Store the rejected text reports by their ``reason``, in place of earlier ones, and return that table."""
-    schema = f"{SCHEMAS['ais_reports']}, reason string"
-    table = StoredTable(reports.sparkSession, f"{archive_dir}/quarantine", schema, "reason")
-    table.replace(rejected_reports(reports.select(*REPORT_COLUMNS)))
-    return table.read()
+def quarantine(reports: DataFrame, archive_dir: str, source: str) -> DataFrame:
+    """Store the rejected text reports with their ``reason``, and return them as stored.
+
+    ``source`` says where the reports came from, such as their folder. They replace the earlier
+    rejects of that source, and of no other.
+    """
+    schema = f"{SCHEMAS['ais_reports']}, reason string, source string, source_id string"
+    table = StoredTable(reports.sparkSession, f"{archive_dir}/quarantine", schema, "source_id")
+    source_id = uuid.uuid5(uuid.NAMESPACE_URL, source).hex
+    rejected = rejected_reports(reports.select(*REPORT_COLUMNS))
+    table.replace(rejected.withColumns({"source": F.lit(source), "source_id": F.lit(source_id)}))
+    return table.read().where(F.col("source_id") == source_id).select(*rejected.columns)
 
 
 def store_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.functions.names import or_else
 from keelwatch.operators import report
-from keelwatch.operators.cleaning import narrowed
 from keelwatch.operators.closest import closest_approach
-from keelwatch.operators.search import search_pings
+from keelwatch.operators.search import stored_search_pings
 from keelwatch.sources import files
 from keelwatch.sources.scratch import materialize
 from keelwatch.sources.stored import replace_partitions
@@ -35,9 +34,9 @@ class Finding(NamedTuple):
 
 def find(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> Finding:
     """Search valid pings. The input is scanned once, and everything later reads the much smaller search pings."""
-    searched = search_pings(narrowed(pings, "ship_name"), search).select("mmsi", "ts", "lat", "lon", "ship_name")
-    searched = materialize(searched)
-    return Finding(materialize(report.as_events(closest_approach(searched, search.cell_deg))), searched)
+    searched = stored_search_pings(pings, search, "ship_name")
+    event = report.as_events(closest_approach(searched, search.cell_deg))
+    return Finding(pings.sparkSession.createDataFrame(event.toArrow(), event.schema), searched)
 
 
 def write_summary(lines: DataFrame, output_dir: str) -> None:
@@ -54,7 +53,7 @@ def write_summary(lines: DataFrame, output_dir: str) -> None:
 
 
 def write_map(event: DataFrame, layers: DataFrame, output_dir: str) -> None:
-    """Write the event's eight layers to ``collision_map.geojson``, and a page that shows them to ``collision_map.html``."""
+    """Write the event's eight layers to ``collision_map.geojson``, and as a web page to ``collision_map.html``."""
     features = [row.feature for row in sorted(report.map_features(event, layers).collect())]
     if not features:
         return
@@ -79,8 +78,6 @@ def run(pings: DataFrame, output_dir: str, search: Search = DEFAULT_SEARCH, full
         replace_partitions(tracks, f"{output_dir}/tracks", "side")
         write_map(event, report.map_layers(event, tracks), output_dir)
 
-    lengths = tracks.groupBy("mmsi").count()
-    for side in "ab":
-        event = event.join(lengths.toDF(f"mmsi_{side}", f"points_{side}"), f"mmsi_{side}")
-        event = event.withColumn(f"name_{side}", or_else(f"name_{side}"))
-    return event.select(*report.EVENT_COLUMNS, "points_a", "points_b")
+    points = dict(tracks.groupBy(F.lower("side")).count().collect())
+    names = {f"name_{side}": or_else(f"name_{side}") for side in "ab"}
+    return event.withColumns(names | {f"points_{side}": F.lit(points.get(side)).cast("bigint") for side in "ab"})

@@ -94,5 +94,6 @@ def report_accuracy(scored: DataFrame) -> float | None:
     if not examples:
         log.warning("No test examples, so the accuracy is unknown")
         return None
-    log.info("Test accuracy %.3f on %d examples; the commonest label has %.3f", right / examples, examples, commonest / examples)
-    return right / examples
+    accuracy = right / examples
+    log.info("Test accuracy %.3f on %d examples; commonest label %.3f", accuracy, examples, commonest / examples)
+    return accuracy

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import LEG_GAP_S, TRANSIT_KNOTS
-from keelwatch.functions.clock import HOUR_S, seconds, seconds_between
+from keelwatch.functions.clock import HOUR_S, seconds_between, shifted
 from keelwatch.functions.geo import NM_PER_DEGREE, haversine_nm
 from keelwatch.functions.motion import Vector, is_course, offset, velocity
 from keelwatch.operators.timeline import with_recent_previous
@@ -65,8 +65,7 @@ def _with_terms(fixes: DataFrame) -> DataFrame:
 
 def _outcomes(fixes: DataFrame) -> DataFrame:
     """Each position under the time at which it was five minutes ahead."""
-    asked_at = (F.col("ts") - seconds(HORIZON_S)).alias("ts")
-    return fixes.select("mmsi", asked_at, F.col("lat").alias("true_lat"), F.col("lon").alias("true_lon"))
+    return fixes.selectExpr("mmsi", f"{shifted('ts', -HORIZON_S)} AS ts", "lat AS true_lat", "lon AS true_lon")
 
 
 def train(fixes: DataFrame, model_path: str) -> list[float]:
@@ -105,10 +104,9 @@ def score(pings: DataFrame, weights: Sequence[float]) -> DataFrame:
     knots = Vector.named("held")
     for term, weight in zip(_TERMS, weights):
         knots = knots.advanced(Vector.named(term), F.lit(weight))
-    pred_lat, pred_lon = _position_ahead(knots)
     return (
         _with_terms(pings)
-        .withColumns({"pred_lat": pred_lat, "pred_lon": pred_lon})
+        .withColumns(_position_ahead(knots, "pred") | _position_ahead(Vector.named("held"), "baseline"))
         .join(_outcomes(pings), ["ts", "mmsi"], "left")
         .select(
             "mmsi",
@@ -118,15 +116,18 @@ def score(pings: DataFrame, weights: Sequence[float]) -> DataFrame:
             "true_lat",
             "true_lon",
             haversine_nm("pred_lat", "pred_lon", "true_lat", "true_lon").alias("error_nm"),
-            haversine_nm(*_position_ahead(Vector.named("held")), "true_lat", "true_lon").alias("baseline_error_nm"),
+            haversine_nm("baseline_lat", "baseline_lon", "true_lat", "true_lon").alias("baseline_error_nm"),
         )
     )
 
 
-def _position_ahead(knots: Vector) -> tuple[Column, Column]:
+def _position_ahead(knots: Vector, prefix: str) -> dict[str, Column]:
     lat = F.col("lat") + knots.north * (_HORIZON_H / NM_PER_DEGREE)
     lon = F.col("lon") + knots.east * (_HORIZON_H / NM_PER_DEGREE) / F.cos(F.radians("lat"))
-    return F.greatest(F.least(lat, F.lit(90.0)), F.lit(-90.0)), F.pmod(lon + 180, F.lit(360.0)) - 180
+    return {
+        f"{prefix}_lat": F.greatest(F.least(lat, F.lit(90.0)), F.lit(-90.0)),
+        f"{prefix}_lon": F.pmod(lon + 180, F.lit(360.0)) - 180,
+    }
 
 
 def report_error(scored: DataFrame) -> tuple[float, float] | None:

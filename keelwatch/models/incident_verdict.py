@@ -27,12 +27,11 @@ def examples(incidents: DataFrame, pings: DataFrame, test_from: datetime = TEST_
     closeness, conduct = _closeness(tracks), _conduct(tracks)
     measures = [*closeness.columns[1:], *conduct.columns[1:]]
     label = F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict"))
+    split = split_by_time(label, F.col("reported_ts"), test_from)
     return (
         incidents.join(closeness, "incident_id", "left")
         .join(conduct, "incident_id", "left")
-        .select(
-            "incident_id", label.alias("label"), split_by_time(label, F.col("reported_ts"), test_from), feature_array(measures)
-        )
+        .select("incident_id", label.alias("label"), split, feature_array(measures))
     )
 
 
@@ -65,5 +64,8 @@ def _conduct(tracks: DataFrame) -> DataFrame:
         tracks.groupBy("incident_id", "side")
         .agg(*(value.alias(name) for name, value in measures.items()))
         .groupBy("incident_id")
-        .agg(*(F.min(name).alias(f"lower_{name}") for name in measures), *(F.max(name).alias(f"higher_{name}") for name in measures))
+        .agg(
+            *(F.min(name).alias(f"lower_{name}") for name in measures),
+            *(F.max(name).alias(f"higher_{name}") for name in measures),
+        )
     )

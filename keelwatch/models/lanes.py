@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import Area
+from keelwatch.functions import sql
 from keelwatch.functions.geo import NM_PER_DEGREE, wrap_longitude
 from keelwatch.functions.motion import is_course, velocity
 from keelwatch.sources.scratch import materialize
@@ -26,7 +27,10 @@ _SEED = 7
 def lane_vectors(pings: DataFrame, area: Area) -> DataFrame:
     """The pings that have a course, as miles from the area's centre and a weighted direction."""
     miles_per_lon = NM_PER_DEGREE * math.cos(math.radians(area.lat))
-    position = {"east": wrap_longitude(F.col("lon") - area.lon) * miles_per_lon, "north": (F.col("lat") - area.lat) * NM_PER_DEGREE}
+    position = {
+        "east": F.expr(wrap_longitude(f"lon - {sql(area.lon)}")) * miles_per_lon,
+        "north": (F.col("lat") - area.lat) * NM_PER_DEGREE,
+    }
     direction = velocity(COURSE_WEIGHT_NM, "cog").columns("course")
     return pings.where(is_course("cog")).withColumns(position | direction).select("mmsi", "ts", *_AXES)
 
@@ -60,10 +64,10 @@ def load(spark: SparkSession, model_path: str) -> list[list[float]]:
 def score(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Give each vector its nearest ``centre``, that centre's ``cluster_no``, and the distance to it."""
     listed = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
-    squared = F.transform(listed, lambda centre: sum(F.pow(F.col(axis) - centre[at], 2.0) for at, axis in enumerate(_AXES)))
-    least = F.array_min("squared")
+    squared = (" + ".join(f"pow({axis} - {sql(at)}, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
     return (
-        vectors.withColumn("squared", squared)
-        .withColumn("cluster_no", (F.array_position("squared", least) - 1).cast("int"))
-        .select("mmsi", "ts", "cluster_no", F.get(listed, "cluster_no").alias("centre"), F.sqrt(least).alias("centre_distance"))
+        vectors.withColumn("squared", F.array(*map(F.expr, squared)).cast("array<double>"))
+        .withColumn("cluster_no", F.expr("int(array_position(squared, array_min(squared)) - 1)"))
+        .withColumns({"centre": F.get(listed, "cluster_no"), "centre_distance": F.sqrt(F.array_min("squared"))})
+        .select("mmsi", "ts", "cluster_no", "centre", "centre_distance")
     )

@@ -27,7 +27,7 @@ def index_areas(areas: DataFrame) -> DataFrame:
     south, north = F.greatest(lat - half_height, F.lit(-90.0)), F.least(lat + half_height, F.lit(90.0))
     west = F.floor(lon - half_width)
     squares = (
-        areas.where(on_globe(lat, lon) & (radius >= 0) & ~F.isnan(radius))
+        areas.where(on_globe("centre_lat", "centre_lon") & (radius >= 0) & ~F.isnan(radius))
         .select("area_id", lat, lon, radius, "start_ts", "end_ts")
         .withColumn("_square_lat", F.explode(F.sequence(F.floor(south), F.floor(north))))
         .withColumn("_square_lon", F.explode(F.sequence(west, F.least(F.floor(lon + half_width), west + 359))))

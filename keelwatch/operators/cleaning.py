@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import MAX_KNOTS
+from keelwatch.functions import with_costly
 from keelwatch.functions.parsing import decimal_number, report_time, whole_number
+from keelwatch.operators.ranking import first_per_key
 
 REPORT_COLUMNS = ("mmsi", "time_text", "lat", "lon", "sog", "cog", "ship_type", "ship_name", "nav_status")
 PING_COLUMNS = ("mmsi", "ts", "lat", "lon", "sog", "cog", "ship_type", "ship_name", "nav_status")
@@ -20,47 +20,35 @@ PING_COLUMNS = ("mmsi", "ts", "lat", "lon", "sog", "cog", "ship_type", "ship_nam
 PING_ORDER = ("lat", "lon", "sog", "cog", "ship_name", "ship_type", "nav_status")
 
 # A vessel's radio number has nine digits.
-MMSI_RANGE = (100_000_000, 999_999_999)
+IS_MMSI = "mmsi BETWEEN 100000000 AND 999999999"
 
-
-def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value that filters will test.
-
-    The optimizer moves filters below a projection by pasting its expression into every comparison,
-    which would parse a latitude five times. It cannot do so with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+# What a valid ping satisfies, each under the reason that is given when it is the first to fail.
+_CHECKS = {
+    "mmsi_unreadable": "mmsi IS NOT NULL",
+    "time_unreadable": "ts IS NOT NULL",
+    "position_unreadable": "lat IS NOT NULL AND lon IS NOT NULL",
+    "mmsi_range": IS_MMSI,
+    "lat_range": "lat BETWEEN -90 AND 90",
+    "lon_range": "lon BETWEEN -180 AND 180",
+    "sog_range": f"sog IS NULL OR sog BETWEEN 0 AND {MAX_KNOTS}",
+}
 
 
 def type_reports(reports: DataFrame) -> DataFrame:
     """Turn text reports into pings. Unreadable values become null; further columns pass through."""
     # The position comes first: a filter on the area then spares most rows the rest of the parsing.
-    pings = with_parsed(reports, "lat", decimal_number("lat"))
-    pings = with_parsed(pings, "lon", decimal_number("lon"))
-    pings = with_parsed(pings, "sog", decimal_number("sog"))
-    pings = with_parsed(pings, "mmsi", whole_number("mmsi"))
-    pings = with_parsed(pings, "ts", report_time("time_text"))
+    pings = with_costly(reports, "lat", decimal_number("lat"))
+    pings = with_costly(pings, "lon", decimal_number("lon"))
+    pings = with_costly(pings, "sog", decimal_number("sog"))
+    pings = with_costly(pings, "mmsi", whole_number("mmsi"))
+    pings = with_costly(pings, "ts", report_time("time_text"))
     others = [name for name in reports.columns if name not in REPORT_COLUMNS]
     return pings.withColumn("cog", decimal_number("cog")).select(*PING_COLUMNS, *others)
 
 
-def _checks() -> dict[str, Column]:
-    """What a valid ping satisfies, each under the reason that is given when it fails."""
-    mmsi, lat, lon, sog = F.col("mmsi"), F.col("lat"), F.col("lon"), F.col("sog")
-    return {
-        "mmsi_unreadable": mmsi.isNotNull(),
-        "time_unreadable": F.col("ts").isNotNull(),
-        "position_unreadable": lat.isNotNull() & lon.isNotNull(),
-        "mmsi_range": mmsi.between(*MMSI_RANGE),
-        "lat_range": lat.between(-90, 90),
-        "lon_range": lon.between(-180, 180),
-        "sog_range": sog.isNull() | sog.between(0, MAX_KNOTS),
-    }
-
-
 def is_valid() -> Column:
     """Whether a ping has an identity, a time and a position, and nothing physically impossible."""
-    return reduce(and_, _checks().values())
+    return F.expr(" AND ".join(f"({check})" for check in _CHECKS.values()))
 
 
 def valid_pings(reports: DataFrame) -> DataFrame:
@@ -70,13 +58,13 @@ def valid_pings(reports: DataFrame) -> DataFrame:
 
 def judge_reports(reports: DataFrame) -> DataFrame:
     """Every report as a ping, with its text in ``raw`` and the first ``reason`` to reject it, if any."""
-    reason = F.coalesce(*(F.when(~passes, name) for name, passes in _checks().items()))
+    reason = F.coalesce(*(F.when(F.expr(f"NOT ({check})"), name) for name, check in _CHECKS.items()))
     return type_reports(reports.withColumn("raw", F.struct(*reports.columns))).withColumn("reason", reason)
 
 
 def rejected_reports(reports: DataFrame) -> DataFrame:
     """The reports that :func:`valid_pings` leaves out, unchanged, with the ``reason``."""
-    return judge_reports(reports).where(F.col("reason").isNotNull()).select("raw.*", "reason")
+    return judge_reports(reports).where("reason IS NOT NULL").select("raw.*", "reason")
 
 
 def narrowed(pings: DataFrame, through: str) -> DataFrame:
@@ -94,9 +82,5 @@ def ping_order(pings: DataFrame) -> list[Column]:
 
 
 def first_per_instant(pings: DataFrame, keys: Sequence[str] = ("ts", "mmsi")) -> DataFrame:
-    """Keep the first ping in ping order of each vessel and instant: its fix.
-
-    Spark applies the limit of one before the shuffle too, so a flood of copies never travels.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ping_order(pings)))
-    return pings.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    """Keep the first ping in ping order of each vessel and instant: its fix."""
+    return first_per_key(pings, keys, ping_order(pings))

@@ -1,4 +1,4 @@
-"""Who came closest: candidate pairs, the closest of them, and each vessel's nearest neighbours.
+"""Who came closest: the candidate pairs of the grid, and the closest of them.
 
 All functions take search pings (one row per vessel and instant) and read them several times, so
 pass a materialized frame.
@@ -12,56 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.config import CELL_DEG, VICINITY_NM
+from keelwatch.config import CELL_DEG
+from keelwatch.functions import sql
 from keelwatch.functions.geo import EARTH_RADIUS_NM, grid_cell, haversine_nm
-from keelwatch.operators.joins import broadcast_if_small, suffixed, tiled_join
-from keelwatch.operators.proximity import CUBE, RADII_PER_CUBE, in_cube, join_nearby, pairs_within
+from keelwatch.operators.joins import broadcast_if_small, join_sides, tiled_join
+from keelwatch.operators.proximity import in_lowest_shared, pairs_within
+from keelwatch.operators.ranking import first_per_key
 from keelwatch.sources.scratch import materialize
 
 # Closest first; the rest makes the order total.
 CLOSENESS = ("distance_nm", "event_ts", "mmsi_a", "mmsi_b")
 
+# Neighbouring cells meet in square blocks with this many cells to a side.
 _CELLS_PER_BLOCK = 4
-_BOUND_SALTS = 32
-_CROWDED_CUBE = 128
-_RADIUS_STEP = 4
-
-
-def _cell_columns(cell_deg: float) -> int:
-    """The number of cells around the globe."""
-    return 2 * math.ceil(round(180 / cell_deg, 9))
-
-
-def _in_adjacent_cells(cell_deg: float) -> Column:
-    """Whether sides a and b lie in the same or neighbouring cells, also across the 180th meridian."""
-    a, b = (grid_cell(f"lat_{side}", f"lon_{side}", cell_deg) for side in "ab")
-    columns_on = F.pmod(a["cell_lon"] - b["cell_lon"] + 1, F.lit(_cell_columns(cell_deg)))
-    return (F.abs(a["cell_lat"] - b["cell_lat"]) <= 1) & (columns_on <= 2)
+_BLOCK = ("event_ts", "block_lat", "block_lon")
 
-
-def _by_block(cells: DataFrame, cell_deg: float, reach: int) -> DataFrame:
-    """Repeat each row for the blocks of cells that lie within ``reach`` cells of its own."""
-    steps = range(-reach, reach + 1)
-    rows = [F.col("cell_lat") + step for step in steps]
-    columns = [F.pmod(F.col("cell_lon") + step, F.lit(_cell_columns(cell_deg))) for step in steps]
-    for name, indexes in (("block_lat", rows), ("block_lon", columns)):
-        blocks = F.array_distinct(F.array(*(F.floor(index / _CELLS_PER_BLOCK) for index in indexes)))
-        cells = cells.withColumn(name, F.explode(blocks))
-    return cells.drop("cell_lat", "cell_lon")
-
-
-def _join_adjacent(points: DataFrame, cell_deg: float) -> DataFrame:
-    """Every row (``_a``) with every row (``_b``) of the same ``ts`` in its own or a neighbouring cell."""
-    keys = ["ts", "block_lat", "block_lon"]
-    cells = points.withColumns(grid_cell(cell_deg=cell_deg))
-    probes, targets = _by_block(cells, cell_deg, reach=1), _by_block(cells, cell_deg, reach=0)
-    joined = tiled_join(suffixed(probes, "_a", keys), suffixed(targets, "_b", keys), keys)
-    return joined.where(_in_adjacent_cells(cell_deg)).drop("block_lat", "block_lon").withColumnRenamed("ts", "event_ts")
+_BOUND_SALTS = 32
 
 
 def candidate_pairs(pings: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """Every two vessels that reported at one instant from the same or neighbouring grid cells."""
-    pairs = _join_adjacent(pings, cell_deg).where(F.col("mmsi_a") < F.col("mmsi_b"))
+    listed = _in_blocks(pings, cell_deg)
+    pairs = _adjacent(tiled_join(listed, listed, _BLOCK).where("mmsi_a < mmsi_b"), cell_deg)
     return pairs.withColumn("distance_nm", haversine_nm("lat_a", "lon_a", "lat_b", "lon_b"))
 
 
@@ -75,23 +47,59 @@ def count_candidate_pairs(pings: DataFrame, by: Column, cell_deg: float = CELL_D
         .groupBy("ts", "cell_lat", "cell_lon")
         .agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"), F.count("*").alias("pings"))
     )
-    same_cell = (F.col("lat_a") == F.col("lat_b")) & (F.col("lon_a") == F.col("lon_b"))
-    ordered_pairs = F.col("pings_a") * (F.col("pings_b") - same_cell.cast("int"))
-    halved = F.call_function("div", F.sum(ordered_pairs), F.lit(2))
-    return _join_adjacent(materialize(cells), cell_deg).groupBy(by).agg(halved.alias("pairs"))
+    listed = _in_blocks(cells, cell_deg)
+    # Every pair is seen from both of its cells, and in its own cell a ping is not its own partner.
+    pairs = F.expr("sum(pings_a * IF(lat_a = lat_b AND lon_a = lon_b, pings_b - 1, pings_b)) DIV 2 AS pairs")
+    return _adjacent(join_sides(listed, listed, _BLOCK), cell_deg).groupBy(by).agg(pairs)
+
+
+def _cell_columns(cell_deg: float) -> int:
+    """The number of cells around the globe."""
+    return 2 * math.ceil(round(180 / cell_deg, 9))
+
+
+def _in_blocks(points: DataFrame, cell_deg: float) -> DataFrame:
+    """List each row under its own block and, ``raised``, under those of the cells to its north and east."""
+
+    def blocks(own_cell: str, next_cell: str) -> str:
+        return f"array_distinct(array(floor({own_cell} / {_CELLS_PER_BLOCK}), floor({next_cell} / {_CELLS_PER_BLOCK})))"
+
+    columns = _cell_columns(cell_deg)
+    northwards = blocks("cell_lat", "(cell_lat + 1)")
+    eastwards = blocks(f"pmod(cell_lon, {columns})", f"pmod(cell_lon + 1, {columns})")
+    return (
+        points.withColumnRenamed("ts", "event_ts")
+        .withColumns(grid_cell(cell_deg=cell_deg))
+        .selectExpr("*", f"posexplode({northwards}) AS (_north, block_lat)")
+        .selectExpr("*", f"posexplode({eastwards}) AS (_east, block_lon)")
+        .selectExpr("*", "_north + 2 * _east AS raised")
+        .drop("cell_lat", "cell_lon", "_north", "_east")
+    )
+
+
+def _adjacent(joined: DataFrame, cell_deg: float) -> DataFrame:
+    return in_lowest_shared(joined).where(_in_adjacent_cells(cell_deg)).drop("block_lat", "block_lon")
+
+
+def _in_adjacent_cells(cell_deg: float) -> Column:
+    """Whether sides a and b lie in the same or neighbouring cells, also across the 180th meridian."""
+    rows_apart, columns_apart = (
+        f"floor({axis}_a / {sql(cell_deg)}) - floor({axis}_b / {sql(cell_deg)})" for axis in ("lat", "lon")
+    )
+    return F.expr(f"abs({rows_apart}) <= 1 AND pmod({columns_apart} + 1, {_cell_columns(cell_deg)}) <= 2")
 
 
 def closest_approach(pings: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """The candidate pair of least distance, however large; no row if there is no candidate."""
-    return _contenders(pings, 1, cell_deg).orderBy(*CLOSENESS).limit(1)
+    return _closest_vessel_pairs(_contenders(pings, 1, cell_deg), 1)
 
 
 def top_closest_pairs(pings: DataFrame, count: int = 100, cell_deg: float = CELL_DEG) -> DataFrame:
     """The ``count`` vessel pairs that came closest, each at its closest moment, with their ``rank``."""
-    best = _best_per_vessel_pair(_contenders(pings, count, cell_deg), count)
+    best = _closest_vessel_pairs(_contenders(pings, count, cell_deg), count)
     row = F.struct(*CLOSENESS, *best.drop(*CLOSENESS).columns)
     ranked = best.agg(F.sort_array(F.collect_list(row)).alias("rows")).select(F.posexplode("rows"))
-    return ranked.select((F.col("pos") + 1).alias("rank"), "col.*")
+    return ranked.selectExpr("pos + 1 AS rank", "col.*")
 
 
 def closest_per_group(
@@ -99,26 +107,24 @@ def closest_per_group(
 ) -> DataFrame:
     """The closest pair of each value of ``by``: among candidate pairs, or among all ``within_nm``."""
     limit_nm = _widest_candidate_nm(cell_deg) if within_nm is None else within_nm
-    best = F.min(F.struct("distance_nm", "event_ts")).alias("_bound")
+    best = F.expr("min(struct(distance_nm, event_ts)) AS _bound")
     bounds = materialize(_some_pairs(pings, cell_deg, by).groupBy(*by).agg(best))
-    bounded = pings.join(broadcast_if_small(bounds), list(by), "left").withColumns(
-        {"_radius": F.least("_bound.distance_nm", F.lit(limit_nm)), "_tie_ts": F.col("_bound.event_ts")}
+    bounded = pings.join(broadcast_if_small(bounds), list(by), "left").selectExpr(
+        *pings.columns, f"least(_bound.distance_nm, {sql(limit_nm)}) AS _radius", "_bound.event_ts AS _tie_ts"
     )
-    pairs = _pairs_up_to_bound(bounded.drop("_bound"), 1, by)
+    pairs = _pairs_up_to_bound(bounded, 1, by)
     if within_nm is None:
         pairs = pairs.where(_in_adjacent_cells(cell_deg))
-    row = F.struct(*CLOSENESS, *pairs.drop(*CLOSENESS, *by).columns)
-    return pairs.groupBy(*by).agg(F.min(row).alias("closest")).select(*by, "closest.*")
+    return first_per_key(pairs, by, CLOSENESS)
 
 
 def _widest_candidate_nm(cell_deg: float) -> float:
     return math.radians(math.hypot(2 * cell_deg, 2 * cell_deg)) * EARTH_RADIUS_NM
 
 
-def _best_per_vessel_pair(pairs: DataFrame, count: int) -> DataFrame:
+def _closest_vessel_pairs(pairs: DataFrame, count: int) -> DataFrame:
     if count > 1:
-        place = F.row_number().over(Window.partitionBy("mmsi_a", "mmsi_b").orderBy("distance_nm", "event_ts"))
-        pairs = pairs.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+        pairs = first_per_key(pairs, ["mmsi_a", "mmsi_b"], ["distance_nm", "event_ts"])
     return pairs.orderBy(*CLOSENESS).limit(count)
 
 
@@ -128,10 +134,9 @@ def _contenders(pings: DataFrame, count: int, cell_deg: float) -> DataFrame:
     Candidates grow with the square of the traffic, so they are not listed. Any ``count`` vessel
     pairs bound the distance of the best from above, and only pairs within that bound are formed.
     """
-    known = _best_per_vessel_pair(_some_pairs(pings, cell_deg), count)
-    worst = F.max(F.struct("distance_nm", F.col("event_ts").cast("string")))
-    bound = known.agg(F.when(F.count("*") == count, worst)).first()[0]
-    radius_nm, tie_ts = bound or (_widest_candidate_nm(cell_deg), None)
+    known = _closest_vessel_pairs(_some_pairs(pings, cell_deg), count)
+    moments = known.selectExpr("distance_nm", "CAST(event_ts AS STRING)").collect()
+    radius_nm, tie_ts = max(moments) if len(moments) == count else (_widest_candidate_nm(cell_deg), None)
     bounded = pings.withColumns({"_radius": F.lit(radius_nm), "_tie_ts": F.lit(tie_ts).cast("timestamp_ntz")})
     return _pairs_up_to_bound(bounded, count).where(_in_adjacent_cells(cell_deg))
 
@@ -141,12 +146,12 @@ def _some_pairs(pings: DataFrame, cell_deg: float, by: Sequence[str] = ()) -> Da
 
     The salt splits a crowded cell between tasks. It loosens the bound a little and costs no result.
     """
-    salt = F.pmod(F.xxhash64("mmsi", "ts"), F.lit(_BOUND_SALTS))
+    salt = F.expr(f"pmod(xxhash64(mmsi, ts), {_BOUND_SALTS})")
     northwards = Window.partitionBy("ts", *by, "cell_lat", "cell_lon", "_salt").orderBy("lat", "lon", "mmsi")
     return (
         pings.withColumns(grid_cell(cell_deg=cell_deg) | {"_salt": salt})
         .withColumns({f"other_{name}": F.lag(name).over(northwards) for name in ("mmsi", "lat", "lon")})
-        .where(F.col("other_mmsi").isNotNull())
+        .where("other_mmsi IS NOT NULL")
         .select(
             *by,
             F.least("mmsi", "other_mmsi").alias("mmsi_a"),
@@ -163,59 +168,13 @@ def _pairs_up_to_bound(pings: DataFrame, count: int, by: Sequence[str] = ()) ->
     A bound of zero means that vessels report the very same position, possibly thousands of them.
     Then only earlier instants and the lowest identifiers on each spot can still win.
     """
-    coincide = F.col("_radius") == 0
-    tied = _lowest_per_spot(pings.where(coincide & (F.col("ts") <= F.col("_tie_ts"))), count + 1, by)
-    contenders = pings.where(~coincide).unionByName(tied).drop("_tie_ts")
+    tied = lowest_per_spot(pings.where("_radius = 0 AND ts <= _tie_ts"), count + 1, by)
+    contenders = pings.where("_radius > 0").unionByName(tied).drop("_tie_ts")
     # The pair that set the bound must be found again, even by a machine that rounds differently.
-    contenders = contenders.withColumn("_radius", F.col("_radius") * (1 + 1e-9))
+    contenders = contenders.withColumn("_radius", F.expr("_radius * (1 + 1e-9)"))
     return pairs_within(contenders, "_radius", by=[*by, "_radius"], tiled=False).drop("_radius")
 
 
-def _lowest_per_spot(pings: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
-    """Of the vessels at one position and instant, which tie in every distance, those that win ties."""
-    place = F.row_number().over(Window.partitionBy("ts", *by, "lat", "lon").orderBy("mmsi"))
-    return pings.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
-def nearest_vessels(pings: DataFrame, count: int = 3, within_nm: float = VICINITY_NM) -> DataFrame:
-    """For every ping, the ``count`` nearest other vessels of that instant within the radius.
-
-    In dense traffic the search starts at a smaller radius, and only pings that are still short of
-    neighbours try the next larger one. Those have empty water around them, so they are few
-    wherever vessels are many.
-    """
-    pings = pings.select("mmsi", "ts", "lat", "lon")
-    targets, radii = pings, [within_nm]
-    if _is_crowded(pings, within_nm):
-        targets = materialize(_lowest_per_spot(pings, count + 1))
-        while _is_crowded(targets, radii[0], at_least=count + 1):
-            radii.insert(0, radii[0] / _RADIUS_STEP)
-
-    settled: list[DataFrame] = []
-    for radius_nm in radii[:-1]:
-        found = materialize(_nearest_within(pings, targets, count, radius_nm))
-        complete = found.where(F.col("rank") == count).select("ts", "mmsi")
-        settled.append(found.join(complete, ["ts", "mmsi"], "left_semi"))
-        pings = materialize(pings.join(complete, ["ts", "mmsi"], "left_anti"))
-    nearest = _nearest_within(pings, targets, count, within_nm)
-    for part in settled:
-        nearest = nearest.unionByName(part)
-    return nearest
-
-
-def _is_crowded(pings: DataFrame, radius_nm: float, at_least: int = 0) -> bool:
-    """Whether the average ping would meet too many others in a join of this radius."""
-    cubes = in_cube(pings, radius_nm * RADII_PER_CUBE).groupBy("ts", *CUBE).count()
-    company = cubes.agg(F.try_divide(F.sum(F.pow("count", 2)), F.sum("count"))).first()[0]
-    return radius_nm > 1e-6 and (company or 0) > max(_CROWDED_CUBE, at_least)
-
-
-def _nearest_within(pings: DataFrame, targets: DataFrame, count: int, radius_nm: float) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("ts", "mmsi_a").orderBy("distance_nm", "mmsi_b"))
-    return (
-        join_nearby(pings, targets, radius_nm, on=["ts"])
-        .where(F.col("mmsi_a") != F.col("mmsi_b"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= count)
-        .select(F.col("mmsi_a").alias("mmsi"), "ts", "rank", F.col("mmsi_b").alias("other_mmsi"), "distance_nm")
-    )
+def lowest_per_spot(pings: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
+    """Of the vessels at one position and instant, which tie in every distance, the ``count`` that win ties."""
+    return first_per_key(pings, ["ts", *by, "lat", "lon"], ["mmsi"], count)

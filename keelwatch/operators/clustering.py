@@ -107,11 +107,11 @@ def _links_between_crowds(sightings: DataFrame, clusters: DataFrame, radius_nm:
         .join(clusters.toDF("node_a", "cluster_a"), "node_a")
         .join(clusters.toDF("node_b", "cluster_b"), "node_b")
         .where(F.col("cluster_a") != F.col("cluster_b"))
-        .select("node_a", "node_b", "lat_b", "lon_b")
+        .selectExpr("node_b AS node", "node_a AS faces", "lat_b AS lat", "lon_b AS lon")
         .distinct()
     )
     facing = materialize(facing)
-    one_way = facing.where(F.col("node_a") < F.col("node_b"))
-    compared = tiled_join(one_way, facing.toDF("node_b", "node_a", "lat_a", "lon_a"), ["node_a", "node_b"])
+    one_way, other_way = facing.where("node < faces"), facing.where("node > faces").toDF("faces", "node", "lat", "lon")
+    compared = tiled_join(one_way, other_way, ["node", "faces"])
     linked = compared.where(haversine_nm("lat_a", "lon_a", "lat_b", "lon_b") <= radius_nm)
-    return linked.select("node_a", "node_b").distinct()
+    return linked.select("node", "faces").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import COLLISION_NM, ENCOUNTER_NM, LEG_GAP_S, TRANSIT_KNOTS
-from keelwatch.functions.clock import DAY_S, HOUR_S, seconds, seconds_between, slots_spanned, time_slot
+from keelwatch.functions.clock import DAY_S, HOUR_S, seconds_between, shifted, slots_spanned, time_slot
 from keelwatch.functions.geo import grid_cell
 from keelwatch.functions.motion import course_difference, is_course, velocity
 from keelwatch.operators.proximity import join_nearby, pairs_within
@@ -66,8 +66,7 @@ def _fixes_around(encounters: DataFrame, pings: DataFrame) -> DataFrame:
 
 def aftermath(encounters: DataFrame, pings: DataFrame) -> DataFrame:
     """Whether each vessel of an encounter then fell silent, slowed or carried on, judged by its valid pings."""
-    before = F.col("ts") <= F.col("closest_ts")
-    after = F.col("ts") > F.col("closest_ts") + seconds(_SETTLING_S)
+    before, after = F.expr("ts <= closest_ts"), F.expr(f"ts > {shifted('closest_ts', _SETTLING_S)}")
     outcome = (
         F.when(F.col("fixes_after") == 0, "silent")
         .when(F.isnull("sog_before") | F.isnull("sog_after"), "unknown")
@@ -100,9 +99,8 @@ def full_tracks(encounters: DataFrame, pings: DataFrame) -> DataFrame:
 
 def vessel_ranking(encounters: DataFrame) -> DataFrame:
     """Rank the vessels by their near misses and then by their encounters; equals share a rank."""
-    sides = F.array(*(F.struct(F.col(own).alias("mmsi"), F.col(other).alias("partner")) for own, other in (PAIR, PAIR[::-1])))
     vessels = materialize(
-        encounters.select("min_distance_nm", F.inline(sides))
+        encounters.selectExpr("min_distance_nm", "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (mmsi, partner)")
         .groupBy("mmsi")
         .agg(
             F.count("*").alias("episodes"),
@@ -132,7 +130,7 @@ def in_company(fixes: DataFrame, within_nm: float = ENCOUNTER_NM, min_duration_s
     mean_nm = (F.col("sum_nm") / F.col("samples")).alias("mean_distance_nm")
     return (
         sessions(pairs, PAIR, LEG_GAP_S, totals)
-        .where(F.col("end_ts") >= F.col("start_ts") + seconds(min_duration_s))
+        .where(f"end_ts >= {shifted('start_ts', min_duration_s)}")
         .select(*PAIR, "start_ts", "end_ts", "samples", mean_nm, "min_distance_nm")
     )
 
@@ -143,20 +141,14 @@ def alongside(stops: DataFrame, within_nm: float = COLLISION_NM, min_overlap_s:
     A stop is listed under each of its days, and a pair is kept on the day its overlap begins.
     """
     by_day = materialize(stops).withColumn("_day", F.explode(slots_spanned("start_ts", "end_ts", DAY_S)))
-    start, end = F.greatest("start_ts_a", "start_ts_b"), F.least("end_ts_a", "end_ts_b")
+    overlap = {"overlap_start": F.greatest("start_ts_a", "start_ts_b"), "overlap_end": F.least("end_ts_a", "end_ts_b")}
     return (
         join_nearby(by_day, by_day, within_nm, on=["_day"])
-        .where((F.col("mmsi_a") < F.col("mmsi_b")) & (time_slot(start, DAY_S) == F.col("_day")))
-        .where(end >= start + seconds(min_overlap_s))
-        .select(
-            *PAIR,
-            F.col("start_ts_a").alias("start_a"),
-            F.col("start_ts_b").alias("start_b"),
-            start.alias("overlap_start"),
-            end.alias("overlap_end"),
-            seconds_between(start, end).alias("overlap_s"),
-            "distance_nm",
-        )
+        .where("mmsi_a < mmsi_b")
+        .withColumns(overlap)
+        .withColumn("overlap_s", seconds_between(*overlap))
+        .where((time_slot("overlap_start", DAY_S) == F.col("_day")) & (F.col("overlap_s") >= min_overlap_s))
+        .selectExpr(*PAIR, "start_ts_a AS start_a", "start_ts_b AS start_b", *overlap, "overlap_s", "distance_nm")
     )
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import seconds
+from keelwatch.functions import with_costly
+from keelwatch.functions.clock import shifted
 from keelwatch.functions.parsing import whole_number
-from keelwatch.operators.cleaning import PING_COLUMNS, is_valid, with_parsed
+from keelwatch.operators.cleaning import PING_COLUMNS, is_valid
 
 # A message is timely if it arrives at most this many seconds after its report time.
 TIMELY_S = 3600
@@ -17,23 +18,22 @@ FEED_FIX_COLUMNS = (*PING_COLUMNS, "msg_id", "received_at")
 
 def type_messages(feed: DataFrame) -> DataFrame:
     """Messages as pings: ``mmsi`` as a number, and null for a course that is not a number."""
-    return with_parsed(feed, "mmsi", whole_number("mmsi")).withColumn("cog", F.nanvl("cog", F.lit(None)))
+    return with_costly(feed, "mmsi", whole_number("mmsi")).withColumn("cog", F.nanvl("cog", F.lit(None)))
 
 
 def disposition() -> Column:
     """What a typed message is: ``invalid``, ``early`` (from a fast clock), ``late`` or ``timely``."""
-    ts, received_at = F.col("ts"), F.col("received_at")
     return (
         F.when(~is_valid(), "invalid")
-        .when(ts > received_at, "early")
-        .when(ts < received_at - seconds(TIMELY_S), "late")
+        .when(F.expr("ts > received_at"), "early")
+        .when(F.expr(f"ts < {shifted('received_at', -TIMELY_S)}"), "late")
         .otherwise("timely")
     )
 
 
 def believable_messages(feed: DataFrame) -> DataFrame:
     """The valid messages, however late, except those that claim to come from the future."""
-    return type_messages(feed).where(is_valid() & (F.col("ts") <= F.col("received_at")))
+    return type_messages(feed).where(is_valid()).where("ts <= received_at")
 
 
 def first_received(messages: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ wide searches are run by few pings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import MAX_KNOTS
@@ -18,7 +18,7 @@ from keelwatch.operators.cleaning import first_per_instant, narrowed
 from keelwatch.operators.components import connected_components
 from keelwatch.operators.proximity import join_nearby, join_nearby_in_time
 from keelwatch.operators.quality import shared_mmsi_days
-from keelwatch.operators.ranking import with_weight_before
+from keelwatch.operators.ranking import first_per_key, with_weight_before
 from keelwatch.sources.scratch import materialize
 
 _HORIZONS_S = (65, 245, 900)
@@ -48,7 +48,8 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     silence. A false position continues nothing and forms a track with ``track_pings`` of 1.
     """
     distinct = first_per_instant(pings, keys=["ts", "mmsi", "lat", "lon"])
-    sightings = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "name": clean_name("ship_name")}))
+    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "name": clean_name("ship_name")})
+    sightings = materialize(numbered)
     heading = {name: F.when(is_course("cog"), part) for name, part in velocity("sog", "cog").columns("knots").items()}
     moving = sightings.withColumns(heading).select("node", "mmsi", "ts", "lat", "lon", "name", *heading)
 
@@ -99,10 +100,10 @@ def _best_links(ends: DataFrame, starts: DataFrame, horizon_s: float) -> DataFra
         .where((F.col("ts_a") < F.col("ts_b")) & _names_agree())
         .withColumn("hours", seconds_between("ts_a", "ts_b") / HOUR_S)
         .withColumn("stray_nm", offset("lat_b", "lon_b", "lat_a", "lon_a").advanced(sailed, hours).length())
-        .where((F.col("distance_nm") <= hours * MAX_KNOTS + _NOISE_NM) & F.coalesce(stray_nm <= allowed_nm, F.lit(True)))
+        .where(F.col("distance_nm") <= hours * MAX_KNOTS + _NOISE_NM)
+        .where(F.coalesce(stray_nm <= allowed_nm, F.lit(True)))
         .withColumn("cost", F.coalesce(stray_nm, "distance_nm") + hours * _WAITING_KNOTS)
     )
     for own, other in ("ba", "ab"):
-        best_first = Window.partitionBy(f"node_{own}").orderBy("cost", f"ts_{other}", f"lat_{other}", f"lon_{other}")
-        links = links.withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") == 1)
+        links = first_per_key(links, [f"node_{own}"], ["cost", f"ts_{other}", f"lat_{other}", f"lon_{other}"])
     return links.select("node_a", "node_b")

@@ -72,11 +72,11 @@ def witnesses(
     incidents: DataFrame, fixes: DataFrame, within_nm: float = 2.0, within_s: float = TRACK_WINDOW_S
 ) -> DataFrame:
     """The other vessels that were near each incident when it happened."""
-    nearest = F.min(F.struct("distance_nm", "ts"))
     return (
         _bystanders(incidents, fixes, within_nm, within_s, within_s)
         .groupBy("incident_id", "mmsi")
-        .agg(F.count("*").alias("fixes"), nearest["distance_nm"].alias("distance_nm"), nearest["ts"].alias("nearest_ts"))
+        .agg(F.count("*").alias("fixes"), F.min(F.struct("distance_nm", "ts")).alias("nearest"))
+        .selectExpr("incident_id", "mmsi", "fixes", "nearest.distance_nm", "nearest.ts AS nearest_ts")
     )
 
 

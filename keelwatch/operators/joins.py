@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
 TILE_ROWS = 1024
 
-_CENSUS_ONE_IN = 16
-_TILED_BUCKETS = 20_000
+_CENSUS_SHARE = 1 / 16
+_TILED_BUCKETS = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -24,52 +25,63 @@ def suffixed(rows: DataFrame, suffix: str, shared: Sequence[str] = ()) -> DataFr
     return rows.toDF(*(name if name in shared else name + suffix for name in rows.columns))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """A many-to-many inner join that spreads each crowded bucket over many tasks.
+def join_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A shuffled inner join whose other columns get the suffix ``_a`` (left) or ``_b`` (right).
 
-    A bucket costs the product of its two sides, so it is too much for one task long before it has
-    enough bytes for Spark's own skew handling to notice. Both sides of a crowded bucket are dealt
-    into parts of about ``tile_rows``, and every combination of two parts, a tile, gets a key of
-    its own. Each pair of rows still meets exactly once. Both inputs are read twice.
+    If both sides are the same rows, Spark shuffles them once and reads that shuffle twice.
     """
-    keys = list(keys)
-    left, right = (side.withColumn("_hash", F.xxhash64(*side.columns)) for side in (left, right))
-    crowded = F.broadcast(_crowded_buckets(left, right, keys, tile_rows))
-    left_parts, right_parts = (F.coalesce(name, F.lit(1)) for name in ("_left_parts", "_right_parts"))
-
-    # Tiles are numbered row by row: a left row visits one row of tiles, a right row one column.
-    first_in_row = F.pmod("_hash", left_parts) * right_parts
-    row_of_tiles = F.sequence(first_in_row, first_in_row + right_parts - 1)
-    column_of_tiles = F.sequence(F.pmod("_hash", right_parts), left_parts * right_parts - 1, right_parts)
+    return suffixed(left, "_a", keys).join(suffixed(right, "_b", keys).hint("merge"), list(keys))
 
-    def dealt(side: DataFrame, tiles: Column) -> DataFrame:
-        tiled = side.join(crowded, keys, "left").withColumn("_tile", F.explode(tiles))
-        return tiled.drop("_hash", "_left_parts", "_right_parts")
 
-    return dealt(left, row_of_tiles).join(dealt(right, column_of_tiles).hint("merge"), [*keys, "_tile"]).drop("_tile")
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """:func:`join_sides` that spreads each crowded bucket, one value of the keys, over many tasks.
 
+    A bucket costs the product of its two sides, so it is too much for one task long before it has
+    enough bytes for Spark's own skew handling to notice. Both sides of a crowded bucket are dealt
+    into parts of about ``tile_rows``, and every combination of two parts, a tile, gets a key of
+    its own. Each pair of rows still meets exactly once.
 
-def _crowded_buckets(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    Calling this reads both inputs once, to find the crowded buckets.
+    """
+    crowded = _crowded_buckets(left, right, keys, tile_rows)
+    if not crowded.num_rows:
+        return join_sides(left, right, keys)
+    parts = F.broadcast(left.sparkSession.createDataFrame(crowded))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.withColumn("_bucket", F.xxhash64(*keys))
+            .join(parts, "_bucket", "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+            .drop("_bucket")
+        )
+
+    tile = ["_left_part", "_right_part"]
+    return join_sides(dealt(left, *tile), dealt(right, *reversed(tile)), [*keys, *tile]).drop(*tile)
+
+
+def _crowded_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> pa.Table:
     """Estimate the number of parts for both sides of the buckets with the most work.
 
     The estimate only decides where rows meet, never which rows do. The limit bounds the broadcast;
-    a bucket beyond it is joined whole and holds less than a twenty-thousandth of the work.
+    a bucket beyond it is joined whole, and holds less than a hundred-thousandth of the work.
     """
 
-    def counted(side: DataFrame, is_left: bool) -> DataFrame:
-        in_census = F.pmod(F.shiftright("_hash", 32), F.lit(_CENSUS_ONE_IN)) == 0
-        return side.where(in_census).select(*keys, F.lit(is_left).alias("_is_left"))
+    def census(side: DataFrame, as_left: bool, as_right: bool) -> DataFrame:
+        bucket = f"xxhash64({', '.join(keys)}) AS _bucket"
+        return side.sample(_CENSUS_SHARE, seed=0).selectExpr(bucket, f"{as_left} AS _left", f"{as_right} AS _right")
 
-    def parts(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) * (_CENSUS_ONE_IN / tile_rows)), F.lit(1))
+    def parts(side: str) -> str:
+        return f"greatest(ceil(count_if({side}) / {tile_rows * _CENSUS_SHARE}D), 1) AS {side}_part"
 
-    tiles = F.col("_left_parts") * F.col("_right_parts")
+    counted = census(left, True, True) if left is right else census(left, True, False).union(census(right, False, True))
     return (
-        counted(left, True)
-        .unionByName(counted(right, False))
-        .groupBy(*keys)
-        .agg(parts(F.col("_is_left")).alias("_left_parts"), parts(~F.col("_is_left")).alias("_right_parts"))
-        .where(tiles > 1)
-        .orderBy(tiles.desc(), *keys)
+        counted.groupBy("_bucket")
+        .agg(F.expr(parts("_left")), F.expr(parts("_right")))
+        .where("_left_part * _right_part > 1")
+        .orderBy(F.expr("-_left_part * _right_part"))
         .limit(_TILED_BUCKETS)
+        .toArrow()
     )

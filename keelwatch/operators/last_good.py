@@ -23,7 +23,7 @@ from keelwatch.functions.clock import (
     MICROS_PER_SECOND,
     epoch_micros,
     from_epoch_micros,
-    seconds,
+    shifted,
     slots_spanned,
     time_slot,
 )
@@ -46,7 +46,7 @@ def judge_fixes(
         {"micros": epoch_micros("ts"), "own_stretch": time_slot("ts", stretch_s)}
     )
 
-    reached = slots_spanned("ts", F.col("ts") + seconds(forget_s), stretch_s)
+    reached = slots_spanned("ts", shifted("ts", forget_s), stretch_s)
     handovers = map_groups(
         fixes.withColumn("stretch", F.explode(reached)).drop("ts"),
         day,

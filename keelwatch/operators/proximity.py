@@ -1,90 +1,109 @@
 """Distance joins that are exact anywhere on the globe.
 
 Space around the Earth is cut into cubes, which unlike degrees have no seam at the 180th meridian
-and do not narrow at the poles. A target lies in one cube; a probe visits every cube that its
-radius reaches, so each pair meets at most once, in an ordinary equi-join.
+and do not narrow at the poles. Each row is listed under the cubes that its reach touches, so rows
+whose reaches overlap meet in an ordinary equi-join. Of the cubes that two rows share, only the
+lowest counts, so no pair is found twice (Dittrich and Seeger, "Data Redundancy and Duplicate
+Detection in Spatial Join Processing", 2000).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions import column
-from keelwatch.functions.clock import seconds, slots_spanned, time_slot
+from keelwatch.functions import Operand, column, sql
+from keelwatch.functions.clock import shifted, slots_spanned, time_slot
 from keelwatch.functions.geo import NM_PER_DEGREE, earth_centred, haversine_nm
-from keelwatch.operators.joins import suffixed, tiled_join
+from keelwatch.operators.joins import join_sides, tiled_join
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
-# With cubes of four radii a probe visits 3.4 of them on average. Larger cubes would mean fewer
-# copies to shuffle, but more distant pairs to discard.
-RADII_PER_CUBE = 4
+# With cubes of six radii, pairing pings among themselves lists each in 1.6 cubes on average. Larger
+# cubes would mean fewer copies to shuffle, but more distant pairs to discard.
+RADII_PER_CUBE = 6
 
-# Added to every reach, so that rounding cannot lose a pair and a radius of zero still has cubes.
+# Added to every radius, so that rounding cannot lose a pair and a radius of zero still has cubes.
 _SLACK_NM = 1e-7
 
 
-def in_cube(points: DataFrame, side_nm: Column | float) -> DataFrame:
+def in_cube(points: DataFrame, side_nm: Operand) -> DataFrame:
     """Add the :data:`CUBE` that holds each row's ``lat`` and ``lon``."""
-    return points.withColumns({name: F.floor(axis / side_nm) for name, axis in zip(CUBE, earth_centred("lat", "lon"))})
+    axes = earth_centred("lat", "lon")
+    return points.selectExpr("*", *(f"floor({axis} / {sql(side_nm)}) AS {name}" for name, axis in zip(CUBE, axes)))
 
 
-def in_cubes_reached(points: DataFrame, reach_nm: Column | float, side_nm: Column | float) -> DataFrame:
-    """Repeat each row for every :data:`CUBE` that may hold a position within ``reach_nm`` of it."""
-    points = points.withColumns(dict(zip(CUBE, earth_centred("lat", "lon"))))
-    for name in CUBE:
-        lowest, highest = F.floor((F.col(name) - reach_nm) / side_nm), F.floor((F.col(name) + reach_nm) / side_nm)
-        points = points.withColumn(name, F.explode(F.sequence(lowest, highest)))
-    return points
+def in_cubes_reached(points: DataFrame, reach_nm: Operand, side_nm: Operand) -> DataFrame:
+    """Repeat each row for every :data:`CUBE` that may hold a position within ``reach_nm`` of it.
 
+    ``raised`` has a bit for each axis on which the row also reaches a lower cube.
+    """
+    reach, side = sql(reach_nm), sql(side_nm)
+    located = points.selectExpr("*", *(f"{axis} AS _{name}" for name, axis in zip(CUBE, earth_centred("lat", "lon"))))
+    bits = []
+    for bit, name in enumerate(CUBE):
+        lowest, highest = f"floor((_{name} - {reach}) / {side})", f"floor((_{name} + {reach}) / {side})"
+        located = located.selectExpr("*", f"posexplode(sequence({lowest}, {highest})) AS (_above_{name}, {name})")
+        bits.append(f"IF(_above_{name} > 0, {1 << bit}, 0)")
+    return located.selectExpr(*points.columns, *CUBE, f"{' + '.join(bits)} AS raised")
 
-def join_nearby(
-    probes: DataFrame, targets: DataFrame, radius_nm: float | str, on: Sequence[str] = (), tiled: bool = True
-) -> DataFrame:
-    """Every probe with every target that is at most ``radius_nm`` away and equal in ``on``.
 
-    Other columns get the suffix ``_a`` (probe) or ``_b`` (target), and ``distance_nm`` is added.
-    The radius may be the name of one of the ``on`` columns. ``tiled=False`` saves the pass that
-    looks for crowded cubes, for callers that know there are none.
-    """
-    radius = column(radius_nm)
-    reach = radius + _SLACK_NM
-    side = reach * RADII_PER_CUBE
-    keys = [*on, *CUBE]
-    left = suffixed(in_cubes_reached(probes, reach, side), "_a", keys)
-    right = suffixed(in_cube(targets, side), "_b", keys)
-    joined = tiled_join(left, right, keys) if tiled else left.join(right.hint("merge"), keys)
+def in_lowest_shared(joined: DataFrame) -> DataFrame:
+    """Of the meetings of two repeated rows, keep the one in which no axis is ``raised`` for both."""
+    return joined.where("raised_a & raised_b = 0").drop("raised_a", "raised_b")
+
+
+def _reach_and_side(radius_nm: Operand) -> tuple[str, str]:
+    reach = f"({sql(radius_nm)} + {sql(_SLACK_NM)})"
+    return reach, f"{reach} * {RADII_PER_CUBE}"
+
+
+def _within(joined: DataFrame, radius_nm: Operand) -> DataFrame:
+    """Add ``distance_nm`` and apply the radius. Most distant rows already fail on their latitudes."""
+    reach, _ = _reach_and_side(radius_nm)
     return (
-        joined.where(F.abs(F.col("lat_a") - F.col("lat_b")) * NM_PER_DEGREE <= reach)
+        joined.where(f"abs(lat_a - lat_b) * {sql(NM_PER_DEGREE)} <= {reach}")
         .withColumn("distance_nm", haversine_nm("lat_a", "lon_a", "lat_b", "lon_b"))
-        .where(F.col("distance_nm") <= radius)
+        .where(column("distance_nm") <= column(radius_nm))
         .drop(*CUBE)
     )
 
 
+def join_nearby(probes: DataFrame, targets: DataFrame, radius_nm: float, on: Sequence[str] = ()) -> DataFrame:
+    """Every probe with every target that is at most ``radius_nm`` away and equal in ``on``.
+
+    Other columns get the suffix ``_a`` (probe) or ``_b`` (target), and ``distance_nm`` is added.
+    Only the probes are repeated, so they should be the smaller side. Both are read twice.
+    """
+    reach, side = _reach_and_side(radius_nm)
+    return _within(tiled_join(in_cubes_reached(probes, reach, side), in_cube(targets, side), [*on, *CUBE]), radius_nm)
+
+
 def join_nearby_in_time(
     probes: DataFrame, targets: DataFrame, radius_nm: float, before_s: float, after_s: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`join_nearby` for the targets from ``before_s`` before a probe's ``ts`` to ``after_s`` after it."""
     width_s = max(2 * (before_s + after_s), 1)
-
-    def span(ts: str) -> tuple[Column, Column]:
-        return F.col(ts) - seconds(before_s), F.col(ts) + seconds(after_s)
-
-    probes = probes.withColumn("_slot", F.explode(slots_spanned(*span("ts"), width_s)))
-    targets = targets.withColumn("_slot", time_slot("ts", width_s))
-    nearby = join_nearby(probes, targets, radius_nm, on=["_slot", *on])
-    return nearby.where(F.col("ts_b").between(*span("ts_a"))).drop("_slot")
+    slots = slots_spanned(shifted("ts", -before_s), shifted("ts", after_s), width_s)
+    nearby = join_nearby(
+        probes.withColumn("_slot", F.explode(slots)),
+        targets.withColumn("_slot", time_slot("ts", width_s)),
+        radius_nm,
+        on=["_slot", *on],
+    )
+    return nearby.where(f"ts_b BETWEEN {shifted('ts_a', -before_s)} AND {shifted('ts_a', after_s)}").drop("_slot")
 
 
-def pairs_within(pings: DataFrame, radius_nm: float | str, by: Sequence[str] = (), tiled: bool = True) -> DataFrame:
+def pairs_within(pings: DataFrame, radius_nm: Operand, by: Sequence[str] = (), tiled: bool = True) -> DataFrame:
     """Every two vessels, ``mmsi_a < mmsi_b``, within the radius at one instant, ``event_ts``.
 
-    ``pings`` has one row per vessel and instant. It is read several times, so materialize it if
-    it is costly to compute.
+    ``pings`` has one row per vessel and instant. It is read twice, so materialize it if it is
+    costly to compute. The radius may be the name of one of the ``by`` columns. ``tiled=False``
+    saves the pass that looks for crowded cubes, for callers that know there are none.
     """
-    pairs = join_nearby(pings, pings, radius_nm, on=["ts", *by], tiled=tiled)
-    return pairs.where(F.col("mmsi_a") < F.col("mmsi_b")).withColumnRenamed("ts", "event_ts")
+    reach, side = _reach_and_side(radius_nm)
+    listed = in_cubes_reached(pings, f"{reach} / 2", side)
+    joined = (tiled_join if tiled else join_sides)(listed, listed, ["ts", *by, *CUBE])
+    return _within(in_lowest_shared(joined.where("mmsi_a < mmsi_b")), radius_nm).withColumnRenamed("ts", "event_ts")

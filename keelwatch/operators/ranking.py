@@ -1,4 +1,4 @@
-"""Exact ranks and medians without sorting a whole group in one task."""
+"""Exact firsts, ranks and medians without sorting a whole group in one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
+    """Each key's first ``count`` rows in the given order.
+
+    Spark applies the limit before the shuffle too, so the bulk of a crowded key never travels.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
+
+
 def with_weight_before(
     rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
@@ -33,7 +42,8 @@ def with_weight_before(
         )
     )
     in_band = sum_before(weight, [*keys, "_band"], order)
-    return banded.join(bands, [*keys, "_band"]).withColumn("weight_before", F.col("weight_before") + in_band).drop("_band")
+    ranked = banded.join(bands, [*keys, "_band"]).withColumn("weight_before", F.col("weight_before") + in_band)
+    return ranked.drop("_band")
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], band_width: float) -> DataFrame:

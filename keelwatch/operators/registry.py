@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions import with_costly
 from keelwatch.functions.geo import METRES_PER_NM
 from keelwatch.functions.names import clean_name, has_keyword, non_empty
 from keelwatch.functions.parsing import whole_number
-from keelwatch.operators.cleaning import MMSI_RANGE, with_parsed
+from keelwatch.operators.cleaning import IS_MMSI
 from keelwatch.operators.proximity import pairs_within
 from keelwatch.operators.timeline import as_of, runs, with_neighbours, with_stretch
 from keelwatch.sources.scratch import materialize
@@ -18,8 +19,8 @@ LENGTH_RANGE_M = (1, 500)
 
 
 def _identified(static_reports: DataFrame) -> DataFrame:
-    typed = with_parsed(static_reports, "mmsi", whole_number("mmsi"))
-    return typed.where(F.col("mmsi").between(*MMSI_RANGE) & F.isnotnull("ts"))
+    typed = with_costly(static_reports, "mmsi", whole_number("mmsi"))
+    return typed.where(f"{IS_MMSI} AND ts IS NOT NULL")
 
 
 def one_name_per_instant(names: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from keelwatch.config import DEFAULT_SEARCH, JUMP_NM, Area, NameRule, Search
 from keelwatch.functions.clock import within_period
 from keelwatch.functions.geo import bounding_box, haversine_nm
 from keelwatch.functions.names import passes_name_rule
-from keelwatch.operators.cleaning import first_per_instant, is_valid, narrowed, ping_order
+from keelwatch.operators.cleaning import PING_ORDER, first_per_instant, is_valid, narrowed, ping_order
 from keelwatch.operators.timeline import with_neighbours
+from keelwatch.sources.scratch import materialize
 
 # Optional flags on a ping whose source has no such field at all; the rule on that field is skipped.
 NO_NAME_FIELD = "no_name_field"
@@ -84,15 +85,12 @@ def with_steps(pings: DataFrame) -> DataFrame:
     Copies pass the windows as one row with a count and are then written out by as many tasks as
     their number calls for. Each copy but the first follows its twin.
     """
-    first, copy, copies = F.col("_first_copy"), F.col("_copy"), F.col("copies")
-    preceding = {
-        f"prev_{name}": F.when(copy == 1, F.col(f"prev_{name}")).otherwise(F.col(name)) for name in ("lat", "lon")
-    }
+    preceding = {f"prev_{name}": F.expr(f"IF(_copy = 1, prev_{name}, {name})") for name in ("lat", "lon")}
     return (
         _distinct_steps(pings)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK))))
-        .repartition("mmsi", "ts", "_first_copy")
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_TASK - 1), copies))))
+        .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS _first")
+        .repartition("mmsi", "ts", "_first")
+        .selectExpr("*", f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK} - 1, copies))) AS _copy")
         .withColumns(preceding)
         .select(*pings.columns, *preceding, step_nm().alias("step_nm"))
     )
@@ -101,7 +99,7 @@ def with_steps(pings: DataFrame) -> DataFrame:
 def _without_jumps(pings: DataFrame, jump_nm: float, by: Sequence[str] = ()) -> DataFrame:
     """Distinct pings with the ``copies`` that are left; only the first copy can be a jump."""
     is_jump = (step_nm() > jump_nm).cast("int")
-    return _distinct_steps(pings, by).withColumn("copies", F.col("copies") - is_jump).where(F.col("copies") > 0)
+    return _distinct_steps(pings, by).withColumn("copies", F.col("copies") - is_jump).where("copies > 0")
 
 
 def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Sequence[str] = ()) -> DataFrame:
@@ -109,8 +107,8 @@ def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Seque
 
     Each value of ``by``, such as an area, is a search of its own.
     """
-    survivors = _without_jumps(pings, jump_nm, by)
-    return first_per_instant(survivors, keys=["mmsi", *by, "stretch", "ts"]).drop("copies", "prev_lat", "prev_lon", "stretch")
+    survivors = _without_jumps(pings, jump_nm, by).drop("copies", "prev_lat", "prev_lon")
+    return first_per_instant(survivors, keys=["mmsi", *by, "stretch", "ts"]).drop("stretch")
 
 
 def search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -118,10 +116,16 @@ def search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
     return drop_jumps_and_repeats(transit_pings(pings, search), search.jump_nm)
 
 
+def stored_search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH, *extra: str) -> DataFrame:
+    """Vessel, time, position and the ``extra`` columns of :func:`search_pings`, materialized for pairing."""
+    moving = narrowed(transit_pings(pings, search), through=max(["lon", *extra], key=PING_ORDER.index))
+    return materialize(drop_jumps_and_repeats(moving, search.jump_nm).select("mmsi", "ts", "lat", "lon", *extra))
+
+
 def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The rows and vessels left after each stage from typed pings to search pings, in two passes."""
     rules = {
-        "essentials": reduce(and_, (F.col(name).isNotNull() for name in ("mmsi", "ts", "lat", "lon"))),
+        "essentials": reduce(and_, map(F.isnotnull, ("mmsi", "ts", "lat", "lon"))),
         "ranges": is_valid(),
         **_area_rules(typed, search),
         "speed": in_speed_band(typed, search),
@@ -132,7 +136,7 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
     by_row_rules = (
         typed.select("mmsi", F.coalesce(*first_failed, F.lit(len(rules))).alias("passed"))
         .groupBy("mmsi")
-        .agg(*(F.count_if(F.col("passed") >= number).alias(stage) for number, stage in enumerate(["raw", *rules])))
+        .agg(*(F.expr(f"count_if(passed >= {number}) AS {stage}") for number, stage in enumerate(["raw", *rules])))
     )
     by_track_rules = (
         _without_jumps(narrowed(transit_pings(typed.where(is_valid()), search), "lon"), search.jump_nm)
@@ -141,17 +145,14 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
         .groupBy("mmsi")
         .agg(F.sum("copies").alias("jumps"), F.count("*").alias("repeats"))
     )
-    totals = by_row_rules.unionByName(by_track_rules, allowMissingColumns=True).agg(
-        *(F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in stages),
-        *(F.count(F.when(F.col(stage) > 0, F.col("mmsi"))).alias(f"{stage}_vessels") for stage in stages),
+    totals = by_row_rules.unionByName(by_track_rules, allowMissingColumns=True).selectExpr(
+        *(f"coalesce(sum({stage}), 0) AS {stage}_rows" for stage in stages),
+        *(f"count(mmsi) FILTER (WHERE {stage} > 0) AS {stage}_vessels" for stage in stages),
     )
     lines = (
-        F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.col(stage).alias("rows_left"),
-            (F.col(before) - F.col(stage)).alias("rows_dropped"),
-            F.col(f"{stage}_vessels").alias("vessels_left"),
+        F.expr(
+            f"struct({number} AS stage_no, '{stage}' AS stage, {stage}_rows AS rows_left,"
+            f" {before}_rows - {stage}_rows AS rows_dropped, {stage}_vessels AS vessels_left)"
         )
         for number, (before, stage) in enumerate(zip(["raw", *stages], stages), start=1)
     )

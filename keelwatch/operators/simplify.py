@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import VOYAGE_GAP_S
-from keelwatch.functions.clock import epoch_micros, from_epoch_micros, seconds, time_slot
+from keelwatch.functions.clock import epoch_micros, from_epoch_micros, shifted, time_slot
 from keelwatch.operators.batches import Arrays, distance_nm, map_groups
 from keelwatch.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def simplify(
     pieces = (
         fixes.groupBy("mmsi", "_slot")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("fixes"))
-        .withColumn("after_gap", F.col("first_ts") > F.lag("last_ts").over(in_time) + seconds(gap_s))
+        .withColumn("after_gap", F.lag("last_ts").over(in_time) < F.expr(shifted("first_ts", -gap_s)))
         .withColumn("voyage", F.count_if("after_gap").over(in_time))
         .withColumn("so_far", F.sum("fixes").over(Window.partitionBy("mmsi", "voyage").orderBy("_slot")))
         .select("mmsi", "_slot", "voyage", F.floor(F.col("so_far") / piece_fixes).alias("piece"))
@@ -57,7 +57,8 @@ def _miss_nm(rows: Arrays, at: np.ndarray, before: np.ndarray, after: np.ndarray
     micros, lat, lon = rows["micros"], rows["lat"], rows["lon"]
     share = (micros[at] - micros[before]) / (micros[after] - micros[before])
     eastwards = (lon[after] - lon[before] + 180) % 360 - 180
-    return distance_nm(lat[at], lon[at], lat[before] + (lat[after] - lat[before]) * share, lon[before] + eastwards * share)
+    northwards = lat[after] - lat[before]
+    return distance_nm(lat[at], lon[at], lat[before] + northwards * share, lon[before] + eastwards * share)
 
 
 def _keep(rows: Arrays, opens_piece: np.ndarray, tolerance_nm: float) -> Arrays:

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions import ColumnLike, column
-from keelwatch.functions.clock import HOUR_S, seconds, slots_spanned, time_slot
+from keelwatch.functions.clock import HOUR_S, shifted, slots_spanned, time_slot
 
-STRETCH_S = 6 * HOUR_S
+STRETCH_S = HOUR_S
+
+# Where rows are copied across seams, stretches are at least this many times as long as the copied part.
+_STRETCH_PER_OVERLAP = 8
 
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Total = tuple[Callable[[Column], Column], ColumnLike]
@@ -33,13 +36,15 @@ def with_recent_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence
     the next, so one shuffle suffices. The result is partitioned by the keys and a new column
     ``stretch``.
     """
-    ts, reach = F.col("ts"), seconds(within_s)
+    stretch_s = max(STRETCH_S, within_s * _STRETCH_PER_OVERLAP)
     in_stretch = Window.partitionBy(*keys, "stretch").orderBy("ts")
-    is_recent = F.lag("ts").over(in_stretch) >= ts - reach
+    is_recent = F.expr(f"_prev_ts >= {shifted('ts', -within_s)}")
     return (
-        rows.withColumn("stretch", F.explode(slots_spanned(ts, ts + reach, STRETCH_S)))
-        .withColumns({f"prev_{name}": F.when(is_recent, F.lag(name).over(in_stretch)) for name in columns})
-        .where(F.col("stretch") == time_slot(ts, STRETCH_S))
+        rows.withColumn("stretch", F.explode(slots_spanned("ts", shifted("ts", within_s), stretch_s)))
+        .withColumns({f"_prev_{name}": F.lag(name).over(in_stretch) for name in ("ts", *columns)})
+        .where(column("stretch") == time_slot("ts", stretch_s))
+        .withColumns({f"prev_{name}": F.when(is_recent, column(f"_prev_{name}")) for name in columns})
+        .drop(*(f"_prev_{name}" for name in ("ts", *columns)))
     )
 
 
@@ -52,31 +57,23 @@ def with_neighbours(
 ) -> DataFrame:
     """Add ``prev_<column>`` and ``next_<column>`` from the key's adjacent rows, however far in time.
 
-    Rows are ordered by ``ts`` and then by ``ties``. A first window serves the inside of each
-    stretch; a second brings together the first and last instants of a key's stretches. The result
-    is partitioned by the keys and a new column ``stretch`` that never splits an instant, so a
-    step per instant can follow without a shuffle.
+    Rows are ordered by ``ts`` and then by ``ties``, and the columns hold no nulls. A first window
+    serves the inside of each stretch; a second brings together the first and last instants of a
+    key's stretches and fills in what the first left open. The result is partitioned by the keys
+    and a new column ``stretch`` that never splits an instant, so a step per instant can follow
+    without a shuffle.
     """
     in_stretch = Window.partitionBy(*keys, "stretch").orderBy("ts", *ties)
     whole_stretch = in_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"prev_{name}": F.lag(name).over(in_stretch) for name in previous}
-    after = {f"next_{name}": F.lead(name).over(in_stretch) for name in following}
-    marks = {
-        "_first": F.lag("ts").over(in_stretch).isNull(),
-        "_last": F.lead("ts").over(in_stretch).isNull(),
-        "_on_seam": F.col("ts").isin(F.min("ts").over(whole_stretch), F.max("ts").over(whole_stretch)),
-    }
-    across_seams = {
-        name: F.when(F.col(mark), value).otherwise(F.col(name))
-        for mark, values in (("_first", before), ("_last", after))
-        for name, value in values.items()
-    }
+    adjacent = {f"prev_{name}": F.lag(name).over(in_stretch) for name in previous}
+    adjacent |= {f"next_{name}": F.lead(name).over(in_stretch) for name in following}
+    on_seam = column("ts").isin(F.min("ts").over(whole_stretch), F.max("ts").over(whole_stretch))
     return (
         with_stretch(rows)
-        .withColumns(before | after | marks)
-        .withColumn("stretch", F.when(~F.col("_on_seam"), F.col("stretch")))
-        .withColumns(across_seams)
-        .drop(*marks)
+        .withColumns(adjacent | {"_on_seam": on_seam})
+        .withColumn("stretch", F.expr("IF(_on_seam, NULL, stretch)"))
+        .withColumns({name: F.coalesce(name, across_seam) for name, across_seam in adjacent.items()})
+        .drop("_on_seam")
     )
 
 
@@ -87,7 +84,7 @@ def sessions(rows: DataFrame, keys: Sequence[str], gap_s: float, totals: Mapping
     finds the gaps sees one row per key and slot.
     """
     in_time = Window.partitionBy(*keys).orderBy("start_ts")
-    after_gap = F.col("start_ts") > F.lag("end_ts").over(in_time) + seconds(gap_s)
+    after_gap = F.lag("end_ts").over(in_time) < F.expr(shifted("start_ts", -gap_s))
     return (
         rows.groupBy(time_slot("ts", gap_s).alias("_slot"), *keys)
         .agg(*_partial(totals))

@@ -17,7 +17,7 @@ from keelwatch.functions.clock import (
     MICROS_PER_SECOND,
     day_of,
     micros_between,
-    seconds,
+    shifted,
     slot_start,
     slots_spanned,
     time_slot,
@@ -46,16 +46,6 @@ def legs(fixes: DataFrame) -> DataFrame:
     return with_recent_step(fixes, LEG_GAP_S).where(F.col("step_nm") <= JUMP_NM)
 
 
-def position_on_leg(ts: Column, suffix: str = "") -> tuple[Column, Column]:
-    """The position at a time on a leg, with longitude going the shorter way round."""
-    start_ts, start_lat, start_lon, end_ts, end_lat, end_lon = (
-        F.col(name + suffix) for name in ("prev_ts", "prev_lat", "prev_lon", "ts", "lat", "lon")
-    )
-    share = micros_between(start_ts, ts) / micros_between(start_ts, end_ts)
-    lon = start_lon + wrap_longitude(end_lon - start_lon) * share
-    return start_lat + (end_lat - start_lat) * share, wrap_longitude(lon)
-
-
 def voyages(fixes: DataFrame, gap_s: float = VOYAGE_GAP_S) -> DataFrame:
     """Each vessel's history cut at long silences. Jumps are counted, and left out of ``sailed_nm``."""
     step = F.col("step_nm")
@@ -84,7 +74,7 @@ def stops(fixes: DataFrame, min_duration_s: float = MIN_STOP_S) -> DataFrame:
         with_speed.where(F.col("sog") < STILL_KNOTS).select("mmsi", "ts", "lat", "lon", "stretch", was_still)
     )
     periods = runs(still, ["mmsi"], F.col("was_still"), {"fixes": (F.sum, 1)})
-    lasting = periods.where(F.col("end_ts") >= F.col("start_ts") + seconds(min_duration_s))
+    lasting = periods.where(f"end_ts >= {shifted('start_ts', min_duration_s)}")
     positions = join_windows(lasting, still, "start_ts", "end_ts")
     return lower_medians(positions, lasting.columns, ["lat", "lon"], _MEDIAN_BAND_DEG)
 
@@ -92,22 +82,21 @@ def stops(fixes: DataFrame, min_duration_s: float = MIN_STOP_S) -> DataFrame:
 def resample(fixes: DataFrame, every_s: int = 60) -> DataFrame:
     """Each vessel's position at every tick of a common clock that falls on a fix or on a leg."""
     tick = time_slot("ts", every_s)
-    on_leg = F.col("step_nm") <= JUMP_NM
-    first_tick = F.least(F.when(on_leg, time_slot("prev_ts", every_s) + 1), tick)
-    tick_ts = F.col("tick_ts")
-    interpolated = tick_ts != F.col("ts")
-    lat, lon = position_on_leg(tick_ts)
+    first_tick = F.least(F.when(F.col("on_leg"), time_slot("prev_ts", every_s) + 1), tick)
     return (
         with_recent_step(fixes, LEG_GAP_S)
-        .withColumn("_tick", F.explode(F.sequence(first_tick, tick)))
-        .withColumn("tick_ts", slot_start("_tick", every_s))
-        .where(~interpolated | (on_leg & (tick_ts > F.col("prev_ts"))))
-        .select(
+        .withColumn("on_leg", F.col("step_nm") <= JUMP_NM)
+        .withColumn("tick", F.explode(F.sequence(first_tick, tick)))
+        .withColumn("tick_ts", slot_start("tick", every_s))
+        .where("tick_ts = ts OR on_leg AND tick_ts > prev_ts")
+        .withColumn("share", micros_between("prev_ts", "tick_ts") / micros_between("prev_ts", "ts"))
+        .withColumn("onward_lon", F.expr(f"prev_lon + {wrap_longitude('lon - prev_lon')} * share"))
+        .selectExpr(
             "mmsi",
             "tick_ts",
-            F.when(interpolated, lat).otherwise(F.col("lat")).alias("lat"),
-            F.when(interpolated, lon).otherwise(F.col("lon")).alias("lon"),
-            interpolated.alias("interpolated"),
+            "IF(tick_ts = ts, lat, prev_lat + (lat - prev_lat) * share) AS lat",
+            f"IF(tick_ts = ts, lon, {wrap_longitude('onward_lon')}) AS lon",
+            "tick_ts <> ts AS interpolated",
         )
     )
 
@@ -167,14 +156,13 @@ def join_windows(windows: DataFrame, fixes: DataFrame, start: str = "from_ts", e
     """
     by_hour = windows.withColumn("_hour", F.explode(slots_spanned(start, end, HOUR_S)))
     joined = by_hour.join(fixes.withColumn("_hour", time_slot("ts", HOUR_S)), ["mmsi", "_hour"])
-    return joined.where(F.col("ts").between(F.col(start), F.col(end))).drop("_hour")
+    return joined.where(f"ts BETWEEN {start} AND {end}").drop("_hour")
 
 
 def windows_around(events: DataFrame, ts: str, reach_s: float = TRACK_WINDOW_S) -> DataFrame:
     """Two rows per event, one per ``side`` (A or B), with its ``mmsi`` and a window ``from_ts`` to ``to_ts``."""
-    sides = (F.struct(F.lit(side.upper()).alias("side"), F.col(f"mmsi_{side}").alias("mmsi")) for side in "ab")
-    return events.select("*", F.inline(F.array(*sides))).withColumns(
-        {"from_ts": F.col(ts) - seconds(reach_s), "to_ts": F.col(ts) + seconds(reach_s)}
+    return events.selectExpr("*", "stack(2, 'A', mmsi_a, 'B', mmsi_b) AS (side, mmsi)").withColumns(
+        {"from_ts": F.expr(shifted(ts, -reach_s)), "to_ts": F.expr(shifted(ts, reach_s))}
     )
 
 

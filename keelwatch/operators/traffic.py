@@ -39,7 +39,7 @@ def density_grid(fixes: DataFrame) -> DataFrame:
     )
     # Grouping sets give no total for no input, so one row that counts for nothing goes along.
     blank = fixes.sparkSession.range(1).select(F.lit(0).alias("fixes"), F.lit(0).alias("transit_fixes"))
-    level = F.when(F.grouping("cell_lat") == 1, "total").when(F.grouping("ship_type") == 1, "cell").otherwise("cell_type")
+    level = F.get(F.lit(list(levels)), (F.grouping("ship_type") + F.grouping("cell_lat")).cast("int"))
     return (
         per_vessel.unionByName(blank, allowMissingColumns=True)
         .groupingSets(list(levels.values()), *levels["cell_type"])

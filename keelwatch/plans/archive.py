@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelwatch.jobs import archive, name_history
 from keelwatch.operators import registry
@@ -23,7 +22,7 @@ WHERE mmsi BETWEEN 100000000 AND 999999999 AND ts IS NOT NULL AND name <> '' GRO
 def ping_archive_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fixes by day, quarantine the rejected reports, and return the archive's manifest."""
     reports, archive_dir = load_table(spark, data_dir, "ais_reports"), output_dir or fresh_path(spark, "archive")
-    archive.quarantine(reports, archive_dir)
+    archive.quarantine(reports, archive_dir, source=data_dir)
     return archive.manifest(archive.store_fixes(reports, archive_dir))
 
 
@@ -68,12 +67,13 @@ WHERE coalesce(fix.ship_name, '') = ''
 """
 
 
-def vessel_name_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def vessel_name_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Each vessel's names with their periods, after merging all static reports in deliveries that overlap in time."""
     reports, history_dir = load_table(spark, data_dir, "static_reports"), output_dir or fresh_path(spark, "names")
-    delivery_no = F.pmod(F.xxhash64(*reports.columns), F.lit(deliveries))
-    for delivery in range(deliveries):
-        history = name_history.merge_delivery(reports.where(delivery_no == delivery), history_dir)
+    for delivery in reports.randomSplit([1.0] * deliveries, seed=0):
+        history = name_history.merge_delivery(delivery, history_dir)
     return history
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.jobs import closest_approach as job
 from keelwatch.jobs import daily_closest
-from keelwatch.operators import areas, closest, report
+from keelwatch.operators import areas, closest, nearest, report
 from keelwatch.plans.pings import (
     HAS_KEYWORD_SQL,
     SEARCH_PINGS_SQL,
@@ -39,7 +39,9 @@ CLOSENESS_SQL = "distance_nm, event_ts, mmsi_a, mmsi_b"
 AROUND_EVENT_SQL = """ts BETWEEN date_trunc('second', event_ts) - INTERVAL 10 MINUTE
     AND date_trunc('second', event_ts) + INTERVAL 10 MINUTE"""
 FROM_AREA_CENTRE_SQL = distance_sql("centre_lat", "centre_lon", "lat", "lon")
-USABLE_AREAS_SQL = "SELECT * FROM watch_areas WHERE abs(centre_lat) <= 90 AND abs(centre_lon) <= 180 AND NOT isnan(radius_nm)"
+USABLE_AREAS_SQL = """
+SELECT * FROM watch_areas WHERE abs(centre_lat) <= 90 AND abs(centre_lon) <= 180 AND NOT isnan(radius_nm)
+"""
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -133,7 +135,9 @@ UNION ALL SELECT 'centre', NULL, NULL, [struct_pack(lat := (lat_a + lat_b) / 2,
 """
 
 
-def top_closest_pairs(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, count: int = 100) -> DataFrame:
+def top_closest_pairs(
+    spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, count: int = 100
+) -> DataFrame:
     """The vessel pairs that came closest, ranked, each at its own closest moment."""
     pings = stored_search_pings(spark, data_dir, search, "ship_name")
     return report.as_events(closest.top_closest_pairs(pings, count, search.cell_deg), "rank")
@@ -150,7 +154,8 @@ SELECT row_number() OVER (ORDER BY {CLOSENESS_SQL})::INT AS rank, * FROM best QU
 
 def closest_approach_per_area(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The closest approach in every watched area and its period, all in one job."""
-    return areas.closest_approach_per_area(valid_pings(spark, data_dir), load_table(spark, data_dir, "watch_areas"), search)
+    watched = load_table(spark, data_dir, "watch_areas")
+    return areas.closest_approach_per_area(valid_pings(spark, data_dir), watched, search)
 
 
 _PINGS_PER_AREA_SQL = f"""
@@ -174,7 +179,8 @@ def daily_closest_backfill(
 ) -> DataFrame:
     """Each day's closest approach, kept in a results table; days that it already has are not searched again."""
     path = f"{output_dir or fresh_path(spark, 'results')}/daily_closest"
-    return daily_closest.backfill(valid_pings(spark, data_dir), path, search.period.start.date(), search.period.end.date(), search)
+    first_day, last_day = search.period.start.date(), search.period.end.date()
+    return daily_closest.backfill(valid_pings(spark, data_dir), path, first_day, last_day, search)
 
 
 DAILY_CLOSEST_BACKFILL_SQL = f"""
@@ -190,7 +196,7 @@ FROM days LEFT JOIN best USING (day)
 
 def nearest_vessels(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """For every search ping, the three nearest other vessels of that instant within five miles."""
-    return closest.nearest_vessels(stored_search_pings(spark, data_dir, search))
+    return nearest.nearest_vessels(stored_search_pings(spark, data_dir, search))
 
 
 NEAREST_VESSELS_SQL = f"""

@@ -19,7 +19,9 @@ from keelwatch.plans.pings import (
 )
 from keelwatch.plans.tracks import VESSEL_STOPS_SQL, sessions_sql, vessel_stops
 
-_ENCOUNTER_PAIRS_SQL = sessions_sql(f"FROM ({SEARCH_PAIRS_SQL}) WHERE distance_nm <= 0.5", "mmsi_a, mmsi_b", "event_ts", 600)
+_ENCOUNTER_PAIRS_SQL = sessions_sql(
+    f"FROM ({SEARCH_PAIRS_SQL}) WHERE distance_nm <= 0.5", "mmsi_a, mmsi_b", "event_ts", 600
+)
 
 
 def encounter_episodes(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -35,7 +37,8 @@ QUALIFY row_number() OVER (episode ORDER BY distance_nm, event_ts) = 1
 """
 _NEAR_MISSES_SQL = f"SELECT * FROM ({ENCOUNTER_EPISODES_SQL}) WHERE min_distance_nm <= 0.1e0"
 _NEAR_MISS_FIXES_SQL = f"""
-SELECT * FROM (SELECT *, unnest([mmsi_a, mmsi_b]) AS mmsi FROM ({_NEAR_MISSES_SQL})) JOIN ({VESSEL_FIXES_SQL}) USING (mmsi)
+SELECT * FROM (SELECT *, unnest([mmsi_a, mmsi_b]) AS mmsi FROM ({_NEAR_MISSES_SQL}))
+JOIN ({VESSEL_FIXES_SQL}) USING (mmsi)
 WHERE ts BETWEEN closest_ts - INTERVAL 10 MINUTE AND closest_ts + INTERVAL 10 MINUTE
 """
 
@@ -150,14 +153,16 @@ WITH traffic AS (
     FROM ({SEARCH_PINGS_SQL}) GROUP BY ALL
 ),
 misses AS (SELECT lat_a AS lat, lon_a AS lon, {CELL_SQL} FROM ({_NEAR_MISSES_SQL}))
-SELECT cell_lat, cell_lon, vessel_hours, count(lat) AS near_misses, 1000 * count(lat) / vessel_hours AS rate_per_1000_hours
+SELECT cell_lat, cell_lon, vessel_hours, count(lat) AS near_misses,
+    1000 * count(lat) / vessel_hours AS rate_per_1000_hours
 FROM traffic LEFT JOIN misses USING (cell_lat, cell_lon) GROUP BY cell_lat, cell_lon, vessel_hours
 """
 
 
 def near_miss_hotspots(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The places of near misses, clustered by density into danger spots of any shape."""
-    places = _near_misses(spark, data_dir, search).selectExpr(*encounters.PAIR, "start_ts AS ts", "lat_a AS lat", "lon_a AS lon")
+    misses = _near_misses(spark, data_dir, search)
+    places = misses.selectExpr(*encounters.PAIR, "start_ts AS ts", "lat_a AS lat", "lon_a AS lon")
     return clustering.hotspots(places, ties=encounters.PAIR).withColumnRenamed("ts", "start_ts").drop("lat", "lon")
 
 

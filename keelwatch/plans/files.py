@@ -8,7 +8,14 @@ from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.jobs import closest_approach as job
 from keelwatch.operators.cleaning import REPORT_COLUMNS, valid_pings
 from keelwatch.plans.closest import AROUND_EVENT_SQL, CLOSENESS_SQL, IN_ADJACENT_CELLS_SQL, pairs_sql
-from keelwatch.plans.pings import FROM_CENTRE_SQL, HAS_KEYWORD_SQL, IN_MONTH_SQL, IS_VALID_SQL, TYPED_PINGS_SQL, searched_sql
+from keelwatch.plans.pings import (
+    FROM_CENTRE_SQL,
+    HAS_KEYWORD_SQL,
+    IN_MONTH_SQL,
+    IS_VALID_SQL,
+    TYPED_PINGS_SQL,
+    searched_sql,
+)
 from keelwatch.sources import csv_folder
 from keelwatch.sources.line_archive import deliver, restore_files, with_archived_names
 from keelwatch.sources.scratch import fresh_path, scratch_folder
@@ -26,7 +33,8 @@ _HEADER_NAMES_SQL = ", ".join(f"('{field}', {list(names)})" for field, names in
 
 
 def _restored_folder(spark: SparkSession, data_dir: str) -> str:
-    return deliver(spark, restore_files(load_table(spark, data_dir, "csv_lines")), scratch_folder(spark))
+    folder = scratch_folder(spark)
+    return deliver(spark, restore_files(load_table(spark, data_dir, "csv_lines"), folder), f"{folder}/files")
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +73,15 @@ _FILE_PINGS_SQL = f"WITH ais_reports AS MATERIALIZED ({_FILE_REPORTS_SQL}) SELEC
 CSV_FOLDER_LOAD_SQL = f"SELECT * EXCLUDE (column_no) FROM ({_FILE_REPORTS_SQL})"
 
 
-def csv_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def csv_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """The load ledger after the files have landed in several deliveries, with one run of the loader after each."""
-    waiting = restore_files(load_table(spark, data_dir, "csv_lines"))
-    landing = scratch_folder(spark)
     output = StreamOutput(output_dir or fresh_path(spark, "csv-load"))
+    waiting = restore_files(load_table(spark, data_dir, "csv_lines"), scratch_folder(spark, output.folder))
     for delivery in range(deliveries):
-        ledger = load_files(spark, deliver(spark, waiting[delivery::deliveries], landing), output).wait()
+        landed = deliver(spark, waiting[delivery::deliveries], output.path("landing"))
+        ledger = load_files(spark, landed, output).wait()
     return with_archived_names(ledger)
 
 

@@ -45,7 +45,8 @@ a AS (SELECT * FROM ({_INCIDENTS_SQL}) JOIN fixes ON mmsi = vessel_a AND {_AROUN
 b AS (SELECT * FROM ({_INCIDENTS_SQL}) JOIN fixes ON mmsi = vessel_b AND {_AROUND_REPORT_SQL}),
 closest AS (
     SELECT incident_id, ts AS closest_ts, {distance_sql("a.lat", "a.lon", "b.lat", "b.lon")} AS distance_nm
-    FROM a JOIN b USING (incident_id, ts) QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY distance_nm, ts) = 1
+    FROM a JOIN b USING (incident_id, ts)
+    QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY distance_nm, ts) = 1
 )
 SELECT incident_id, (SELECT count(*) FROM a WHERE a.incident_id = incidents.incident_id) AS points_a,
     (SELECT count(*) FROM b WHERE b.incident_id = incidents.incident_id) AS points_b, closest_ts, distance_nm
@@ -68,7 +69,8 @@ def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCIDENT_WITNESSES_SQL = f"""
-SELECT incident_id, mmsi, count(*) AS fixes, min(distance_nm) AS distance_nm, first(ts ORDER BY distance_nm, ts) AS nearest_ts
+SELECT incident_id, mmsi, count(*) AS fixes, min(distance_nm) AS distance_nm,
+    first(ts ORDER BY distance_nm, ts) AS nearest_ts
 FROM ({_bystanders_sql(_AROUND_REPORT_SQL)}) WHERE distance_nm <= 2 GROUP BY incident_id, mmsi
 """
 
@@ -80,7 +82,8 @@ def incident_responders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCIDENT_RESPONDERS_SQL = f"""
 WITH arrivals AS (
-    SELECT incident_id, mmsi AS responder_mmsi, ts AS arrival_ts, {seconds_sql("reported_ts", "ts")} / 60 AS response_min
+    SELECT incident_id, mmsi AS responder_mmsi, ts AS arrival_ts,
+        {seconds_sql("reported_ts", "ts")} / 60 AS response_min
     FROM ({_bystanders_sql("ts > reported_ts AND ts <= reported_ts + INTERVAL 2 HOUR")})
     WHERE distance_nm <= 1 AND {HAS_KEYWORD_AS_WORD_SQL}
     QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY ts, mmsi) = 1

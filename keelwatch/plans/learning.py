@@ -62,7 +62,8 @@ def position_forecast(
         weights = forecast.load(spark, path)
     else:
         weights = forecast.train(vessel_fixes(spark, data_dir, through="cog").where(~is_test), path)
-    scored = materialize(forecast.score(stored_search_pings(spark, data_dir, search, "sog", "cog"), weights).where(is_test))
+    pings = stored_search_pings(spark, data_dir, search, "sog", "cog")
+    scored = materialize(forecast.score(pings, weights).where(is_test))
     forecast.report_error(scored)
     return scored.drop("baseline_error_nm")
 

@@ -9,11 +9,9 @@ from keelwatch.functions.geo import grid_cell
 from keelwatch.jobs import archive
 from keelwatch.operators import cleaning
 from keelwatch.operators import search as stages
-from keelwatch.sources.scratch import fresh_path, materialize
+from keelwatch.sources.scratch import fresh_path
 from keelwatch.sources.tables import load_table
 
-POSITION = ("mmsi", "ts", "lat", "lon")
-
 
 def distance_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """SQL for the great-circle distance in nautical miles."""
@@ -32,7 +30,8 @@ def whole_number_sql(text: str) -> str:
 def decimal_number_sql(text: str) -> str:
     """SQL that reads a measurement."""
     value = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *') AND isfinite({value}) THEN {value} END"
+    form = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') AND isfinite({value}) THEN {value} END"
 
 
 def seconds_sql(earlier: str, later: str) -> str:
@@ -89,7 +88,8 @@ VALID_PINGS_SQL = f"WITH typed AS MATERIALIZED ({TYPED_PINGS_SQL}) SELECT * FROM
 
 def rejected_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every report that validation drops, with its original text and the reason."""
-    return archive.quarantine(load_table(spark, data_dir, "ais_reports"), output_dir or fresh_path(spark, "archive"))
+    reports = load_table(spark, data_dir, "ais_reports")
+    return archive.quarantine(reports, output_dir or fresh_path(spark, "archive"), source=data_dir)
 
 
 REJECTED_REPORTS_SQL = f"""
@@ -178,9 +178,7 @@ SEARCH_PINGS_SQL = searched_sql(TRANSIT_PINGS_SQL)
 
 def stored_search_pings(spark: SparkSession, data_dir: str, search: Search, *extra: str) -> DataFrame:
     """The position and the ``extra`` columns of the search pings, materialized for operators that pair them."""
-    through = max(["lon", *extra], key=cleaning.PING_ORDER.index)
-    moving = cleaning.narrowed(stages.transit_pings(valid_pings(spark, data_dir), search), through)
-    return materialize(stages.drop_jumps_and_repeats(moving, search.jump_nm).select(*POSITION, *extra))
+    return stages.stored_search_pings(valid_pings(spark, data_dir), search, *extra)
 
 
 def stage_funnel(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:

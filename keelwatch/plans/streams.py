@@ -1,4 +1,7 @@
-"""The streaming jobs, run to their end on a replay of the recorded feed."""
+"""The streaming jobs, run to their end on a replay of the recorded feed.
+
+An output folder belongs to one replay: running a query on it again resumes where the stream stopped.
+"""
 
 from __future__ import annotations
 
@@ -30,17 +33,14 @@ FROM (SELECT * REPLACE ({whole_number_sql("mmsi")} AS mmsi, CASE WHEN NOT isnan(
 """
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load_table(spark, data_dir, "ais_feed"))
-
-
-def _output(spark: SparkSession, output_dir: str | None) -> StreamOutput:
-    return StreamOutput(output_dir or fresh_path(spark, "stream"))
+def _replayed(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, StreamOutput]:
+    output = StreamOutput(output_dir or fresh_path(spark, "stream"))
+    return replay(load_table(spark, data_dir, "ais_feed"), output.folder), output
 
 
 def stream_ping_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One fix per vessel and instant from the feed; invalid and untimely messages are set aside."""
-    return ingest.ingest_fixes(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return ingest.ingest_fixes(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 FEED_FIXES_SQL = f"""
@@ -52,7 +52,7 @@ QUALIFY row_number() OVER (PARTITION BY mmsi, ts ORDER BY received_at, msg_id) =
 
 def stream_jump_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every feed fix, flagged if it is a jump from its predecessor in report time."""
-    return alerts.flag_jumps(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return alerts.flag_jumps(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 FEED_JUMPS_SQL = f"SELECT mmsi, ts, lat, lon, step_nm, step_nm > 5 AS is_jump FROM ({steps_sql(FEED_FIXES_SQL)})"
@@ -62,7 +62,7 @@ def stream_collision_alerts(
     spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, output_dir: str | None = None
 ) -> DataFrame:
     """An alert for every instant at which two moving vessels in the area are within the collision distance."""
-    return alerts.alert_on_contacts(_feed(spark, data_dir), _output(spark, output_dir), search).wait()
+    return alerts.alert_on_contacts(*_replayed(spark, data_dir, output_dir), search).wait()
 
 
 _FEED_TRANSIT_SQL = f"""
@@ -77,7 +77,7 @@ def stream_hourly_closest(
     spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, output_dir: str | None = None
 ) -> DataFrame:
     """The closest approach of each hour of the feed."""
-    return alerts.track_hourly_closest(_feed(spark, data_dir), _output(spark, output_dir), search).wait()
+    return alerts.track_hourly_closest(*_replayed(spark, data_dir, output_dir), search).wait()
 
 
 HOURLY_CLOSEST_SQL = f"""
@@ -89,7 +89,7 @@ QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY {CLOSENESS_SQL}) = 1
 
 def stream_latest_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every vessel's latest position and last known name."""
-    return summaries.track_latest_positions(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return summaries.track_latest_positions(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 LATEST_POSITIONS_SQL = f"""
@@ -101,7 +101,7 @@ WINDOW w AS (PARTITION BY mmsi ORDER BY ts, received_at, msg_id) QUALIFY lead(ts
 
 def stream_cell_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The traffic per grid cell in half-hour windows that slide by ten minutes."""
-    return summaries.count_cell_traffic(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return summaries.count_cell_traffic(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 CELL_TRAFFIC_SQL = f"""
@@ -113,7 +113,7 @@ FROM (SELECT *, unnest([0, 10, 20]) AS back FROM ({FEED_FIXES_SQL})) GROUP BY AL
 
 def stream_voyage_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed fixes grouped into voyages that close after half an hour of silence."""
-    return summaries.close_voyages(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return summaries.close_voyages(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 FEED_VOYAGES_SQL = f"""
@@ -125,7 +125,7 @@ FROM ({sessions_sql(FEED_FIXES_SQL, "mmsi", "ts", 1800)}) GROUP BY mmsi, session
 def stream_area_crossings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An event for every vessel of the feed that enters or leaves a watched area."""
     areas = load_table(spark, data_dir, "watch_areas")
-    return alerts.report_crossings(_feed(spark, data_dir), areas, _output(spark, output_dir)).wait()
+    return alerts.report_crossings(*_replayed(spark, data_dir, output_dir), areas).wait()
 
 
 AREA_CROSSINGS_SQL = f"""
@@ -140,7 +140,7 @@ QUALIFY inside <> lag(inside, 1, false) OVER (PARTITION BY area_id, mmsi ORDER B
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for every vessel at transit speed that stops reporting for more than ten minutes."""
-    return alerts.alert_on_silence(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return alerts.alert_on_silence(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 SILENCES_SQL = f"""
@@ -151,7 +151,7 @@ QUALIFY sog >= 5 AND coalesce(lead(ts) OVER (PARTITION BY mmsi ORDER BY ts), max
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per hour of arrival: volume, redelivery, bad values, lateness and clock faults."""
-    return summaries.monitor_health(_feed(spark, data_dir), _output(spark, output_dir)).wait()
+    return summaries.monitor_health(*_replayed(spark, data_dir, output_dir)).wait()
 
 
 FEED_HEALTH_SQL = f"""

@@ -9,7 +9,14 @@ from keelwatch.jobs import track_export
 from keelwatch.operators import areas, hulls, last_good, simplify, tracks
 from keelwatch.operators.search import search_pings
 from keelwatch.plans.closest import FROM_AREA_CENTRE_SQL, USABLE_AREAS_SQL
-from keelwatch.plans.pings import FIX_STEPS_SQL, SEARCH_PINGS_SQL, VESSEL_FIXES_SQL, seconds_sql, valid_pings, vessel_fixes
+from keelwatch.plans.pings import (
+    FIX_STEPS_SQL,
+    SEARCH_PINGS_SQL,
+    VESSEL_FIXES_SQL,
+    seconds_sql,
+    valid_pings,
+    vessel_fixes,
+)
 from keelwatch.sources.scratch import fresh_path
 from keelwatch.sources.tables import load_table
 

@@ -108,6 +108,7 @@ def approx_reporting_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALL_REPORTING_INTERVALS_SQL = f"""
-SELECT [floor(prev_lat / 0.15e0)::INT, floor(prev_lon / 0.15e0)::INT] AS cell, list(elapsed_s ORDER BY elapsed_s) AS intervals
+SELECT [floor(prev_lat / 0.15e0)::INT, floor(prev_lon / 0.15e0)::INT] AS cell,
+    list(elapsed_s ORDER BY elapsed_s) AS intervals
 FROM ({FIX_STEPS_SQL}) WHERE elapsed_s <= 1800 AND prev_sog >= 5 GROUP BY ALL
 """

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.csv_text import split_fields
+from keelwatch.functions import with_costly
+from keelwatch.functions.csv_text import field_at, split_fields
 from keelwatch.functions.names import non_empty
-from keelwatch.operators.cleaning import with_parsed
 from keelwatch.operators.search import NO_NAME_FIELD, NO_SPEED_FIELD
 from keelwatch.sources import files
 from keelwatch.sources.scratch import materialize
@@ -68,7 +68,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header`` line, and in ``column_no`` each field's position from 1, or null."""
     positions = (
-        F.coalesce(*(F.nullif(F.array_position("names", name), F.lit(0)) for name in names)).cast("int").alias(field)
+        F.coalesce(*(F.expr(f"nullif(int(array_position(names, '{name}')), 0)") for name in names)).alias(field)
         for field, names in HEADER_NAMES.items()
     )
     return (
@@ -76,22 +76,21 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .withColumn("read_order", F.monotonically_increasing_id())
         .groupBy("file_path", "file_name")
         .agg(F.min_by("line", "read_order").alias("header"))
-        .withColumn("names", split_fields(F.col("header")))
+        .withColumn("fields", split_fields("header"))
+        .withColumn("names", F.expr(f"transform(sequence(1, size(fields)), place -> {field_at('fields', 'place')})"))
         .select("file_path", "file_name", "header", F.struct(*positions).alias("column_no"))
     )
 
 
 def audit_headers(headers: DataFrame) -> DataFrame:
     """For each file and field, which column supplies it, and whether the file can yield a valid ping."""
-    position = F.col("column_no")
-    fields = (F.struct(F.lit(field).alias("field"), position[field].alias("column_no")) for field in HEADER_NAMES)
-    is_usable = F.forall(F.array(*(position[field] for field in ESSENTIAL_FIELDS)), F.isnotnull)
+    is_usable = " AND ".join(f"column_no.{field} IS NOT NULL" for field in ESSENTIAL_FIELDS)
     return (
-        headers.drop("file_path")
+        headers.selectExpr("file_name", "header", f"{is_usable} AS file_usable", "column_no.*")
         .distinct()
-        .select("file_name", "header", is_usable.alias("file_usable"), F.inline(F.array(*fields)))
-        .withColumn("header", F.get(split_fields(F.col("header")), position - 1))
-        .select("file_name", "field", "header", "column_no", "file_usable")
+        .unpivot(["file_name", "header", "file_usable"], list(HEADER_NAMES), "field", "column_no")
+        .withColumn("fields", split_fields("header"))
+        .selectExpr("file_name", "field", f"{field_at('fields', 'column_no')} AS header", "column_no", "file_usable")
     )
 
 
@@ -101,30 +100,27 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Blank lines and repeated headers are skipped, missing and empty fields are null, and extra fields
     are ignored. Fields that a header lacks are logged. ``headers`` is read twice.
     """
-    header_bytes = _warn_of_missing_fields(headers)
-    layouts = F.broadcast(headers) if header_bytes <= _BROADCAST_BYTES else headers.hint("merge")
-    line, position = F.col("line"), F.col("column_no")
-    data = lines.select("file_path", line).join(layouts, "file_path").where((line != F.col("header")) & (F.trim(line) != ""))
-    return with_parsed(data, "fields", split_fields(line)).select(
+    overview = _overview(headers)
+    for field in HEADER_NAMES:
+        if overview[field].lacking:
+            log.warning("No column for %s in %d file(s), such as %s", field, *overview[field])
+    layouts = F.broadcast(headers) if overview.bytes <= _BROADCAST_BYTES else headers.hint("merge")
+    data = lines.select("file_path", "line").join(layouts, "file_path").where("line <> header AND trim(line) <> ''")
+    return with_costly(data, "fields", split_fields("line")).select(
         "file_name",
-        *(non_empty(F.get("fields", position[field] - 1)).alias(field) for field in HEADER_NAMES),
-        position["ship_name"].isNull().alias(NO_NAME_FIELD),
-        position["sog"].isNull().alias(NO_SPEED_FIELD),
+        *(non_empty(field_at("fields", f"column_no.{field}")).alias(field) for field in HEADER_NAMES),
+        F.isnull("column_no.ship_name").alias(NO_NAME_FIELD),
+        F.isnull("column_no.sog").alias(NO_SPEED_FIELD),
     )
 
 
-def _warn_of_missing_fields(headers: DataFrame) -> int:
-    """Log one warning per field that some file lacks, and return the size of the headers in bytes."""
-    lacking = {field: F.when(F.col("column_no")[field].isNull(), F.col("file_name")) for field in HEADER_NAMES}
-    size = F.octet_length(F.concat("file_path", "file_name", "header")) + _ROW_OVERHEAD_BYTES
-    found = headers.agg(
-        F.sum(size).alias("bytes"), *(F.struct(F.count(name), F.min(name)).alias(field) for field, name in lacking.items())
+def _overview(headers: DataFrame) -> Row:
+    """The size of all headers in ``bytes`` and, per field, the number of files ``lacking`` it and one of them."""
+    lacking = {field: f"IF(column_no.{field} IS NULL, file_name, NULL)" for field in HEADER_NAMES}
+    return headers.selectExpr(
+        f"coalesce(sum(octet_length(file_path || file_name || header) + {_ROW_OVERHEAD_BYTES}), 0) AS bytes",
+        *(f"struct(count({name}) AS lacking, min({name}) AS example) AS {field}" for field, name in lacking.items()),
     ).first()
-    for field in HEADER_NAMES:
-        count, example = found[field]
-        if count:
-            log.warning("No column for %s in %d file(s), such as %s", field, count, example)
-    return found["bytes"] or 0
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

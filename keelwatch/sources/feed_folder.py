@@ -18,7 +18,11 @@ from keelwatch.sources.scratch import scratch_folder
 from keelwatch.sources.tables import SCHEMAS
 
 _END_OF_TIME = datetime(9999, 12, 31)
-_REPLAY_FILE_ROWS = 100_000
+
+# A replay's files have between these numbers of rows, if the recording is large enough. A batch has at
+# most one file per core, so a longer recording means more batches and not more state.
+_MIN_FILE_ROWS = 25_000
+_MAX_FILE_ROWS = 400_000
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,18 +41,30 @@ def close_feed(spark: SparkSession, folder: str) -> None:
     send_heartbeat(spark, folder, _END_OF_TIME)
 
 
-def replay(recording: DataFrame, batches: int = 2) -> DataFrame:
-    """A recorded feed as a stream that delivers it in order of ``received_at`` and then ends."""
-    spark = recording.sparkSession
-    by_size = math.ceil(recording.count() / batches / _REPLAY_FILE_ROWS)
-    files_per_batch = max(2, min(by_size, spark.sparkContext.defaultParallelism))
-    folder = scratch_folder(spark)
-    # One place is left for the closing heartbeat, which then needs no batch of its own.
-    recording.repartitionByRange(batches * files_per_batch - 1, "received_at").write.mode("append").parquet(folder)
+def replay(recording: DataFrame, work_dir: str, min_batches: int = 2) -> DataFrame:
+    """A recorded feed as a stream that delivers it in order of ``received_at`` and then ends.
+
+    The recording is laid out once, as ``replayed_feed`` in the work folder. A later call finds it
+    there, so a stream that was stopped resumes on the same files.
+    """
+    spark, folder = recording.sparkSession, f"{work_dir}/replayed_feed"
+    rows, cores = recording.count(), spark.sparkContext.defaultParallelism
+    files_per_batch = max(2, min(rows // (min_batches * _MIN_FILE_ROWS), cores))
+    if not files.exists(spark, folder):
+        batches = max(min_batches, math.ceil(rows / (files_per_batch * _MAX_FILE_ROWS)))
+        draft = scratch_folder(spark, work_dir)
+        # One place is left for the closing heartbeat, which then needs no batch of its own.
+        _write_in_arrival_order(recording, draft, batches * files_per_batch - 1)
+        close_feed(spark, draft)
+        files.move_new(spark, {draft: folder})
+    return read_feed(spark, folder, files_per_batch)
 
-    parts = files.matching(spark, f"{folder}/part-*")
+
+def _write_in_arrival_order(recording: DataFrame, folder: str, count: int) -> None:
+    """File streams read by modification time, so the files are dated one second apart, ending in the past."""
+    spark = recording.sparkSession
+    recording.repartitionByRange(count, "received_at").write.mode("append").parquet(folder)
+    parts = sorted(files.matching(spark, f"{folder}/part-*"), key=lambda path: (len(path), path))
     first_ms = int(time.time() - len(parts) - 1) * 1000
     for number, part in enumerate(parts):
         files.set_modified(spark, part, first_ms + number * 1000)
-    close_feed(spark, folder)
-    return read_feed(spark, folder, files_per_batch)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,15 +53,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file to a name that is not taken, making the folders on the way."""
-    system, location = _locate(spark, path)
-    _, destination = _locate(spark, new_path)
-    system.mkdirs(destination.getParent())
-    if system.exists(destination):
-        raise FileExistsError(new_path)
-    if not system.rename(location, destination):
-        raise OSError(f"could not move {path} to {new_path}")
+def move_new(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    """Rename files or folders within one file system. Those whose new path is taken stay where they are."""
+    if not moves:
+        return
+    system, _ = _locate(spark, next(iter(moves)))
+    for folder in {new_path.rpartition("/")[0] for new_path in moves.values()}:
+        system.mkdirs(_path(spark, folder))
+    for path, new_path in moves.items():
+        destination = _path(spark, new_path)
+        if not (system.exists(destination) or system.rename(_path(spark, path), destination)):
+            raise OSError(f"could not move {path} to {new_path}")
 
 
 def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:

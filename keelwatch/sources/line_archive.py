@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.sources import files
-from keelwatch.sources.scratch import scratch_folder
 
 VOLUME_LINES = 500_000
 
@@ -23,20 +22,20 @@ class RestoredFile(NamedTuple):
     name: str
 
 
-def restore_files(lines: DataFrame, volume_lines: int = VOLUME_LINES) -> list[RestoredFile]:
-    """Write the files into scratch space, lines in the order of their ``line_id``.
+def restore_files(lines: DataFrame, folder: str, volume_lines: int = VOLUME_LINES) -> list[RestoredFile]:
+    """Write the files under an empty folder, lines in the order of their ``line_id``.
 
     One task writes one file, so a file of more than ``volume_lines`` is dealt into several volumes
     of the same name, each starting with its first line. Names are percent-encoded so that every
     file system takes them and none is hidden; :func:`with_archived_names` undoes that.
     """
     spark = lines.sparkSession
-    sizes = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.ceil(F.count("*") / volume_lines).alias("volumes"))
-    own_volume = F.array(F.pmod(F.xxhash64("line_id"), "volumes"))
-    volumes = F.when(F.col("line_id") == F.col("first_id"), F.sequence(F.lit(0), F.col("volumes") - 1)).otherwise(own_volume)
+    sizes = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"), F.ceil(F.count("*") / volume_lines).alias("volumes")
+    )
+    volumes = F.expr("IF(line_id = first_id, sequence(0, volumes - 1), array(pmod(xxhash64(line_id), volumes)))")
     name = F.regexp_replace(F.regexp_replace(F.url_encode("file_name"), r"^\.", "%2E"), "^_", "%5F")
 
-    folder = scratch_folder(spark)
     (
         lines.join(sizes.withColumn("name", name), "file_name")
         .select(F.explode(volumes).alias("volume"), "name", "line_id", "line")
@@ -55,9 +54,8 @@ def restore_files(lines: DataFrame, volume_lines: int = VOLUME_LINES) -> list[Re
 
 
 def deliver(spark: SparkSession, restored: Iterable[RestoredFile], folder: str) -> str:
-    """Move files into the folder, each appearing whole, and return the pattern of their volumes."""
-    for file in restored:
-        files.rename(spark, file.path, f"{folder}/{file.volume}/{file.name}")
+    """Move the files that the folder lacks into it, each appearing whole, and return the pattern of its volumes."""
+    files.move_new(spark, {file.path: f"{folder}/{file.volume}/{file.name}" for file in restored})
     return f"{folder}/*"
 
 

@@ -27,9 +27,9 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, fresh_path(spark, "scratch"))
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """A new folder, by default in the shared folder, that lasts until the application ends."""
+    folder = OwnFolder(spark, f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
     folder.remove_at_exit()
     return folder.path
 

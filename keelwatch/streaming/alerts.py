@@ -7,13 +7,14 @@ last fix. With that handed over, it is processed by the same operators as the ar
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.config import COLLISION_NM, DEFAULT_SEARCH, JUMP_NM, LEG_GAP_S, TRANSIT_KNOTS, VICINITY_NM, Search
-from keelwatch.functions.clock import epoch_micros, from_epoch_micros, seconds
+from keelwatch.functions.clock import epoch_micros, from_epoch_micros, shifted
 from keelwatch.operators.areas import crossings, index_areas
 from keelwatch.operators.closest import CLOSENESS
 from keelwatch.operators.proximity import pairs_within
@@ -70,7 +71,8 @@ def _follow_pairs(
     """Call ``handle`` on each batch's pairs among the fixes that pass the rules of the search."""
 
     def pair_up(stepped: DataFrame, batch_id: int) -> None:
-        with cached(stepped.where(step_nm() <= search.jump_nm).select("mmsi", "ts", "lat", "lon", "ship_name")) as pings:
+        believed = stepped.where(step_nm() <= search.jump_nm)
+        with cached(believed.select("mmsi", "ts", "lat", "lon", "ship_name")) as pings:
             handle(pairs_within(pings, within_nm), batch_id)
 
     return _follow_vessels(transit_pings(settled_fixes(feed, through="ship_name"), search), output, name, pair_up)
@@ -103,14 +105,15 @@ def track_hourly_closest(
         "pairs bigint, closest struct<distance_nm double, event_ts timestamp_ntz, mmsi_a bigint, mmsi_b bigint>",
         {"pairs": (F.sum, 1), "closest": (F.min, F.struct(*CLOSENESS))},
     )
-    query = _follow_pairs(feed, output, name, search, within_nm, lambda pairs, batch_id: hours.add(pairs, "event_ts", batch_id))
+    query = _follow_pairs(feed, output, name, search, within_nm, partial(hours.add, "event_ts"))
     closest = [f"closest.{field}" for field in ("mmsi_a", "mmsi_b", "event_ts", "distance_nm")]
     return StreamJob([query], lambda: hours.read(feed.sparkSession).select("hour_start", "pairs", *closest))
 
 
-def report_crossings(feed: DataFrame, areas: DataFrame, output: StreamOutput) -> StreamJob:
+def report_crossings(feed: DataFrame, output: StreamOutput, areas: DataFrame) -> StreamJob:
     """Append a row to ``crossings`` whenever a vessel enters or leaves one of the areas."""
-    table, schema = "crossings", "area_id bigint, mmsi bigint, ts timestamp_ntz, crossing string, lat double, lon double"
+    table = "crossings"
+    schema = "area_id bigint, mmsi bigint, ts timestamp_ntz, crossing string, lat double, lon double"
     index = index_areas(areas)
 
     def report(stepped: DataFrame, batch_id: int) -> None:
@@ -133,12 +136,13 @@ def alert_on_silence(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            now = batch.agg(epoch_micros(F.max("ts"))).first()[0]
+            now = batch.agg(epoch_micros("max(ts)")).first()[0]
             if now is None:
                 return
             known = batch.unionByName(awaited.read(batch.sparkSession, batch_id))
-            in_transit = with_neighbours(known, ["mmsi"], previous=[], following=["ts"]).where(F.col("sog") >= min_knots)
-            overdue = F.coalesce("next_ts", from_epoch_micros(now)) > F.col("ts") + seconds(silence_s)
+            followed = with_neighbours(known, ["mmsi"], previous=[], following=["ts"])
+            in_transit = followed.where(F.col("sog") >= min_knots)
+            overdue = F.coalesce("next_ts", from_epoch_micros(now)) > F.expr(shifted("ts", silence_s))
             with cached(in_transit.where(overdue | F.isnull("next_ts"))) as unanswered:
                 alerts = unanswered.where(overdue).select(*columns).withColumnRenamed("ts", "last_ts")
                 output.write_batch(alerts, table, batch_id)

@@ -9,7 +9,9 @@ from keelwatch.operators.cleaning import PING_COLUMNS, REPORT_COLUMNS, judge_rep
 from keelwatch.sources.csv_folder import file_headers, parse_lines, stream_lines
 from keelwatch.streaming.runner import StreamJob, StreamOutput, cached
 
-_LEDGER_SCHEMA = "file_name string, valid_rows bigint, rejected_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+_LEDGER_SCHEMA = (
+    "file_name string, valid_rows bigint, rejected_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+)
 
 
 def load_files(spark: SparkSession, folder: str, output: StreamOutput, files_per_batch: int = 1000) -> StreamJob:

@@ -30,7 +30,7 @@ class HourlyTable:
         """The hours so far; the latest may still grow."""
         return self._table(spark).read().drop("batch", "month")
 
-    def add(self, rows: DataFrame, ts: str, batch_id: int) -> None:
+    def add(self, ts: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to the hours of their column ``ts``."""
         month = F.trunc(day_of("hour_start"), "month")
         additions = (
@@ -42,10 +42,12 @@ class HourlyTable:
         def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
             uncounted = added.join(stored.where(F.col("batch") >= batch_id), "hour_start", "anti")
             merged = (aggregate(F.col(name)).alias(name) for name, (aggregate, _) in self.totals.items())
-            return stored.unionByName(uncounted).groupBy("month", "hour_start").agg(F.max("batch").alias("batch"), *merged)
+            hours = stored.unionByName(uncounted).groupBy("month", "hour_start")
+            return hours.agg(F.max("batch").alias("batch"), *merged)
 
         with cached(additions):
             self._table(rows.sparkSession).merge(additions, combine)
 
     def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, self.path, f"hour_start timestamp_ntz, {self.schema}, batch bigint, month date", "month")
+        schema = f"hour_start timestamp_ntz, {self.schema}, batch bigint, month date"
+        return StoredTable(spark, self.path, schema, "month")

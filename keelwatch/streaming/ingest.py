@@ -16,7 +16,7 @@ def is_heartbeat() -> Column:
     return F.isnull("msg_id")
 
 
-def with_event_time(rows: DataFrame, ts: Column, delay_s: int) -> DataFrame:
+def with_event_time(rows: DataFrame, ts: str, delay_s: int) -> DataFrame:
     """Add the watermarked column ``event_time``. Watermarks need a zoned timestamp, so it is ``ts`` read as UTC."""
     # Spark drops a row that lies exactly on the watermark, hence one second more.
     return rows.withColumn("event_time", F.timestamp_micros(epoch_micros(ts))).withWatermark(
@@ -26,7 +26,7 @@ def with_event_time(rows: DataFrame, ts: Column, delay_s: int) -> DataFrame:
 
 def from_event_time(event_time: str) -> Column:
     """An event time, or a bound of a window on it, without its zone again."""
-    return from_epoch_micros(F.unix_micros(event_time))
+    return from_epoch_micros(f"unix_micros({event_time})")
 
 
 def settled_fixes(feed: DataFrame, through: str = "nav_status") -> DataFrame:
@@ -37,7 +37,7 @@ def settled_fixes(feed: DataFrame, through: str = "nav_status") -> DataFrame:
     batch before. State is keyed by vessel and instant, so no identifier makes a hot key.
     """
     messages = narrowed(type_messages(feed).where(is_heartbeat() | (disposition() == "timely")), through)
-    clock = F.when(is_heartbeat(), F.col("received_at")).otherwise(F.col("ts"))
+    clock = "coalesce(ts, received_at)"
     return first_received(with_event_time(messages, clock, TIMELY_S), "event_time", "mmsi").where(~is_heartbeat())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,10 +101,10 @@ def monitor_health(feed: DataFrame, output: StreamOutput) -> StreamJob:
     totals |= {kind: (F.sum, (F.col("kind") == kind).cast("int")) for kind in kinds}
     hours = HourlyTable(output.path("feed_health"), ", ".join(f"{name} bigint" for name in totals), totals)
     messages = (
-        with_event_time(type_messages(feed), F.col("received_at"), delay_s=0)
+        with_event_time(type_messages(feed), "received_at", delay_s=0)
         .groupBy("event_time", "msg_id", "received_at", disposition().alias("kind"))
         .agg(F.count("msg_id").alias("deliveries"))
         .where(F.col("deliveries") > 0)
     )
-    query = output.for_each_batch(messages, "feed_health", lambda batch, batch_id: hours.add(batch, "received_at", batch_id))
+    query = output.for_each_batch(messages, "feed_health", partial(hours.add, "received_at"))
     return StreamJob([query], lambda: hours.read(feed.sparkSession))

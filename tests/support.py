@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -51,14 +55,37 @@ def ping(number: int, seconds: float = 0, lat: float = LAT, lon: float = LON, **
     return {"mmsi": vessel(number), "ts": at(seconds), "lat": lat, "lon": lon} | usual | others
 
 
+def travelled(lat: float, lon: float, course: float, distance_nm: float) -> tuple[float, float]:
+    """The position reached along a great circle."""
+    lat, course, arc = math.radians(lat), math.radians(course), math.radians(distance_nm * MILE)
+    height = math.sin(lat) * math.cos(arc) + math.cos(lat) * math.sin(arc) * math.cos(course)
+    ahead = math.cos(lat) * math.cos(arc) - math.sin(lat) * math.sin(arc) * math.cos(course)
+    aside = math.sin(arc) * math.sin(course)
+    turned = math.degrees(math.atan2(aside, ahead))
+    return math.degrees(math.atan2(height, math.hypot(ahead, aside))), (lon + turned + 180) % 360 - 180
+
+
+def sail(
+    number: int, times: Iterable[float], lat: float = LAT, lon: float = LON, there_at: float = 0, **others: object
+) -> list[dict]:
+    """The pings of a vessel that holds its ``sog`` and ``cog`` and passes the position at second ``there_at``."""
+    usual = ping(number, **others)
+    return [
+        ping(number, seconds, *travelled(lat, lon, usual["cog"], usual["sog"] * (seconds - there_at) / 3600), **others)
+        for seconds in times
+    ]
+
+
 def as_report(typed: Mapping) -> dict:
     """A ping as the text of a raw report."""
-    return {"time_text" if name == "ts" else name: None if value is None else str(value) for name, value in typed.items()}
+    texts = {name: None if value is None else str(value) for name, value in typed.items()}
+    return {"time_text": texts.pop("ts")} | texts
 
 
 def as_message(typed: Mapping, msg_id: int, delay_s: float = 1) -> dict:
     """A ping as a live message."""
-    return {**typed, "mmsi": str(typed["mmsi"]), "msg_id": msg_id, "received_at": typed["ts"] + timedelta(seconds=delay_s)}
+    received_at = typed["ts"] + timedelta(seconds=delay_s)
+    return {**typed, "mmsi": str(typed["mmsi"]), "msg_id": msg_id, "received_at": received_at}
 
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
@@ -99,8 +126,9 @@ def miles_apart(a: Mapping, b: Mapping) -> float:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        # The rows are loaded first: DuckDB would drop range checks on the word of Parquet statistics, which omit NaN.
+        for name in filter(sql.__contains__, SCHEMAS):
+            connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
         return pa.table(connection.sql(sql))
 
 
@@ -140,8 +168,35 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Table | I
     assert len(actual) == len(expected), f"surplus {actual[len(expected) :][:3]}, missing {expected[len(actual) :][:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The DataFrame has the columns and rows that the SQL gives."""
-    expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names, f"{actual.columns} != {expected.column_names}"
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """The result has the columns and rows that the SQL gives."""
+    actual, expected = actual.toArrow() if isinstance(actual, DataFrame) else actual, run_sql(sql, data_dir)
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert_rows(actual, expected)
+
+
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    """A result as dicts."""
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+
+
+def tracks_of(rows: Iterable[Mapping], key: str = "mmsi") -> dict[object, list[Mapping]]:
+    """Each vessel's rows in time order."""
+    tracks = defaultdict(list)
+    for row in sorted(rows, key=itemgetter("ts")):
+        tracks[row[key]].append(row)
+    return tracks
+
+
+def position_between(before: Mapping, after: Mapping, ts: datetime) -> tuple[float, float]:
+    """Where a vessel is at a time between two of its fixes, going the shorter way round."""
+    share = (ts - before["ts"]) / (after["ts"] - before["ts"])
+    eastwards = (after["lon"] - before["lon"] + 180) % 360 - 180
+    return before["lat"] + (after["lat"] - before["lat"]) * share, before["lon"] + eastwards * share
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
