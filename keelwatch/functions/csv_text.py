@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+"|")*+),'
+_ENCLOSED_FIELD = r'"((?:[^"]++|"")*+)",'
+_OTHER_FIELD = r'((?:[^,"]++|"[^"]*+"|")*+),'
 
 
 def split_fields(line: str) -> Column:
-    """The array of a line's fields, split at commas outside double quotes. Fields keep their quotes."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(F.contains(line, F.lit('"')), around_quotes).otherwise(F.split(line, ","))
+    """The array of a line's fields, split at commas outside double quotes, without enclosing quotes.
 
-
-def field_at(fields: str, position: str) -> str:
-    """SQL for the text of the field at a position, counted from 1, without enclosing quotes; null if it is missing."""
-    field = f"get({fields}, {position} - 1)"
-    is_enclosed = f"""startswith({field}, '"') AND endswith({field}, '"') AND length({field}) > 1"""
-    return f"""IF({is_enclosed}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+    A line cannot hold a line break, so in a line with quotes one marks the end of each field.
+    """
+    marked = F.regexp_replace(F.concat(line, F.lit(",")), f"{_ENCLOSED_FIELD}|{_OTHER_FIELD}", "$1$2\n")
+    unquoted = F.split(F.replace(marked, F.lit('""'), F.lit('"')), "\n")
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))

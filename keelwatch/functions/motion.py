@@ -30,6 +30,10 @@ class Vector(NamedTuple):
         """The difference of two vectors."""
         return Vector(self.east - other.east, self.north - other.north)
 
+    def scaled(self, factor: Column | float) -> Vector:
+        """The vector times a number."""
+        return Vector(self.east * factor, self.north * factor)
+
     def advanced(self, velocity: Vector, time: Column) -> Vector:
         """Where this offset is after moving for some time."""
         return Vector(self.east + velocity.east * time, self.north + velocity.north * time)
@@ -54,6 +58,11 @@ def course_difference(cog_a: str, cog_b: str) -> Column:
     return F.expr(f"least({apart}, 360 - {apart})")
 
 
+def turn(from_cog: str, to_cog: str) -> Column:
+    """The change from one course to another, positive to starboard; null unless both are courses."""
+    return F.when(is_course(from_cog) & is_course(to_cog), F.expr(f"pmod({to_cog} - {from_cog} + 180, 360) - 180"))
+
+
 def velocity(sog: Operand, cog: str) -> Vector:
     """The velocity of a vessel with this speed and course."""
     return Vector(F.expr(f"{sql(sog)} * sin(radians({cog}))"), F.expr(f"{sql(sog)} * cos(radians({cog}))"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.functions.names import or_else
 from keelwatch.operators import report
-from keelwatch.operators.closest import closest_approach
+from keelwatch.operators.closest import assured_nm, closest_approach
 from keelwatch.operators.search import stored_search_pings
 from keelwatch.sources import files
 from keelwatch.sources.scratch import materialize
@@ -36,7 +36,10 @@ def find(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> Finding:
     """Search valid pings. The input is scanned once, and everything later reads the much smaller search pings."""
     searched = stored_search_pings(pings, search, "ship_name")
     event = report.as_events(closest_approach(searched, search.cell_deg))
-    return Finding(pings.sparkSession.createDataFrame(event.toArrow(), event.schema), searched)
+    found = event.toArrow()
+    if found.num_rows and found["distance_nm"][0].as_py() > assured_nm(search):
+        log.warning("No pair is within %.2f nm; larger cells may reveal a closer one than this", assured_nm(search))
+    return Finding(pings.sparkSession.createDataFrame(found, event.schema), searched)
 
 
 def write_summary(lines: DataFrame, output_dir: str) -> None:

@@ -18,7 +18,7 @@ def merge_delivery(static_reports: DataFrame, history_dir: str) -> DataFrame:
     """Merge static reports into the table ``history`` and return it.
 
     A late report can split a period, which the periods alone do not allow, so the name of every
-    instant is kept in ``declared_names``. Only the periods of the delivery's vessels are derived
+    instant is kept in ``declared_names``. The periods of the buckets that the delivery touches are derived
     afresh. Merging a delivery again changes nothing, and completes a merge that was stopped.
     """
     spark = static_reports.sparkSession
@@ -29,9 +29,6 @@ def merge_delivery(static_reports: DataFrame, history_dir: str) -> DataFrame:
         return rows.withColumn("bucket", vessel_bucket())
 
     delivered = materialize(bucketed(declared_names(static_reports)))
-    names.merge(delivered, lambda stored, new: bucketed(one_name_per_instant(stored.unionByName(new))))
-
-    vessels = delivered.select("bucket", "mmsi").distinct()
-    periods = materialize(bucketed(name_periods(names.read().join(vessels, vessels.columns, "semi"))))
-    history.merge(periods, lambda stored, new: stored.join(vessels, vessels.columns, "anti").unionByName(new))
+    touched = names.merge(delivered, lambda stored, new: bucketed(one_name_per_instant(stored.unionByName(new))))
+    history.replace(bucketed(name_periods(touched)))
     return history.read().drop("bucket")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import LEG_GAP_S, TRANSIT_KNOTS
-from keelwatch.functions.clock import HOUR_S, seconds_between, shifted
+from keelwatch.functions import with_costly
+from keelwatch.functions.clock import HOUR_S, instant, seconds_between, shifted
 from keelwatch.functions.geo import NM_PER_DEGREE, haversine_nm
 from keelwatch.functions.motion import Vector, is_course, offset, velocity
 from keelwatch.operators.timeline import with_recent_previous
@@ -39,27 +41,28 @@ _HALF_TRUST_S = 60
 
 def _with_terms(fixes: DataFrame) -> DataFrame:
     """Add the vectors of :data:`_TERMS`: the velocity held, and how far two other estimates differ from it."""
-    elapsed_s = seconds_between("prev_ts", "ts")
-    step = Vector(*(part * HOUR_S / elapsed_s for part in offset("prev_lat", "prev_lon", "lat", "lon")))
-    same_hull = F.col("same_hull")
-    held = Vector(
-        *(
-            F.when(is_course("cog"), reported).when(same_hull, observed).otherwise(0.0)
-            for reported, observed in zip(velocity("sog", "cog"), Vector.named("step"))
-        )
+    same_hull, step, held = F.col("same_hull"), Vector.named("step"), Vector.named("held")
+    reported_or_observed = (
+        F.when(is_course("cog"), reported).when(same_hull, observed).otherwise(0.0)
+        for reported, observed in zip(velocity("sog", "cog"), step)
     )
+    trusts = {
+        "earlier_trust": F.when(same_hull & is_course("prev_cog"), 1.0),
+        "made_good_trust": F.when(same_hull, F.expr(f"elapsed_s / (elapsed_s + {_HALF_TRUST_S})")),
+    }
 
-    def deviation(estimate: Vector, trust: Column) -> Vector:
-        return Vector(*(F.coalesce(part * trust, F.lit(0.0)) for part in estimate.minus(Vector.named("held"))))
+    def deviation(term: str, estimate: Vector) -> dict[str, Column]:
+        trusted = estimate.minus(held).scaled(F.col(f"{term}_trust"))
+        return {name: F.coalesce(part, F.lit(0.0)) for name, part in trusted.columns(term).items()}
 
-    earlier = deviation(velocity("prev_sog", "prev_cog"), F.when(same_hull & is_course("prev_cog"), 1.0))
-    made_good = deviation(Vector.named("step"), F.when(same_hull, elapsed_s / (elapsed_s + _HALF_TRUST_S)))
     return (
         with_recent_previous(fixes, ["mmsi"], ["ts", "lat", "lon", "sog", "cog"], LEG_GAP_S)
-        .withColumns(step.columns("step"))
-        .withColumn("same_hull", F.abs(Vector.named("step").length() - F.col("sog")) <= _PLAUSIBLE_KNOTS)
-        .withColumns(held.columns("held"))
-        .withColumns(earlier.columns("earlier") | made_good.columns("made_good"))
+        .withColumn("elapsed_s", seconds_between("prev_ts", "ts"))
+        .withColumn("per_hour", HOUR_S / F.col("elapsed_s"))
+        .withColumns(offset("prev_lat", "prev_lon", "lat", "lon").scaled(F.col("per_hour")).columns("step"))
+        .withColumn("same_hull", F.abs(step.length() - F.col("sog")) <= _PLAUSIBLE_KNOTS)
+        .withColumns(Vector(*reported_or_observed).columns("held") | trusts)
+        .withColumns(deviation("earlier", velocity("prev_sog", "prev_cog")) | deviation("made_good", step))
     )
 
 
@@ -71,7 +74,7 @@ def _outcomes(fixes: DataFrame) -> DataFrame:
 def train(fixes: DataFrame, model_path: str) -> list[float]:
     """Learn one weight per term from the fixes and save them under a new path. Without examples all are zero."""
     moving = materialize(fixes.where(F.col("sog") >= TRANSIT_KNOTS))
-    sailed = Vector(*(part / _HORIZON_H for part in offset("lat", "lon", "true_lat", "true_lon")))
+    sailed = offset("lat", "lon", "true_lat", "true_lon").scaled(1 / _HORIZON_H)
     per_axis = (
         F.struct(F.col(f"error_{axis}").alias("label"), F.array(*(f"{term}_{axis}" for term in _TERMS)).alias("terms"))
         for axis in Vector._fields
@@ -80,7 +83,8 @@ def train(fixes: DataFrame, model_path: str) -> list[float]:
         _with_terms(moving)
         .join(_outcomes(moving), ["ts", "mmsi"])
         .withColumns(sailed.minus(Vector.named("held")).columns("error"))
-        .where(Vector.named("error").length() <= _PLAUSIBLE_KNOTS)
+        .transform(with_costly, "error_knots", Vector.named("error").length())
+        .where(F.col("error_knots") <= _PLAUSIBLE_KNOTS)
         .select(F.inline(F.array(*per_axis)))
     )
     weights = [0.0] * len(_TERMS)
@@ -99,13 +103,15 @@ def load(spark: SparkSession, model_path: str) -> list[float]:
     return list(spark.read.parquet(model_path).select(*_TERMS).first())
 
 
-def score(pings: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Forecast from each of the materialized search pings. Where the outcome is known, add it and both errors."""
+def score(pings: DataFrame, weights: Sequence[float], since: datetime) -> DataFrame:
+    """Forecast from each materialized search ping ``since`` a moment; a known outcome comes with both errors."""
+    pings = pings.where(F.col("ts") >= instant(since - timedelta(seconds=LEG_GAP_S)))
     knots = Vector.named("held")
     for term, weight in zip(_TERMS, weights):
         knots = knots.advanced(Vector.named(term), F.lit(weight))
     return (
         _with_terms(pings)
+        .where(F.col("ts") >= instant(since))
         .withColumns(_position_ahead(knots, "pred") | _position_ahead(Vector.named("held"), "baseline"))
         .join(_outcomes(pings), ["ts", "mmsi"], "left")
         .select(

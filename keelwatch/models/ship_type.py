@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import LEG_GAP_S
@@ -20,34 +20,53 @@ MIN_FIXES = 20
 # Below this many knots, the reported course is noise.
 _STEERAGE_KNOTS = 2.0
 
+# A change of course between two reports by more than this many degrees is a manoeuvre.
+_MANOEUVRE_DEG = 10
+
 
 def examples(fixes: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     """One example for :mod:`keelwatch.models.classifier` per vessel and day with enough fixes.
 
-    The label is the day's commonest declared type. The features say how fast the vessel goes, how
-    steadily it holds speed and course, and where it is.
+    The label is the day's commonest declared type. The features are the means of
+    :func:`_measures`, the top speed and the spread of the speeds. All follow from sums, so a day
+    is first added up per declared type and no fix is kept.
     """
-    sog = F.col("sog")
-    under_way = F.when(sog >= _STEERAGE_KNOTS, sog)
-    on_leg = (day_of("prev_ts") == day_of("ts")) & (sog >= _STEERAGE_KNOTS) & (F.col("prev_sog") >= _STEERAGE_KNOTS)
-    turn = F.when(on_leg & is_course("cog") & is_course("prev_cog"), course_difference("cog", "prev_cog"))
-    speeds, turns = F.percentile_approx(under_way, [0.1, 0.5, 0.9]), F.percentile_approx(turn, [0.5, 0.9])
-    measures = [
-        *(speeds[at] for at in range(3)),
-        *(turns[at] for at in range(2)),
-        F.max(sog),
-        F.try_divide(F.stddev_pop(under_way), F.avg(under_way)),
-        F.count(under_way) / F.count("*"),
-        F.avg(F.when(on_leg, seconds_between("prev_ts", "ts"))),
-        F.percentile_approx("lat", 0.5),
-        F.percentile_approx("lon", 0.5),
-    ]
+    measures = _measures()
     declared = F.nullif(non_empty("ship_type"), F.lit(UNDEFINED_TYPE))
-    split = split_by_time(F.col("label"), F.col("day").cast("timestamp_ntz"), test_from)
-    return (
+    per_type = (
         with_recent_previous(fixes, ["mmsi"], ["ts", "sog", "cog"], LEG_GAP_S)
-        .groupBy("mmsi", day_of("ts").alias("day"))
-        .agg(F.count("*").alias("fixes"), F.mode(declared, deterministic=True).alias("label"), feature_array(measures))
-        .where(F.col("fixes") >= MIN_FIXES)
-        .select("mmsi", "day", "label", split, "features")
+        .withColumns(measures)
+        .groupBy("mmsi", day_of("ts").alias("day"), declared.alias("declared"))
+        .agg(
+            F.count("*").alias("fixes"),
+            F.max("sog").alias("top_knots"),
+            *(F.expr(f"{total}({name}) AS {name}_{total}") for name in measures for total in ("sum", "count")),
+        )
+    )
+    per_day = per_type.groupBy("mmsi", "day").agg(
+        F.sum("fixes").alias("fixes"),
+        F.max("top_knots").alias("top_knots"),
+        F.expr("min_by(declared, struct(-fixes, declared)) FILTER (WHERE declared IS NOT NULL) AS label"),
+        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in measures),
     )
+    split = split_by_time(F.col("label"), F.col("day").cast("timestamp_ntz"), test_from)
+    features = feature_array([*measures, "top_knots", "squared_knots - knots * knots"])
+    return per_day.where(F.col("fixes") >= MIN_FIXES).select("mmsi", "day", "label", split, features)
+
+
+def _measures() -> dict[str, Column]:
+    """How fast a vessel goes at one fix, how steadily it holds speed and course, and where it is."""
+    under_way = F.expr(f"sog >= {_STEERAGE_KNOTS}")
+    on_leg = under_way & F.expr(f"prev_sog >= {_STEERAGE_KNOTS}") & (day_of("prev_ts") == day_of("ts"))
+    turn = F.when(on_leg & is_course("cog") & is_course("prev_cog"), course_difference("cog", "prev_cog"))
+    return {
+        "under_way": under_way.cast("int"),
+        "knots": F.when(under_way, F.col("sog")),
+        "squared_knots": F.when(under_way, F.expr("sog * sog")),
+        "surge": F.when(on_leg, F.expr("abs(sog - prev_sog)")),
+        "turn": turn,
+        "manoeuvres": (turn > _MANOEUVRE_DEG).cast("int"),
+        "interval_s": F.when(on_leg, seconds_between("prev_ts", "ts")),
+        "latitude": F.col("lat"),
+        "longitude": F.col("lon"),
+    }

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.config import CELL_DEG
+from keelwatch.config import CELL_DEG, Search
 from keelwatch.functions import sql
-from keelwatch.functions.geo import EARTH_RADIUS_NM, grid_cell, haversine_nm
+from keelwatch.functions.geo import EARTH_RADIUS_NM, NM_PER_DEGREE, bounding_box, grid_cell, haversine_nm
 from keelwatch.operators.joins import broadcast_if_small, join_sides, tiled_join
 from keelwatch.operators.proximity import in_lowest_shared, pairs_within
 from keelwatch.operators.ranking import first_per_key
@@ -53,6 +53,12 @@ def count_candidate_pairs(pings: DataFrame, by: Column, cell_deg: float = CELL_D
     return _adjacent(join_sides(listed, listed, _BLOCK), cell_deg).groupBy(by).agg(pairs)
 
 
+def assured_nm(search: Search) -> float:
+    """Up to this distance, any two pings of one instant are candidates: the narrowest cell in the area."""
+    box = bounding_box(search.area)
+    return search.cell_deg * NM_PER_DEGREE * math.cos(math.radians(max(-box.south, box.north)))
+
+
 def _cell_columns(cell_deg: float) -> int:
     """The number of cells around the globe."""
     return 2 * math.ceil(round(180 / cell_deg, 9))
@@ -172,7 +178,8 @@ def _pairs_up_to_bound(pings: DataFrame, count: int, by: Sequence[str] = ()) ->
     contenders = pings.where("_radius > 0").unionByName(tied).drop("_tie_ts")
     # The pair that set the bound must be found again, even by a machine that rounds differently.
     contenders = contenders.withColumn("_radius", F.expr("_radius * (1 + 1e-9)"))
-    return pairs_within(contenders, "_radius", by=[*by, "_radius"], tiled=False).drop("_radius")
+    # No cube of this size is crowded: a crowd would have given a lower bound.
+    return pairs_within(contenders, "_radius", by=[*by, "_radius"], join=join_sides).drop("_radius")
 
 
 def lowest_per_spot(pings: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:

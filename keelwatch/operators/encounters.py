@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import COLLISION_NM, ENCOUNTER_NM, LEG_GAP_S, TRANSIT_KNOTS
 from keelwatch.functions.clock import DAY_S, HOUR_S, seconds_between, shifted, slots_spanned, time_slot
 from keelwatch.functions.geo import grid_cell
-from keelwatch.functions.motion import course_difference, is_course, velocity
-from keelwatch.operators.proximity import join_nearby, pairs_within
+from keelwatch.functions.motion import course_difference, is_course, offset, turn, velocity
+from keelwatch.operators.proximity import pairs_nearby, pairs_within
 from keelwatch.operators.ranking import with_weight_before
 from keelwatch.operators.timeline import sessions
 from keelwatch.operators.tracks import MIN_STOP_S, fixes_in_windows, windows_around
@@ -59,6 +59,41 @@ def geometry(pings: DataFrame, within_nm: float = ENCOUNTER_NM, gap_s: float = L
     )
 
 
+def give_way(pings: DataFrame, within_nm: float = ENCOUNTER_NM, gap_s: float = LEG_GAP_S) -> DataFrame:
+    """For each crossing encounter, which vessel had to keep clear, and how far both had turned when closest.
+
+    The duty falls on the vessel that has the other on her starboard side at the start (rule 15 of
+    the collision regulations). If that holds for both or for neither, they were not converging.
+    """
+    pairs = pairs_within(pings, within_nm).withColumnRenamed("event_ts", "ts")
+    moments = {
+        "opening": (F.min, F.struct("ts", "lat_a", "lon_a", "cog_a", "lat_b", "lon_b", "cog_b")),
+        "closest": (F.min, F.struct("distance_nm", "ts", "cog_a", "cog_b")),
+    }
+
+    def sees_to_starboard(own: str, other: str) -> Column:
+        abeam = velocity(1.0, f"cog_{own} + 90")
+        return offset(f"lat_{own}", f"lon_{own}", f"lat_{other}", f"lon_{other}").dot(abeam) > 0
+
+    crossing = course_difference("cog_a", "cog_b")
+    return (
+        sessions(pairs, PAIR, gap_s, moments)
+        .select("*", "opening.*")
+        .where(is_course("cog_a") & is_course("cog_b") & F.round(crossing, 3).between(SAME_WAY_DEG, HEAD_ON_DEG))
+        .withColumn("a_gives_way", sees_to_starboard("a", "b"))
+        .where(F.col("a_gives_way") != sees_to_starboard("b", "a"))
+        .withColumns({f"turn_{side}": turn(f"cog_{side}", f"closest.cog_{side}") for side in "ab"})
+        .selectExpr(
+            "IF(a_gives_way, mmsi_a, mmsi_b) AS give_way_mmsi",
+            "IF(a_gives_way, mmsi_b, mmsi_a) AS stand_on_mmsi",
+            "start_ts",
+            "closest.distance_nm AS min_distance_nm",
+            "IF(a_gives_way, turn_a, turn_b) AS give_way_turn_deg",
+            "IF(a_gives_way, turn_b, turn_a) AS stand_on_turn_deg",
+        )
+    )
+
+
 def _fixes_around(encounters: DataFrame, pings: DataFrame) -> DataFrame:
     moments = materialize(encounters.select(*PAIR, "closest_ts"))
     return fixes_in_windows(windows_around(moments, "closest_ts"), pings)
@@ -143,8 +178,7 @@ def alongside(stops: DataFrame, within_nm: float = COLLISION_NM, min_overlap_s:
     by_day = materialize(stops).withColumn("_day", F.explode(slots_spanned("start_ts", "end_ts", DAY_S)))
     overlap = {"overlap_start": F.greatest("start_ts_a", "start_ts_b"), "overlap_end": F.least("end_ts_a", "end_ts_b")}
     return (
-        join_nearby(by_day, by_day, within_nm, on=["_day"])
-        .where("mmsi_a < mmsi_b")
+        pairs_nearby(by_day, within_nm, on=["_day"])
         .withColumns(overlap)
         .withColumn("overlap_s", seconds_between(*overlap))
         .where((time_slot("overlap_start", DAY_S) == F.col("_day")) & (F.col("overlap_s") >= min_overlap_s))

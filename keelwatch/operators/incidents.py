@@ -10,8 +10,9 @@ from keelwatch.functions.clock import HOUR_S, seconds_between
 from keelwatch.functions.geo import haversine_nm, on_globe
 from keelwatch.functions.names import has_keyword
 from keelwatch.functions.parsing import whole_number
+from keelwatch.operators.joins import lookup_join
 from keelwatch.operators.proximity import join_nearby_in_time
-from keelwatch.operators.tracks import fixes_in_windows, windows_around
+from keelwatch.operators.tracks import fixes_in_windows, join_windows, windows_around
 from keelwatch.sources.scratch import materialize
 
 
@@ -62,7 +63,7 @@ def _bystanders(incidents: DataFrame, fixes: DataFrame, within_nm: float, before
     )
     positions = materialize(fixes.select("mmsi", "ts", "lat", "lon"))
     return (
-        join_nearby_in_time(located, positions, within_nm, before_s, after_s)
+        join_nearby_in_time(located, positions, within_nm, before_s, after_s, join=lookup_join)
         .where(~F.coalesce(F.array_contains("involved_a", F.col("mmsi_b")), F.lit(False)))
         .withColumnsRenamed({"incident_id_a": "incident_id", "ts_a": "reported_ts", "mmsi_b": "mmsi", "ts_b": "ts"})
     )
@@ -94,3 +95,15 @@ def responders(
     )
     response_min = (seconds_between("reported_ts", "arrival_ts") / 60).alias("response_min")
     return incidents.join(arrivals, "incident_id", "left").select(*arrivals.columns, response_min)
+
+
+def unreported(aftermath: DataFrame, incidents: DataFrame, within_s: float = HOUR_S / 2) -> DataFrame:
+    """The vessels that slowed or fell silent after a near miss, yet are named in no incident of about that time.
+
+    ``aftermath`` comes from :func:`keelwatch.operators.encounters.aftermath`.
+    """
+    stricken = materialize(aftermath.where("outcome IN ('slowed', 'silent')"))
+    named = windows_around(incidents, "reported_ts", within_s).select("mmsi", "from_ts", "to_ts").distinct()
+    reported = join_windows(named, stricken.selectExpr("mmsi", "closest_ts AS ts").distinct())
+    moments = reported.selectExpr("mmsi", "ts AS closest_ts")
+    return stricken.join(moments, moments.columns, "anti").select(*aftermath.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +14,9 @@ TILE_ROWS = 1024
 _CENSUS_SHARE = 1 / 16
 _TILED_BUCKETS = 100_000
 
+# One of the ways below to join a left and a right side on keys. They all give the same rows.
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a join side of narrow rows; mark it for a broadcast if it is small, else for a shuffle."""
@@ -22,7 +25,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 def suffixed(rows: DataFrame, suffix: str, shared: Sequence[str] = ()) -> DataFrame:
     """Append a suffix to all columns but the shared ones, to tell the two sides of a join apart."""
-    return rows.toDF(*(name if name in shared else name + suffix for name in rows.columns))
+    return rows.withColumnsRenamed({name: name + suffix for name in rows.columns if name not in shared})
 
 
 def join_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,6 +65,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     return join_sides(dealt(left, *tile), dealt(right, *reversed(tile)), [*keys, *tile]).drop(*tile)
 
 
+def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """:func:`tiled_join`, unless a count shows that the left side can be broadcast, which spares the shuffle."""
+    if left.count() > max_rows:
+        return tiled_join(left, right, keys)
+    return F.broadcast(suffixed(left, "_a", keys)).join(suffixed(right, "_b", keys), list(keys))
+
+
 def _crowded_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> pa.Table:
     """Estimate the number of parts for both sides of the buckets with the most work.
 

@@ -5,6 +5,8 @@ and do not narrow at the poles. Each row is listed under the cubes that its reac
 whose reaches overlap meet in an ordinary equi-join. Of the cubes that two rows share, only the
 lowest counts, so no pair is found twice (Dittrich and Seeger, "Data Redundancy and Duplicate
 Detection in Spatial Join Processing", 2000).
+
+The default ``join`` reads its inputs twice, so materialize those that are costly to compute.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions import Operand, column, sql
 from keelwatch.functions.clock import shifted, slots_spanned, time_slot
 from keelwatch.functions.geo import NM_PER_DEGREE, earth_centred, haversine_nm
-from keelwatch.operators.joins import join_sides, tiled_join
+from keelwatch.operators.joins import Join, tiled_join
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
@@ -71,39 +73,61 @@ def _within(joined: DataFrame, radius_nm: Operand) -> DataFrame:
     )
 
 
-def join_nearby(probes: DataFrame, targets: DataFrame, radius_nm: float, on: Sequence[str] = ()) -> DataFrame:
+def join_nearby(
+    probes: DataFrame, targets: DataFrame, radius_nm: float, on: Sequence[str] = (), join: Join = tiled_join
+) -> DataFrame:
     """Every probe with every target that is at most ``radius_nm`` away and equal in ``on``.
 
     Other columns get the suffix ``_a`` (probe) or ``_b`` (target), and ``distance_nm`` is added.
-    Only the probes are repeated, so they should be the smaller side. Both are read twice.
+    Only the probes are repeated, so they should be the smaller side.
     """
     reach, side = _reach_and_side(radius_nm)
-    return _within(tiled_join(in_cubes_reached(probes, reach, side), in_cube(targets, side), [*on, *CUBE]), radius_nm)
+    return _within(join(in_cubes_reached(probes, reach, side), in_cube(targets, side), [*on, *CUBE]), radius_nm)
 
 
 def join_nearby_in_time(
-    probes: DataFrame, targets: DataFrame, radius_nm: float, before_s: float, after_s: float, on: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    radius_nm: float,
+    before_s: float,
+    after_s: float,
+    on: Sequence[str] = (),
+    join: Join = tiled_join,
 ) -> DataFrame:
     """:func:`join_nearby` for the targets from ``before_s`` before a probe's ``ts`` to ``after_s`` after it."""
-    width_s = max(2 * (before_s + after_s), 1)
+    width_s = _slot_width(before_s + after_s)
     slots = slots_spanned(shifted("ts", -before_s), shifted("ts", after_s), width_s)
-    nearby = join_nearby(
-        probes.withColumn("_slot", F.explode(slots)),
-        targets.withColumn("_slot", time_slot("ts", width_s)),
-        radius_nm,
-        on=["_slot", *on],
-    )
-    return nearby.where(f"ts_b BETWEEN {shifted('ts_a', -before_s)} AND {shifted('ts_a', after_s)}").drop("_slot")
+    probes = probes.withColumn("_slot", F.explode(slots))
+    targets = targets.withColumn("_slot", time_slot("ts", width_s))
+    return _in_span(join_nearby(probes, targets, radius_nm, ["_slot", *on], join), before_s, after_s)
+
+
+def _slot_width(span_s: float) -> float:
+    return max(3 * span_s, 1)
+
 
+def _in_span(joined: DataFrame, before_s: float, after_s: float) -> DataFrame:
+    return joined.where(f"ts_b BETWEEN {shifted('ts_a', -before_s)} AND {shifted('ts_a', after_s)}").drop("_slot")
 
-def pairs_within(pings: DataFrame, radius_nm: Operand, by: Sequence[str] = (), tiled: bool = True) -> DataFrame:
-    """Every two vessels, ``mmsi_a < mmsi_b``, within the radius at one instant, ``event_ts``.
 
-    ``pings`` has one row per vessel and instant. It is read twice, so materialize it if it is
-    costly to compute. The radius may be the name of one of the ``by`` columns. ``tiled=False``
-    saves the pass that looks for crowded cubes, for callers that know there are none.
+def pairs_nearby(rows: DataFrame, radius_nm: Operand, on: Sequence[str], join: Join = tiled_join) -> DataFrame:
+    """:func:`join_nearby` of rows with themselves, for ``mmsi_a < mmsi_b``, in a single shuffle.
+
+    The radius may be the name of one of the ``on`` columns.
     """
     reach, side = _reach_and_side(radius_nm)
-    listed = in_cubes_reached(pings, f"{reach} / 2", side)
-    joined = (tiled_join if tiled else join_sides)(listed, listed, ["ts", *by, *CUBE])
-    return _within(in_lowest_shared(joined.where("mmsi_a < mmsi_b")), radius_nm).withColumnRenamed("ts", "event_ts")
+    listed = in_cubes_reached(rows, f"{reach} / 2", side)
+    return _within(in_lowest_shared(join(listed, listed, [*on, *CUBE]).where("mmsi_a < mmsi_b")), radius_nm)
+
+
+def pairs_within(pings: DataFrame, radius_nm: Operand, by: Sequence[str] = (), join: Join = tiled_join) -> DataFrame:
+    """Every two vessels within the radius at one instant, ``event_ts``, given one ping per vessel and instant."""
+    return pairs_nearby(pings, radius_nm, ["ts", *by], join).withColumnRenamed("ts", "event_ts")
+
+
+def pairs_nearby_in_time(pings: DataFrame, radius_nm: float, within_s: float) -> DataFrame:
+    """:func:`pairs_nearby` for the pings that are at most ``within_s`` apart."""
+    slots = slots_spanned("ts", shifted("ts", within_s), _slot_width(within_s))
+    pairs = pairs_nearby(pings.select("*", F.posexplode(slots).alias("_carried", "_slot")), radius_nm, ["_slot"])
+    once = pairs.where("_carried_a = 0 OR _carried_b = 0").drop("_carried_a", "_carried_b")
+    return _in_span(once, within_s, within_s)

@@ -67,6 +67,32 @@ FROM opening
 """
 
 
+def give_way_conduct(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
+    """For each crossing encounter, the vessel that had to give way, and how far each of the two turned."""
+    return encounters.give_way(stored_search_pings(spark, data_dir, search, "cog"))
+
+
+GIVE_WAY_CONDUCT_SQL = f"""
+WITH sides AS (
+    SELECT *, unnest([a, b]) AS own, unnest([b, a]) AS other FROM ({_ENCOUNTER_PAIRS_SQL})
+),
+views AS MATERIALIZED (
+    SELECT mmsi_a, mmsi_b, event_ts AS start_ts, own.mmsi, own.cog, min(distance_nm) OVER episode AS min_distance_nm,
+        (other.lon - own.lon) * cos(radians((lat_a + lat_b) / 2)) * cos(radians(own.cog))
+            > (other.lat - own.lat) * sin(radians(own.cog)) AS to_starboard,
+        first(own.cog) OVER (episode ORDER BY distance_nm, event_ts) AS later,
+        CASE WHEN later >= 0 AND later < 360 THEN (later - own.cog + 540) % 360 - 180 END AS turn
+    FROM sides WINDOW episode AS (PARTITION BY mmsi_a, mmsi_b, session, own.mmsi)
+    QUALIFY event_ts = min(event_ts) OVER episode AND own.cog >= 0 AND own.cog < 360
+)
+SELECT bound.mmsi AS give_way_mmsi, free.mmsi AS stand_on_mmsi, start_ts, bound.min_distance_nm,
+    bound.turn AS give_way_turn_deg, free.turn AS stand_on_turn_deg
+FROM views AS bound JOIN views AS free USING (mmsi_a, mmsi_b, start_ts)
+WHERE bound.to_starboard AND NOT free.to_starboard
+    AND round(180 - abs(180 - abs(bound.cog - free.cog)), 3) BETWEEN 45 AND 165
+"""
+
+
 def encounter_aftermath(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Whether each vessel of a near miss then slowed or fell silent, which tells collisions from clean passes."""
     return encounters.aftermath(_near_misses(spark, data_dir, search), valid_pings(spark, data_dir, through="sog"))

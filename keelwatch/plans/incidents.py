@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.operators import incidents
+from keelwatch.plans.encounters import ENCOUNTER_AFTERMATH_SQL, encounter_aftermath
 from keelwatch.plans.pings import (
     HAS_KEYWORD_AS_WORD_SQL,
     VESSEL_FIXES_SQL,
@@ -90,3 +92,15 @@ WITH arrivals AS (
 )
 SELECT incident_id, responder_mmsi, arrival_ts, response_min FROM incidents LEFT JOIN arrivals USING (incident_id)
 """
+
+
+def unreported_collisions(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
+    """The vessels that slowed or fell silent after a near miss for which no one filed an incident."""
+    return incidents.unreported(encounter_aftermath(spark, data_dir, search), _typed_incidents(spark, data_dir))
+
+
+UNREPORTED_COLLISIONS_SQL = f"""
+SELECT * FROM ({ENCOUNTER_AFTERMATH_SQL})
+ANTI JOIN ({_INCIDENTS_SQL}) ON mmsi IN (vessel_a, vessel_b) AND abs({seconds_sql("reported_ts", "closest_ts")}) <= 1800
+WHERE outcome IN ('slowed', 'silent')
+"""

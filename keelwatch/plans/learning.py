@@ -57,13 +57,13 @@ def position_forecast(
     test_from: datetime = TEST_FROM,
 ) -> DataFrame:
     """Where each moving vessel will be five minutes later, for the search pings from ``test_from`` on."""
-    path, is_test = _model_path(spark, output_dir, "forecast"), F.col("ts") >= instant(test_from)
+    path, is_earlier = _model_path(spark, output_dir, "forecast"), F.col("ts") < instant(test_from)
     if exists(spark, path):
         weights = forecast.load(spark, path)
     else:
-        weights = forecast.train(vessel_fixes(spark, data_dir, through="cog").where(~is_test), path)
+        weights = forecast.train(vessel_fixes(spark, data_dir, through="cog").where(is_earlier), path)
     pings = stored_search_pings(spark, data_dir, search, "sog", "cog")
-    scored = materialize(forecast.score(pings, weights).where(is_test))
+    scored = materialize(forecast.score(pings, weights, since=test_from))
     forecast.report_error(scored)
     return scored.drop("baseline_error_nm")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions import with_costly
-from keelwatch.functions.csv_text import field_at, split_fields
+from keelwatch.functions.csv_text import split_fields
 from keelwatch.functions.names import non_empty
 from keelwatch.operators.search import NO_NAME_FIELD, NO_SPEED_FIELD
 from keelwatch.sources import files
@@ -76,8 +76,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .withColumn("read_order", F.monotonically_increasing_id())
         .groupBy("file_path", "file_name")
         .agg(F.min_by("line", "read_order").alias("header"))
-        .withColumn("fields", split_fields("header"))
-        .withColumn("names", F.expr(f"transform(sequence(1, size(fields)), place -> {field_at('fields', 'place')})"))
+        .withColumn("names", split_fields("header"))
         .select("file_path", "file_name", "header", F.struct(*positions).alias("column_no"))
     )
 
@@ -89,8 +88,8 @@ def audit_headers(headers: DataFrame) -> DataFrame:
         headers.selectExpr("file_name", "header", f"{is_usable} AS file_usable", "column_no.*")
         .distinct()
         .unpivot(["file_name", "header", "file_usable"], list(HEADER_NAMES), "field", "column_no")
-        .withColumn("fields", split_fields("header"))
-        .selectExpr("file_name", "field", f"{field_at('fields', 'column_no')} AS header", "column_no", "file_usable")
+        .withColumn("names", split_fields("header"))
+        .selectExpr("file_name", "field", "get(names, column_no - 1) AS header", "column_no", "file_usable")
     )
 
 
@@ -106,9 +105,10 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
             log.warning("No column for %s in %d file(s), such as %s", field, *overview[field])
     layouts = F.broadcast(headers) if overview.bytes <= _BROADCAST_BYTES else headers.hint("merge")
     data = lines.select("file_path", "line").join(layouts, "file_path").where("line <> header AND trim(line) <> ''")
-    return with_costly(data, "fields", split_fields("line")).select(
+    report = F.struct(*(non_empty(f"get(fields, column_no.{field} - 1)").alias(field) for field in HEADER_NAMES))
+    return with_costly(with_costly(data, "fields", split_fields("line")), "report", report).select(
         "file_name",
-        *(non_empty(field_at("fields", f"column_no.{field}")).alias(field) for field in HEADER_NAMES),
+        "report.*",
         F.isnull("column_no.ship_name").alias(NO_NAME_FIELD),
         F.isnull("column_no.sog").alias(NO_SPEED_FIELD),
     )

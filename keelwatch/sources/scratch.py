@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.sources.files import OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,12 +33,25 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
-    """A new folder, by default in the shared folder, that lasts until the application ends."""
+    """A new folder, by default in the shared folder, that lasts as long as its scope or else the application."""
     folder = OwnFolder(spark, f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so use up results within it.
+
+    This keeps an application that runs query after query from filling the shared folder.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, for a step that reads them several times.
 

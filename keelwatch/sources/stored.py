@@ -53,8 +53,8 @@ class StoredTable:
         self._finish_stopped_merges()
         self._publish(rows)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``, and return them.
 
         Replacing a partition is not atomic, and its old rows exist nowhere else. So the new
         contents are first staged in full, and the next write finishes a merge that was stopped
@@ -62,14 +62,14 @@ class StoredTable:
         """
         self._finish_stopped_merges()
         touched = changes.agg(F.collect_set(self.partition)).first()[0]
-        if not touched:
-            return
-        merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
-        stage = files.OwnFolder(self.spark, f"{self._stages}/{uuid.uuid4().hex}")
-        merged.write.mode("append").parquet(stage.path)
-        files.write_text(self.spark, f"{stage.path}/_COMPLETE", "")
-        self._publish_stage(stage.path)
-        stage.remove()
+        is_touched = F.col(self.partition).isin(touched)
+        if touched:
+            stage = files.OwnFolder(self.spark, f"{self._stages}/{uuid.uuid4().hex}")
+            combine(self.read().where(is_touched), changes).write.mode("append").parquet(stage.path)
+            files.write_text(self.spark, f"{stage.path}/_COMPLETE", "")
+            self._publish_stage(stage.path)
+            stage.remove()
+        return self.read().where(is_touched)
 
     @property
     def _stages(self) -> str:

@@ -35,7 +35,15 @@ def _meetings() -> list[dict]:
     for number, north_nm in enumerate([0.0, 0.0, 0.2, 0.4, 0.6, 1.5]):
         pings += _meeting(20 + 2 * number, 54.9 + north_nm * MILE, 14.6, 9000 * number, 0.02 + number / 90, 200.0)
     escort = range(0, 1201, 100)
-    return pings + sail(40, escort, 55.5, 13.9) + sail(41, escort, 55.5 + 0.2 * MILE, 13.9, sog=10.1)
+    return pings + sail(40, escort, 55.5, 13.9) + sail(41, escort, 55.503, 13.9, sog=10.1, nav_status="Moored")
+
+
+def _collision() -> list[dict]:
+    """One vessel turns too late and is never heard again; the other stops."""
+    approach = range(6400, 7000, 30)
+    struck = [*sail(44, approach, 55.8, 14.2, 7000, cog=350.0), ping(44, 7000, 55.8, 14.2, cog=20.0)]
+    stopped = [ping(45, seconds, 55.8003, 14.2, sog=1.0) for seconds in (7120, 7121, 7600, 7601)]
+    return struck + sail(45, [*approach, 7000], 55.8003, 14.2, 7000, cog=260.0) + stopped
 
 
 def _lying_still() -> list[dict]:
@@ -102,6 +110,7 @@ def _incidents() -> list[tuple]:
         (at(100), one, str(vessel(999)), 91.0, LON),
         (at(100), one, two, math.nan, None),
         (at(3600), str(vessel(10)), str(vessel(12)), 10.0, -179.999),
+        (at(8800), None, str(vessel(45)), 55.8, 14.2),
     ]
     return [(number, *fact, ("collision", "routine", None)[number % 3], "") for number, fact in enumerate(facts)]
 
@@ -139,7 +148,7 @@ def _csv_lines(reports: list[dict]) -> list[tuple]:
 def tables() -> dict[str, list]:
     """The rows of all input tables."""
     chance = random.Random(1)
-    pings = _meetings() + _lying_still() + _faults()
+    pings = _meetings() + _collision() + _lying_still() + _faults()
     reports = [as_report(row) for row in pings + chance.sample(pings, 40)] + _corrupted()
     chance.shuffle(reports)
     return {

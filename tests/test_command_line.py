@@ -80,6 +80,11 @@ def test_full_tracks_show_a_vessel_that_the_event_stopped(output):
     assert map_layers(output)["end_a"]["geometry"]["coordinates"] == [14.2438, 55.2231]
 
 
+def test_the_search_warns_if_its_cells_are_too_small_to_be_sure(output, caplog):
+    assert cli.main(["search", "--cell-deg", "0.001"]) == 0
+    assert "No pair is within 0.03 nm" in caplog.text
+
+
 def test_without_a_pair_the_search_fails_and_writes_nothing(output, caplog):
     assert cli.main(["search", "--keywords", "åsa"]) == 1
     assert "No two vessels" in caplog.text
@@ -87,7 +92,8 @@ def test_without_a_pair_the_search_fails_and_writes_nothing(output, caplog):
 
 
 def test_the_archive_can_be_built_and_then_searched_by_day(spark, output):
-    (output.parent / "second.csv").write_text(f"MMSI,Timestamp,lat,lon,SOG\n{vessel(2)},2021-12-13 02:27:29,55.2,14.2,9")
+    with_speed = f"MMSI,Timestamp,lat,lon,SOG\n{vessel(2)},2021-12-13 02:27:29,55.2,14.2,9"
+    (output.parent / "second.csv").write_text(with_speed)
     cli.main(["archive"])
     days = ["--first-day", "2021-12-12", "--last-day", "2021-12-13"]
     cli.main(["backfill", "--format", "archive", "--data-path", str(output), "--keep-unnamed", *days])

@@ -26,7 +26,7 @@ def read(spark, folder, *columns):
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
-    (tmp_path / "a.csv").write_text("﻿# Timestamp,MMSI,lat,Latitude,Name\r\nnoon,1,wrong,55,ANNA\r\n")
+    (tmp_path / "a.csv").write_text("\ufeff# Timestamp,MMSI,lat,Latitude,Name\r\nnoon,1,wrong,55,ANNA\r\n")
     (tmp_path / "b c+d.csv").write_text('"mmsi",LAT,BaseDateTime,mmsi,NAME\n2,56,night,wrong,wrong')
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "unfinished.csv.tmp").write_text("MMSI\n3\n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations, product
 
 import pytest
@@ -52,7 +53,8 @@ def test_every_pair_within_the_radius_is_found_once(spark, place):
     assert_rows(proximity.pairs_within(frame(spark, pings), 0.1).select(*PAIR), expected)
 
 
-def test_a_join_in_time_includes_both_ends_of_its_span(spark):
+@pytest.mark.parametrize("join", [joins.lookup_join, partial(joins.lookup_join, max_rows=0)], ids=["small", "large"])
+def test_a_join_in_time_includes_both_ends_of_its_span(spark, join):
     pings = scattered(PLACES["180th meridian"], 0.3, 8, instants=range(0, 200, 5))
     expected = [
         (a["mmsi"], a["ts"], b["mmsi"], b["ts"])
@@ -60,10 +62,21 @@ def test_a_join_in_time_includes_both_ends_of_its_span(spark):
         if -5 <= (b["ts"] - a["ts"]).total_seconds() <= 10 and miles_apart(a, b) <= 0.1
     ]
     rows = frame(spark, pings)
-    joined = proximity.join_nearby_in_time(rows, rows, 0.1, before_s=5, after_s=10)
+    joined = proximity.join_nearby_in_time(rows, rows, 0.1, before_s=5, after_s=10, join=join)
     assert_rows(joined.select("mmsi_a", "ts_a", "mmsi_b", "ts_b"), expected)
 
 
+def test_pings_near_in_time_are_paired_once(spark):
+    pings = scattered(PLACES["pole"], 0.3, 8, instants=range(0, 200, 5))
+    expected = [
+        (a["mmsi"], a["ts"], b["mmsi"], b["ts"])
+        for a, b in combinations(pings, 2)
+        if a["mmsi"] < b["mmsi"] and abs(b["ts"] - a["ts"]).total_seconds() <= 10 and miles_apart(a, b) <= 0.1
+    ]
+    pairs = proximity.pairs_nearby_in_time(frame(spark, pings), 0.1, within_s=10)
+    assert_rows(pairs.select("mmsi_a", "ts_a", "mmsi_b", "ts_b"), expected)
+
+
 @pytest.mark.parametrize("with_itself", [True, False])
 def test_a_crowded_bucket_is_joined_exactly_and_by_many_tasks(spark, with_itself):
     session = spark.newSession()

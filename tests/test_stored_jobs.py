@@ -11,7 +11,7 @@ import pytest
 from keelwatch import Period
 from keelwatch.jobs import archive, daily_closest, name_history
 from keelwatch.plans import incidents
-from keelwatch.sources import scratch
+from keelwatch.sources import files, scratch
 from keelwatch.sources.stored import StoredTable
 from keelwatch.sources.tables import SCHEMAS
 from tests.support import LAT, as_message, as_report, assert_rows, at, frame, ping, plan_of, tuples, vessel
@@ -54,8 +54,8 @@ def test_the_last_message_received_wins_whatever_the_order_of_merges(spark, tmp_
     archive.store_fixes(reports(spark, ping(1), ping(2), ping(2, DAY)), str(tmp_path))
     untouched = data_files(tmp_path / "fixes/day=2021-12-14")
     deliveries = [
-        [as_message(ping(1, sog=1.0), 9, delay_s=5), as_message(ping(3, sog=1.0), 1)],
-        [as_message(ping(1, sog=None), 2, delay_s=3 * DAY), as_message(ping(3, sog=2.0), 3), as_message(ping(2), 4, -1)],
+        [as_message(ping(1, sog=1.0), 9, delay_s=5), as_message(ping(3, sog=1.0), 1), as_message(ping(2), 4, -1)],
+        [as_message(ping(1, sog=None), 2, delay_s=3 * DAY), as_message(ping(3, sog=2.0), 3)],
     ]
     for delivery in order:
         merged = archive.merge_feed(feed(spark, *deliveries[delivery]), str(tmp_path))
@@ -135,6 +135,15 @@ def test_intermediate_tables_go_to_the_shared_folder_of_the_cluster(spark):
     assert stored.count() == 5
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark)
+        assert files.exists(spark, inside)
+    after = scratch.scratch_folder(spark)
+    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -171,8 +171,8 @@ def test_vessels_are_compared_when_parallel_or_when_their_legs_only_touch(spark)
     touching = [ping(3, 5000), ping(3, 5040), ping(4, 5040), ping(4, 5100)]
     in_a_silence = [ping(5, 9000), ping(5, 9601), ping(6, 9300), ping(6, 9310)]
     found = interpolation.interpolated_approaches(frame(spark, parallel + touching + in_a_silence))
-    expected = [(vessel(1), vessel(2), at(0), miles_apart(parallel[0], parallel[2])), (vessel(3), vessel(4), at(5040), 0)]
-    assert_rows(found, expected)
+    abeam_nm = miles_apart(parallel[0], parallel[2])
+    assert_rows(found, [(vessel(1), vessel(2), at(0), abeam_nm), (vessel(3), vessel(4), at(5040), 0)])
 
 
 def test_hulls_that_share_an_identifier_keep_their_tracks_where_they_cross(spark):
@@ -185,7 +185,8 @@ def test_hulls_that_share_an_identifier_keep_their_tracks_where_they_cross(spark
     hull_at = {(row["ts"], row["lat"]): hull for hull, own in enumerate(fleet) for row in own}
     split = records(hulls.split_tracks(frame(spark, [row for own in fleet for row in own] + fleet[0][:5])))
     assignments = Counter((hull_at[row["ts"], row["lat"]], row["track_no"], row["track_pings"]) for row in split)
-    assert assignments == {(hull, number, len(fleet[hull])): len(fleet[hull]) for hull, number in enumerate([1, 3, 2, 4])}
+    sizes = list(map(len, fleet))
+    assert assignments == {(hull, number, sizes[hull]): sizes[hull] for hull, number in enumerate([1, 3, 2, 4])}
 
 
 def test_split_tracks_of_the_sample_are_long_and_free_of_jumps(spark, sample_dir):
