@@ -22,6 +22,7 @@ from keelwatch.operators.cleaning import valid_pings
 from keelwatch.session import build_session
 from keelwatch.sources import csv_folder
 from keelwatch.sources.feed_folder import read_feed
+from keelwatch.sources.stored import replace_partitions
 from keelwatch.sources.tables import read_table
 from keelwatch.streaming import alerts, csv_load, ingest, summaries
 from keelwatch.streaming.runner import StreamOutput
@@ -69,6 +70,12 @@ def _backfill(args: Namespace) -> None:
     daily_closest.backfill(pings, path, first_day, last_day, args.search, args.redo)
 
 
+def _headers(args: Namespace) -> None:
+    """Write to header_audit which column of each CSV file supplies which field, and which files are unusable."""
+    headers = csv_folder.file_headers(csv_folder.read_lines(build_session(), args.data_path))
+    replace_partitions(csv_folder.audit_headers(headers), f"{args.output_dir}/header_audit", "field")
+
+
 def _archive(args: Namespace) -> None:
     """Store raw reports as fixes by day, and quarantine the rejected ones."""
     reports = _reports(build_session(), args)
@@ -199,6 +206,7 @@ def _parser() -> ArgumentParser:
     option = command("archive", _archive, _add_folders)
     option("--format", choices=raw_formats, default="csv", help="of the input")
 
+    command("headers", _headers, _add_folders)
     command("merge-feed", _merge_feed, _add_folders)
     command("merge-names", _merge_names, _add_folders)
     command("load", _load, _add_folders, _add_interval)

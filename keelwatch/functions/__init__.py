@@ -30,7 +30,7 @@ def column(value: ColumnLike) -> Column:
 
 
 def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value that filters will test.
+    """``withColumn`` for a costly value that is used several times.
 
     The optimizer moves filters below a projection by pasting its expression into every comparison,
     which would parse a latitude five times. It cannot do so with the output of a generator.

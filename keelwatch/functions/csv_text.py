@@ -9,11 +9,12 @@ _ENCLOSED_FIELD = r'"((?:[^"]++|"")*+)",'
 _OTHER_FIELD = r'((?:[^,"]++|"[^"]*+"|")*+),'
 
 
-def split_fields(line: str) -> Column:
+def split_fields(line: str, limit: int = -1) -> Column:
     """The array of a line's fields, split at commas outside double quotes, without enclosing quotes.
 
-    A line cannot hold a line break, so in a line with quotes one marks the end of each field.
+    With a ``limit`` on their number, the last element holds the rest of the line.
     """
+    # A line cannot hold a line break, so in a line with quotes one can mark the end of each field.
     marked = F.regexp_replace(F.concat(line, F.lit(",")), f"{_ENCLOSED_FIELD}|{_OTHER_FIELD}", "$1$2\n")
-    unquoted = F.split(F.replace(marked, F.lit('""'), F.lit('"')), "\n")
-    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
+    unquoted = F.split(F.replace(marked, F.lit('""'), F.lit('"')), "\n", limit)
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ",", limit))

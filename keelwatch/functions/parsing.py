@@ -28,16 +28,28 @@ def _has_form(text: str, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(pattern))
 
 
+def _is_safe_to_cast(text: str) -> Column:
+    """Whether the cast is as strict as the pattern, which holds for most numbers and is far cheaper to tell.
+
+    All that the cast accepts in addition is padded, ends in a letter or is hexadecimal. Decimal
+    commas are left to the pattern as well, because whole files may have them.
+    """
+    last_character = f"ascii(substr({text}, -1))"
+    digits = ", ".join(str(ord(digit)) for digit in "0123456789")
+    suspect = " OR ".join(f"contains({text}, '{character}')" for character in "xX,")
+    return F.expr(f"{text} >= '+' AND {last_character} IN ({digits}) AND NOT ({suspect})")
+
+
 def whole_number(text: str) -> Column:
     """Optionally signed digits that fit 64 bits, with any spaces around them."""
-    return F.when(_has_form(text, _WHOLE_NUMBER), F.expr(f"try_cast({text} AS BIGINT)"))
+    return F.when(_is_safe_to_cast(text) | _has_form(text, _WHOLE_NUMBER), F.expr(f"try_cast({text} AS BIGINT)"))
 
 
 def decimal_number(text: str) -> Column:
     """A finite number with optional sign, point and exponent, with any spaces around it."""
     # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
     finite = F.expr(f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)")
-    return F.when(_has_form(text, _DECIMAL_NUMBER), finite)
+    return F.when(_is_safe_to_cast(text) | _has_form(text, _DECIMAL_NUMBER), finite)
 
 
 def report_time(text: str) -> Column:

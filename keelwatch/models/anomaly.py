@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import MAX_KNOTS, VOYAGE_GAP_S
+from keelwatch.functions import with_costly
 from keelwatch.functions.clock import day_of
 from keelwatch.functions.geo import grid_cell
 from keelwatch.functions.motion import is_course
@@ -54,28 +55,30 @@ def train(fixes: DataFrame, model_path: str) -> DataFrame:
 
     def histogram(aspect: str, keys: list[str], name: str) -> DataFrame:
         per_bin = tallies.where(F.col("aspect") == aspect).groupBy(*keys, "bin").agg(F.sum("count").alias("votes"))
-        return per_bin.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "votes"))).alias(name))
+        return per_bin.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct("bin", "votes"))).alias(name),
+            F.sum("votes").alias(f"{name}_votes"),
+        )
 
     speed, course = (
-        histogram(aspect, _CONTEXT, "own")
-        .join(histogram(aspect, wider, "wider"), wider)
-        .select(*_CONTEXT, _bits(F.col("own"), F.col("wider"), _BINS[aspect]).alias(f"{aspect}_bits"))
+        _in_bits(histogram(aspect, _CONTEXT, "own").join(histogram(aspect, wider, "wider"), wider), aspect)
         for aspect, wider in _WIDER_GROUP.items()
     )
     speed.join(course, _CONTEXT, "left").write.parquet(model_path)
     return load(fixes.sparkSession, model_path)
 
 
-def _bits(own: Column, wider: Column, bins: int) -> Column:
-    """Smooth a histogram (a map from bin to votes) towards a wider one, and express it in bits below its peak."""
-    wider_votes = F.aggregate(F.map_values(wider), F.lit(1.0), lambda total, votes: total + votes)
+def _in_bits(histograms: DataFrame, aspect: str) -> DataFrame:
+    """Smooth each ``own`` map from bin to votes towards the ``wider`` one, and express it in bits below its peak."""
+    bins = _BINS[aspect]
 
     def smoothed(at: Column) -> Column:
-        share = (F.coalesce(wider[at], F.lit(0)) + 1 / bins) / wider_votes
-        return F.log2(F.coalesce(own[at], F.lit(0)) + share * _PRIOR_VOTES)
+        share = (F.coalesce(F.col("wider")[at], F.lit(0)) + 1 / bins) / (F.col("wider_votes") + 1)
+        return F.log2(F.coalesce(F.col("own")[at], F.lit(0)) + share * _PRIOR_VOTES)
 
-    levels = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), smoothed)
-    return F.zip_with(F.array_repeat(F.array_max(levels), bins), levels, lambda peak, level: peak - level)
+    levels = with_costly(histograms, "levels", F.transform(F.lit(list(range(bins))), smoothed))
+    below_peak = F.transform("levels", lambda level: F.col("peak") - level)
+    return with_costly(levels, "peak", F.array_max("levels")).select(*_CONTEXT, below_peak.alias(f"{aspect}_bits"))
 
 
 def load(spark: SparkSession, model_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from keelwatch.functions.motion import Vector, is_course, offset, velocity
 from keelwatch.functions.names import clean_name
 from keelwatch.operators.cleaning import first_per_instant, narrowed
 from keelwatch.operators.components import connected_components
+from keelwatch.operators.joins import filtered, tiled_join
 from keelwatch.operators.proximity import join_nearby, join_nearby_in_time
 from keelwatch.operators.quality import shared_mmsi_days
 from keelwatch.operators.ranking import first_per_key, with_weight_before
@@ -33,6 +34,8 @@ _DRIFT_KNOTS = 2.0
 # What waiting costs in a link's score, so that a link does not skip a ping of its own hull.
 _WAITING_KNOTS = 10.0
 
+_NAMES_AGREE = "coalesce(name_a = name_b, true)"
+
 
 def split_shared_tracks(pings: DataFrame) -> DataFrame:
     """:func:`split_tracks` for the valid pings of every identifier that is shared on at least one day."""
@@ -48,8 +51,8 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     silence. A false position continues nothing and forms a track with ``track_pings`` of 1.
     """
     distinct = first_per_instant(pings, keys=["ts", "mmsi", "lat", "lon"])
-    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "name": clean_name("ship_name")})
-    sightings = materialize(numbered)
+    named = distinct.withColumn("name", clean_name("ship_name"))
+    sightings = materialize(named.withColumn("node", F.monotonically_increasing_id()))
     heading = {name: F.when(is_course("cog"), part) for name, part in velocity("sog", "cog").columns("knots").items()}
     moving = sightings.withColumns(heading).select("node", "mmsi", "ts", "lat", "lon", "name", *heading)
 
@@ -74,15 +77,11 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     )
 
 
-def _names_agree() -> Column:
-    return F.coalesce(F.col("name_a") == F.col("name_b"), F.lit(True))
-
-
 def _echoes(sightings: DataFrame) -> DataFrame:
     """Tie each sighting (b) that only repeats another of its instant, with a little noise, to that one (a)."""
-    place_a, place_b = (F.array(f"lat_{side}", f"lon_{side}") for side in "ab")
-    twins = join_nearby(sightings, sightings, _NOISE_NM, on=["ts", "mmsi"]).where((place_a < place_b) & _names_agree())
-    return twins.groupBy("node_b").agg(F.min_by("node_a", place_a).alias("node_a")).select("node_a", "node_b")
+    ordered = filtered(tiled_join, f"(lat_a < lat_b OR lat_a = lat_b AND lon_a < lon_b) AND {_NAMES_AGREE}")
+    twins = join_nearby(sightings, sightings, _NOISE_NM, on=["ts", "mmsi"], join=ordered)
+    return first_per_key(twins, ["node_b"], ["lat_a", "lon_a"]).select("node_a", "node_b")
 
 
 def _best_links(ends: DataFrame, starts: DataFrame, horizon_s: float) -> DataFrame:
@@ -95,9 +94,9 @@ def _best_links(ends: DataFrame, starts: DataFrame, horizon_s: float) -> DataFra
     hours, stray_nm = F.col("hours"), F.col("stray_nm")
     sailed = Vector(mean("east"), mean("north"))
     allowed_nm = (sailed.length() * _MANOEUVRE_SHARE + _DRIFT_KNOTS) * hours + _NOISE_NM
+    onwards = filtered(tiled_join, f"ts_a < ts_b AND {_NAMES_AGREE}")
     links = (
-        join_nearby_in_time(ends, starts, MAX_KNOTS * horizon_s / HOUR_S, 0, horizon_s, on=["mmsi"])
-        .where((F.col("ts_a") < F.col("ts_b")) & _names_agree())
+        join_nearby_in_time(ends, starts, MAX_KNOTS * horizon_s / HOUR_S, 0, horizon_s, on=["mmsi"], join=onwards)
         .withColumn("hours", seconds_between("ts_a", "ts_b") / HOUR_S)
         .withColumn("stray_nm", offset("lat_b", "lon_b", "lat_a", "lon_a").advanced(sailed, hours).length())
         .where(F.col("distance_nm") <= hours * MAX_KNOTS + _NOISE_NM)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
@@ -14,7 +14,7 @@ TILE_ROWS = 1024
 _CENSUS_SHARE = 1 / 16
 _TILED_BUCKETS = 100_000
 
-# One of the ways below to join a left and a right side on keys. They all give the same rows.
+# One of the ways below to join a left and a right side on keys.
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -72,6 +72,11 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows
     return F.broadcast(suffixed(left, "_a", keys)).join(suffixed(right, "_b", keys), list(keys))
 
 
+def filtered(join: Join, condition: Column | str) -> Join:
+    """The join with a cheap condition, which Spark then tests before the costly ones that follow it."""
+    return lambda left, right, keys: join(left, right, keys).where(condition)
+
+
 def _crowded_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> pa.Table:
     """Estimate the number of parts for both sides of the buckets with the most work.
 

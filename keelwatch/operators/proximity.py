@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions import Operand, column, sql
 from keelwatch.functions.clock import shifted, slots_spanned, time_slot
 from keelwatch.functions.geo import NM_PER_DEGREE, earth_centred, haversine_nm
-from keelwatch.operators.joins import Join, tiled_join
+from keelwatch.operators.joins import Join, filtered, tiled_join
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
@@ -99,15 +99,16 @@ def join_nearby_in_time(
     slots = slots_spanned(shifted("ts", -before_s), shifted("ts", after_s), width_s)
     probes = probes.withColumn("_slot", F.explode(slots))
     targets = targets.withColumn("_slot", time_slot("ts", width_s))
-    return _in_span(join_nearby(probes, targets, radius_nm, ["_slot", *on], join), before_s, after_s)
+    in_span = filtered(join, _in_span(before_s, after_s))
+    return join_nearby(probes, targets, radius_nm, ["_slot", *on], in_span).drop("_slot")
 
 
 def _slot_width(span_s: float) -> float:
     return max(3 * span_s, 1)
 
 
-def _in_span(joined: DataFrame, before_s: float, after_s: float) -> DataFrame:
-    return joined.where(f"ts_b BETWEEN {shifted('ts_a', -before_s)} AND {shifted('ts_a', after_s)}").drop("_slot")
+def _in_span(before_s: float, after_s: float) -> str:
+    return f"ts_b BETWEEN {shifted('ts_a', -before_s)} AND {shifted('ts_a', after_s)}"
 
 
 def pairs_nearby(rows: DataFrame, radius_nm: Operand, on: Sequence[str], join: Join = tiled_join) -> DataFrame:
@@ -128,6 +129,6 @@ def pairs_within(pings: DataFrame, radius_nm: Operand, by: Sequence[str] = (), j
 def pairs_nearby_in_time(pings: DataFrame, radius_nm: float, within_s: float) -> DataFrame:
     """:func:`pairs_nearby` for the pings that are at most ``within_s`` apart."""
     slots = slots_spanned("ts", shifted("ts", within_s), _slot_width(within_s))
-    pairs = pairs_nearby(pings.select("*", F.posexplode(slots).alias("_carried", "_slot")), radius_nm, ["_slot"])
-    once = pairs.where("_carried_a = 0 OR _carried_b = 0").drop("_carried_a", "_carried_b")
-    return _in_span(once, within_s, within_s)
+    listed = pings.select("*", F.posexplode(slots).alias("_carried", "_slot"))
+    once = filtered(tiled_join, f"(_carried_a = 0 OR _carried_b = 0) AND {_in_span(within_s, within_s)}")
+    return pairs_nearby(listed, radius_nm, ["_slot"], once).drop("_slot", "_carried_a", "_carried_b")

@@ -1,4 +1,4 @@
-"""Queries on a folder of position CSV files, which they first restore from the table ``csv_lines``."""
+"""Queries on a folder of position CSV files, which the table ``csv_lines`` holds line by line."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from keelwatch.plans.pings import (
     searched_sql,
 )
 from keelwatch.sources import csv_folder
-from keelwatch.sources.line_archive import deliver, restore_files, with_archived_names
+from keelwatch.sources.line_archive import deliver, first_lines, restore_files, with_archived_names
 from keelwatch.sources.scratch import fresh_path, scratch_folder
 from keelwatch.sources.tables import load_table
 from keelwatch.streaming.csv_load import load_files
@@ -39,8 +39,8 @@ def _restored_folder(spark: SparkSession, data_dir: str) -> str:
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and field, the header that supplies it, and whether the file has all that a ping needs."""
-    lines = csv_folder.read_lines(spark, _restored_folder(spark, data_dir))
-    return with_archived_names(csv_folder.audit_headers(csv_folder.file_headers(lines)))
+    headers = first_lines(load_table(spark, data_dir, "csv_lines").where("endswith(file_name, '.csv')"))
+    return csv_folder.audit_headers(csv_folder.with_layout(headers))
 
 
 CSV_HEADER_AUDIT_SQL = f"""

@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# This logger prints a stack trace for every path with a wildcard, although nothing is wrong.
+_FALSE_ALARMS = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one.
@@ -21,4 +24,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     ``spark-submit`` or in ``settings``.
     """
     builder = SparkSession.builder.appName("keelwatch").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(_FALSE_ALARMS, log4j.Level.ERROR)
+    return spark

@@ -66,19 +66,24 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header`` line, and in ``column_no`` each field's position from 1, or null."""
-    positions = (
-        F.coalesce(*(F.expr(f"nullif(int(array_position(names, '{name}')), 0)") for name in names)).alias(field)
-        for field, names in HEADER_NAMES.items()
-    )
+    """One row per file, with its ``header`` line as :func:`with_layout` describes it."""
     return (
         lines.where("in_first_split")
         .withColumn("read_order", F.monotonically_increasing_id())
         .groupBy("file_path", "file_name")
         .agg(F.min_by("line", "read_order").alias("header"))
-        .withColumn("names", split_fields("header"))
-        .select("file_path", "file_name", "header", F.struct(*positions).alias("column_no"))
+        .transform(with_layout)
+    )
+
+
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Add ``column_no``: for each field its position in the ``header`` line, counted from 1, or null."""
+    positions = (
+        F.coalesce(*(F.expr(f"nullif(int(array_position(names, '{name}')), 0)") for name in names)).alias(field)
+        for field, names in HEADER_NAMES.items()
     )
+    named = with_costly(headers, "names", split_fields("header"))
+    return named.withColumn("column_no", F.struct(*positions)).drop("names")
 
 
 def audit_headers(headers: DataFrame) -> DataFrame:
@@ -106,7 +111,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = F.broadcast(headers) if overview.bytes <= _BROADCAST_BYTES else headers.hint("merge")
     data = lines.select("file_path", "line").join(layouts, "file_path").where("line <> header AND trim(line) <> ''")
     report = F.struct(*(non_empty(f"get(fields, column_no.{field} - 1)").alias(field) for field in HEADER_NAMES))
-    return with_costly(with_costly(data, "fields", split_fields("line")), "report", report).select(
+    split = with_costly(data, "fields", split_fields("line", limit=overview.last_column + 1))
+    return with_costly(split, "report", report).select(
         "file_name",
         "report.*",
         F.isnull("column_no.ship_name").alias(NO_NAME_FIELD),
@@ -115,10 +121,11 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _overview(headers: DataFrame) -> Row:
-    """The size of all headers in ``bytes`` and, per field, the number of files ``lacking`` it and one of them."""
+    """The headers' ``bytes``, the ``last_column`` in use and, per field, the files ``lacking`` it and one of them."""
     lacking = {field: f"IF(column_no.{field} IS NULL, file_name, NULL)" for field in HEADER_NAMES}
     return headers.selectExpr(
         f"coalesce(sum(octet_length(file_path || file_name || header) + {_ROW_OVERHEAD_BYTES}), 0) AS bytes",
+        "coalesce(max(array_max(array(column_no.*))), 0) AS last_column",
         *(f"struct(count({name}) AS lacking, min({name}) AS example) AS {field}" for field, name in lacking.items()),
     ).first()
 

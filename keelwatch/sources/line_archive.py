@@ -23,6 +23,11 @@ class RestoredFile(NamedTuple):
     name: str
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``header``, without restoring the files."""
+    return lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
+
+
 def restore_files(lines: DataFrame, folder: str, volume_lines: int = VOLUME_LINES) -> list[RestoredFile]:
     """Write the files under an empty folder, lines in the order of their ``line_id``.
 
@@ -40,7 +45,7 @@ def restore_files(lines: DataFrame, folder: str, volume_lines: int = VOLUME_LINE
     (
         lines.join(broadcast_if_small(sizes.withColumn("name", name)), "file_name")
         .select(F.explode(volumes).alias("volume"), "name", "line_id", "line")
-        .repartition("volume", "name")
+        .repartition(spark.sparkContext.defaultParallelism, "volume", "name")
         .sortWithinPartitions("volume", "name", "line_id")
         .drop("line_id")
         .write.mode("append")

@@ -91,6 +91,12 @@ def test_without_a_pair_the_search_fails_and_writes_nothing(output, caplog):
     assert not output.exists()
 
 
+def test_the_header_audit_names_the_column_behind_each_field(spark, output):
+    cli.main(["headers"])
+    audit = spark.read.parquet(f"{output}/header_audit").where("field = 'sog'").drop("field")
+    assert_rows(audit, [("first.csv", "SOG", 5, True), ("second.csv", None, None, True)])
+
+
 def test_the_archive_can_be_built_and_then_searched_by_day(spark, output):
     with_speed = f"MMSI,Timestamp,lat,lon,SOG\n{vessel(2)},2021-12-13 02:27:29,55.2,14.2,9"
     (output.parent / "second.csv").write_text(with_speed)

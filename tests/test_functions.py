@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from contextlib import suppress
 from datetime import datetime, timezone
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -64,6 +66,16 @@ def test_text_is_read_strictly_and_never_raises(spark, ansi, parse, cases):
     assert evaluate(session, cases, "string", parse("value")) == cases
 
 
+@pytest.mark.parametrize(("parse", "convert"), [(parsing.whole_number, int), (parsing.decimal_number, float)])
+def test_every_short_text_is_read_as_python_reads_it(spark, parse, convert):
+    def expected(text):
+        with suppress(ValueError):
+            return None if "\t" in text else convert(text)
+
+    texts = ["".join(letters) for length in range(5) for letters in product("07+-.,e \tdx", repeat=length)]
+    assert evaluate(spark, texts, "string", parse("value")) == {text: expected(text) for text in texts}
+
+
 def test_time_arithmetic_ignores_daylight_saving_and_works_before_1970(spark):
     times = [datetime(2021, 3, 14, 2, 30), datetime(2021, 11, 7, 1, 30, 0, 50), datetime(1969, 12, 31, 23, 59, 59, 5)]
 

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from keelwatch.models import anomaly
+from keelwatch.models import anomaly, forecast, ship_type
 from keelwatch.plans import learning
 from keelwatch.plans.pings import SEARCH_PINGS_SQL, TYPED_PINGS_SQL
 from keelwatch.plans.tracks import VOYAGE_SEGMENTS_SQL
-from tests.support import assert_rows, frame, miles, records, run_sql, sail, tuples, vessel
+from tests.support import T0, assert_rows, frame, miles, ping, records, run_sql, sail, tuples, vessel
 
 REPORTS_WITH_TIME_SQL = f"FROM ais_reports POSITIONAL JOIN (SELECT ts FROM ({TYPED_PINGS_SQL}))"
 
@@ -62,6 +62,23 @@ def test_ship_types_of_later_days_are_predicted_well(spark, large_sample_dir):
     assert lead_over_guessing(tuples(scored.where("split = 'test'").select("label", "predicted"))) >= 0.2
 
 
+def test_a_day_is_labelled_with_its_commonest_real_type(spark):
+    days = {
+        1: ["Tug"] * 2 + ["Cargo"] + [None, "", "Undefined"] * 6,
+        2: ["tanker", "Tug"] * 10,
+        3: [None, "", "Undefined", None] * 5,
+        4: ["Cargo"] * 19,
+    }
+    fixes = [
+        ping(number, 60 * minute, sog=None, cog=360.0, ship_type=declared)
+        for number, types in days.items()
+        for minute, declared in enumerate(types)
+    ]
+    examples = ship_type.examples(frame(spark, fixes)).where("forall(features, value -> NOT isnan(value))")
+    expected = [(vessel(1), "Tug", "train"), (vessel(2), "Tug", "train"), (vessel(3), None, "unlabelled")]
+    assert_rows(examples.select("mmsi", "label", "split"), expected)
+
+
 def test_later_verdicts_and_all_narratives_do_not_affect_predictions(spark, sample_dir, tmp_path):
     relabelled = """SELECT * REPLACE (
         CASE WHEN reported_ts >= '2021-12-22' THEN 'planned' ELSE verdict END AS verdict, '' AS narrative
@@ -111,6 +128,15 @@ def test_forecasts_are_close_and_use_no_later_data(spark, sample_dir, tmp_path,
         assert_rows(learning.position_forecast(spark, shortened, output_dir=model_dir).select(columns), expected)
 
 
+def test_a_forecast_is_on_the_globe_wherever_the_vessel_is_and_whatever_it_omits(spark):
+    edges = [ping(1, 0, 89.999, 0.0, cog=0.0), ping(2, 0, 90.0, 0.0), ping(3, 0, 0.0, 179.999), ping(4, cog=None)]
+    without_course = [row | {"cog": 360.0} for row in sail(5, [-60, 0, 300])]
+    scored = records(forecast.score(frame(spark, edges + without_course), [0.0, 0.3, 0.3], since=T0))
+    assert len(scored) == 6
+    assert all(abs(row["pred_lat"]) <= 90 and abs(row["pred_lon"]) <= 180 for row in scored)
+    assert [row["error_nm"] for row in scored if row["true_lat"]] == [pytest.approx(0, abs=0.01)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir", "awkward_dir"])
 def test_lanes_explain_most_of_the_spread_and_each_ping_has_the_nearest(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)

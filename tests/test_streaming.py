@@ -57,7 +57,7 @@ class LiveFeed:
 
 @pytest.fixture(scope="module")
 def interrupted(request, spark, awkward_dir, tmp_path_factory):
-    """The future results of the selected jobs, stopped twice in the middle of a meeting and once by a crash."""
+    """The outcomes of the selected jobs, stopped twice in the middle of a meeting and once by a crash."""
     messages = sorted(fleet.tables()["ais_feed"], key=itemgetter("received_at"))
     first, second = (sum(row["received_at"] < at(seconds) for row in messages) for seconds in (3605, 22_000))
 
@@ -77,7 +77,7 @@ def interrupted(request, spark, awkward_dir, tmp_path_factory):
 
     selected = [item.callspec.params["job"] for item in request.session.items if "interrupted" in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
-        yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in selected}
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in selected}
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
 import random
-from bisect import bisect_left
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import pytest
 
 from keelwatch.operators import hulls, interpolation, last_good, simplify
 from keelwatch.plans import pings as ping_plans
 from keelwatch.plans import tracks as plans
+from keelwatch.plans.contacts import interpolated_approaches
 from tests.support import (
     LAT,
     LON,
@@ -136,34 +137,63 @@ def test_exported_features_parse_back_to_the_daily_tracks(spark, request, tables
     assert_rows(written, [(f"day={row['day']}", row["feature"]) for row in exported])
 
 
-def position_at(track, ts):
-    after = max(bisect_left(track, ts, key=lambda fix: fix["ts"]), 1)
-    if track[0]["ts"] <= ts <= track[-1]["ts"] and seconds_apart(track[after - 1], track[after]) <= 600:
-        return position_between(track[after - 1], track[after], ts)
-    return None
+def legs_of(pings):
+    steps = (step for track in tracks_of(pings).values() for step in pairwise(track))
+    return [step for step in steps if seconds_apart(*step) <= 600 and miles_apart(*step) <= 5]
+
+
+def apart_nm(leg, other, ts):
+    return miles(*position_between(*leg, ts), *position_between(*other, ts))
+
+
+def least_distances(legs):
+    """Per vessel pair, the least distance over all legs sailed at the same time, by narrowing down on it."""
+    least, under_way = defaultdict(lambda: math.inf), []
+    for leg in sorted(legs, key=lambda leg: leg[0]["ts"]):
+        under_way = [other for other in under_way if other[1]["ts"] >= leg[0]["ts"]]
+        for other in under_way:
+            if other[0]["mmsi"] != leg[0]["mmsi"] and miles_apart(leg[0], other[0]) < 11:
+                since, until = leg[0]["ts"], min(leg[1]["ts"], other[1]["ts"])
+                while (third := (until - since) / 3) > timedelta(milliseconds=1):
+                    if apart_nm(leg, other, since + third) < apart_nm(leg, other, until - third):
+                        until -= third
+                    else:
+                        since += third
+                pair = tuple(sorted([leg[0]["mmsi"], other[0]["mmsi"]]))
+                least[pair] = min(least[pair], apart_nm(leg, other, since))
+        under_way.append(leg)
+    return least
+
+
+def assert_true_approaches(found, pings):
+    legs = legs_of(pings)
+    least = least_distances(legs)
+    pairs = {(row["mmsi_a"], row["mmsi_b"]) for row in found}
+    assert len(pairs) == len(found)
+    assert {pair for pair in least if least[pair] <= 0.099} <= pairs <= {pair for pair in least if least[pair] <= 0.101}
+    for *pair, ts, distance_nm in (row.values() for row in found):
+        sailing = {leg[0]["mmsi"]: leg for leg in legs if leg[0]["ts"] <= ts <= leg[1]["ts"]}
+        assert distance_nm == pytest.approx(least[tuple(pair)], abs=0.001)
+        assert distance_nm == pytest.approx(apart_nm(*map(sailing.get, pair), ts), abs=1e-6)
 
 
 @pytest.mark.parametrize("centre", [(LAT, LON), (-30.0, 180.0)])
-def test_interpolated_approaches_match_a_fine_walk_through_time(spark, centre):
+def test_approaches_of_vessels_that_never_report_together(spark, centre):
     chance, pings = random.Random(1), []
     for number in range(14):
         times = sorted(chance.sample(range(1500), 4 if number < 3 else 12))
         place = travelled(*centre, chance.uniform(0, 360), 0.2 * chance.random())
         pings += sail(number, times, *place, there_at=720, sog=chance.uniform(5, 14), cog=chance.uniform(0, 360))
-    tracks, moments = tracks_of(pings), [at(tick / 5) for tick in range(7500)]
-    walks = {mmsi: [position_at(track, ts) for ts in moments] for mmsi, track in tracks.items()}
-    least = {
-        (a, b): min((miles(*p, *q) for p, q in zip(walks[a], walks[b]) if p and q), default=99.0)
-        for a, b in combinations(sorted(tracks), 2)
-    }
-
     found = records(interpolation.interpolated_approaches(frame(spark, pings)))
-    pairs = {(row["mmsi_a"], row["mmsi_b"]) for row in found}
-    assert len(pairs) == len(found) > 10
-    assert {pair for pair in least if least[pair] <= 0.099} <= pairs <= {pair for pair in least if least[pair] <= 0.101}
-    for a, b, ts, distance_nm in (row.values() for row in found):
-        assert distance_nm == pytest.approx(least[a, b], abs=0.001)
-        assert distance_nm == pytest.approx(miles(*position_at(tracks[a], ts), *position_at(tracks[b], ts)), abs=1e-6)
+    assert len(found) > 10
+    assert_true_approaches(found, pings)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_approaches_between_the_reports_of_the_search(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = records(interpolated_approaches(spark, data_dir))
+    assert_true_approaches(found, records(run_sql(ping_plans.SEARCH_PINGS_SQL, data_dir)))
 
 
 def test_vessels_are_compared_when_parallel_or_when_their_legs_only_touch(spark):
@@ -189,6 +219,11 @@ def test_hulls_that_share_an_identifier_keep_their_tracks_where_they_cross(spark
     assert assignments == {(hull, number, sizes[hull]): sizes[hull] for hull, number in enumerate([1, 3, 2, 4])}
 
 
+def test_only_shared_identifiers_are_split(spark, awkward_dir):
+    tracks = plans.shared_mmsi_track_split(spark, awkward_dir).groupBy("mmsi", "track_no", "hull_name").count()
+    assert_rows(tracks, [(vessel(63), number, "SHIP 63", 15) for number in (1, 2, 3)])
+
+
 def test_split_tracks_of_the_sample_are_long_and_free_of_jumps(spark, sample_dir):
     tracks = defaultdict(list)
     for row in sorted(records(plans.shared_mmsi_track_split(spark, sample_dir)), key=lambda row: row["ts"]):
