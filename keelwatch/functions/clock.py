@@ -105,6 +105,11 @@ def day_of(ts: str) -> Column:
     return F.expr(f"CAST({ts} AS DATE)")
 
 
+def month_of(ts: str) -> Column:
+    """The first day of the calendar month."""
+    return F.trunc(day_of(ts), "month")
+
+
 def time_text(ts: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, followed by six decimals only if the time has a fraction."""
     text = F.expr(f"CAST({ts} AS STRING)")

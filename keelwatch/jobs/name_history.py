@@ -4,31 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from keelwatch.functions.clock import month_of
 from keelwatch.operators.registry import declared_names, name_periods, one_name_per_instant
 from keelwatch.sources.scratch import materialize
 from keelwatch.sources.stored import StoredTable, vessel_bucket
 
-_NAMES_SCHEMA = "mmsi bigint, ts timestamp_ntz, ship_name string, bucket int"
-_HISTORY_SCHEMA = (
-    "mmsi bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, ship_name string, reports bigint, bucket int"
-)
+_NAME = "mmsi bigint, ts timestamp_ntz, ship_name string"
+_PERIOD = "mmsi bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, ship_name string, reports bigint"
 
 
 def merge_delivery(static_reports: DataFrame, history_dir: str) -> DataFrame:
     """Merge static reports into the table ``history`` and return it.
 
     A late report can split a period, which the periods alone do not allow, so the name of every
-    instant is kept in ``declared_names``. The periods of the buckets that the delivery touches are derived
-    afresh. Merging a delivery again changes nothing, and completes a merge that was stopped.
+    instant is kept in ``declared_names``. Of that large table, only the months that the delivery
+    touches are read. They are condensed into ``monthly_periods``, which are joined up into the
+    history. Merging a delivery again changes nothing, and completes a merge that was stopped.
     """
     spark = static_reports.sparkSession
-    names = StoredTable(spark, f"{history_dir}/declared_names", _NAMES_SCHEMA, "bucket")
-    history = StoredTable(spark, f"{history_dir}/history", _HISTORY_SCHEMA, "bucket")
+    names = StoredTable(spark, f"{history_dir}/declared_names", f"{_NAME}, month date", "month")
+    months = StoredTable(spark, f"{history_dir}/monthly_periods", f"{_PERIOD}, month date", "month")
+    history = StoredTable(spark, f"{history_dir}/history", f"{_PERIOD}, bucket int", "bucket")
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", vessel_bucket())
+    delivered = materialize(_by_month(declared_names(static_reports)))
+    touched = names.merge(delivered, lambda stored, new: _by_month(one_name_per_instant(stored.unionByName(new))))
+    months.replace(name_periods(touched, by=["month"]))
 
-    delivered = materialize(bucketed(declared_names(static_reports)))
-    touched = names.merge(delivered, lambda stored, new: bucketed(one_name_per_instant(stored.unionByName(new))))
-    history.replace(bucketed(name_periods(touched)))
+    openings = months.read().selectExpr("mmsi", "valid_from AS ts", "ship_name", "reports")
+    history.replace(name_periods(openings, reports="reports").withColumn("bucket", vessel_bucket()))
     return history.read().drop("bucket")
+
+
+def _by_month(names: DataFrame) -> DataFrame:
+    return names.withColumn("month", month_of("ts"))

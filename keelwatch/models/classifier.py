@@ -28,10 +28,17 @@ _SEED = 7
 _MISSING = -1e6
 
 
+def millionths(value: Column) -> Column:
+    """A measurement as a whole number, whose sums do not depend on the order in which Spark adds.
+
+    A feature that differed in its last digit from run to run would give another forest each time.
+    """
+    return F.floor(value * 1e6)
+
+
 def feature_array(values: Sequence[ColumnLike]) -> Column:
-    """Pack measurements into ``features``. Rounding hides the order in which Spark happened to add numbers up."""
-    rounded = (F.round(column(value).cast("double"), 5) for value in values)
-    return F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in rounded)).alias("features")
+    """Pack measurements into ``features``."""
+    return F.array(*(F.coalesce(column(value).cast("double"), F.lit(_MISSING)) for value in values)).alias("features")
 
 
 def split_by_time(label: Column, ts: Column, test_from: datetime) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.config import COLLISION_NM, ENCOUNTER_NM
 from keelwatch.functions.clock import seconds_between
 from keelwatch.models import TEST_FROM
-from keelwatch.models.classifier import feature_array, split_by_time
+from keelwatch.models.classifier import feature_array, millionths, split_by_time
 from keelwatch.operators.incidents import incident_tracks, separations
 from keelwatch.sources.scratch import materialize
 
@@ -52,12 +52,12 @@ def _closeness(tracks: DataFrame) -> DataFrame:
 
 def _conduct(tracks: DataFrame) -> DataFrame:
     """Whether a vessel slowed or fell silent. Taking extremes over the two makes their order irrelevant."""
-    offset_s, sog = seconds_between("reported_ts", "ts"), F.col("sog")
+    offset_s, sog = seconds_between("reported_ts", "ts"), millionths(F.col("sog"))
     before, after = F.avg(F.when(offset_s <= 0, sog)), F.avg(F.when(offset_s > _CLOCK_ERROR_S, sog))
     measures = {
-        "knots_after": after,
+        "speed_after": after,
         "speed_kept": F.try_divide(after, before),
-        "knots_range": F.max(sog) - F.min(sog),
+        "speed_range": F.max(sog) - F.min(sog),
         "last_heard_s": F.max(offset_s),
     }
     return (

@@ -12,7 +12,7 @@ from keelwatch.functions.clock import day_of, seconds_between
 from keelwatch.functions.motion import course_difference, is_course
 from keelwatch.functions.names import UNDEFINED_TYPE, non_empty
 from keelwatch.models import TEST_FROM
-from keelwatch.models.classifier import feature_array, split_by_time
+from keelwatch.models.classifier import feature_array, millionths, split_by_time
 from keelwatch.operators.timeline import with_recent_previous
 
 MIN_FIXES = 20
@@ -35,7 +35,7 @@ def examples(fixes: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     declared = F.nullif(non_empty("ship_type"), F.lit(UNDEFINED_TYPE))
     per_type = (
         with_recent_previous(fixes, ["mmsi"], ["ts", "sog", "cog"], LEG_GAP_S)
-        .withColumns(measures)
+        .withColumns({name: millionths(value) for name, value in measures.items()})
         .groupBy("mmsi", day_of("ts").alias("day"), declared.alias("declared"))
         .agg(
             F.count("*").alias("fixes"),
@@ -47,7 +47,7 @@ def examples(fixes: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
         F.sum("fixes").alias("fixes"),
         F.max("top_knots").alias("top_knots"),
         F.expr("min_by(declared, struct(-fixes, declared)) FILTER (WHERE declared IS NOT NULL) AS label"),
-        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in measures),
+        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) / 1e6 AS {name}") for name in measures),
     )
     split = split_by_time(F.col("label"), F.col("day").cast("timestamp_ntz"), test_from)
     features = feature_array([*measures, "top_knots", "squared_knots - knots * knots"])

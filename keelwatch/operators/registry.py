@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions import with_costly
+from keelwatch.functions import Operand, with_costly
 from keelwatch.functions.geo import METRES_PER_NM
 from keelwatch.functions.names import clean_name, has_keyword, non_empty
 from keelwatch.functions.parsing import whole_number
@@ -52,16 +54,20 @@ def backfill_names(fixes: DataFrame, static_reports: DataFrame) -> DataFrame:
     )
 
 
-def name_periods(names: DataFrame) -> DataFrame:
-    """Turn :func:`declared_names` into periods of one name, each valid until the next begins."""
-    adjacent = with_stretch(with_neighbours(names, ["mmsi"], previous=["ship_name"], following=["ship_name", "ts"]))
+def name_periods(names: DataFrame, by: Sequence[str] = (), reports: Operand = 1) -> DataFrame:
+    """Turn :func:`declared_names` into periods of one name, each valid until the next begins.
+
+    No period spans two values of ``by``. ``reports`` is the number of reports that a row stands for.
+    """
+    keys = ["mmsi", *by]
+    adjacent = with_stretch(with_neighbours(names, keys, previous=["ship_name"], following=["ship_name", "ts"]))
     totals = {
         "valid_to": (F.max, F.when(F.col("next_ship_name") != F.col("ship_name"), F.col("next_ts"))),
         "ship_name": (F.min, "ship_name"),
-        "reports": (F.sum, 1),
+        "reports": (F.sum, reports),
     }
-    periods = runs(adjacent, ["mmsi"], F.col("prev_ship_name") == F.col("ship_name"), totals)
-    return periods.select("mmsi", F.col("start_ts").alias("valid_from"), *totals)
+    periods = runs(adjacent, keys, F.col("prev_ship_name") == F.col("ship_name"), totals)
+    return periods.select(*keys, F.col("start_ts").alias("valid_from"), *totals)
 
 
 def clearance_breaches(pings: DataFrame, static_reports: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ HEADER_NAMES = {
 }
 ESSENTIAL_FIELDS = ("mmsi", "time_text", "lat", "lon")
 
+_BATCH_BYTES_PER_CORE = 512 << 20
 _BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 128
 
@@ -48,9 +49,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text([]))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """:func:`read_lines` as a stream of whole files. A file counts as new however old its date is."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_lines` as a stream of whole files, in batches that fit the cluster.
+
+    A file counts as new however old its date is.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _with_origin(reader.text(f"{folder}/*.csv"))
 
 

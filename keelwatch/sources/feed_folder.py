@@ -18,6 +18,7 @@ from keelwatch.sources.scratch import scratch_folder
 from keelwatch.sources.tables import SCHEMAS
 
 _END_OF_TIME = datetime(9999, 12, 31)
+_BATCH_BYTES_PER_CORE = 16 << 20
 
 # A replay's files have between these numbers of rows, if the recording is large enough. A batch has at
 # most one file per core, so a longer recording means more batches and not more state.
@@ -26,9 +27,13 @@ _MAX_FILE_ROWS = 400_000
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The folder as a stream of messages, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS["ais_feed"])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    """The folder as a stream of messages, oldest file first.
+
+    A stream's state holds at least one batch, so by default a backlog comes in batches that fit the cluster.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(SCHEMAS["ais_feed"]).options(**limit).parquet(folder)
 
 
 def send_heartbeat(spark: SparkSession, folder: str, now: datetime) -> None:

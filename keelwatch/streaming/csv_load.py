@@ -14,7 +14,7 @@ _LEDGER_SCHEMA = (
 )
 
 
-def load_files(spark: SparkSession, folder: str, output: StreamOutput, files_per_batch: int = 1000) -> StreamJob:
+def load_files(spark: SparkSession, folder: str, output: StreamOutput) -> StreamJob:
     """Append the valid rows of new ``*.csv`` files to ``pings`` and the others to ``quarantine``.
 
     The job's result is the ledger, with one row per file name. Files must appear whole: write them
@@ -54,4 +54,4 @@ def load_files(spark: SparkSession, folder: str, output: StreamOutput, files_per
             )
         )
 
-    return StreamJob([output.for_each_batch(stream_lines(spark, folder, files_per_batch), "files", load)], ledger)
+    return StreamJob([output.for_each_batch(stream_lines(spark, folder), "files", load)], ledger)

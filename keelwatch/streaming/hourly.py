@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions import column
-from keelwatch.functions.clock import day_of, hour_start
+from keelwatch.functions.clock import hour_start, month_of
 from keelwatch.operators.timeline import Total
 from keelwatch.sources.stored import StoredTable
 from keelwatch.streaming.runner import cached
@@ -32,11 +32,10 @@ class HourlyTable:
 
     def add(self, ts: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to the hours of their column ``ts``."""
-        month = F.trunc(day_of("hour_start"), "month")
         additions = (
             rows.groupBy(hour_start(ts).alias("hour_start"))
             .agg(*(aggregate(column(value)).alias(name) for name, (aggregate, value) in self.totals.items()))
-            .withColumns({"batch": F.lit(batch_id).cast("bigint"), "month": month})
+            .withColumns({"batch": F.lit(batch_id).cast("bigint"), "month": month_of("hour_start")})
         )
 
         def combine(stored: DataFrame, added: DataFrame) -> DataFrame:

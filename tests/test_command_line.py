@@ -115,6 +115,16 @@ def test_a_stream_runs_on_a_folder_of_messages(spark, output, awkward_dir):
     assert_matches_sql(spark.read.parquet(f"{output}/voyages"), streams.FEED_VOYAGES_SQL, awkward_dir)
 
 
+def test_the_loader_and_both_merges_fill_their_tables(spark, output, awkward_dir):
+    cli.main(["load"])
+    assert spark.read.parquet(f"{output}/pings").count() == 6
+    cli.main(["merge-feed", "--data-path", f"{awkward_dir}/ais_feed.parquet"])
+    assert_rows(spark.read.parquet(f"{output}/fixes").select("origin").distinct(), [("inserted",)])
+    cli.main(["merge-names", "--data-path", f"{awkward_dir}/static_reports.parquet"])
+    history = spark.read.parquet(f"{output}/history").drop("bucket")
+    assert_matches_sql(history, archive.VESSEL_NAME_HISTORY_SQL, awkward_dir)
+
+
 def test_a_query_can_be_saved(spark, output, awkward_dir):
     cli.main(["query", "name_backfill", "--data-path", awkward_dir, "--save", f"{output}/names"])
     assert_matches_sql(spark.read.parquet(f"{output}/names"), archive.NAME_BACKFILL_SQL, awkward_dir)

@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from keelwatch.models import anomaly, forecast, ship_type
+from keelwatch.models import anomaly, forecast, incident_verdict, ship_type
+from keelwatch.operators.incidents import type_incidents
 from keelwatch.plans import learning
-from keelwatch.plans.pings import SEARCH_PINGS_SQL, TYPED_PINGS_SQL
+from keelwatch.plans.pings import SEARCH_PINGS_SQL, TYPED_PINGS_SQL, vessel_fixes
 from keelwatch.plans.tracks import VOYAGE_SEGMENTS_SQL
+from keelwatch.sources.tables import load_table
 from tests.support import T0, assert_rows, frame, miles, ping, records, run_sql, sail, tuples, vessel
 
 REPORTS_WITH_TIME_SQL = f"FROM ais_reports POSITIONAL JOIN (SELECT ts FROM ({TYPED_PINGS_SQL}))"
@@ -95,6 +97,18 @@ def test_later_ship_types_do_not_affect_predictions(spark, sample_dir, tmp_path)
     assert_rows(*(learning.ship_type_model(spark, folder).drop("label", "split") for folder in folders))
 
 
+def test_features_are_the_same_to_the_last_digit_however_the_work_is_divided(spark, sample_dir):
+    def features(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        fixes = vessel_fixes(session, sample_dir)
+        incidents = type_incidents(load_table(session, sample_dir, "incidents"))
+        return tuples(ship_type.examples(fixes)), tuples(incident_verdict.examples(incidents, fixes))
+
+    assert features(1) == features(7)
+
+
 def test_a_saved_classifier_scores_where_there_is_nothing_to_learn_from(spark, awkward_dir, tmp_path):
     unlabelled = altered(awkward_dir, tmp_path / "data", "incidents", "SELECT * REPLACE ('' AS verdict) FROM incidents")
     untrained = learning.incident_verdict_model(spark, unlabelled)

@@ -112,14 +112,17 @@ def test_a_late_report_splits_a_stored_name_period_once(spark, tmp_path):
 
     others = [(number, 0, "BERTA") for number in range(2, 30)]
     unchanged = [(vessel(number), at(0), None, "BERTA", 1) for number in range(2, 30)]
-    assert merge((1, 0, "anna@@"), (1, 4, "ANNA"), *others) == [(vessel(1), at(0), None, "ANNA", 2), *unchanged]
+    unbroken = merge((1, 0, "anna@@"), (1, 4, "ANNA"), (1, 60, "ANNA"), *others)
+    assert unbroken == [(vessel(1), at(0), None, "ANNA", 3), *unchanged]
+    untouched = data_files(tmp_path / "declared_names/month=2022-02-01")
     split = [
         (vessel(1), at(0), at(2 * DAY), "ANNA", 1),
         (vessel(1), at(2 * DAY), at(4 * DAY), "CLARA", 1),
-        (vessel(1), at(4 * DAY), None, "ANNA", 2),
+        (vessel(1), at(4 * DAY), None, "ANNA", 3),
     ]
     for _ in range(2):
         assert merge((1, 2, "CLARA"), (1, 4, "ZOE"), (1, 5, "ANNA")) == split + unchanged
+    assert data_files(tmp_path / "declared_names/month=2022-02-01") == untouched != []
 
 
 def test_incident_tracks_are_stored_with_the_points_that_were_counted(spark, awkward_dir, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -42,7 +43,9 @@ class LiveFeed:
 
     def receive(self, messages):
         name = f"{len(list(Path(self.folder).iterdir()))}.parquet"
-        pq.write_table(arrow_table(messages, SCHEMAS["ais_feed"]), f"{self.folder}/{name}")
+        unfinished = Path(self.folder, f".{name}")
+        pq.write_table(arrow_table(messages, SCHEMAS["ais_feed"]), unfinished)
+        unfinished.rename(unfinished.with_name(name))
 
     def run(self):
         return self.start(read_feed(self.spark, self.folder), self.output).wait()
@@ -113,6 +116,19 @@ def test_a_silence_is_reported_without_the_vessel_returning_unless_a_slow_messag
     assert tuples(feed.run().select("mmsi", "last_ts")) == [(vessel(1), at(0))]
 
 
+def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_path):
+    feed = LiveFeed(spark, tmp_path, summaries.track_latest_positions)
+    job = feed.start(read_feed(spark, feed.folder), replace(feed.output, interval="200 milliseconds"))
+    (query,) = job.queries
+    try:
+        for number, (seconds, latest) in enumerate([(10, 10), (5, 10), (20, 20)]):
+            feed.receive([as_message(ping(1, seconds), number, delay_s=60)])
+            query.processAllAvailable()
+            assert tuples(job.results().select("ts")) == [(at(latest),)]
+    finally:
+        query.stop()
+
+
 def test_replaying_into_the_same_folder_again_changes_nothing(spark, awkward_dir, tmp_path):
     def untimely():
         plans.stream_ping_ingest(spark, awkward_dir, str(tmp_path))
