@@ -12,7 +12,7 @@ from keelwatch.config import STILL_KNOTS
 from keelwatch.functions.clock import HOUR_S, time_slot
 from keelwatch.functions.geo import EARTH_RADIUS_NM, grid_cell, haversine_nm
 from keelwatch.operators.components import connected_components
-from keelwatch.operators.joins import tiled_join
+from keelwatch.operators.joins import summary_side, tiled_join
 from keelwatch.operators.proximity import CUBE, in_cube, join_nearby
 from keelwatch.operators.ranking import with_weight_before
 from keelwatch.sources.scratch import materialize
@@ -26,7 +26,7 @@ def contact_groups(contacts: DataFrame) -> DataFrame:
     members = connected_components(links).withColumnRenamed("node", "mmsi")
     groups = members.groupBy("component").agg(F.min("mmsi").alias("group_id"), F.count("*").alias("group_size"))
     partners = links.select(F.explode(F.array("mmsi_a", "mmsi_b")).alias("mmsi")).groupBy("mmsi").count()
-    grouped = members.join(groups, "component").join(partners, "mmsi")
+    grouped = members.join(summary_side(groups), "component").join(partners, "mmsi")
     return grouped.select("mmsi", "group_id", "group_size", F.col("count").alias("partners"))
 
 
@@ -51,7 +51,7 @@ def anchorages(fixes: DataFrame, cell_deg: float = 0.005, min_vessels: int = 2)
         root["cell_lon"].alias("root_cell_lon"),
         F.count("*").alias("anchorage_cells"),
     )
-    return labelled.join(patches, "component").drop("node", "component")
+    return labelled.join(summary_side(patches), "component").drop("node", "component")
 
 
 def hotspots(points: DataFrame, ties: Sequence[str], radius_nm: float = 1.0, min_points: int = 4) -> DataFrame:
@@ -68,11 +68,12 @@ def hotspots(points: DataFrame, ties: Sequence[str], radius_nm: float = 1.0, min
     places = nodes.select("_point", "node", "_dense", "lat", "lon")
     scouts = places.where(F.col("_point") == F.col("node"))
     sightings = materialize(join_nearby(scouts, places, 2 * radius_nm).drop("lat_a", "lon_a", "_point_a", "_point_b"))
-    neighbours = sightings.where(F.col("distance_nm") <= radius_nm).select("node_a", "node_b")
+    neighbours = sightings.where(F.col("distance_nm") <= radius_nm).groupBy("node_a", "node_b").count()
 
-    cores = neighbours.groupBy("node_a").count().where(F.col("count") >= min_points).select("node_a")
+    crowds = neighbours.groupBy("node_a").agg(F.sum("count").alias("points"))
+    cores = crowds.where(F.col("points") >= min_points).select("node_a")
     links = neighbours.join(cores, "node_a", "semi").join(cores.toDF("node_b"), "node_b", "semi")
-    clusters = connected_components(links)
+    clusters = connected_components(links.drop("count"))
     missed = materialize(_links_between_crowds(sightings, clusters, radius_nm))
     if not missed.isEmpty():
         clusters = connected_components(clusters.union(missed))
@@ -88,7 +89,8 @@ def hotspots(points: DataFrame, ties: Sequence[str], radius_nm: float = 1.0, min
             (F.min("weight_before") + 1).alias("hotspot"),
         )
     )
-    return nodes.join(reached, "node", "left").fillna("noise", ["role"]).select(*points.columns, "role", "hotspot")
+    roles = nodes.join(summary_side(reached), "node", "left").fillna("noise", ["role"])
+    return roles.select(*points.columns, "role", "hotspot")
 
 
 def _with_nodes(points: DataFrame, radius_nm: float, min_points: int) -> DataFrame:
@@ -97,7 +99,8 @@ def _with_nodes(points: DataFrame, radius_nm: float, min_points: int) -> DataFra
     numbered = materialize(in_cube(points, side_nm).withColumn("_point", F.monotonically_increasing_id()))
     cubes = numbered.groupBy(*CUBE).agg(F.min("_point").alias("_scout"), (F.count("*") >= min_points).alias("_dense"))
     node = F.when(F.col("_dense"), F.col("_scout")).otherwise(F.col("_point"))
-    return numbered.join(cubes, list(CUBE)).select(*points.columns, "_point", "_dense", node.alias("node"))
+    counted = numbered.join(summary_side(cubes), list(CUBE))
+    return counted.select(*points.columns, "_point", "_dense", node.alias("node"))
 
 
 def _links_between_crowds(sightings: DataFrame, clusters: DataFrame, radius_nm: float) -> DataFrame:

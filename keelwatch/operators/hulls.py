@@ -16,7 +16,7 @@ from keelwatch.functions.motion import Vector, is_course, offset, velocity
 from keelwatch.functions.names import clean_name
 from keelwatch.operators.cleaning import first_per_instant, narrowed
 from keelwatch.operators.components import connected_components
-from keelwatch.operators.joins import filtered, tiled_join
+from keelwatch.operators.joins import filtered, summary_side, tiled_join
 from keelwatch.operators.proximity import join_nearby, join_nearby_in_time
 from keelwatch.operators.quality import shared_mmsi_days
 from keelwatch.operators.ranking import first_per_key, with_weight_before
@@ -41,7 +41,7 @@ def split_shared_tracks(pings: DataFrame) -> DataFrame:
     """:func:`split_tracks` for the valid pings of every identifier that is shared on at least one day."""
     pings = narrowed(pings, "ship_name")
     shared = shared_mmsi_days(first_per_instant(pings)).select("mmsi").distinct()
-    return split_tracks(pings.join(materialize(shared), "mmsi", "semi"))
+    return split_tracks(pings.join(summary_side(shared), "mmsi", "semi"))
 
 
 def split_tracks(pings: DataFrame) -> DataFrame:

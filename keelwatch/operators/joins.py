@@ -8,8 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.sources.scratch import materialize
+
 BROADCAST_ROWS = 200_000
 TILE_ROWS = 1024
+TILE = ("_left_part", "_right_part")
 
 _CENSUS_SHARE = 1 / 16
 _TILED_BUCKETS = 100_000
@@ -23,6 +26,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def summary_side(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined back to rows of which one key may hold a large share.
+
+    Spark only splits a skewed join whose two sides come straight from a shuffle, and an aggregate
+    on the join key does not. Once stored it does, unless it is small enough for a broadcast.
+    """
+    return broadcast_if_small(materialize(summary), BROADCAST_ROWS)
+
+
 def suffixed(rows: DataFrame, suffix: str, shared: Sequence[str] = ()) -> DataFrame:
     """Append a suffix to all columns but the shared ones, to tell the two sides of a join apart."""
     return rows.withColumnsRenamed({name: name + suffix for name in rows.columns if name not in shared})
@@ -40,15 +52,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     """:func:`join_sides` that spreads each crowded bucket, one value of the keys, over many tasks.
 
     A bucket costs the product of its two sides, so it is too much for one task long before it has
-    enough bytes for Spark's own skew handling to notice. Both sides of a crowded bucket are dealt
-    into parts of about ``tile_rows``, and every combination of two parts, a tile, gets a key of
-    its own. Each pair of rows still meets exactly once.
+    enough bytes for Spark's own skew handling to notice.
+    """
+    return join_sides(*in_tiles(left, right, keys, tile_rows)).drop(*TILE)
+
+
+def in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The sides and keys of an equivalent inner join without crowded buckets. This reads both inputs once.
 
-    Calling this reads both inputs once, to find the crowded buckets.
+    Both sides of a crowded bucket are dealt into parts of about ``tile_rows``, and every combination
+    of two parts, a :data:`TILE`, gets a key of its own. Each pair of rows still meets exactly once.
     """
     crowded = _crowded_buckets(left, right, keys, tile_rows)
     if not crowded.num_rows:
-        return join_sides(left, right, keys)
+        return left, right, list(keys)
     parts = F.broadcast(left.sparkSession.createDataFrame(crowded))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -61,8 +80,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
             .drop("_bucket")
         )
 
-    tile = ["_left_part", "_right_part"]
-    return join_sides(dealt(left, *tile), dealt(right, *reversed(tile)), [*keys, *tile]).drop(*tile)
+    return dealt(left, *TILE), dealt(right, *reversed(TILE)), [*keys, *TILE]
 
 
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -25,7 +25,7 @@ from keelwatch.functions.clock import (
 from keelwatch.functions.geo import haversine_nm, wrap_longitude
 from keelwatch.functions.names import or_else
 from keelwatch.operators.cleaning import first_per_instant
-from keelwatch.operators.joins import broadcast_if_small
+from keelwatch.operators.joins import TILE, broadcast_if_small, in_tiles
 from keelwatch.operators.ranking import lower_medians
 from keelwatch.operators.timeline import runs, sessions, with_recent_previous
 from keelwatch.sources.scratch import materialize
@@ -74,7 +74,7 @@ def stops(fixes: DataFrame, min_duration_s: float = MIN_STOP_S) -> DataFrame:
         with_speed.where(F.col("sog") < STILL_KNOTS).select("mmsi", "ts", "lat", "lon", "stretch", was_still)
     )
     periods = runs(still, ["mmsi"], F.col("was_still"), {"fixes": (F.sum, 1)})
-    lasting = periods.where(f"end_ts >= {shifted('start_ts', min_duration_s)}")
+    lasting = materialize(periods.where(f"end_ts >= {shifted('start_ts', min_duration_s)}"))
     positions = join_windows(lasting, still, "start_ts", "end_ts")
     return lower_medians(positions, lasting.columns, ["lat", "lon"], _MEDIAN_BAND_DEG)
 
@@ -152,11 +152,12 @@ def daily_features(pings: DataFrame) -> DataFrame:
 def join_windows(windows: DataFrame, fixes: DataFrame, start: str = "from_ts", end: str = "to_ts") -> DataFrame:
     """Join each row of ``windows`` to the fixes of its ``mmsi`` from ``start`` to ``end``, both included.
 
-    The hour is part of the join key, so a vessel's fixes do not meet all of its windows.
+    The hour is part of the join key, so a vessel's fixes do not meet all of its windows. Both
+    inputs are read twice.
     """
     by_hour = windows.withColumn("_hour", F.explode(slots_spanned(start, end, HOUR_S)))
-    joined = by_hour.join(fixes.withColumn("_hour", time_slot("ts", HOUR_S)), ["mmsi", "_hour"])
-    return joined.where(f"ts BETWEEN {start} AND {end}").drop("_hour")
+    by_hour, fixes, keys = in_tiles(by_hour, fixes.withColumn("_hour", time_slot("ts", HOUR_S)), ["mmsi", "_hour"])
+    return by_hour.join(fixes.hint("merge"), keys).where(f"ts BETWEEN {start} AND {end}").drop("_hour", *TILE)
 
 
 def windows_around(events: DataFrame, ts: str, reach_s: float = TRACK_WINDOW_S) -> DataFrame:
@@ -167,11 +168,11 @@ def windows_around(events: DataFrame, ts: str, reach_s: float = TRACK_WINDOW_S)
 
 
 def fixes_in_windows(windows: DataFrame, pings: DataFrame) -> DataFrame:
-    """:func:`join_windows` straight from valid pings. ``windows`` is read three times.
+    """:func:`join_windows` straight from valid pings. ``windows`` is read several times.
 
     Events touch a sliver of the archive, so the pings are cut down to the vessels and hours in
     question before they are shuffled to become fixes.
     """
     hours = windows.select("mmsi", F.explode(slots_spanned("from_ts", "to_ts", HOUR_S)).alias("_hour"))
     wanted = pings.withColumn("_hour", time_slot("ts", HOUR_S)).join(broadcast_if_small(hours), hours.columns, "semi")
-    return join_windows(windows, first_per_instant(wanted.drop("_hour")))
+    return join_windows(windows, materialize(first_per_instant(wanted.drop("_hour"))))

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.joins import broadcast_if_small
+from keelwatch.operators.joins import summary_side
 from keelwatch.sources import files
 
 VOLUME_LINES = 500_000
@@ -43,7 +43,7 @@ def restore_files(lines: DataFrame, folder: str, volume_lines: int = VOLUME_LINE
     name = F.regexp_replace(F.regexp_replace(F.url_encode("file_name"), r"^\.", "%2E"), "^_", "%5F")
 
     (
-        lines.join(broadcast_if_small(sizes.withColumn("name", name)), "file_name")
+        lines.join(summary_side(sizes.withColumn("name", name)), "file_name")
         .select(F.explode(volumes).alias("volume"), "name", "line_id", "line")
         .repartition(spark.sparkContext.defaultParallelism, "volume", "name")
         .sortWithinPartitions("volume", "name", "line_id")

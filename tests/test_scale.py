@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from keelwatch.operators import cleaning, closest, proximity, search, timeline, tracks
+from keelwatch.operators import cleaning, closest, joins, proximity, search, timeline, tracks
+from keelwatch.operators.quality import duplicate_conflicts, moving_fixes
 from keelwatch.plans import quality
 from keelwatch.sources.scratch import materialize
 from tests.support import frame, ping, plan_of
@@ -68,6 +69,35 @@ def test_pairing_is_an_equi_join_on_time_and_place_with_one_shuffle(pings, pair_
     assert re.search(r"Left keys \[[34]\]: \[\w*ts#\d+, (cube_x|block_lat)", plan_of(pairs))
 
 
+@pytest.mark.parametrize("audit", [moving_fixes, duplicate_conflicts])
+def test_a_summary_too_large_to_broadcast_still_lets_spark_split_a_busy_key(spark, monkeypatch, audit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Nearly all rows are one vessel's, and half of those disagree about a single instant.
+    busy = session.range(ROWS).selectExpr(
+        "IF(id < 100, id DIV 2, -1) AS mmsi",
+        "TIMESTAMP_NTZ '2021-12-01 00:00:00' + INTERVAL 1 SECOND * IF(id < 100 OR id % 2 = 0, 0, id) AS ts",
+        "id / 1e5 AS lat",
+        "0D AS lon",
+        "9D AS sog",
+    )
+    assert "skew=true" in executed_plan(audit(busy))
+
+
+def test_many_windows_on_one_hour_of_a_vessel_each_get_all_their_fixes(spark):
+    fixes = frame(spark, [ping(1, seconds) for seconds in range(-700, 701, 100)])
+    events = frame(spark, [ping(1)]).selectExpr(
+        "explode(sequence(1, 5000)) AS event_id", "mmsi AS mmsi_a", "0L AS mmsi_b", "ts AS event_ts"
+    )
+    found = tracks.fixes_in_windows(tracks.windows_around(events, "event_ts"), fixes)
+    assert "_left_part" in plan_of(found)
+    assert found.count() == found.distinct().count() == 5000 * 13
+
+
 def test_a_search_of_typed_pings_filters_in_the_scan(pings):
     pushed = re.search("PushedFilters: (.*)", plan_of(search.search_pings(pings))).group(1)
     assert all(f"GreaterThanOrEqual({name}," in pushed for name in ("ts", "lat", "lon", "sog"))
