@@ -3,4 +3,7 @@
 ``timeline``, ``joins``, ``proximity``, ``ranking``, ``components`` and ``batches`` are general
 building blocks that stay balanced when one key holds a large share of the rows. The other modules
 use them to answer questions about vessels.
+
+An operator that has to know the size of an intermediate result, or reads one several times, runs
+those jobs when it is called (see :mod:`keelwatch.sources.scratch`).
 """

@@ -21,24 +21,28 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     Each pass merges every node into its neighbour of least random priority. That removes at least
     a quarter of the connected nodes on average, however long the chains are (Łącki, Mirrokni and
     Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). Hubs are safe: a
-    pass only aggregates and joins to unique keys. What is left once a count shows at most
-    ``task_edges`` edges is finished in a single task.
+    pass only aggregates and joins to unique keys. Passes repeat until a count shows at most
+    ``task_edges`` edges between the merged nodes, which one task then joins up.
     """
     edges = _distinct(edges.toDF("one", "other"))
     merges: list[DataFrame] = []
-    while edges.count() > task_edges:
-        merged_into = materialize(_first_neighbours(edges, seed=len(merges)))
-        merges.append(merged_into)
-        for end in ("one", "other"):
-            edges = edges.join(merged_into.toDF(end, "_into"), end).withColumn(end, F.col("_into")).drop("_into")
-        edges = _distinct(edges.where(F.col("one") != F.col("other")))
+    while not merges or edges.count() > task_edges:
+        merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
+        edges = _contracted(edges, merges[-1])
 
     remainder = edges.withColumn("graph", F.lit(0))
     labels = map_groups(remainder, ["graph"], [], _label_nodes, "node bigint, component bigint")
     for merged_into in reversed(merges):
-        inherited = merged_into.join(materialize(labels).toDF("_into", "component"), "_into", "left")
-        labels = inherited.select("node", F.coalesce("component", "_into").alias("component"))
-    return materialize(labels)
+        inherited = merged_into.join(labels.toDF("_into", "component"), "_into", "left")
+        labels = materialize(inherited.selectExpr("node", "coalesce(component, _into) AS component"))
+    return labels
+
+
+def _contracted(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+    """The edges that still connect different nodes after a merge."""
+    for end in ("one", "other"):
+        edges = edges.join(merged_into.toDF(end, "_into"), end).drop(end).withColumnRenamed("_into", end)
+    return _distinct(edges.where("one <> other"))
 
 
 def _distinct(edges: DataFrame) -> DataFrame:

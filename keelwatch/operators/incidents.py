@@ -61,7 +61,7 @@ def _bystanders(incidents: DataFrame, fixes: DataFrame, within_nm: float, before
     located = incidents.where(F.isnotnull("reported_ts") & on_globe("lat", "lon")).select(
         "incident_id", F.col("reported_ts").alias("ts"), "lat", "lon", F.array("mmsi_a", "mmsi_b").alias("involved")
     )
-    positions = materialize(fixes.select("mmsi", "ts", "lat", "lon"))
+    positions = fixes.select("mmsi", "ts", "lat", "lon")
     return (
         join_nearby_in_time(located, positions, within_nm, before_s, after_s, join=lookup_join)
         .where(~F.coalesce(F.array_contains("involved_a", F.col("mmsi_b")), F.lit(False)))

@@ -84,9 +84,9 @@ def in_tiles(
 
 
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """:func:`tiled_join`, unless a count shows that the left side can be broadcast, which spares the shuffle."""
+    """:func:`tiled_join`, unless a count shows that the left side can be broadcast. ``right`` is computed once."""
     if left.count() > max_rows:
-        return tiled_join(left, right, keys)
+        return tiled_join(left, materialize(right), keys)
     return F.broadcast(suffixed(left, "_a", keys)).join(suffixed(right, "_b", keys), list(keys))
 
 

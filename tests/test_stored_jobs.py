@@ -7,14 +7,30 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from keelwatch import Period
-from keelwatch.jobs import archive, daily_closest, name_history
+from keelwatch.jobs import archive, closest_approach, daily_closest, name_history
+from keelwatch.operators.cleaning import valid_pings
 from keelwatch.plans import incidents
+from keelwatch.plans.archive import ARCHIVE_MANIFEST_SQL
+from keelwatch.plans.closest import CLOSEST_APPROACH_SQL
 from keelwatch.sources import files, scratch
 from keelwatch.sources.stored import StoredTable
-from keelwatch.sources.tables import SCHEMAS
-from tests.support import LAT, as_message, as_report, assert_rows, at, frame, ping, plan_of, tuples, vessel
+from keelwatch.sources.tables import SCHEMAS, load_table
+from tests.support import (
+    LAT,
+    as_message,
+    as_report,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    ping,
+    plan_of,
+    tuples,
+    vessel,
+)
 
 DAY = 86_400
 
@@ -79,6 +95,20 @@ def test_a_merge_that_stops_after_a_day_was_cleared_loses_nothing(spark, tmp_pat
     assert_rows(merged.select("mmsi", "origin"), [(vessel(1), "archive"), (vessel(2), "inserted")])
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, sample_dir, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    raw = load_table(spark, sample_dir, "ais_reports")
+    unreliable = raw.mapInArrow(die_on_the_first_attempt, raw.schema)
+    assert scratch.materialize(unreliable).count() == raw.count()
+    stored = archive.store_fixes(unreliable, str(tmp_path))
+    assert_matches_sql(archive.manifest(stored), ARCHIVE_MANIFEST_SQL, sample_dir)
+    assert_matches_sql(closest_approach.find(valid_pings(unreliable)).event, CLOSEST_APPROACH_SQL, sample_dir)
+
+
 def test_a_backfill_resumes_with_the_unfinished_days_and_still_sees_jumps_from_earlier_ones(
     spark, tmp_path, monkeypatch
 ):

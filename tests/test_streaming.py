@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keelwatch.plans import streams as plans
-from keelwatch.sources.feed_folder import close_feed, read_feed, send_heartbeat
+from keelwatch.sources.feed_folder import close_feed, read_feed, replay, send_heartbeat
 from keelwatch.sources.tables import SCHEMAS, load_table
 from keelwatch.streaming import alerts, ingest, summaries
 from keelwatch.streaming.runner import StreamOutput
@@ -129,6 +129,13 @@ def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_
         query.stop()
 
 
+def test_a_replay_in_many_batches_keeps_only_the_handovers_that_a_restart_needs(spark, sample_dir, tmp_path):
+    feed = replay(load_table(spark, sample_dir, "ais_feed"), str(tmp_path), min_batches=5)
+    judged = alerts.flag_jumps(feed, StreamOutput(str(tmp_path), state_partitions=2)).wait()
+    assert_matches_sql(judged, plans.FEED_JUMPS_SQL, sample_dir)
+    assert sorted(folder.name for folder in tmp_path.glob("handover/*/batch=*")) == ["batch=4", "batch=5"]
+
+
 def test_replaying_into_the_same_folder_again_changes_nothing(spark, awkward_dir, tmp_path):
     def untimely():
         plans.stream_ping_ingest(spark, awkward_dir, str(tmp_path))
