@@ -80,7 +80,8 @@ def _archive(args: Namespace) -> None:
     """Store raw reports as fixes by day, and quarantine the rejected ones."""
     reports = _reports(build_session(), args)
     archive.quarantine(reports, args.output_dir, source=args.data_path)
-    archive.store_fixes(reports, args.output_dir)
+    store = archive.add_fixes if args.add else archive.store_fixes
+    store(reports, args.output_dir)
 
 
 def _merge_feed(args: Namespace) -> None:
@@ -205,6 +206,7 @@ def _parser() -> ArgumentParser:
 
     option = command("archive", _archive, _add_folders)
     option("--format", choices=raw_formats, default="csv", help="of the input")
+    option("--add", action="store_true", help="add to the stored days instead of replacing them")
 
     command("headers", _headers, _add_folders)
     command("merge-feed", _merge_feed, _add_folders)

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from keelwatch.config import Period
 from keelwatch.functions.clock import day_of, within_period
-from keelwatch.operators.cleaning import PING_COLUMNS, REPORT_COLUMNS, first_per_instant, rejected_reports, valid_pings
+from keelwatch.operators.cleaning import (
+    PING_COLUMNS,
+    REPORT_COLUMNS,
+    first_per_instant,
+    ping_order,
+    rejected_reports,
+    valid_pings,
+)
 from keelwatch.operators.feed import believable_messages
+from keelwatch.operators.ranking import first_per_key
 from keelwatch.sources.scratch import materialize
 from keelwatch.sources.stored import StoredTable
 from keelwatch.sources.tables import SCHEMAS
@@ -50,14 +58,33 @@ def quarantine(reports: DataFrame, archive_dir: str, source: str) -> DataFrame:
 def store_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:
     """Store the fixes of the text reports, replacing the days that they cover, and return the table."""
     table = fixes_table(reports.sparkSession, archive_dir)
+    table.replace(_archived_fixes(reports))
+    return table.read()
+
+
+def add_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:
+    """Like :func:`store_fixes`, for reports that are only part of their days, such as late ones.
+
+    What is stored stays, unless a new report of the same vessel and instant comes first in ping
+    order. No report displaces a fix from the feed.
+    """
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return first_per_key(stored.unionByName(new), ["ts", "mmsi"], [F.isnull("msg_id"), *ping_order(new)])
+
+    table = fixes_table(reports.sparkSession, archive_dir)
+    table.merge(materialize(_archived_fixes(reports)), combine)
+    return table.read()
+
+
+def _archived_fixes(reports: DataFrame) -> DataFrame:
     fixes = first_per_instant(valid_pings(reports.select(*REPORT_COLUMNS)))
     provenance = {
         "origin": F.lit("archive"),
         "received_at": F.lit(None).cast("timestamp_ntz"),
         "msg_id": F.lit(None).cast("bigint"),
     }
-    table.replace(fixes.withColumns(provenance | {"day": day_of("ts")}))
-    return table.read()
+    return fixes.withColumns(provenance | {"day": day_of("ts")})
 
 
 def merge_feed(feed: DataFrame, archive_dir: str) -> DataFrame:

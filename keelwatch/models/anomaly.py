@@ -20,7 +20,7 @@ from keelwatch.functions.names import UNDEFINED_TYPE, or_else
 from keelwatch.operators.joins import broadcast_if_small
 from keelwatch.operators.timeline import sessions
 from keelwatch.operators.traffic import CELL
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import draft_of, materialize
 
 _SPEED_BIN_KNOTS = 2.0
 _COURSE_BIN_DEG = 30
@@ -64,7 +64,8 @@ def train(fixes: DataFrame, model_path: str) -> DataFrame:
         _in_bits(histogram(aspect, _CONTEXT, "own").join(histogram(aspect, wider, "wider"), wider), aspect)
         for aspect, wider in _WIDER_GROUP.items()
     )
-    speed.join(course, _CONTEXT, "left").write.parquet(model_path)
+    with draft_of(fixes.sparkSession, model_path) as draft:
+        speed.join(course, _CONTEXT, "left").write.parquet(draft)
     return load(fixes.sparkSession, model_path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions import ColumnLike, column
 from keelwatch.functions.clock import instant
+from keelwatch.sources.scratch import draft_of
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,8 @@ def train(examples: DataFrame, model_path: str) -> PipelineModel | None:
     )
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     model = PipelineModel([forest.fit(arranged), naming])
-    model.save(model_path)
+    with draft_of(examples.sparkSession, model_path) as draft:
+        model.save(draft)
     return model
 
 

@@ -22,7 +22,7 @@ from keelwatch.functions.clock import HOUR_S, instant, seconds_between, shifted
 from keelwatch.functions.geo import NM_PER_DEGREE, haversine_nm
 from keelwatch.functions.motion import Vector, is_course, offset, velocity
 from keelwatch.operators.timeline import with_recent_previous
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import draft_of, materialize
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +94,8 @@ def train(fixes: DataFrame, model_path: str) -> list[float]:
     # Rounding makes the model independent of the order in which the examples were added up.
     weights = [round(weight, 6) for weight in weights]
     saved = (F.lit(weight).alias(term) for term, weight in zip(_TERMS, weights))
-    fixes.sparkSession.range(1, numPartitions=1).select(*saved).write.parquet(model_path)
+    with draft_of(fixes.sparkSession, model_path) as draft:
+        fixes.sparkSession.range(1, numPartitions=1).select(*saved).write.parquet(draft)
     return weights
 
 

@@ -14,7 +14,7 @@ from keelwatch.config import Area
 from keelwatch.functions import sql
 from keelwatch.functions.geo import NM_PER_DEGREE, wrap_longitude
 from keelwatch.functions.motion import is_course, velocity
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import draft_of, materialize
 
 # The course is a point on a circle of this radius, so opposite lanes lie twice as many miles apart.
 COURSE_WEIGHT_NM = 25.0
@@ -52,7 +52,8 @@ def train(vectors: DataFrame, model_path: str, clusters: int = 16) -> list[list[
         model = k_means.fit(bins.withColumn("features", array_to_vector(F.col("mean"))))
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_no", "centre")
-    vectors.sparkSession.range(1, numPartitions=1).select(listed).write.parquet(model_path)
+    with draft_of(vectors.sparkSession, model_path) as draft:
+        vectors.sparkSession.range(1, numPartitions=1).select(listed).write.parquet(draft)
     return centres
 
 

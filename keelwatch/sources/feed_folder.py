@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.functions.clock import instant
 from keelwatch.sources import files
-from keelwatch.sources.scratch import scratch_folder
+from keelwatch.sources.scratch import draft_of
 from keelwatch.sources.tables import SCHEMAS
 
 _END_OF_TIME = datetime(9999, 12, 31)
@@ -57,11 +57,10 @@ def replay(recording: DataFrame, work_dir: str, min_batches: int = 2) -> DataFra
     files_per_batch = max(2, min(rows // (min_batches * _MIN_FILE_ROWS), cores))
     if not files.exists(spark, folder):
         batches = max(min_batches, math.ceil(rows / (files_per_batch * _MAX_FILE_ROWS)))
-        draft = scratch_folder(spark, work_dir)
-        # One place is left for the closing heartbeat, which then needs no batch of its own.
-        _write_in_arrival_order(recording, draft, batches * files_per_batch - 1)
-        close_feed(spark, draft)
-        files.move_new(spark, {draft: folder})
+        with draft_of(spark, folder) as draft:
+            # One place is left for the closing heartbeat, which then needs no batch of its own.
+            _write_in_arrival_order(recording, draft, batches * files_per_batch - 1)
+            close_feed(spark, draft)
     return read_feed(spark, folder, files_per_batch)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 
 from py4j.java_gateway import JavaObject
@@ -58,7 +59,7 @@ def move_new(spark: SparkSession, moves: Mapping[str, str]) -> None:
     if not moves:
         return
     system, _ = _locate(spark, next(iter(moves)))
-    for folder in {new_path.rpartition("/")[0] for new_path in moves.values()}:
+    for folder in {posixpath.dirname(new_path) or "." for new_path in moves.values()}:
         system.mkdirs(_path(spark, folder))
     for path, new_path in moves.items():
         destination = _path(spark, new_path)

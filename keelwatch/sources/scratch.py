@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.sources.files import OwnFolder
+from keelwatch.sources.files import OwnFolder, exists, move_new
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -52,6 +53,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A place to write to, which is moved to the new ``path`` only if the block succeeds."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{scratch_folder(spark, posixpath.dirname(path) or '.')}/draft"
+    yield draft
+    move_new(spark, {draft: path})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, for a step that reads them several times.
 

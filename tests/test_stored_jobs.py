@@ -57,6 +57,15 @@ def test_storing_again_replaces_the_days_delivered_and_keeps_the_others(spark, t
     assert "PartitionFilters: [isnotnull(day" in plan_of(second_day)
 
 
+def test_late_reports_are_added_to_their_day_and_leave_corrections_alone(spark, tmp_path):
+    archive.store_fixes(reports(spark, ping(1), ping(2), ping(3)), str(tmp_path))
+    archive.merge_feed(feed(spark, as_message(ping(3, sog=12.0), 1)), str(tmp_path))
+    late = reports(spark, *(ping(number, sog=9.0) for number in (2, 3, 4)))
+    for _ in range(2):
+        stored = archive.add_fixes(late, str(tmp_path)).select("mmsi", "sog")
+        assert_rows(stored, [(vessel(1), 10.0), (vessel(2), 9.0), (vessel(3), 12.0), (vessel(4), 9.0)])
+
+
 def test_rejects_replace_only_those_of_their_own_source(spark, tmp_path):
     for source, number in [("in/november", 1), ("in/december", 2), ("in/december", 3)]:
         own = archive.quarantine(reports(spark, ping(number, lat=91.0), ping(9)), str(tmp_path), source)
@@ -168,6 +177,18 @@ def test_intermediate_tables_go_to_the_shared_folder_of_the_cluster(spark):
     assert stored.count() == 5
 
 
+def test_a_draft_appears_whole_or_not_at_all(spark, tmp_path):
+    path = f"{tmp_path}/models/first"
+    with pytest.raises(OSError, match="disk full"), scratch.draft_of(spark, path) as draft:
+        files.write_text(spark, f"{draft}/half", "")
+        raise OSError("disk full")
+    with scratch.draft_of(spark, path) as draft:
+        files.write_text(spark, f"{draft}/whole", "")
+    assert files.list_names(spark, path) == ["whole"]
+    with pytest.raises(FileExistsError), scratch.draft_of(spark, path):
+        pass
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     before = scratch.scratch_folder(spark)
     with scratch.scratch_scope():
