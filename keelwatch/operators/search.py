@@ -73,10 +73,14 @@ def step_nm() -> Column:
     return F.coalesce(haversine_nm("prev_lat", "prev_lon", "lat", "lon"), F.lit(0.0))
 
 
-def _distinct_steps(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct ping with its number of ``copies`` and the position before the first of them."""
-    distinct = pings.groupBy(*pings.columns).agg(F.count("*").alias("copies"))
-    return with_neighbours(distinct, ["mmsi", *by], previous=["lat", "lon"], ties=ping_order(pings))
+def _counted(pings: DataFrame) -> DataFrame:
+    """Each distinct ping with its number of ``copies``."""
+    return pings.groupBy(*pings.columns).agg(F.count("*").alias("copies"))
+
+
+def _with_previous(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the position before each ping's first copy."""
+    return with_neighbours(counted, ["mmsi", *by], previous=["lat", "lon"], ties=ping_order(counted))
 
 
 def with_steps(pings: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def with_steps(pings: DataFrame) -> DataFrame:
     """
     preceding = {f"prev_{name}": F.expr(f"IF(_copy = 1, prev_{name}, {name})") for name in ("lat", "lon")}
     return (
-        _distinct_steps(pings)
+        _with_previous(_counted(pings))
         .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS _first")
         .repartition("mmsi", "ts", "_first")
         .selectExpr("*", f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK} - 1, copies))) AS _copy")
@@ -96,10 +100,10 @@ def with_steps(pings: DataFrame) -> DataFrame:
     )
 
 
-def _without_jumps(pings: DataFrame, jump_nm: float, by: Sequence[str] = ()) -> DataFrame:
+def _without_jumps(counted: DataFrame, jump_nm: float, by: Sequence[str] = ()) -> DataFrame:
     """Distinct pings with the ``copies`` that are left; only the first copy can be a jump."""
     is_jump = (step_nm() > jump_nm).cast("int")
-    return _distinct_steps(pings, by).withColumn("copies", F.col("copies") - is_jump).where("copies > 0")
+    return _with_previous(counted, by).withColumn("copies", F.col("copies") - is_jump).where("copies > 0")
 
 
 def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +111,7 @@ def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Seque
 
     Each value of ``by``, such as an area, is a search of its own.
     """
-    survivors = _without_jumps(pings, jump_nm, by).drop("copies", "prev_lat", "prev_lon")
+    survivors = _without_jumps(_counted(pings), jump_nm, by).drop("copies", "prev_lat", "prev_lon")
     return first_per_instant(survivors, keys=["mmsi", *by, "stretch", "ts"]).drop("stretch")
 
 
@@ -123,7 +127,7 @@ def stored_search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH, *extr
 
 
 def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """The rows and vessels left after each stage from typed pings to search pings, in two passes."""
+    """The rows and vessels left after each stage from typed pings to search pings, in one pass over them."""
     rules = {
         "essentials": reduce(and_, map(F.isnotnull, ("mmsi", "ts", "lat", "lon"))),
         "ranges": is_valid(),
@@ -133,13 +137,15 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
     stages = ["raw", *rules, "jumps", "repeats"]
 
     first_failed = (F.when(rule, None).otherwise(number) for number, rule in enumerate(rules.values()))
-    by_row_rules = (
-        typed.select("mmsi", F.coalesce(*first_failed, F.lit(len(rules))).alias("passed"))
-        .groupBy("mmsi")
-        .agg(*(F.expr(f"count_if(passed >= {number}) AS {stage}") for number, stage in enumerate(["raw", *rules])))
+    # Time and position only matter for pings that pass all these rules, so the rest shrink to a count per vessel.
+    track = (f"IF(passed = {len(rules)}, {name}, NULL) AS {name}" for name in ("ts", "lat", "lon"))
+    graded = typed.withColumn("passed", F.coalesce(*first_failed, F.lit(len(rules))))
+    tally = materialize(_counted(graded.selectExpr("mmsi", "passed", *track)))
+    by_row_rules = tally.groupBy("mmsi").agg(
+        *(F.expr(f"sum(IF(passed >= {number}, copies, 0)) AS {stage}") for number, stage in enumerate(["raw", *rules]))
     )
     by_track_rules = (
-        _without_jumps(narrowed(transit_pings(typed.where(is_valid()), search), "lon"), search.jump_nm)
+        _without_jumps(tally.where(f"passed = {len(rules)}"), search.jump_nm)
         .groupBy("mmsi", "stretch", "ts")
         .agg(F.sum("copies").alias("copies"))
         .groupBy("mmsi")
