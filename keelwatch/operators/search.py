@@ -18,7 +18,7 @@ from keelwatch.functions.clock import within_period
 from keelwatch.functions.geo import bounding_box, haversine_nm
 from keelwatch.functions.names import passes_name_rule
 from keelwatch.operators.cleaning import PING_ORDER, first_per_instant, is_valid, narrowed, ping_order
-from keelwatch.operators.timeline import with_neighbours
+from keelwatch.operators.timeline import is_crowded, with_neighbours, with_previous_in_ranges, with_stretch
 from keelwatch.sources.scratch import materialize
 
 # Optional flags on a ping whose source has no such field at all; the rule on that field is skipped.
@@ -74,24 +74,35 @@ def step_nm() -> Column:
 
 
 def _counted(pings: DataFrame) -> DataFrame:
-    """Each distinct ping with its number of ``copies``."""
-    return pings.groupBy(*pings.columns).agg(F.count("*").alias("copies"))
+    """Each distinct ping with its number of ``copies``, materialized."""
+    return materialize(pings.groupBy(*pings.columns).agg(F.count("*").alias("copies")))
 
 
-def _with_previous(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the position before each ping's first copy."""
-    return with_neighbours(counted, ["mmsi", *by], previous=["lat", "lon"], ties=ping_order(counted))
+def _with_previous(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the preceding position to materialized pings, of which each may then stand for several ``copies``.
+
+    If a stretch is crowded, copies are folded into one row first. If different pings still crowd
+    it, as those of a shared identifier with a stopped clock do, ranges take the place of stretches.
+    """
+    keys, position, ties = ["mmsi", *by], ["lat", "lon"], ping_order(pings)
+    crowded = is_crowded(pings, keys)
+    if "copies" not in pings.columns:
+        pings = _counted(pings) if crowded else pings.withColumn("copies", F.lit(1))
+        crowded = crowded and is_crowded(pings, keys)
+    if crowded:
+        return with_stretch(with_previous_in_ranges(pings, keys, position, ties))
+    return with_neighbours(pings, keys, position, ties=ties)
 
 
 def with_steps(pings: DataFrame) -> DataFrame:
     """Every ping, repeats included, with the vessel's preceding position and ``step_nm`` from there.
 
-    Copies pass the windows as one row with a count and are then written out by as many tasks as
-    their number calls for. Each copy but the first follows its twin.
+    A flood of copies passes the windows as one row and is then written out by as many tasks as
+    its size calls for. Each copy but the first follows its twin.
     """
     preceding = {f"prev_{name}": F.expr(f"IF(_copy = 1, prev_{name}, {name})") for name in ("lat", "lon")}
     return (
-        _with_previous(_counted(pings))
+        _with_previous(materialize(pings))
         .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS _first")
         .repartition("mmsi", "ts", "_first")
         .selectExpr("*", f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK} - 1, copies))) AS _copy")
@@ -100,10 +111,10 @@ def with_steps(pings: DataFrame) -> DataFrame:
     )
 
 
-def _without_jumps(counted: DataFrame, jump_nm: float, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct pings with the ``copies`` that are left; only the first copy can be a jump."""
+def _without_jumps(pings: DataFrame, jump_nm: float, by: Sequence[str] = ()) -> DataFrame:
+    """Materialized pings with the ``copies`` that are left; only the first copy can be a jump."""
     is_jump = (step_nm() > jump_nm).cast("int")
-    return _with_previous(counted, by).withColumn("copies", F.col("copies") - is_jump).where("copies > 0")
+    return _with_previous(pings, by).withColumn("copies", F.col("copies") - is_jump).where("copies > 0")
 
 
 def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +122,7 @@ def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Seque
 
     Each value of ``by``, such as an area, is a search of its own.
     """
-    survivors = _without_jumps(_counted(pings), jump_nm, by).drop("copies", "prev_lat", "prev_lon")
+    survivors = _without_jumps(materialize(pings), jump_nm, by).drop("copies", "prev_lat", "prev_lon")
     return first_per_instant(survivors, keys=["mmsi", *by, "stretch", "ts"]).drop("stretch")
 
 
@@ -140,7 +151,7 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
     # Time and position only matter for pings that pass all these rules, so the rest shrink to a count per vessel.
     track = (f"IF(passed = {len(rules)}, {name}, NULL) AS {name}" for name in ("ts", "lat", "lon"))
     graded = typed.withColumn("passed", F.coalesce(*first_failed, F.lit(len(rules))))
-    tally = materialize(_counted(graded.selectExpr("mmsi", "passed", *track)))
+    tally = _counted(graded.selectExpr("mmsi", "passed", *track))
     by_row_rules = tally.groupBy("mmsi").agg(
         *(F.expr(f"sum(IF(passed >= {number}, copies, 0)) AS {stage}") for number, stage in enumerate(["raw", *rules]))
     )

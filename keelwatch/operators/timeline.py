@@ -9,17 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keelwatch.functions import ColumnLike, column
 from keelwatch.functions.clock import HOUR_S, shifted, slots_spanned, time_slot
+from keelwatch.sources.scratch import materialize
 
 STRETCH_S = HOUR_S
 
 # Where rows are copied across seams, stretches are at least this many times as long as the copied part.
 _STRETCH_PER_OVERLAP = 8
 
+# A group with no more rows than this is never worth splitting.
+_FEW_ROWS = 10_000
+_CENSUS_SHARE = 1 / 64
+
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Total = tuple[Callable[[Column], Column], ColumnLike]
 
@@ -29,6 +34,27 @@ def with_stretch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stretch", time_slot("ts", STRETCH_S))
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one stretch of a key, or all its seams together, hold more than one task's share of the rows.
+
+    This is estimated from a sample, so it may only decide how work is divided.
+    """
+    largest, total = (
+        with_stretch(rows.sample(_CENSUS_SHARE, seed=0))
+        .groupBy(*keys, "stretch", "ts")
+        .count()
+        .groupBy(*keys, "stretch")
+        # Any sample has a first and a last row; only their companions show a crowded seam.
+        .agg(F.expr("sum(count) AS size"), F.expr("min_by(count, ts) + max_by(count, ts) - 2 AS on_seams"))
+        .groupBy(*keys)
+        .agg(F.expr("greatest(max(size), sum(on_seams)) AS largest"), F.expr("sum(size) AS total"))
+        .selectExpr("coalesce(max(largest), 0)", "coalesce(sum(total), 0)")
+        .first()
+    )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return largest > max(_FEW_ROWS * _CENSUS_SHARE, total / tasks)
+
+
 def with_recent_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], within_s: float) -> DataFrame:
     """Add ``prev_<column>`` from the key's preceding row if that is at most ``within_s`` older.
 
@@ -63,17 +89,44 @@ def with_neighbours(
     and a new column ``stretch`` that never splits an instant, so a step per instant can follow
     without a shuffle.
     """
-    in_stretch = Window.partitionBy(*keys, "stretch").orderBy("ts", *ties)
+
+    def adjacent(window: WindowSpec) -> dict[str, Column]:
+        before = {f"prev_{name}": F.lag(name).over(window) for name in previous}
+        return before | {f"next_{name}": F.lead(name).over(window) for name in following}
+
+    stretch = Window.partitionBy(*keys, "stretch")
+    in_stretch = stretch.orderBy("ts", *ties)
     whole_stretch = in_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    adjacent = {f"prev_{name}": F.lag(name).over(in_stretch) for name in previous}
-    adjacent |= {f"next_{name}": F.lead(name).over(in_stretch) for name in following}
     on_seam = column("ts").isin(F.min("ts").over(whole_stretch), F.max("ts").over(whole_stretch))
+    # Rows that tie must keep the places that the first window gave them.
+    across_seams = adjacent(stretch.orderBy("ts", *ties, "_in_stretch"))
     return (
         with_stretch(rows)
-        .withColumns(adjacent | {"_on_seam": on_seam})
+        .withColumns(adjacent(in_stretch) | {"_on_seam": on_seam, "_in_stretch": F.row_number().over(in_stretch)})
         .withColumn("stretch", F.expr("IF(_on_seam, NULL, stretch)"))
-        .withColumns({name: F.coalesce(name, across_seam) for name, across_seam in adjacent.items()})
-        .drop("_on_seam")
+        .withColumns({name: F.coalesce(name, value) for name, value in across_seams.items()})
+        .drop("_on_seam", "_in_stretch")
+    )
+
+
+def with_previous_in_ranges(
+    rows: DataFrame, keys: Sequence[str], previous: Sequence[str], ties: Sequence[Column]
+) -> DataFrame:
+    """The ``prev_<column>`` of :func:`with_neighbours` for distinct rows that crowd into a stretch or an instant.
+
+    In place of stretches, Spark cuts the rows into ranges of equal size, which takes one more
+    shuffle. The ranges are stored, because a repeated stage might draw them differently.
+    """
+    ranges = rows.repartitionByRange(*keys, "ts", *ties).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy(*keys, "_range").orderBy("ts", *ties)
+    before = {f"prev_{name}": F.lag(name).over(in_range) for name in previous}
+    on_seam = F.lag("ts").over(in_range).isNull() | F.lead("ts").over(in_range).isNull()
+    return (
+        materialize(ranges)
+        .withColumns(before | {"_on_seam": on_seam})
+        .withColumn("_range", F.expr("IF(_on_seam, NULL, _range)"))
+        .withColumns({name: F.coalesce(name, across_seam) for name, across_seam in before.items()})
+        .drop("_range", "_on_seam")
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from keelwatch.operators import cleaning, closest, joins, proximity, search, tim
 from keelwatch.operators.quality import duplicate_conflicts, moving_fixes
 from keelwatch.plans import quality
 from keelwatch.sources.scratch import materialize
-from tests.support import frame, ping, plan_of
+from tests.support import assert_rows, frame, miles, ping, plan_of
 
 ROWS = 120_000
 TASKS = 16
@@ -51,6 +53,36 @@ def test_no_task_ends_up_with_the_history_of_a_busy_identifier(pings, step):
     assert sizes.max() < 2 * sizes.sum() / TASKS
 
 
+def test_an_identifier_with_a_stopped_clock_is_spread_over_tasks_with_exact_steps(pings):
+    chance = random.Random(0)
+    stuck = [ping(1, 60, chance.uniform(55.0, 55.4), chance.uniform(13.8, 14.7)) for _ in range(20_000)]
+    rows = [ping(1, 0), *stuck, *stuck[:100], ping(1, 9000, 55.4), ping(2, 0), ping(2, 60)]
+    ordered = sorted((row["mmsi"], row["ts"], row["lat"], row["lon"]) for row in rows)
+    expected = [
+        (*own, miles(*before[2:], *own[2:]) if before[0] == own[0] else 0.0)
+        for before, own in pairwise([(None,), *ordered])
+    ]
+    given = frame(pings.sparkSession, rows).select("mmsi", "ts", "lat", "lon")
+    assert_rows(search.with_steps(given).drop("prev_lat", "prev_lon"), expected)
+    survivors = {row[:2]: row[:4] for row in reversed(expected) if row[-1] <= 5}
+    assert_rows(search.drop_jumps_and_repeats(given), survivors.values())
+
+    assert timeline.is_crowded(given.distinct(), ["mmsi"])
+    stepped = timeline.with_previous_in_ranges(given.distinct(), ["mmsi"], ["lat"], cleaning.ping_order(given))
+    sizes = stepped.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert sizes.max() < len(stuck) / 3
+
+
+@pytest.mark.parametrize(
+    ("seconds", "crowded"),
+    [("id * 10", False), ("id / 100", True), ("id DIV 1000 * 3600", True)],
+    ids=["steady", "burst", "whole hours"],
+)
+def test_a_busy_identifier_is_crowded_only_if_its_times_pile_up(pings, seconds, crowded):
+    ts = f"TIMESTAMP_NTZ '2021-12-01 00:00:00' + INTERVAL 1 SECOND * ({seconds}) AS ts"
+    assert timeline.is_crowded(pings.sparkSession.range(ROWS).selectExpr("1 AS mmsi", ts), ["mmsi"]) is crowded
+
+
 def test_copies_are_removed_before_they_are_shuffled(pings):
     for step in (cleaning.first_per_instant, search.search_pings):
         shuffled = map(float, re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", executed_plan(step(pings))))
@@ -99,7 +131,7 @@ def test_many_windows_on_one_hour_of_a_vessel_each_get_all_their_fixes(spark):
 
 
 def test_a_search_of_typed_pings_filters_in_the_scan(pings):
-    pushed = re.search("PushedFilters: (.*)", plan_of(search.search_pings(pings))).group(1)
+    pushed = re.search("PushedFilters: (.*)", plan_of(search.transit_pings(pings))).group(1)
     assert all(f"GreaterThanOrEqual({name}," in pushed for name in ("ts", "lat", "lon", "sog"))
 
 

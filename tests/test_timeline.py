@@ -38,7 +38,7 @@ def rows():
 
 
 def test_neighbours_are_found_across_any_silence_and_among_ties(spark, rows):
-    tied = rows + [row | {"value": row["value"] + extra} for row in rows[::3] for extra in (10, 20)]
+    tied = rows + [row | {"value": row["value"] + extra} for row in rows[::3] for extra in (0, 10, 20, 20)]
     expected = []
     for track in tracks_of(sorted(tied, key=itemgetter("value"))).values():
         values = [None, *(row["value"] for row in track), None]
