@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +16,8 @@ from keelwatch.sources.files import OwnFolder, exists, move_new
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -69,7 +72,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but each later read takes only the columns
     that it needs, and the planner knows the table's true size.
     """
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame :func:`materialize` its result and then remove its other scratch tables."""
+
+    @functools.wraps(step)
+    def stored(rows: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return _store(step(rows, *args, **kwargs), folder)
+
+    return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write and reread the rows. The shuffle files behind them are of no more use, and Spark is told so."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.mode("append").parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(folder)
