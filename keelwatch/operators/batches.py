@@ -6,15 +6,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import keelwatch
 from keelwatch.functions.geo import EARTH_RADIUS_NM
 
-# Task functions travel with their code, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(keelwatch)
-
 Arrays = Mapping[str, np.ndarray]
 
 
