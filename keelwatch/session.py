@@ -1,8 +1,9 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line, and passing settings. The library itself works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     log4j = spark._jvm.org.apache.logging.log4j
     log4j.core.config.Configurator.setLevel(_FALSE_ALARMS, log4j.Level.ERROR)
     return spark
+
+
+@contextmanager
+def with_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

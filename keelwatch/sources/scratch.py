@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.session import with_settings
 from keelwatch.sources.files import OwnFolder, exists, move_new
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -63,7 +64,7 @@ def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
         raise FileExistsError(path)
     draft = f"{scratch_folder(spark, posixpath.dirname(path) or '.')}/draft"
     yield draft
-    move_new(spark, {draft: path})
+    move_new(spark, draft, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,6 +76,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while one step reads them several times. What is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame :func:`materialize` its result and then remove its other scratch tables."""
 
@@ -90,10 +100,6 @@ def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     """Write and reread the rows. The shuffle files behind them are of no more use, and Spark is told so."""
     spark = rows.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_settings(spark, {_SHUFFLE_CLEANUP: True}):
         rows.write.mode("append").parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(folder)
