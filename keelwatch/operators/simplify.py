@@ -6,8 +6,7 @@ Compression Techniques for Moving Point Objects", 2004).
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -15,41 +14,85 @@ from pyspark.sql import functions as F
 
 from keelwatch.config import VOYAGE_GAP_S
 from keelwatch.functions.clock import epoch_micros, from_epoch_micros, shifted, time_slot
+from keelwatch.functions.geo import haversine_nm, wrap_longitude
 from keelwatch.operators.batches import Arrays, distance_nm, map_groups
+from keelwatch.operators.joins import broadcast_if_small, summary_side
 from keelwatch.sources.scratch import materialize
 
-PIECE_FIXES = 100_000
+TASK_FIXES = 100_000
 
-# Splitting at the worst fix can peel off one fix at a time. Below this depth, halving takes over.
-_GREEDY_DEPTH = 64
+# A span is the fixes from one kept fix to the next. It is named by the time of its first.
+_SPAN = ["mmsi", "span"]
+_FIX = ["micros", "lat", "lon"]
 
 
 def simplify(
-    fixes: DataFrame, tolerance_nm: float = 0.05, gap_s: float = VOYAGE_GAP_S, piece_fixes: int = PIECE_FIXES
+    fixes: DataFrame, tolerance_nm: float = 0.05, gap_s: float = VOYAGE_GAP_S, task_fixes: int = TASK_FIXES
 ) -> DataFrame:
-    """The fixes to keep; both ends of every voyage are among them.
+    """The fixes to keep: both ends of every voyage, and fixes that were out of tolerance between two kept ones.
 
-    A very long voyage is simplified in pieces of about ``piece_fixes``, each of which keeps its ends.
+    Spark splits spans of more than ``task_fixes``; each shorter one is finished inside a task.
     """
+    tolerance_nm *= 1 - 1e-9
     fixes = materialize(fixes.select("mmsi", "ts", "lat", "lon")).withColumn("_slot", time_slot("ts", gap_s))
     in_time = Window.partitionBy("mmsi").orderBy("_slot")
-    pieces = (
+    continues = F.lag("last_ts").over(in_time) >= F.expr(shifted("first_ts", -gap_s))
+    slots = materialize(
         fixes.groupBy("mmsi", "_slot")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("fixes"))
-        .withColumn("after_gap", F.lag("last_ts").over(in_time) < F.expr(shifted("first_ts", -gap_s)))
-        .withColumn("voyage", F.count_if("after_gap").over(in_time))
-        .withColumn("so_far", F.sum("fixes").over(Window.partitionBy("mmsi", "voyage").orderBy("_slot")))
-        .select("mmsi", "_slot", "voyage", F.floor(F.col("so_far") / piece_fixes).alias("piece"))
+        .withColumn("span", F.when(continues, None).otherwise(epoch_micros("first_ts")))
+        .withColumn("span", F.max("span").over(in_time))
+        .select(*_SPAN, "_slot", (F.sum("fixes").over(Window.partitionBy(*_SPAN)) > task_fixes).alias("is_long"))
     )
-    piece = ["mmsi", "voyage", "piece"]
+    rows = fixes.join(broadcast_if_small(slots), ["mmsi", "_slot"]).withColumn("micros", epoch_micros("ts"))
+
+    short, any_long = [rows.where("NOT is_long")], not slots.where("is_long").isEmpty()
+    while any_long:
+        rows = materialize(_split_spans(rows.where("is_long").select(*_SPAN, *_FIX), tolerance_nm, task_fixes))
+        short.append(rows.where("NOT is_long"))
+        any_long = not rows.where("is_long").isEmpty()
+
     kept = map_groups(
-        fixes.join(pieces, ["mmsi", "_slot"]).select(*piece, epoch_micros("ts").alias("micros"), "lat", "lon"),
-        piece,
+        reduce(DataFrame.union, (part.select(*_SPAN, *_FIX) for part in short)),
+        _SPAN,
         ["micros"],
-        partial(_keep, tolerance_nm=tolerance_nm * (1 - 1e-9)),
+        partial(_keep, tolerance_nm=tolerance_nm),
         "mmsi bigint, micros bigint, lat double, lon double",
+    ).select("mmsi", from_epoch_micros("micros").alias("ts"), "lat", "lon")
+    return kept.distinct() if len(short) > 1 else kept
+
+
+def _split_spans(rows: DataFrame, tolerance_nm: float, task_fixes: int) -> DataFrame:
+    """One level of splitting, by aggregates. A span that fits is reduced to its ends; a cut is in both its parts.
+
+    The worst fix may lie next to an end, level after level. Where it lies in an outer quarter, the misfit
+    nearest to the middle is kept as well: at most one fix more per split, for logarithmically few levels.
+    """
+    fix = F.struct(*_FIX)
+    ends = rows.groupBy(*_SPAN).agg(F.min(fix).alias("a"), F.max(fix).alias("b"))
+    lat, lon = "a.lat + (b.lat - a.lat) * share", f"a.lon + {wrap_longitude('b.lon - a.lon')} * share"
+    measured = (
+        rows.join(summary_side(ends), _SPAN)
+        .withColumn("share", F.expr("(micros - a.micros) / (b.micros - a.micros)"))
+        .withColumns({"miss": haversine_nm("lat", "lon", lat, lon), "off_centre": F.expr("abs(share - 0.5)")})
+    )
+    cuts = (
+        measured.where(F.col("miss") > tolerance_nm)
+        .groupBy(*_SPAN)
+        .agg(F.expr("min((-miss, off_centre, micros)) AS worst"), F.expr("min((off_centre, micros)) AS central"))
+        .selectExpr(*_SPAN, "worst.micros AS one", "IF(worst.off_centre > 0.25, central.micros, one) AS other")
+        .selectExpr(*_SPAN, "least(one, other) AS early", "greatest(one, other) AS late")
+    )
+    parts = (
+        "IF(micros <= early OR early IS NULL AND micros IN (a.micros, b.micros), span, NULL)",
+        "IF(micros BETWEEN early AND late AND early < late, early, NULL)",
+        "IF(micros >= late, late, NULL)",
+    )
+    split = measured.join(summary_side(cuts), _SPAN, "left").selectExpr(
+        "mmsi", f"explode(array_compact(array({', '.join(parts)}))) AS span", *_FIX
     )
-    return kept.select("mmsi", from_epoch_micros("micros").alias("ts"), "lat", "lon")
+    sizes = split.groupBy(*_SPAN).agg((F.count("*") > max(task_fixes, 2)).alias("is_long"))
+    return split.join(summary_side(sizes), _SPAN)
 
 
 def _miss_nm(rows: Arrays, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -61,25 +104,24 @@ def _miss_nm(rows: Arrays, at: np.ndarray, before: np.ndarray, after: np.ndarray
     return distance_nm(lat[at], lon[at], lat[before] + northwards * share, lon[before] + eastwards * share)
 
 
-def _keep(rows: Arrays, opens_piece: np.ndarray, tolerance_nm: float) -> Arrays:
-    """Split all spans of the batch that are out of tolerance at once, level by level."""
-    keep = opens_piece | np.roll(opens_piece, -1)
+def _keep(rows: Arrays, opens_span: np.ndarray, tolerance_nm: float) -> Arrays:
+    """Split all spans of the batch that are out of tolerance at their worst fix, level by level."""
+    keep = opens_span | np.roll(opens_span, -1)
     # No line fits a fix that is twice the tolerance off between its own neighbours. Settling those
     # first spares an identifier that flips between hulls one level per fix.
     inner = np.flatnonzero(~keep)
     keep[inner] = _miss_nm(rows, inner, inner - 1, inner + 1) > 2 * tolerance_nm
 
     undecided = np.flatnonzero(~keep)
-    for depth in count():
-        if not undecided.size:
-            break
+    while undecided.size:
         kept = np.flatnonzero(keep)
         after = np.searchsorted(kept, undecided)
         miss = _miss_nm(rows, undecided, kept[after - 1], kept[after])
-        _, starts, span, sizes = np.unique(after, return_index=True, return_inverse=True, return_counts=True)
+        opens = np.diff(after, prepend=-1) > 0
+        starts, span = np.flatnonzero(opens), np.cumsum(opens) - 1
         worst = np.maximum.reduceat(miss, starts)
         at_worst = np.flatnonzero(miss == worst[span])
-        split_at = at_worst[np.searchsorted(at_worst, starts)] if depth < _GREEDY_DEPTH else starts + sizes // 2
+        split_at = at_worst[np.searchsorted(at_worst, starts)]
         keep[undecided[split_at[worst > tolerance_nm]]] = True
         undecided = undecided[(worst[span] > tolerance_nm) & ~keep[undecided]]
-    return {name: rows[name][keep] for name in ("mmsi", "micros", "lat", "lon")}
+    return {name: rows[name][keep] for name in ("mmsi", *_FIX)}
