@@ -17,24 +17,29 @@ from keelwatch.plans.pings import (
     searched_sql,
 )
 from keelwatch.sources import csv_folder
-from keelwatch.sources.line_archive import deliver, first_lines, restore_files, with_archived_names
+from keelwatch.sources.line_archive import archived_names, first_lines, restore_files
 from keelwatch.sources.scratch import fresh_path, scratch_folder
 from keelwatch.sources.tables import load_table
 from keelwatch.streaming.csv_load import load_files
 from keelwatch.streaming.runner import StreamOutput
 
 _SPLIT_LINES_SQL = r"""
-SELECT file_name, line, arg_min(line, line_id) OVER (PARTITION BY file_name) AS header_line,
+SELECT file_name, header_line, CASE WHEN text = chr(65279) || header_line THEN header_line ELSE text END AS line,
     [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^,])*),', 1)]
         AS fields
-FROM csv_lines WHERE ends_with(file_name, '.csv')
+FROM (
+    SELECT file_name, line AS text,
+        regexp_replace(arg_min(line, line_id) OVER (PARTITION BY file_name), '^\x{FEFF}', '') AS header_line
+    FROM csv_lines WHERE ends_with(file_name, '.csv')
+)
 """
 _HEADER_NAMES_SQL = ", ".join(f"('{field}', {list(names)})" for field, names in csv_folder.HEADER_NAMES.items())
 
 
-def _restored_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark)
-    return deliver(spark, restore_files(load_table(spark, data_dir, "csv_lines"), folder), f"{folder}/files")
+def _restored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = load_table(spark, data_dir, "csv_lines")
+    names = archived_names(lines)
+    return csv_folder.read_reports(spark, restore_files(lines, names, scratch_folder(spark)), names)
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +62,7 @@ FROM chosen
 
 def csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of all files as one table of text fields, whatever each file's header."""
-    reports = csv_folder.read_reports(spark, _restored_folder(spark, data_dir))
-    return with_archived_names(reports.select("file_name", *REPORT_COLUMNS))
+    return _restored_reports(spark, data_dir).select("file_name", *REPORT_COLUMNS)
 
 
 _FIELDS_SQL = ", ".join(f"nullif(fields[column_no['{field}']], '') AS {field}" for field in REPORT_COLUMNS)
@@ -78,11 +82,12 @@ def csv_incremental_load(
 ) -> DataFrame:
     """The load ledger after the files have landed in several deliveries, with one run of the loader after each."""
     output = StreamOutput(output_dir or fresh_path(spark, "csv-load"))
-    waiting = restore_files(load_table(spark, data_dir, "csv_lines"), scratch_folder(spark, output.folder))
+    lines = load_table(spark, data_dir, "csv_lines")
+    names = archived_names(lines)
     for delivery in range(deliveries):
-        landed = deliver(spark, waiting[delivery::deliveries], output.path("landing"))
-        ledger = load_files(spark, landed, output).wait()
-    return with_archived_names(ledger)
+        due = names.where(f"pmod(xxhash64(file_name), {deliveries}) = {delivery}")
+        ledger = load_files(spark, restore_files(lines, due, output.path("landing")), output, names).wait()
+    return ledger
 
 
 CSV_INCREMENTAL_LOAD_SQL = f"""
@@ -99,7 +104,7 @@ def closest_approach_from_files(
     spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, output_dir: str | None = None
 ) -> DataFrame:
     """The whole job on the files: find the closest approach and write its summary, tracks and map."""
-    pings = valid_pings(csv_folder.read_reports(spark, _restored_folder(spark, data_dir)))
+    pings = valid_pings(_restored_reports(spark, data_dir))
     return job.run(pings, output_dir or fresh_path(spark, "closest-approach"), search)
 
 

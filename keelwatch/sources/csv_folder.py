@@ -8,14 +8,17 @@ line is joined to the column positions of its file.
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions import with_costly
 from keelwatch.functions.csv_text import split_fields
 from keelwatch.functions.names import non_empty
 from keelwatch.operators.search import NO_NAME_FIELD, NO_SPEED_FIELD
+from keelwatch.session import with_settings
 from keelwatch.sources import files
 from keelwatch.sources.scratch import materialize
 
@@ -35,7 +38,11 @@ HEADER_NAMES = {
 }
 ESSENTIAL_FIELDS = ("mmsi", "time_text", "lat", "lon")
 
-_BATCH_BYTES_PER_CORE = 512 << 20
+_BYTE_ORDER_MARK = "\ufeff"
+
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": 1 << 36, "spark.sql.files.openCostInBytes": 1 << 36}
+
+_BATCH_FILES_PER_CORE = 16
 _BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 128
 
@@ -49,36 +56,51 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text([]))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_lines` as a stream of whole files, in batches that fit the cluster.
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_lines` for files that are given by their exact paths."""
+    return _with_origin(spark.read.text([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]))
+
+
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each ``*.csv`` file that lands in a folder, in batches of a few for each core.
 
     A file counts as new however old its date is.
     """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return _with_origin(reader.text(f"{folder}/*.csv"))
+    batch_files = _BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    listing = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return listing.schema(schema).load(f"{folder}/*.csv").select("path")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark gives the name as part of a URI, in which a plus sign does not stand for a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        "_metadata.file_path",
-        file_name.alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.col("value").alias("line"),
-    )
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start = 0 AS in_first_split", "value AS line")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file, with its ``header`` line as :func:`with_layout` describes it."""
-    return (
-        lines.where("in_first_split")
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_name")
-        .agg(F.min_by("line", "read_order").alias("header"))
-        .transform(with_layout)
-    )
+def without_byte_order_mark(line: Column | str) -> Column:
+    """A first line as the file reader gives it: the mark says how a file is encoded and is no part of its text."""
+    return F.regexp_replace(line, f"^{_BYTE_ORDER_MARK}", "")
+
+
+def file_headers(lines: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """One stored row per file, with its ``file_name`` and its ``header`` as :func:`with_layout` describes it.
+
+    Only the first line of each file is read. A folder named ``*.csv`` lends its name to its parts, and
+    ``names`` may give another ``file_name`` for the name of each ``file``.
+    """
+    spark = lines.sparkSession
+    # Spark gives the path as a URI, in which a plus sign does not stand for a space.
+    in_uri = F.regexp_extract("file_path", r"^.*/([^/]*\.csv)(/|$)", 1)
+    name = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+    openings = _first_row_of_each_task(lines).where("in_first_split").coalesce(spark.sparkContext.defaultParallelism)
+    named = openings.withColumn("file_name", name) if names is None else openings.join(names, name == F.col("file"))
+    with with_settings(spark, _ONE_FILE_PER_TASK):
+        return materialize(with_layout(named.selectExpr("file_path", "file_name", "line AS header")))
+
+
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The half of ``limit(1)`` that stops each task early, which the DataFrame API does not offer by itself."""
+    spark, local_limit = rows.sparkSession, rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)
 
 
 def with_layout(headers: DataFrame) -> DataFrame:
@@ -106,15 +128,16 @@ def audit_headers(headers: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Text reports with their ``file_name``, and flags on those whose file has no name or speed column.
 
-    Blank lines and repeated headers are skipped, missing and empty fields are null, and extra fields
-    are ignored. Fields that a header lacks are logged. ``headers`` is read twice.
+    Blank lines and repeated headers, with or without a byte-order mark, are skipped. Missing and empty fields
+    are null, and extra fields are ignored. Fields that a header lacks are logged. ``headers`` is read twice.
     """
     overview = _overview(headers)
     for field in HEADER_NAMES:
         if overview[field].lacking:
             log.warning("No column for %s in %d file(s), such as %s", field, *overview[field])
     layouts = F.broadcast(headers) if overview.bytes <= _BROADCAST_BYTES else headers.hint("merge")
-    data = lines.select("file_path", "line").join(layouts, "file_path").where("line <> header AND trim(line) <> ''")
+    is_data = f"line <> header AND line <> '{_BYTE_ORDER_MARK}' || header AND trim(line) <> ''"
+    data = lines.select("file_path", "line").join(layouts, "file_path").where(is_data)
     report = F.struct(*(non_empty(f"get(fields, column_no.{field} - 1)").alias(field) for field in HEADER_NAMES))
     split = with_costly(data, "fields", split_fields("line", limit=overview.last_column + 1))
     return with_costly(split, "report", report).select(
@@ -135,7 +158,7 @@ def _overview(headers: DataFrame) -> Row:
     ).first()
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+def read_reports(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
     """The text reports of all ``*.csv`` files in a folder, as :func:`parse_lines` describes them."""
     lines = read_lines(spark, folder)
-    return parse_lines(lines, materialize(file_headers(lines)))
+    return parse_lines(lines, file_headers(lines, names))

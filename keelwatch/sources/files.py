@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -54,17 +53,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def move_new(spark: SparkSession, moves: Mapping[str, str]) -> None:
-    """Rename files or folders within one file system. Those whose new path is taken stay where they are."""
-    if not moves:
-        return
-    system, _ = _locate(spark, next(iter(moves)))
-    for folder in {posixpath.dirname(new_path) or "." for new_path in moves.values()}:
-        system.mkdirs(_path(spark, folder))
-    for path, new_path in moves.items():
-        destination = _path(spark, new_path)
-        if not (system.exists(destination) or system.rename(_path(spark, path), destination)):
-            raise OSError(f"could not move {path} to {new_path}")
+def move_new(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder within one file system. If the new path is taken, it stays where it is."""
+    system, location = _locate(spark, path)
+    system.mkdirs(_path(spark, posixpath.dirname(new_path) or "."))
+    destination = _path(spark, new_path)
+    if not (system.exists(destination) or system.rename(location, destination)):
+        raise OSError(f"could not move {path} to {new_path}")
 
 
 def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:

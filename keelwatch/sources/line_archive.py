@@ -1,70 +1,51 @@
-"""Restore text files that were archived as a table of lines (``line_id``, ``file_name``, ``line``)."""
+"""Restore text files that were archived as a table of lines (``line_id``, ``file_name``, ``line``).
 
-from __future__ import annotations
+A restored file is ``volume=<number>/digest=<of its name>[.csv]/part-*``, and is read where its task
+wrote it. The digest makes any name fit any file system; :func:`archived_names` leads back from it.
+"""
 
-from collections.abc import Iterable
-from typing import NamedTuple
-from urllib.parse import unquote
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.joins import summary_side
 from keelwatch.sources import files
+from keelwatch.sources.csv_folder import without_byte_order_mark
 
 VOLUME_LINES = 500_000
 
 
-class RestoredFile(NamedTuple):
-    """A complete file that waits at ``path`` to be delivered as ``<volume>/<name>``."""
-
-    path: str
-    volume: str
-    name: str
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``header`` as a reader of the file would see it, without restoring the files."""
+    return lines.groupBy("file_name").agg(without_byte_order_mark(F.min_by("line", "line_id")).alias("header"))
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each ``file_name`` with its ``header``, without restoring the files."""
-    return lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
+def archived_names(lines: DataFrame, volume_lines: int = VOLUME_LINES) -> DataFrame:
+    """Each ``file_name`` with the name of its restored ``file``, its ``first_id`` and its number of ``volumes``."""
+    sizes = F.min("line_id").alias("first_id"), F.ceil(F.count("*") / volume_lines).alias("volumes")
+    digest = "sha2(file_name, 256) || IF(endswith(file_name, '.csv'), '.csv', '') AS digest"
+    return summary_side(lines.groupBy("file_name").agg(*sizes).selectExpr("*", digest, "'digest=' || digest AS file"))
 
 
-def restore_files(lines: DataFrame, folder: str, volume_lines: int = VOLUME_LINES) -> list[RestoredFile]:
-    """Write the files under an empty folder, lines in the order of their ``line_id``.
+def restore_files(lines: DataFrame, names: DataFrame, folder: str) -> str:
+    """Write those of the :func:`archived_names` that the folder lacks, and return the pattern of its volumes.
 
-    One task writes one file, so a file of more than ``volume_lines`` is dealt into several volumes
-    of the same name, each starting with its first line. Names are percent-encoded so that every
-    file system takes them and none is hidden; :func:`with_archived_names` undoes that.
+    Lines stand in the order of their ``line_id``, and each file appears whole. One task writes one file,
+    so a long one is dealt into several volumes, each starting with its first line.
     """
     spark = lines.sparkSession
-    sizes = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first_id"), F.ceil(F.count("*") / volume_lines).alias("volumes")
-    )
     volumes = F.expr("IF(line_id = first_id, sequence(0, volumes - 1), array(pmod(xxhash64(line_id), volumes)))")
-    name = F.regexp_replace(F.regexp_replace(F.url_encode("file_name"), r"^\.", "%2E"), "^_", "%5F")
-
+    wanted = lines.join(names, "file_name").select(F.explode(volumes).alias("volume"), "digest", "line_id", "line")
+    if files.matches_any(spark, f"{folder}/volume=*"):
+        present = spark.read.schema("value string, volume bigint, digest string").text(folder)
+        wanted = wanted.join(summary_side(present.drop("value").distinct()), ["volume", "digest"], "anti")
     (
-        lines.join(summary_side(sizes.withColumn("name", name)), "file_name")
-        .select(F.explode(volumes).alias("volume"), "name", "line_id", "line")
-        .repartition(spark.sparkContext.defaultParallelism, "volume", "name")
-        .sortWithinPartitions("volume", "name", "line_id")
+        wanted.repartition(spark.sparkContext.defaultParallelism, "volume", "digest")
+        .sortWithinPartitions("volume", "digest", "line_id")
         .drop("line_id")
         .write.mode("append")
-        .partitionBy("volume", "name")
+        .partitionBy("volume", "digest")
         .text(folder)
     )
-    restored = []
-    for path in files.matching(spark, f"{folder}/volume=*/name=*/part-*"):
-        volume, encoded = (unquote(part.partition("=")[2]) for part in path.split("/")[-3:-1])
-        restored.append(RestoredFile(path, volume, encoded))
-    return restored
-
-
-def deliver(spark: SparkSession, restored: Iterable[RestoredFile], folder: str) -> str:
-    """Move the files that the folder lacks into it, each appearing whole, and return the pattern of its volumes."""
-    files.move_new(spark, {file.path: f"{folder}/{file.volume}/{file.name}" for file in restored})
-    return f"{folder}/*"
-
-
-def with_archived_names(rows: DataFrame) -> DataFrame:
-    """Turn ``file_name`` from the name of a restored file back into the one in the archive."""
-    return rows.withColumn("file_name", F.url_decode("file_name"))
+    return f"{folder}/volume=*"

@@ -81,7 +81,7 @@ class StoredTable:
 
     def _publish_stage(self, stage: str) -> None:
         self._publish(self.spark.read.schema(self.schema).parquet(stage))
-        files.move_new(self.spark, {f"{stage}/_COMPLETE": f"{stage}/_PUBLISHED"})
+        files.move_new(self.spark, f"{stage}/_COMPLETE", f"{stage}/_PUBLISHED")
 
     def _finish_stopped_merges(self) -> None:
         for name in files.list_names(self.spark, self._stages):

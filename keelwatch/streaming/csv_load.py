@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.operators.cleaning import PING_COLUMNS, REPORT_COLUMNS, judge_reports
-from keelwatch.sources.csv_folder import file_headers, parse_lines, stream_lines
-from keelwatch.streaming.runner import StreamJob, StreamOutput, cached
+from keelwatch.sources.csv_folder import file_headers, parse_lines, read_files, stream_paths
+from keelwatch.sources.scratch import cached, scratch_scope
+from keelwatch.streaming.runner import StreamJob, StreamOutput
 
 _LEDGER_SCHEMA = (
     "file_name string, valid_rows bigint, rejected_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 )
 
 
-def load_files(spark: SparkSession, folder: str, output: StreamOutput) -> StreamJob:
+def load_files(spark: SparkSession, folder: str, output: StreamOutput, names: DataFrame | None = None) -> StreamJob:
     """Append the valid rows of new ``*.csv`` files to ``pings`` and the others to ``quarantine``.
 
     The job's result is the ledger, with one row per file name. Files must appear whole: write them
-    under another ending and rename them.
+    under another ending and rename them. For ``names``, see :func:`file_headers`.
     """
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        with cached(file_headers(lines)) as headers:
+    def load(landed: DataFrame, batch_id: int) -> None:
+        # Spark lists a batch's files twice if the name of one of them looks like a pattern.
+        lines = read_files(landed.sparkSession, sorted({row.path for row in landed.collect()}))
+        with scratch_scope():
+            headers = file_headers(lines, names)
             reports = parse_lines(lines, headers).select("file_name", *REPORT_COLUMNS)
             is_valid = F.isnull("reason")
             with cached(judge_reports(reports).withColumn("raw", F.when(~is_valid, F.col("raw")))) as judged:
@@ -54,4 +58,4 @@ def load_files(spark: SparkSession, folder: str, output: StreamOutput) -> Stream
             )
         )
 
-    return StreamJob([output.for_each_batch(stream_lines(spark, folder), "files", load)], ledger)
+    return StreamJob([output.for_each_batch(stream_paths(spark, folder), "files", load)], ledger)

@@ -6,13 +6,14 @@ import gzip
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from keelwatch.plans import files as plans
 from keelwatch.sources import csv_folder, line_archive
 from keelwatch.sources.tables import SCHEMAS
 from keelwatch.streaming.csv_load import load_files
 from keelwatch.streaming.runner import StreamOutput
-from tests.support import T0, assert_matches_sql, assert_rows, frame, vessel
+from tests.support import T0, assert_matches_sql, assert_rows, frame, vessel, write_tables
 
 HEADER = "MMSI,Timestamp,Latitude,Longitude"
 
@@ -67,10 +68,31 @@ def test_a_folder_without_csv_files_has_no_reports(spark, tmp_path, caplog):
 
 def test_a_file_with_most_of_the_lines_is_restored_in_volumes(spark, tmp_path):
     lines = [(-1, ".big.csv", HEADER), *((number, ".big.csv", line(number)) for number in range(100))]
-    restored = line_archive.restore_files(frame(spark, lines, SCHEMAS["csv_lines"]), f"{tmp_path}/a", volume_lines=30)
-    assert len(restored) == 4
-    reports = read(spark, line_archive.deliver(spark, restored, f"{tmp_path}/b"), "file_name", "mmsi")
-    assert_rows(line_archive.with_archived_names(reports), [(".big.csv", str(vessel(number))) for number in range(100)])
+    archived = frame(spark, lines, SCHEMAS["csv_lines"])
+    names = line_archive.archived_names(archived, volume_lines=30)
+    reports = csv_folder.read_reports(spark, line_archive.restore_files(archived, names, str(tmp_path)), names)
+    assert len(list(tmp_path.glob("*/*.csv/part-*"))) == 4
+    assert_rows(reports.select("file_name", "mmsi"), [(".big.csv", str(vessel(number))) for number in range(100)])
+
+
+def test_finding_a_header_reads_one_line(spark, tmp_path):
+    for name, header in {"a.csv": HEADER, "b.csv": "mmsi", "c.csv": "MMSI"}.items():
+        (tmp_path / name).write_text(f"{header}\nsecond")
+    guarded = F.expr("IF(line = 'second', raise_error('read too far'), line)")
+    headers = csv_folder.file_headers(csv_folder.read_lines(spark, str(tmp_path)).withColumn("line", guarded))
+    assert_rows(headers.select("file_name", "header"), [("a.csv", HEADER), ("b.csv", "mmsi"), ("c.csv", "MMSI")])
+
+
+def test_a_long_foreign_name_and_a_byte_order_mark_are_the_same_to_all_queries(spark, tmp_path):
+    name = "д" * 125 + "_.csv"
+    texts = ["\ufeff" + HEADER, line(1), "\ufeff" + HEADER, line(2)]
+    data_dir = write_tables(tmp_path, csv_lines=[(number, name, text) for number, text in enumerate(texts)])
+    loaded = plans.csv_folder_load(spark, data_dir)
+    assert_rows(loaded.select("file_name", "mmsi"), [(name, str(vessel(1))), (name, str(vessel(2)))])
+    assert_matches_sql(loaded, plans.CSV_FOLDER_LOAD_SQL, data_dir)
+    assert_rows(plans.csv_header_audit(spark, data_dir).where("field = 'mmsi'"), [(name, "mmsi", "MMSI", 1, True)])
+    assert_rows(plans.csv_incremental_load(spark, data_dir), [(name, 2, 2, 0, T0, T0)])
+    assert_rows(plans.closest_approach_from_files(spark, data_dir).select("mmsi_a", "mmsi_b"), [(vessel(1), vessel(2))])
 
 
 def test_files_are_loaded_once_across_a_crash_and_idle_runs(spark, tmp_path, monkeypatch):
@@ -90,10 +112,11 @@ def test_files_are_loaded_once_across_a_crash_and_idle_runs(spark, tmp_path, mon
         load_files(spark, str(landing), output).wait()
 
     (landing / "b.csv.tmp").rename(landing / "b.csv")
-    (landing / "c.csv").write_text(HEADER)
+    (landing / "c [1].csv").write_text(HEADER)
     for _ in range(2):
         ledger = load_files(spark, str(landing), output).wait()
-        assert_rows(ledger, [("a.csv", 3, 2, 1, T0, T0), ("b.csv", 1, 1, 0, T0, T0), ("c.csv", 0, 0, 0, None, None)])
+        header_only = ("c [1].csv", 0, 0, 0, None, None)
+        assert_rows(ledger, [("a.csv", 3, 2, 1, T0, T0), ("b.csv", 1, 1, 0, T0, T0), header_only])
     clean = spark.read.parquet(output.path("pings")).select("file_name", "mmsi")
     assert_rows(clean, [("a.csv", vessel(1)), ("a.csv", vessel(1)), ("b.csv", vessel(2))])
     quarantine = spark.read.parquet(output.path("quarantine")).select("file_name", "mmsi", "reason")
