@@ -1,6 +1,7 @@
 """The streaming jobs, run to their end on a replay of the recorded feed.
 
-An output folder belongs to one replay: running a query on it again resumes where the stream stopped.
+An output folder belongs to one recording: running a query on it again resumes where the stream stopped,
+and fails if the recording has changed.
 """
 
 from __future__ import annotations

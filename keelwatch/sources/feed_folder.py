@@ -30,10 +30,11 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     """The folder as a stream of messages, oldest file first.
 
     A stream's state holds at least one batch, so by default a backlog comes in batches that fit the cluster.
+    A file counts as new however old its date is.
     """
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(SCHEMAS["ais_feed"]).options(**limit).parquet(folder)
+    return spark.readStream.schema(SCHEMAS["ais_feed"]).options(maxFileAge="36500d", **limit).parquet(folder)
 
 
 def send_heartbeat(spark: SparkSession, folder: str, now: datetime) -> None:
@@ -50,17 +51,21 @@ def replay(recording: DataFrame, work_dir: str, min_batches: int = 2) -> DataFra
     """A recorded feed as a stream that delivers it in order of ``received_at`` and then ends.
 
     The recording is laid out once, as ``replayed_feed`` in the work folder. A later call finds it
-    there, so a stream that was stopped resumes on the same files.
+    there, so a stream that was stopped resumes on the same files. Another recording is refused.
     """
     spark, folder = recording.sparkSession, f"{work_dir}/replayed_feed"
-    rows, cores = recording.count(), spark.sparkContext.defaultParallelism
-    files_per_batch = max(2, min(rows // (min_batches * _MIN_FILE_ROWS), cores))
+    rows, checksum = recording.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(28)))").first()
+    fingerprint = f"_RECORDING_{rows}_{checksum}"
+    files_per_batch = max(2, min(rows // (min_batches * _MIN_FILE_ROWS), spark.sparkContext.defaultParallelism))
     if not files.exists(spark, folder):
         batches = max(min_batches, math.ceil(rows / (files_per_batch * _MAX_FILE_ROWS)))
         with draft_of(spark, folder) as draft:
             # One place is left for the closing heartbeat, which then needs no batch of its own.
             _write_in_arrival_order(recording, draft, batches * files_per_batch - 1)
             close_feed(spark, draft)
+            files.write_text(spark, f"{draft}/{fingerprint}", "")
+    if not files.exists(spark, f"{folder}/{fingerprint}"):
+        raise ValueError(f"{work_dir} holds the results of another recording; choose a new output folder")
     return read_feed(spark, folder, files_per_batch)
 
 

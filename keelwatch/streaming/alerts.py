@@ -21,9 +21,11 @@ from keelwatch.operators.proximity import pairs_within
 from keelwatch.operators.report import as_events
 from keelwatch.operators.search import step_nm, transit_pings
 from keelwatch.operators.timeline import with_neighbours
+from keelwatch.sources.scratch import cached
+from keelwatch.streaming.change_log import ChangeLog
 from keelwatch.streaming.hourly import HourlyTable
 from keelwatch.streaming.ingest import settled_fixes
-from keelwatch.streaming.runner import Handover, StreamJob, StreamOutput, cached
+from keelwatch.streaming.runner import Handover, StreamJob, StreamOutput
 
 _POSITION = "mmsi bigint, ts timestamp_ntz, lat double, lon double"
 
@@ -32,18 +34,21 @@ def _follow_vessels(
     fixes: DataFrame, output: StreamOutput, name: str, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Call ``handle`` on each batch of fixes, with ``prev_ts``, ``prev_lat`` and ``prev_lon`` added."""
-    last_fixes = Handover(output.path(f"handover/{name}"), _POSITION)
     position = ["ts", "lat", "lon"]
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("mmsi").agg(*(F.max_by(column, "ts").alias(column) for column in position))
+
+    last_fixes = ChangeLog(output.path(f"handover/{name}"), _POSITION, latest)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if batch.count() == 0:
                 return
-            earlier = last_fixes.read(batch.sparkSession, batch_id)
+            earlier = last_fixes.read(batch.sparkSession, batch_id).join(batch.select("mmsi").distinct(), "mmsi", "semi")
             known = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
             handle(with_neighbours(known, ["mmsi"], previous=position).where("is_new"), batch_id)
-            latest = known.groupBy("mmsi").agg(*(F.max_by(column, "ts").alias(column) for column in position))
-            last_fixes.write(latest, batch_id)
+            last_fixes.add(batch, batch_id)
 
     return output.for_each_batch(fixes.drop("event_time", "received_at", "msg_id"), name, on_batch)
 

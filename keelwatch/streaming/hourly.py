@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from keelwatch.functions import column
 from keelwatch.functions.clock import hour_start, month_of
 from keelwatch.operators.timeline import Total
+from keelwatch.sources.scratch import cached
 from keelwatch.sources.stored import StoredTable
-from keelwatch.streaming.runner import cached
 
 
 @dataclass(frozen=True)

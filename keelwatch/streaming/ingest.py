@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import day_of, epoch_micros, from_epoch_micros
+from keelwatch.functions.clock import DAY_S, MICROS_PER_SECOND, day_of, epoch_micros, from_epoch_micros
 from keelwatch.operators.cleaning import narrowed
 from keelwatch.operators.feed import FEED_FIX_COLUMNS, TIMELY_S, disposition, first_received, type_messages
 from keelwatch.streaming.runner import StreamJob, StreamOutput
 
+# A watermark starts at 1970 and would drop all before it, so event times run this far ahead. Whole days keep
+# windows aligned with the clock.
+_EVENT_LEAD_MICROS = 1_000_000 * DAY_S * MICROS_PER_SECOND
+
 
 def is_heartbeat() -> Column:
     """Whether a row of the feed only tells the time."""
@@ -17,16 +21,15 @@ def is_heartbeat() -> Column:
 
 
 def with_event_time(rows: DataFrame, ts: str, delay_s: int) -> DataFrame:
-    """Add the watermarked column ``event_time``. Watermarks need a zoned timestamp, so it is ``ts`` read as UTC."""
+    """Add the watermarked column ``event_time``: a zoned timestamp that runs a fixed time ahead of ``ts``."""
+    event_time = F.timestamp_micros(epoch_micros(ts) + _EVENT_LEAD_MICROS)
     # Spark drops a row that lies exactly on the watermark, hence one second more.
-    return rows.withColumn("event_time", F.timestamp_micros(epoch_micros(ts))).withWatermark(
-        "event_time", f"{delay_s + 1} seconds"
-    )
+    return rows.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_s + 1} seconds")
 
 
 def from_event_time(event_time: str) -> Column:
-    """An event time, or a bound of a window on it, without its zone again."""
-    return from_epoch_micros(f"unix_micros({event_time})")
+    """An event time, or a bound of a window on it, as the time that it stands for."""
+    return from_epoch_micros(f"unix_micros({event_time}) - {_EVENT_LEAD_MICROS}")
 
 
 def settled_fixes(feed: DataFrame, through: str = "nav_status") -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keelwatch.session import with_settings
 from keelwatch.sources import files
 from keelwatch.sources.stored import no_rows, read_if_present, replace_partitions
 
@@ -17,6 +17,10 @@ from keelwatch.sources.stored import no_rows, read_if_present, replace_partition
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
+class OutOfOrderError(RuntimeError):
+    """Messages arrived after later ones had already settled their time, so the results lack them."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job's running queries, and the way to read what they have written so far."""
@@ -25,16 +29,31 @@ class StreamJob:
     results: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Wait until all queries have ended and return the results. If one fails, all are stopped."""
+        """Wait until all queries have ended and return the results. If one fails, all are stopped.
+
+        Spark drops rows that lie behind a watermark. Here that is a failure, :class:`OutOfOrderError`.
+        """
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            ended = False
+            while not ended:
+                ended = all([query.awaitTermination(1) for query in self.queries])
+                for query in self.queries:
+                    _refuse_dropped_rows(query)
         finally:
             for query in self.queries:
                 query.stop()
         return self.results()
 
 
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise OutOfOrderError(
+                f"{dropped} message(s) of batch {batch.batchId} landed after later ones and are not in the results. "
+                "Run the job into a new output folder with the files in order, or start it again to go on without them."
+            )
+
+
 @dataclass(frozen=True)
 class StreamOutput:
     """Where and how a streaming job runs.
@@ -74,33 +93,12 @@ class StreamOutput:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         # A query copies the session's settings when it starts.
-        with _settings(spark, _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+        with with_settings(spark, _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
             return writer.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch reads several times, and free them when it is done."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Handover:
-    """A small table that each batch leaves for the next, such as every vessel's last fix.
+    """A small table that each batch leaves for the next, such as the fixes that still await a successor.
 
     It takes the place of per-vessel stream state, which would send all fixes of one identifier
     through one task. Each batch writes a version of its own, so a batch that runs again starts

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import VOYAGE_GAP_S
@@ -12,15 +12,15 @@ from keelwatch.functions.geo import grid_cell
 from keelwatch.functions.names import non_empty
 from keelwatch.operators.feed import believable_messages, disposition, type_messages
 from keelwatch.operators.traffic import CELL
-from keelwatch.sources.stored import StoredTable, vessel_bucket
+from keelwatch.streaming.change_log import BATCHES_PER_SNAPSHOT, ChangeLog
 from keelwatch.streaming.hourly import HourlyTable
 from keelwatch.streaming.ingest import from_event_time, settled_fixes, with_event_time
-from keelwatch.streaming.runner import StreamJob, StreamOutput, cached
+from keelwatch.streaming.runner import StreamJob, StreamOutput
 
 _RECENCY = "ts timestamp_ntz, received_at timestamp_ntz, msg_id bigint"
 _LATEST_SCHEMA = (
     f"mmsi bigint, position struct<{_RECENCY}, lat double, lon double, sog double, nav_status string>, "
-    f"naming struct<{_RECENCY}, ship_name string>, bucket int"
+    f"naming struct<{_RECENCY}, ship_name string>"
 )
 
 
@@ -63,32 +63,28 @@ def close_voyages(feed: DataFrame, output: StreamOutput, gap_s: int = VOYAGE_GAP
     return output.append(voyages, "voyages")
 
 
-def track_latest_positions(feed: DataFrame, output: StreamOutput) -> StreamJob:
+def track_latest_positions(
+    feed: DataFrame, output: StreamOutput, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+) -> StreamJob:
     """Keep in ``latest_positions`` each vessel's newest message and its newest name, however late they come.
 
-    Both are maxima, so neither the order of batches nor a repeated one can change the table.
+    Both are maxima, so neither the order of batches nor a repeated one can change the table. A batch
+    writes only the vessels that it has heard; see :class:`ChangeLog`.
     """
 
-    def table(spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, output.path("latest_positions"), _LATEST_SCHEMA, "bucket")
-
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("mmsi", "bucket").agg(F.max("position").alias("position"), F.max("naming").alias("naming"))
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        with cached(newest(batch)) as changes:
-            table(batch.sparkSession).merge(changes, lambda stored, changed: newest(stored.unionByName(changed)))
+        return rows.groupBy("mmsi").agg(F.max("position").alias("position"), F.max("naming").alias("naming"))
 
+    table = ChangeLog(output.path("latest_positions"), _LATEST_SCHEMA, newest, batches_per_snapshot)
     recency = ["ts", "received_at", "msg_id"]
     messages = believable_messages(feed).select(
         "mmsi",
         F.struct(*recency, "lat", "lon", "sog", "nav_status").alias("position"),
         F.when(non_empty("ship_name").isNotNull(), F.struct(*recency, "ship_name")).alias("naming"),
-        vessel_bucket().alias("bucket"),
     )
     shown = [f"position.{name}" for name in ("ts", "lat", "lon", "sog", "nav_status")]
-    query = output.for_each_batch(messages, "latest_positions", upsert)
-    return StreamJob([query], lambda: table(feed.sparkSession).read().select("mmsi", *shown, "naming.ship_name"))
+    query = output.for_each_batch(messages, "latest_positions", table.add)
+    return StreamJob([query], lambda: table.read(feed.sparkSession).select("mmsi", *shown, "naming.ship_name"))
 
 
 def monitor_health(feed: DataFrame, output: StreamOutput) -> StreamJob:

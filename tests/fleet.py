@@ -67,7 +67,8 @@ def _faults() -> list[dict]:
     shared = [row for hull in range(3) for row in sail(63, range(hull * 7, 900, 60), 54.7 + hull / 5, 14.9)]
     speeds = [ping(64, second, 55.3, sog=sog) for second, sog in enumerate([0.3, 2.0, 4.99, 5.0, 50.0, 50.01, -1.0])]
     # The hour that clocks in New York skip, and a year before 1970.
-    odd_times = [ping(65) | {"ts": ts} for ts in (datetime(2021, 3, 14, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 5))]
+    moments = datetime(2021, 3, 14, 2, 30), datetime(1969, 12, 31, 22, 59, 59, 5), datetime(1970, 1, 1)
+    odd_times = [ping(65) | {"ts": ts} for ts in moments]
     named = [ping(70 + number, 700, LAT + number**2 * 0.013 * MILE, ship_name=n) for number, n in enumerate(_NAMES)]
     return sail(60, range(0, 4000, 60), 55.15) + ghosts + copies + silences + shared + speeds + odd_times + named
 
@@ -85,7 +86,7 @@ def _corrupted() -> list[dict]:
 
 def _feed(pings: list[dict], chance: random.Random) -> list[dict]:
     delays = [0, 1, 2, 3, 5, 8, 200, 3599, 3600] * 4 + [3600.001, 200_000, -1]
-    live = [row for row in pings if row["ts"].year > 1970 and chance.random() < 0.9]
+    live = [row for row in pings if row["ts"].year < 2021 or chance.random() < 0.9]
     corrected = [row | {"lat": row["lat"] - 0.0001, "ship_name": None} for row in chance.sample(live, 30)]
     broken = [ping(91, number) | {name: math.nan} for number, name in enumerate(["lat", "sog", "cog"])]
     messages = [as_message(row, number, chance.choice(delays)) for number, row in enumerate(live + corrected + broken)]

@@ -15,9 +15,22 @@ from keelwatch.plans import streams as plans
 from keelwatch.sources.feed_folder import close_feed, read_feed, replay, send_heartbeat
 from keelwatch.sources.tables import SCHEMAS, load_table
 from keelwatch.streaming import alerts, ingest, summaries
-from keelwatch.streaming.runner import StreamOutput
+from keelwatch.streaming.change_log import ChangeLog
+from keelwatch.streaming.runner import OutOfOrderError, StreamOutput
 from tests import fleet
-from tests.support import LAT, arrow_table, as_message, assert_matches_sql, assert_rows, at, ping, tuples, vessel
+from tests.support import (
+    LAT,
+    arrow_table,
+    as_message,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    ping,
+    tuples,
+    vessel,
+    write_tables,
+)
 
 STATEMENTS = {
     ingest.ingest_fixes: plans.FEED_FIXES_SQL,
@@ -129,11 +142,39 @@ def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_
         query.stop()
 
 
-def test_a_replay_in_many_batches_keeps_only_the_handovers_that_a_restart_needs(spark, sample_dir, tmp_path):
+def test_a_replay_in_many_batches_hands_every_last_fix_over(spark, sample_dir, tmp_path):
     feed = replay(load_table(spark, sample_dir, "ais_feed"), str(tmp_path), min_batches=5)
     judged = alerts.flag_jumps(feed, StreamOutput(str(tmp_path), state_partitions=2)).wait()
     assert_matches_sql(judged, plans.FEED_JUMPS_SQL, sample_dir)
-    assert sorted(folder.name for folder in tmp_path.glob("handover/*/batch=*")) == ["batch=4", "batch=5"]
+
+
+def test_a_change_log_writes_only_changes_and_keeps_only_what_a_restart_needs(spark, tmp_path):
+    schema = "key bigint, total bigint"
+    log = ChangeLog(str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), 2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5):
+        log.add(frame(spark, [(batch_id, 1), (-1, 1)], schema), batch_id)
+    assert_rows(log.read(spark), [(-1, 6), *((key, 1) for key in range(6))])
+    assert_rows(log.read(spark, before_batch=4), [(-1, 4), *((key, 1) for key in range(4))])
+    stored = {entry.name.rpartition("-")[0]: pq.read_table(entry).num_rows for entry in tmp_path.iterdir()}
+    assert stored == {"2-snapshot": 4, "3-changes": 2, "4-snapshot": 6, "5-changes": 2}
+
+
+@pytest.mark.parametrize("start", [ingest.ingest_fixes, alerts.flag_jumps], ids=lambda start: start.__name__)
+def test_a_file_that_lands_too_late_stops_the_job(spark, tmp_path, start):
+    feed = LiveFeed(spark, tmp_path, start)
+    for hours in (3, 6):
+        feed.receive([as_message(ping(1, 3600 * hours), hours)])
+        feed.run()
+    feed.receive([as_message(ping(1), 0)])
+    with pytest.raises(OutOfOrderError, match="1 message"):
+        feed.run()
+
+
+def test_a_changed_recording_is_refused_in_the_folder_of_the_old_one(spark, tmp_path):
+    messages = [as_message(ping(number), number) for number in (1, 2)]
+    plans.stream_latest_positions(spark, write_tables(tmp_path, ais_feed=messages[:1]), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="another recording"):
+        plans.stream_latest_positions(spark, write_tables(tmp_path, ais_feed=messages[1:]), f"{tmp_path}/out")
 
 
 def test_replaying_into_the_same_folder_again_changes_nothing(spark, awkward_dir, tmp_path):
