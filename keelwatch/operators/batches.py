@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from keelwatch.functions.geo import EARTH_RADIUS_NM
 
@@ -27,12 +28,26 @@ def map_groups(
     may return masked arrays for nulls.
     """
 
-    def apply(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches)
-        columns = {name: table[name].to_numpy() for name in table.column_names}
-        result = function(columns, _opens_group([columns[key] for key in keys]))
+    def on_arrays(batch: pa.RecordBatch, opens_group: np.ndarray) -> pa.RecordBatch:
+        result = function({name: np.asarray(batch[name]) for name in batch.column_names}, opens_group)
         return pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in result.items()})
 
+    return map_sorted_groups(rows, keys, order, on_arrays, schema)
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """:func:`map_groups` for a function of Arrow batches, of whose columns only the keys must be numbers."""
+
+    def apply(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        batch = pa.concat_batches(batches)
+        return function(batch, _opens_group([batch[key].to_numpy() for key in keys]))
+
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in filter(len, batches):

@@ -1,28 +1,37 @@
 """Untangle the pings of an identifier that several hulls use at once into one track per hull.
 
-Each ping is linked to the later ping that best continues its motion, and chains of links are
-tracks. Links over short times are made first. Only the loose ends look further ahead, so the
-wide searches are run by few pings.
+A piece of track, at first a single ping, is appended to the earlier piece whose motion it continues best.
+That happens three times: among the pings of one hour and region, among the pieces of one day, and among
+an identifier's daily pieces, which may then also be joined across silences. So the wider searches only
+ever see the two ends of each piece.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.config import MAX_KNOTS
-from keelwatch.functions.clock import HOUR_S, seconds_between, time_slot
-from keelwatch.functions.motion import Vector, is_course, offset, velocity
+from keelwatch.config import JUMP_NM, LEG_GAP_S, MAX_KNOTS
+from keelwatch.functions.clock import DAY_S, HOUR_S, MICROS_PER_SECOND, day_of, epoch_micros, time_slot
+from keelwatch.functions.geo import NM_PER_DEGREE, grid_cell, haversine_nm
+from keelwatch.functions.motion import is_course, velocity
 from keelwatch.functions.names import clean_name
+from keelwatch.operators.batches import distance_nm, map_sorted_groups
 from keelwatch.operators.cleaning import first_per_instant, narrowed
-from keelwatch.operators.components import connected_components
-from keelwatch.operators.joins import filtered, summary_side, tiled_join
-from keelwatch.operators.proximity import join_nearby, join_nearby_in_time
-from keelwatch.operators.quality import shared_mmsi_days
-from keelwatch.operators.ranking import first_per_key, with_weight_before
+from keelwatch.operators.joins import summary_side
+from keelwatch.operators.timeline import with_recent_previous
 from keelwatch.sources.scratch import materialize
 
-_HORIZONS_S = (65, 245, 900)
+MIN_FLIPS = 10
+
+_REGION_DEG = 2.0
+_HORIZON_H = 0.25
+_MICROS_PER_HOUR = HOUR_S * MICROS_PER_SECOND
 
 # Two reports of one position differ by at most this many miles.
 _NOISE_NM = 0.05
@@ -34,75 +43,156 @@ _DRIFT_KNOTS = 2.0
 # What waiting costs in a link's score, so that a link does not skip a ping of its own hull.
 _WAITING_KNOTS = 10.0
 
-_NAMES_AGREE = "coalesce(name_a = name_b, true)"
+_UNNAMED = -1
+
+# The cost of appending a piece to each of some tracks, given their ends, its start, and which of them
+# bear its name; infinite where that is implausible. An end is (micros, lat, lon, knots east, knots north).
+_LinkCost = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def split_shared_tracks(pings: DataFrame) -> DataFrame:
     """:func:`split_tracks` for the valid pings of every identifier that is shared on at least one day."""
     pings = narrowed(pings, "ship_name")
-    shared = shared_mmsi_days(first_per_instant(pings)).select("mmsi").distinct()
-    return split_tracks(pings.join(summary_side(shared), "mmsi", "semi"))
+    return split_tracks(pings.join(summary_side(shared_identifiers(pings)), "mmsi", "semi"))
+
+
+def shared_identifiers(pings: DataFrame, min_flips: int = MIN_FLIPS) -> DataFrame:
+    """Each ``mmsi`` that is in distant places, at one instant or from one to the next, ``min_flips`` times in a day."""
+    position = F.struct("lat", "lon")
+    instants = pings.groupBy("ts", "mmsi").agg(F.min(position).alias("south"), F.max(position).alias("north"))
+    apart_nm = (haversine_nm("south.lat", "south.lon", f"{end}.lat", f"{end}.lon") for end in ("north", "prev_south"))
+    return (
+        with_recent_previous(instants, ["mmsi"], ["south"], LEG_GAP_S)
+        .where(F.greatest(*apart_nm) > JUMP_NM)
+        .groupBy("mmsi", day_of("ts"))
+        .count()
+        .where(F.col("count") >= min_flips)
+        .select("mmsi")
+        .distinct()
+    )
 
 
 def split_tracks(pings: DataFrame) -> DataFrame:
-    """Give each distinct position and time of an identifier its ``track_no``, counted in order of appearance.
+    """Give each distinct position and time of an identifier its ``hull_no``, counted in order of appearance.
 
-    ``hull_name`` is the track's commonest name, by which a hull is known again after a long
-    silence. A false position continues nothing and forms a track with ``track_pings`` of 1.
+    All named pings of a hull bear its ``hull_name``. After a silence, a hull is known again by that name if
+    it could have sailed the distance, and without a name if it could have done so at about its own speed.
+    A false position continues nothing, and has no hull.
     """
-    distinct = first_per_instant(pings, keys=["ts", "mmsi", "lat", "lon"])
-    named = distinct.withColumn("name", clean_name("ship_name"))
-    sightings = materialize(named.withColumn("node", F.monotonically_increasing_id()))
-    heading = {name: F.when(is_course("cog"), part) for name, part in velocity("sog", "cog").columns("knots").items()}
-    moving = sightings.withColumns(heading).select("node", "mmsi", "ts", "lat", "lon", "name", *heading)
-
-    echoes = materialize(_echoes(moving))
-    originals = materialize(moving.join(echoes.select(F.col("node_b").alias("node")), "node", "anti"))
-    links = echoes.limit(0)
-    for horizon_s in _HORIZONS_S:
-        ends, starts = (originals.join(links.select(F.col(end).alias("node")), "node", "anti") for end in links.columns)
-        links = links.union(materialize(_best_links(ends, starts, horizon_s)))
-
-    chains = connected_components(links.union(echoes))
-    labelled = sightings.join(chains, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    tracks = labelled.groupBy("mmsi", "component").agg(
-        F.min(F.struct("ts", "lat", "lon")).alias("first"),
-        F.count("*").alias("track_pings"),
-        F.mode("name", deterministic=True).alias("hull_name"),
-    )
-    numbered = with_weight_before(materialize(tracks), ["mmsi"], time_slot("first.ts", HOUR_S), ["first"], F.lit(1))
-    track_no = (F.col("weight_before") + 1).alias("track_no")
-    return labelled.join(numbered, ["mmsi", "component"]).select(
-        "mmsi", track_no, "ts", "lat", "lon", "sog", "cog", "ship_name", "hull_name", "track_pings"
+    heading = (F.when(is_course("cog"), knots).alias(axis) for axis, knots in velocity("sog", "cog").columns("knots").items())
+    end = F.struct(epoch_micros("ts").alias("micros"), "lat", "lon", *heading)
+    alone = first_per_instant(pings, keys=["ts", "mmsi", "lat", "lon"]).withColumns(
+        {"first": end, "last": end, "name": clean_name("ship_name"), "hour": time_slot("ts", HOUR_S)}
+        | grid_cell(cell_deg=_REGION_DEG)
     )
+    sightings = materialize(_chained(alone, ["mmsi", "hour", "cell_lat", "cell_lon"]).drop("first", "last"))
 
+    day = F.floor(F.col("first.micros") / (DAY_S * MICROS_PER_SECOND))
+    hourly = _pieces(sightings.withColumns({"last": end, "pings": F.lit(1)})).withColumn("day", day)
+    hourly = materialize(_chained(hourly, ["mmsi", "day"]))
+    hulls = materialize(_numbered_hulls(_pieces(hourly).where("pings > 1")))
 
-def _echoes(sightings: DataFrame) -> DataFrame:
-    """Tie each sighting (b) that only repeats another of its instant, with a little noise, to that one (a)."""
-    ordered = filtered(tiled_join, f"(lat_a < lat_b OR lat_a = lat_b AND lon_a < lon_b) AND {_NAMES_AGREE}")
-    twins = join_nearby(sightings, sightings, _NOISE_NM, on=["ts", "mmsi"], join=ordered)
-    return first_per_key(twins, ["node_b"], ["lat_a", "lon_a"]).select("node_a", "node_b")
-
-
-def _best_links(ends: DataFrame, starts: DataFrame, horizon_s: float) -> DataFrame:
-    """The plausible links from an end (a) to a start (b): each start picks its best, and each end keeps its best."""
+    hull_of_hour = hourly.select("mmsi", "first", "head").join(hulls, ["mmsi", "head"]).drop("head")
+    return sightings.join(hull_of_hour.withColumnRenamed("first", "head"), ["mmsi", "head"], "left").select(
+        "mmsi", "hull_no", "ts", "lat", "lon", "sog", "cog", "ship_name", "hull_name", "hull_pings"
+    )
 
-    def mean(axis: str) -> Column:
-        a, b = F.col(f"knots_{axis}_a"), F.col(f"knots_{axis}_b")
-        return F.coalesce((a + b) / 2, a, b)
 
-    hours, stray_nm = F.col("hours"), F.col("stray_nm")
-    sailed = Vector(mean("east"), mean("north"))
-    allowed_nm = (sailed.length() * _MANOEUVRE_SHARE + _DRIFT_KNOTS) * hours + _NOISE_NM
-    onwards = filtered(tiled_join, f"ts_a < ts_b AND {_NAMES_AGREE}")
-    links = (
-        join_nearby_in_time(ends, starts, MAX_KNOTS * horizon_s / HOUR_S, 0, horizon_s, on=["mmsi"], join=onwards)
-        .withColumn("hours", seconds_between("ts_a", "ts_b") / HOUR_S)
-        .withColumn("stray_nm", offset("lat_b", "lon_b", "lat_a", "lon_a").advanced(sailed, hours).length())
-        .where(F.col("distance_nm") <= hours * MAX_KNOTS + _NOISE_NM)
-        .where(F.coalesce(stray_nm <= allowed_nm, F.lit(True)))
-        .withColumn("cost", F.coalesce(stray_nm, "distance_nm") + hours * _WAITING_KNOTS)
-    )
-    for own, other in ("ba", "ab"):
-        links = first_per_key(links, [f"node_{own}"], ["cost", f"ts_{other}", f"lat_{other}", f"lon_{other}"])
-    return links.select("node_a", "node_b")
+def _pieces(chained: DataFrame) -> DataFrame:
+    """One piece for each chain of smaller ones."""
+    totals = F.max("last").alias("last"), F.max("name").alias("name"), F.sum("pings").alias("pings")
+    return chained.groupBy("mmsi", F.col("head").alias("first")).agg(*totals)
+
+
+def _chained(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``head``, the ``first`` end of the chain that each piece belongs to among those with its keys."""
+
+    def add_heads(batch: pa.RecordBatch, opens_group: np.ndarray) -> pa.RecordBatch:
+        heads = _Tracks(batch, opens_group).link(_steady_cost, _HORIZON_H)
+        return batch.append_column("head", batch["first"].take(heads))
+
+    schema = pieces.withColumn("head", F.col("first")).schema
+    return map_sorted_groups(pieces, keys, ["first"], add_heads, schema)
+
+
+def _numbered_hulls(pieces: DataFrame) -> DataFrame:
+    """For the ``head`` of each of an identifier's pieces, about one per hull and day, the hull that it is part of."""
+
+    def number(batch: pa.RecordBatch, opens_vessel: np.ndarray) -> pa.RecordBatch:
+        tracks = _Tracks(batch, opens_vessel)
+        tracks.link(_steady_cost, _HORIZON_H)
+        heads = tracks.link(_return_cost, np.inf)
+        so_far = np.cumsum(heads == np.arange(len(heads)))
+        return pa.record_batch(
+            {
+                "mmsi": batch["mmsi"],
+                "head": batch["first"],
+                "hull_no": so_far[heads] - np.maximum.accumulate(so_far * opens_vessel) + 1,
+                "hull_name": tracks.names_of(heads),
+                "hull_pings": np.bincount(heads, batch["pings"]).astype(np.int64)[heads],
+            }
+        )
+
+    typed = "mmsi", "first AS head", "0L AS hull_no", "name AS hull_name", "pings AS hull_pings"
+    return map_sorted_groups(pieces, ["mmsi"], ["first"], number, pieces.selectExpr(*typed).schema)
+
+
+class _Tracks:
+    """Groups of pieces, each in order of their start, that are linked into tracks known by their first piece."""
+
+    def __init__(self, pieces: pa.RecordBatch, opens_group: np.ndarray) -> None:
+        as_floats = partial(np.asarray, dtype=float)
+        self._first, self._last = (np.array(list(map(as_floats, pieces[end].flatten()))) for end in ("first", "last"))
+        encoded = pieces["name"].dictionary_encode()
+        self._spellings, self._names = encoded.dictionary, encoded.indices.fill_null(_UNNAMED).to_numpy().copy()
+        self._opens_group = opens_group
+        self._heads = np.arange(len(pieces))
+
+    def link(self, cost_of: _LinkCost, horizon_h: float) -> np.ndarray:
+        """Append each track to the cheapest that ended within the horizon before it. Returns every piece's head."""
+        first, last, names = self._first, self._last, self._names
+        tracks = np.empty(0, dtype=int)
+        for piece in np.flatnonzero(self._heads == np.arange(len(names))):
+            start, name = first[:, piece], names[piece]
+            is_recent = last[0, tracks] >= start[0] - horizon_h * _MICROS_PER_HOUR
+            tracks = tracks[is_recent & ~self._opens_group[piece]]
+            names_agree = (names[tracks] == name) | (names[tracks] == _UNNAMED) | (name == _UNNAMED)
+            ended = tracks[names_agree & (last[0, tracks] <= start[0])]
+            costs = cost_of(last[:, ended], start, (names[ended] == name) & (name != _UNNAMED))
+            if costs.min(initial=np.inf) == np.inf:
+                tracks = np.append(tracks, piece)
+                continue
+            best = self._heads[piece] = ended[costs.argmin()]
+            last[:, best], names[best] = last[:, piece], max(names[best], name)
+        self._heads = self._heads[self._heads]
+        return self._heads
+
+    def names_of(self, heads: np.ndarray) -> pa.Array:
+        """The name of each of these tracks, or null."""
+        return self._spellings.take(pa.array(self._names[heads], mask=self._names[heads] == _UNNAMED))
+
+
+def _hours_and_miles(ends: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (start[0] - ends[0]) / _MICROS_PER_HOUR, distance_nm(ends[1], ends[2], start[1], start[2])
+
+
+def _steady_cost(ends: np.ndarray, start: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """How far the start lies from dead reckoning, by the mean of the velocities that are known."""
+    hours, miles = _hours_and_miles(ends, start)
+    before, after = ends[3] + 1j * ends[4], complex(start[3], start[4])
+    knots = before if np.isnan(after) else np.where(np.isnan(before), after, (before + after) / 2)
+    eastwards = ((start[2] - ends[2] + 180) % 360 - 180) * np.cos(np.radians((start[1] + ends[1]) / 2))
+    stray_nm = np.abs((eastwards + 1j * (start[1] - ends[1])) * NM_PER_DEGREE - knots * hours)
+
+    too_far = miles > MAX_KNOTS * hours + _NOISE_NM
+    astray = stray_nm > (np.abs(knots) * _MANOEUVRE_SHARE + _DRIFT_KNOTS) * hours + _NOISE_NM
+    return np.where(too_far | astray, np.inf, np.where(np.isnan(stray_nm), miles, stray_nm) + hours * _WAITING_KNOTS)
+
+
+def _return_cost(ends: np.ndarray, start: np.ndarray, same_name: np.ndarray) -> np.ndarray:
+    """Across a silence or a sharp turn: a hull of the same name comes first, and then the one seen last and nearest."""
+    hours, miles = _hours_and_miles(ends, start)
+    own_knots = np.fmax(np.hypot(ends[3], ends[4]), np.hypot(start[3], start[4])) * (1 + _MANOEUVRE_SHARE) + _DRIFT_KNOTS
+    top_knots = np.where(same_name, MAX_KNOTS, np.fmin(own_knots, MAX_KNOTS))
+    effort = miles + hours * _WAITING_KNOTS
+    return np.where(miles > top_knots * hours + _NOISE_NM, np.inf, effort / (1 + effort) + ~same_name)

@@ -1,17 +1,18 @@
 """A jump filter that compares each fix with the last accepted one, and so keeps the fix after a false one.
 
 Each verdict depends on the one before, yet a vessel's history is never walked in one task. The
-past reaches a day only through the last fix accepted before midnight, and only if that fix lies
-in the last minutes of the day before. So the work has three steps:
+past reaches a stretch of time only through the last fix accepted before it, and only if that fix lies
+in the last minutes before. So the work has three steps:
 
-1. Every vessel day works out, for each fix that it might inherit, which fix it would hand on.
-2. These handovers, usually one per day, are followed from day to day.
-3. Every vessel day is judged, starting from the fix that it does inherit.
+1. Every stretch of a vessel works out, for each fix that it might inherit, which fix it would hand on.
+2. These handovers, usually one per stretch, are followed from stretch to stretch.
+3. Every stretch is judged, starting from the fix that it does inherit.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.config import JUMP_NM, LEG_GAP_S
 from keelwatch.functions.clock import (
-    DAY_S,
+    HOUR_S,
     MICROS_PER_SECOND,
     epoch_micros,
     from_epoch_micros,
@@ -27,6 +28,7 @@ from keelwatch.functions.clock import (
     slots_spanned,
     time_slot,
 )
+from keelwatch.functions.geo import EARTH_RADIUS_NM
 from keelwatch.operators.batches import Arrays, chain_ends, distance_nm, group_ends, map_groups
 from keelwatch.sources.scratch import materialize
 
@@ -34,14 +36,14 @@ _FIX = "micros bigint, lat double, lon double"
 
 
 def judge_fixes(
-    fixes: DataFrame, jump_nm: float = JUMP_NM, forget_s: float = LEG_GAP_S, stretch_s: int = DAY_S
+    fixes: DataFrame, jump_nm: float = JUMP_NM, forget_s: float = LEG_GAP_S, stretch_s: int = 4 * HOUR_S
 ) -> DataFrame:
     """Mark each fix ``accepted`` unless it is over ``jump_nm`` from the last accepted one, its reference.
 
     A reference more than ``forget_s`` old rejects nothing, so a false first fix cannot lock a vessel out.
     """
     rule = {"jump_nm": jump_nm, "forget_micros": forget_s * MICROS_PER_SECOND}
-    day = ["mmsi", "stretch"]
+    stretch = ["mmsi", "stretch"]
     fixes = materialize(fixes.select("mmsi", "ts", "lat", "lon")).withColumns(
         {"micros": epoch_micros("ts"), "own_stretch": time_slot("ts", stretch_s)}
     )
@@ -49,7 +51,7 @@ def judge_fixes(
     reached = slots_spanned("ts", shifted("ts", forget_s), stretch_s)
     handovers = map_groups(
         fixes.withColumn("stretch", F.explode(reached)).drop("ts"),
-        day,
+        stretch,
         ["micros"],
         partial(_handovers, **rule),
         f"mmsi bigint, stretch bigint, inherited bigint, {_FIX}",
@@ -60,7 +62,7 @@ def judge_fixes(
     own = fixes.withColumn("stretch", F.col("own_stretch")).drop("ts")
     verdicts = map_groups(
         own.unionByName(inherited.withColumn("own_stretch", F.col("stretch") - 1)),
-        day,
+        stretch,
         ["micros"],
         partial(_verdicts, **rule),
         "mmsi bigint, micros bigint, accepted boolean, reference bigint, step_nm double",
@@ -75,23 +77,55 @@ def judge_fixes(
 
 
 def _next_accepted(rows: Arrays, opens_group: np.ndarray, jump_nm: float, forget_micros: float) -> np.ndarray:
-    """For each row, were it the reference, the day's first later fix that it accepts; itself if none."""
+    """For each row, were it the reference, the stretch's first later fix that it accepts; itself if none."""
     micros, lat, lon = rows["micros"], rows["lat"], rows["lon"]
     index, end = np.arange(len(micros)), group_ends(opens_group)
     own = np.append(np.flatnonzero(rows["stretch"] == rows["own_stretch"]), len(micros))
-    candidate = own[np.searchsorted(own, index, side="right")]
-    searching = index[candidate < end]
-    while searching.size:
-        tried = candidate[searching]
-        too_far = distance_nm(lat[searching], lon[searching], lat[tried], lon[tried]) > jump_nm
-        searching = searching[too_far & (micros[tried] - micros[searching] <= forget_micros)]
-        candidate[searching] += 1
-        searching = searching[candidate[searching] < end[searching]]
-    return np.where(candidate < end, candidate, index)
+    following = own[np.searchsorted(own, index, side="right")]
+
+    forgotten = int(forget_micros) + 1
+    clock = np.cumsum(np.where(opens_group, forgotten, np.minimum(np.diff(micros, prepend=0), forgotten)))
+    too_late = np.searchsorted(clock, clock + forgotten)
+    judging = index[following < too_late]
+    tried = following[judging]
+    rejecting = judging[distance_nm(lat[judging], lon[judging], lat[tried], lon[tried]) > jump_nm]
+    if rejecting.size:
+        following[rejecting] = _first_nearby(lat, lon, rejecting, following[rejecting], too_late[rejecting], jump_nm)
+    return np.where(following < end, following, index)
+
+
+def _first_nearby(
+    lat: np.ndarray, lon: np.ndarray, origins: np.ndarray, starts: np.ndarray, stops: np.ndarray, within_nm: float
+) -> np.ndarray:
+    """For each origin, the first row from its start that lies within the distance; its stop if none does before.
+
+    Only the rows in the eight cubes around an origin are tried. Origins that are still searching are all far
+    from each other, so few of them ever try the same row, and the work is linear however scattered the rows are.
+    """
+    north, east = np.radians(lat), np.radians(lon)
+    on_sphere = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    place = on_sphere * EARTH_RADIUS_NM / (2 * within_nm + 0.01)
+    packing = 1 << np.array([0, 21, 42])
+    cubes, cube_no = np.unique(np.floor(place).astype(np.int64) @ packing, return_inverse=True)
+    listed = np.append(np.sort(cube_no * len(lat) + np.arange(len(lat))), np.iinfo(np.int64).max)
+
+    found = stops.copy()
+    lowest = np.floor(place[origins] - 0.5).astype(np.int64) @ packing
+    around = (lowest[:, None] + np.array(list(product((0, 1), repeat=3))) @ packing).ravel()
+    occupied = np.flatnonzero(np.isin(around, cubes))
+    search, base = occupied // 8, np.searchsorted(cubes, around[occupied]) * len(lat)
+    cursor = np.searchsorted(listed, base + starts[search])
+    while (hopeful := listed[cursor] - base < found[search]).any():
+        search, base, cursor = search[hopeful], base[hopeful], cursor[hopeful]
+        origin, tried = origins[search], listed[cursor] - base
+        near = distance_nm(lat[origin], lon[origin], lat[tried], lon[tried]) <= within_nm
+        np.minimum.at(found, search[near], tried[near])
+        cursor += 1
+    return found
 
 
 def _handovers(rows: Arrays, opens_group: np.ndarray, jump_nm: float, forget_micros: float) -> Arrays:
-    """The fix that a day hands on if it accepts its first fix, and for each inherited fix that changes this."""
+    """The fix that a stretch hands on if it accepts its first fix, and for each inherited fix that changes this."""
     handed_on = chain_ends(_next_accepted(rows, opens_group, jump_nm, forget_micros))
     is_own = rows["stretch"] == rows["own_stretch"]
     is_first_own = is_own & (opens_group | ~np.roll(is_own, 1))
@@ -104,16 +138,16 @@ def _handovers(rows: Arrays, opens_group: np.ndarray, jump_nm: float, forget_mic
 
 
 def _follow_handovers(rows: Arrays, opens_vessel: np.ndarray) -> Arrays:
-    """The fix that each day but a vessel's first inherits. A day's usual case sorts last among its rows."""
+    """The fix that each stretch but a vessel's first inherits. Its usual case sorts last among its rows."""
     starts = np.flatnonzero(opens_vessel | (rows["stretch"] != np.roll(rows["stretch"], 1)))
     taken = np.append(starts[1:], len(opens_vessel)) - 1
     heirs = np.flatnonzero(~opens_vessel[starts])
-    for day in heirs[taken[heirs] > starts[heirs]]:
-        cases = rows["inherited"][starts[day] : taken[day]]
-        for match in np.flatnonzero(cases == rows["micros"][taken[day - 1]]):
-            taken[day] = starts[day] + match
-    days = {name: rows[name][starts[heirs]] for name in ("mmsi", "stretch")}
-    return days | {name: rows[name][taken[heirs - 1]] for name in ("micros", "lat", "lon")}
+    for heir in heirs[taken[heirs] > starts[heirs]]:
+        cases = rows["inherited"][starts[heir] : taken[heir]]
+        for match in np.flatnonzero(cases == rows["micros"][taken[heir - 1]]):
+            taken[heir] = starts[heir] + match
+    stretches = {name: rows[name][starts[heirs]] for name in ("mmsi", "stretch")}
+    return stretches | {name: rows[name][taken[heirs - 1]] for name in ("micros", "lat", "lon")}
 
 
 def _verdicts(rows: Arrays, opens_group: np.ndarray, jump_nm: float, forget_micros: float) -> Arrays:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from keelwatch.operators import hulls, interpolation, last_good, simplify
@@ -18,6 +19,7 @@ from keelwatch.plans.contacts import interpolated_approaches
 from tests.support import (
     LAT,
     LON,
+    MILE,
     assert_rows,
     at,
     frame,
@@ -66,6 +68,19 @@ def test_the_reference_fix_is_handed_through_any_number_of_stretches(spark, stre
     assert_rows(last_good.judge_fixes(frame(spark, fixes), stretch_s=stretch_s), judged_in_turn(fixes))
 
 
+def test_the_work_on_scattered_fixes_grows_in_proportion(monkeypatch):
+    measured, distance_nm = [], last_good.distance_nm
+    monkeypatch.setattr(last_good, "distance_nm", lambda *ends: measured.append(len(ends[0])) or distance_nm(*ends))
+    size, chance = 20_000, np.random.default_rng(0)
+    rows = {"micros": np.arange(size) * 30_000, "lat": chance.uniform(40, 60, size), "lon": chance.uniform(0, 40, size)}
+    rows |= dict.fromkeys(["stretch", "own_stretch"], np.zeros(size))
+    following = last_good._next_accepted(rows, np.arange(size) == 0, 5, 600e6)
+    assert sum(measured) < 10 * size
+    for origin in range(0, size, 97):
+        apart = distance_nm(rows["lat"][origin], rows["lon"][origin], rows["lat"], rows["lon"])
+        assert following[origin] == next((later for later in np.flatnonzero(apart <= 5) if later > origin), origin)
+
+
 def voyages_of(fixes):
     for track in tracks_of(fixes).values():
         starts = [0, *(at + 1 for at, leg in enumerate(pairwise(track)) if seconds_apart(*leg) > 1800), len(track)]
@@ -113,11 +128,28 @@ def test_a_long_voyage_is_simplified_in_pieces_that_span_arrow_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     circling = [ping(1, 30 * step, *travelled(0.0, 180.0, step / 2, 10.0)) for step in range(3000)]
-    simplified = records(simplify.simplify(frame(session, circling), piece_fixes=500))
+    simplified = records(simplify.simplify(frame(session, circling), task_fixes=500))
     assert_recoverable(circling, simplified)
     assert len(simplified) <= 2 * kept_by_splitting_at_the_worst(circling)
 
 
+@pytest.mark.parametrize(("crossings", "task_fixes"), [(600, simplify.TASK_FIXES), (60, 1000)])
+def test_a_ferry_keeps_little_more_than_its_turns(spark, crossings, task_fixes):
+    turns = [0 if turn % 2 == 0 else 1 + 2 * turn / crossings for turn in range(crossings + 1)]
+    northwards_nm = np.interp(np.arange(60 * crossings + 1) / 60, range(len(turns)), turns)
+    ferry = [ping(1, 10 * step, LAT + float(nm) * MILE) for step, nm in enumerate(northwards_nm)]
+    simplified = records(simplify.simplify(frame(spark, ferry), task_fixes=task_fixes))
+    assert_recoverable(ferry, simplified)
+    assert len(simplified) <= 1.1 * len(turns)
+
+
+def test_a_moored_vessel_keeps_two_fixes_however_many_it_has(spark):
+    moored = spark.range(250_000).selectExpr(
+        "1L AS mmsi", "TIMESTAMP_NTZ '2021-12-01' + INTERVAL 10 SECONDS * id AS ts", "55 + sin(id) / 1e4 AS lat", "14D AS lon"
+    )
+    assert simplify.simplify(moored).count() == 2
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_exported_features_parse_back_to_the_daily_tracks(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
@@ -214,20 +246,39 @@ def test_hulls_that_share_an_identifier_keep_their_tracks_where_they_cross(spark
     ]
     hull_at = {(row["ts"], row["lat"]): hull for hull, own in enumerate(fleet) for row in own}
     split = records(hulls.split_tracks(frame(spark, [row for own in fleet for row in own] + fleet[0][:5])))
-    assignments = Counter((hull_at[row["ts"], row["lat"]], row["track_no"], row["track_pings"]) for row in split)
+    assignments = Counter((hull_at[row["ts"], row["lat"]], row["hull_no"], row["hull_pings"]) for row in split)
     sizes = list(map(len, fleet))
-    assert assignments == {(hull, number, sizes[hull]): sizes[hull] for hull, number in enumerate([1, 3, 2, 4])}
+    real = {(hull, number, sizes[hull]): sizes[hull] for hull, number in enumerate([1, 3, 2])}
+    assert assignments == real | {(3, None, None): 1}
+
+
+def test_hulls_that_report_together_or_fall_silent_keep_one_track_each(spark):
+    hour, with_silence = range(0, 3600, 30), [*range(0, 1200, 30), *range(2220, 3600, 30)]
+    for_days = [*range(0, 3600, 60), *range(200_000, 203_600, 60)]
+    fleets = {
+        1: [sail(1, hour, ship_name=None), sail(1, hour, LAT + 0.6, ship_name=None)],
+        2: [sail(2, with_silence, ship_name="ANNA"), sail(2, [s + 7 for s in with_silence], LAT + 0.6, ship_name="BO")],
+        3: [sail(3, for_days, ship_name="ANNA"), sail(3, for_days, LAT + 0.6, cog=200.0, ship_name="BO")],
+    }
+    pings = [row for fleet in fleets.values() for own in fleet for row in own] + sail(4, hour)
+    tracks = hulls.split_shared_tracks(frame(spark, pings)).groupBy("mmsi", "hull_no", "hull_name").count()
+    expected = [
+        (vessel(number), hull_no, own[0]["ship_name"], len(own))
+        for number, fleet in fleets.items()
+        for hull_no, own in enumerate(fleet, start=1)
+    ]
+    assert_rows(tracks, expected)
 
 
 def test_only_shared_identifiers_are_split(spark, awkward_dir):
-    tracks = plans.shared_mmsi_track_split(spark, awkward_dir).groupBy("mmsi", "track_no", "hull_name").count()
+    tracks = plans.shared_mmsi_track_split(spark, awkward_dir).groupBy("mmsi", "hull_no", "hull_name").count()
     assert_rows(tracks, [(vessel(63), number, "SHIP 63", 15) for number in (1, 2, 3)])
 
 
 def test_split_tracks_of_the_sample_are_long_and_free_of_jumps(spark, sample_dir):
     tracks = defaultdict(list)
     for row in sorted(records(plans.shared_mmsi_track_split(spark, sample_dir)), key=lambda row: row["ts"]):
-        tracks[row["mmsi"], row["track_no"]].append(row)
+        tracks[row["mmsi"], row["hull_no"] or (row["ts"], row["lat"], row["lon"])].append(row)
     for track in tracks.values():
         for before, after in pairwise(track):
             assert miles_apart(before, after) <= 0.15 + 50 * ((after["ts"] - before["ts"]) / timedelta(hours=1))
