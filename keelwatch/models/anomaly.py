@@ -1,9 +1,10 @@
 """Learn what speed and course are normal for each place and ship type, and score voyages against that.
 
-The model holds two histograms per grid cell and ship type, since lanes run both ways and no single
-mean describes them. Where evidence is thin, speed leans on that ship type anywhere and course on all
-traffic in that cell. A fix scores in bits: 0 for the commonest behaviour, 1 more each time it is
-half as common.
+The model holds histograms, since lanes run both ways and no single mean describes them. A vessel is
+judged by the votes of the others only, so one that is alone somewhere does not define what is normal
+there. Where evidence is thin, speed leans on that ship type anywhere and then on all traffic, and course
+on all traffic in that cell. A fix scores in bits: 0 for the commonest behaviour, 1 more each time it is
+half as common, and further bits for a place that few others visit.
 """
 
 from __future__ import annotations
@@ -17,22 +18,27 @@ from keelwatch.functions.clock import day_of
 from keelwatch.functions.geo import grid_cell
 from keelwatch.functions.motion import is_course
 from keelwatch.functions.names import UNDEFINED_TYPE, or_else
-from keelwatch.operators.joins import broadcast_if_small
+from keelwatch.operators.joins import broadcast_if_small, summary_side
 from keelwatch.operators.timeline import sessions
 from keelwatch.operators.traffic import CELL
-from keelwatch.sources.scratch import draft_of, materialize
+from keelwatch.sources.scratch import draft_of
 
 _SPEED_BIN_KNOTS = 2.0
 _COURSE_BIN_DEG = 30
+_BINS = {"speed": int(MAX_KNOTS // _SPEED_BIN_KNOTS) + 1, "course": 360 // _COURSE_BIN_DEG, "place": 1}
 
-# For each aspect, its number of bins and the wider group that it leans on.
-_BINS = {"speed": int(MAX_KNOTS // _SPEED_BIN_KNOTS) + 1, "course": 360 // _COURSE_BIN_DEG}
-_WIDER_GROUP = {"speed": ["ship_type"], "course": list(CELL)}
+# A vote counts in full for its bin, and a quarter as much with each bin of distance.
+_VOTE_BY_DISTANCE = (64, 16, 4, 1)
 
-# The wider group counts as much as this many vessel days seen on the spot.
+_CONTEXT = ["mmsi", *CELL, "ship_type"]
+_GROUPS = {"anywhere": [], "of_type": ["ship_type"], "in_cell": [*CELL], "of_type_in_cell": [*CELL, "ship_type"]}
+
+# The groups that judge each aspect, widest first. Each counts for the next as much as this many vessel days.
+_JUDGES = {"speed": ["anywhere", "of_type", "of_type_in_cell"], "course": ["in_cell", "of_type_in_cell"]}
 _PRIOR_VOTES = 5.0
 
-_CONTEXT = [*CELL, "ship_type"]
+# What a cell scores that no other vessel has visited. One other vessel day makes that 1 bit, and ten make it 0.14.
+_EMPTY_SEA_BITS = 10
 
 
 def _binned(fixes: DataFrame) -> DataFrame:
@@ -40,77 +46,103 @@ def _binned(fixes: DataFrame) -> DataFrame:
     bins = {
         "speed": F.floor(F.col("sog") / _SPEED_BIN_KNOTS).cast("int"),
         "course": F.when(has_course, F.floor(F.col("cog") / _COURSE_BIN_DEG).cast("int")),
+        "place": F.lit(0),
     }
     return fixes.withColumns(grid_cell() | bins | {"ship_type": or_else("ship_type", UNDEFINED_TYPE)})
 
 
+def _scopes() -> Column:
+    """A row for each ``group`` of a context, once for all vessels and once, with the opposite ``sign``, for its own.
+
+    The ``scope`` is the context with null for whatever the group does not tell apart.
+    """
+
+    def scope(group: str, keys: list[str], sign: int) -> str:
+        fields = ", ".join(f"IF({name in keys}, {name}, NULL) AS {name}" for name in _CONTEXT)
+        return f"struct('{group}' AS group, {sign} AS sign, struct({fields}) AS scope)"
+
+    both = (f"{scope(group, keys, 1)}, {scope(group, ['mmsi', *keys], -1)}" for group, keys in _GROUPS.items())
+    return F.expr(f"inline(array({', '.join(both)}))")
+
+
 def train(fixes: DataFrame, model_path: str) -> DataFrame:
-    """Learn the bits for every bin of every context and save them under a new path.
+    """Count the ``votes`` for every bin of every ``aspect`` in every ``scope``, and save them under a new path.
 
-    A vessel votes once per day for each bin that it uses, so a chatty transponder does not define what is normal.
+    A vessel votes once per day and cell for each bin that it uses, so a chatty transponder has no more say.
     """
     aspects = (F.struct(F.lit(aspect).alias("aspect"), F.col(aspect).alias("bin")) for aspect in _BINS)
-    votes = _binned(fixes).select(*_CONTEXT, "mmsi", day_of("ts"), F.inline(F.array(*aspects))).distinct()
-    tallies = materialize(votes.dropna(subset="bin").groupBy(*_CONTEXT, "aspect", "bin").count())
-
-    def histogram(aspect: str, keys: list[str], name: str) -> DataFrame:
-        per_bin = tallies.where(F.col("aspect") == aspect).groupBy(*keys, "bin").agg(F.sum("count").alias("votes"))
-        return per_bin.groupBy(*keys).agg(
-            F.map_from_entries(F.collect_list(F.struct("bin", "votes"))).alias(name),
-            F.sum("votes").alias(f"{name}_votes"),
-        )
-
-    speed, course = (
-        _in_bits(histogram(aspect, _CONTEXT, "own").join(histogram(aspect, wider, "wider"), wider), aspect)
-        for aspect, wider in _WIDER_GROUP.items()
+    votes = _binned(fixes).select(*_CONTEXT, day_of("ts"), F.inline(F.array(*aspects))).dropna(subset="bin").distinct()
+    histograms = (
+        votes.select("aspect", "bin", _scopes())
+        .groupBy("scope", "aspect", "bin")
+        .count()
+        .groupBy("scope")
+        .agg(F.collect_list(F.struct("aspect", "bin", "count")).alias("votes"))
     )
     with draft_of(fixes.sparkSession, model_path) as draft:
-        speed.join(course, _CONTEXT, "left").write.parquet(draft)
+        histograms.write.parquet(draft)
     return load(fixes.sparkSession, model_path)
 
 
-def _in_bits(histograms: DataFrame, aspect: str) -> DataFrame:
-    """Smooth each ``own`` map from bin to votes towards the ``wider`` one, and express it in bits below its peak."""
-    bins = _BINS[aspect]
-
-    def smoothed(at: Column) -> Column:
-        share = (F.coalesce(F.col("wider")[at], F.lit(0)) + 1 / bins) / (F.col("wider_votes") + 1)
-        return F.log2(F.coalesce(F.col("own")[at], F.lit(0)) + share * _PRIOR_VOTES)
-
-    levels = with_costly(histograms, "levels", F.transform(F.lit(list(range(bins))), smoothed))
-    below_peak = F.transform("levels", lambda level: F.col("peak") - level)
-    return with_costly(levels, "peak", F.array_max("levels")).select(*_CONTEXT, below_peak.alias(f"{aspect}_bits"))
-
-
 def load(spark: SparkSession, model_path: str) -> DataFrame:
     """The table that :func:`train` saved."""
     return spark.read.parquet(model_path)
 
 
 def score(fixes: DataFrame, model: DataFrame, gap_s: float = VOYAGE_GAP_S) -> DataFrame:
-    """One row per voyage: the mean bits for speed and for course, their sum as ``anomaly_score``, and its oddest fix.
+    """One row per voyage: the mean bits for speed, course and place, their sum ``anomaly_score``, and its oddest fix.
 
-    A fix is not scored if it has no speed or if the model has never seen its type in its cell.
+    A fix scores nothing for a speed or course that it does not report. ``fixes`` is read twice.
     """
-    known = _binned(fixes).join(broadcast_if_small(model), _CONTEXT, "left")
-    scored = known.withColumns({aspect: F.get(f"{aspect}_bits", aspect) for aspect in _BINS})
-    bits = F.col("speed") + F.coalesce("course", F.lit(0.0))
+    binned = _binned(fixes)
+    known = binned.join(summary_side(_bits_by_bin(binned.select(*_CONTEXT).distinct(), model)), _CONTEXT)
+    scored = known.withColumns({aspect: F.coalesce(F.get(f"{aspect}_bits", aspect), F.lit(0.0)) for aspect in _BINS})
+    bits = F.expr(" + ".join(_BINS))
     oddest = F.struct(bits.alias("peak_score"), *(F.col(name).alias(f"peak_{name}") for name in ("ts", "lat", "lon")))
-    totals = {
-        "fixes": (F.sum, 1),
-        "scored_fixes": (F.sum, bits.isNotNull().cast("int")),
-        "speed": (F.sum, "speed"),
-        "bits": (F.sum, bits),
-        "oddest": (F.max, F.when(bits.isNotNull(), oddest)),
-    }
+    totals = {aspect: (F.sum, aspect) for aspect in _BINS} | {"fixes": (F.sum, 1), "oddest": (F.max, oddest)}
     return sessions(scored, ["mmsi"], gap_s, totals).select(
         "mmsi",
         "start_ts",
         "end_ts",
         "fixes",
-        "scored_fixes",
-        F.try_divide("speed", "scored_fixes").alias("speed_score"),
-        F.try_divide(F.col("bits") - F.col("speed"), "scored_fixes").alias("course_score"),
-        F.try_divide("bits", "scored_fixes").alias("anomaly_score"),
+        *((F.col(aspect) / F.col("fixes")).alias(f"{aspect}_score") for aspect in _BINS),
+        (bits / F.col("fixes")).alias("anomaly_score"),
         "oddest.*",
     )
+
+
+def _bits_by_bin(contexts: DataFrame, model: DataFrame) -> DataFrame:
+    """For each vessel, cell and ship type, what every bin of every aspect scores by the votes of other vessels."""
+    signed = "transform(votes, vote -> struct(group, vote.aspect, vote.bin, vote.count * sign AS count))"
+    rows = (
+        contexts.select("*", _scopes())
+        .join(broadcast_if_small(model), "scope", "left")
+        .groupBy(*_CONTEXT)
+        .agg(F.expr(f"flatten(collect_list({signed})) AS votes"))
+    )
+    for aspect, groups in _JUDGES.items():
+        rows = rows.withColumn("shares", F.expr(f"array_repeat(1D / {_BINS[aspect]}, {_BINS[aspect]})"))
+        for group in groups:
+            rows = with_costly(rows, "cast_votes", F.expr(_votes_of(group, aspect)))
+            leaning = f"transform(shares, (share, at) -> {_support(aspect)} + share * {_PRIOR_VOTES}D)"
+            rows = with_costly(rows, "shares", F.expr(leaning))
+            scaled = "aggregate(shares, 0D, (total, one) -> total + one, total -> transform(shares, one -> one / total))"
+            rows = with_costly(rows, "shares", F.expr(scaled))
+        rows = rows.withColumn(f"{aspect}_bits", F.expr("transform(shares, one -> log2(array_max(shares) / one))"))
+
+    visits = f"aggregate({_votes_of('in_cell', 'place')}, 0D, (total, vote) -> total + vote.count)"
+    place_bits = f"array(log2(({visits} + 1) / ({visits} + pow(0.5, {_EMPTY_SEA_BITS})))) AS place_bits"
+    return rows.selectExpr(*_CONTEXT, *(f"{aspect}_bits" for aspect in _JUDGES), place_bits)
+
+
+def _votes_of(group: str, aspect: str) -> str:
+    return f"filter(votes, vote -> vote.group = '{group}' AND vote.aspect = '{aspect}')"
+
+
+def _support(aspect: str) -> str:
+    """SQL for what ``cast_votes`` give the bin ``at``. Whole numbers are summed, so their order does not matter."""
+    distance = "abs(vote.bin - at)"
+    if aspect == "course":
+        distance = f"least({distance}, {_BINS[aspect]} - {distance})"
+    weight = f"coalesce(get(array{_VOTE_BY_DISTANCE}, {distance}), 0)"
+    return f"aggregate(cast_votes, 0L, (total, vote) -> total + vote.count * {weight}) / {_VOTE_BY_DISTANCE[0]}"

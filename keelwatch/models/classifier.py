@@ -20,7 +20,6 @@ from keelwatch.sources.scratch import draft_of
 
 log = logging.getLogger(__name__)
 
-_MAX_CLASSES = 100
 _EXAMPLES_PER_TASK = 100_000
 _MIN_TASKS = 4
 _SEED = 7
@@ -51,19 +50,19 @@ def split_by_time(label: Column, ts: Column, test_from: datetime) -> Column:
 def train(examples: DataFrame, model_path: str) -> PipelineModel | None:
     """Learn from the ``train`` examples and save the model under a new path; none if there are no such examples."""
     training = examples.where(F.col("split") == "train").select("label", "features")
-    classes = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MAX_CLASSES).collect()
+    classes = training.groupBy("label").count().orderBy(F.desc("count"), "label").collect()
     if not classes:
         log.warning("No labelled examples to learn from")
         return None
     labels = [row["label"] for row in classes]
     tasks = max(_MIN_TASKS, math.ceil(sum(row["count"] for row in classes) / _EXAMPLES_PER_TASK))
+    class_count = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
     # The forest draws its samples by position, so positions must depend on the training examples alone.
     arranged = (
-        training.where(F.col("label").isin(labels))
-        .repartition(tasks, "features")
+        training.repartition(tasks, "features")
         .sortWithinPartitions("features", "label")
         .select(
-            (F.array_position(F.lit(labels), F.col("label")) - 1.0).alias("class"),
+            (F.array_position(F.lit(labels), F.col("label")) - 1.0).alias("class", metadata=class_count),
             array_to_vector(F.col("features")).alias("vector"),
         )
     )

@@ -13,13 +13,26 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from keelwatch.models import anomaly, forecast, incident_verdict, ship_type
+from keelwatch.models import anomaly, classifier, forecast, incident_verdict, ship_type
 from keelwatch.operators.incidents import type_incidents
 from keelwatch.plans import learning
 from keelwatch.plans.pings import SEARCH_PINGS_SQL, TYPED_PINGS_SQL, vessel_fixes
 from keelwatch.plans.tracks import VOYAGE_SEGMENTS_SQL
 from keelwatch.sources.tables import load_table
-from tests.support import T0, assert_rows, frame, miles, ping, records, run_sql, sail, tuples, vessel
+from tests.support import (
+    T0,
+    as_report,
+    assert_rows,
+    frame,
+    miles,
+    ping,
+    records,
+    run_sql,
+    sail,
+    tuples,
+    vessel,
+    write_tables,
+)
 
 REPORTS_WITH_TIME_SQL = f"FROM ais_reports POSITIONAL JOIN (SELECT ts FROM ({TYPED_PINGS_SQL}))"
 
@@ -183,7 +196,25 @@ def test_a_vessel_against_the_lane_and_a_speeding_one_stand_out(spark, tmp_path)
     assert usual["anomaly_score"] < 0.5
     assert against["course_score"] > 5 > 0.5 > against["speed_score"]
     assert speeding["speed_score"] > 5 > 0.5 > speeding["course_score"]
-    assert (elsewhere["mmsi"], elsewhere["scored_fixes"], elsewhere["anomaly_score"]) == (vessel(4), 0, None)
+    assert elsewhere["anomaly_score"] == elsewhere["place_score"] > 5
+
+
+def test_lone_oddities_rank_above_all_lane_traffic_although_the_model_has_seen_them(spark, tmp_path):
+    times = range(0, 1800, 60)
+    lane = [row for number in range(12) for row in sail(number, times, sog=9.0 + number / 2, cog=86.0 + number)]
+    oddities = sail(98, times, 56.0, sog=45.0, ship_type="Tanker") + sail(99, times, 54.4)
+    data_dir = write_tables(tmp_path, ais_reports=map(as_report, lane + oddities))
+    ranked = learning.track_anomaly_scores(spark, data_dir).orderBy("anomaly_score", ascending=False).collect()
+    assert [row.mmsi for row in ranked[:2]] == [vessel(98), vessel(99)]
+    assert ranked[1].anomaly_score > 2 * ranked[2].anomaly_score
+
+
+def test_a_forest_learns_every_label_however_many_there_are(spark, tmp_path):
+    examples = spark.range(1200).selectExpr(
+        "'type ' || id % 120 AS label", "'train' AS split", "transform(sequence(0, 6), bit -> double(getbit(id % 120, bit))) AS features"
+    )
+    model = classifier.train(examples, f"{tmp_path}/model")
+    assert classifier.score(examples, model).where("predicted = label").select("label").distinct().count() == 120
 
 
 def test_every_voyage_gets_one_anomaly_row(spark, awkward_dir):
