@@ -22,6 +22,7 @@ from keelwatch.operators.cleaning import valid_pings
 from keelwatch.session import build_session
 from keelwatch.sources import csv_folder
 from keelwatch.sources.feed_folder import read_feed
+from keelwatch.sources.scratch import scratch_scope
 from keelwatch.sources.stored import replace_partitions
 from keelwatch.sources.tables import read_table
 from keelwatch.streaming import alerts, csv_load, ingest, summaries
@@ -53,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("the stream crossings needs --areas")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return args.run(args) or 0
+    with scratch_scope():
+        return args.run(args) or 0
 
 
 def _search(args: Namespace) -> int:
@@ -78,10 +80,7 @@ def _headers(args: Namespace) -> None:
 
 def _archive(args: Namespace) -> None:
     """Store raw reports as fixes by day, and quarantine the rejected ones."""
-    reports = _reports(build_session(), args)
-    archive.quarantine(reports, args.output_dir, source=args.data_path)
-    store = archive.add_fixes if args.add else archive.store_fixes
-    store(reports, args.output_dir)
+    archive.load_reports(_reports(build_session(), args), args.output_dir, source=args.data_path, add=args.add)
 
 
 def _merge_feed(args: Namespace) -> None:
@@ -103,7 +102,7 @@ def _stream(args: Namespace) -> None:
     """Run a streaming job on a folder that receives live messages as Parquet files."""
     spark, start = build_session(), STREAMS[args.stream]
     areas = read_table(spark, args.areas, "watch_areas") if args.areas else None
-    output = StreamOutput(args.output_dir, args.interval)
+    output = StreamOutput(args.output_dir, args.interval, args.state_partitions)
     start(read_feed(spark, args.data_path), output, **_accepted(start, search=args.search, areas=areas)).wait()
 
 
@@ -216,6 +215,7 @@ def _parser() -> ArgumentParser:
     option = command("stream", _stream, _add_folders, _add_interval, _add_search_options)
     option("stream", choices=STREAMS)
     option("--areas", help="Parquet table of the watched areas, for crossings")
+    option("--state-partitions", type=int, help="fixed at the job's first start; one per core if not given")
 
     option = command("query", _query, _add_folders, _add_search_options)
     option("name", choices=catalog.QUERIES, metavar="NAME", help="see the command list")

@@ -13,15 +13,15 @@ from keelwatch.operators.cleaning import (
     PING_COLUMNS,
     REPORT_COLUMNS,
     first_per_instant,
+    judge_reports,
     ping_order,
     rejected_reports,
     valid_pings,
 )
 from keelwatch.operators.feed import believable_messages
 from keelwatch.operators.ranking import first_per_key
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import materialize, scratch_scope
 from keelwatch.sources.stored import StoredTable
-from keelwatch.sources.tables import SCHEMAS
 
 # A fix from the feed keeps its arrival and message number, which decide between later corrections.
 _FIXES_SCHEMA = (
@@ -41,24 +41,39 @@ def read_fixes(spark: SparkSession, archive_dir: str, period: Period) -> DataFra
     return days.where(within_period("ts", period)).select(*PING_COLUMNS)
 
 
+def load_reports(reports: DataFrame, archive_dir: str, source: str, add: bool = False) -> DataFrame:
+    """:func:`quarantine`, and :func:`store_fixes` or :func:`add_fixes`, reading and parsing each report once."""
+    with scratch_scope():
+        is_valid = F.isnull("reason")
+        judged = judge_reports(reports.select(*REPORT_COLUMNS))
+        judged = materialize(judged.withColumn("raw", F.when(~is_valid, F.col("raw"))))
+        _replace_rejects(judged.where(~is_valid).select("raw.*", "reason"), archive_dir, source)
+        return (_add_pings if add else _store_pings)(judged.where(is_valid).select(*PING_COLUMNS), archive_dir)
+
+
 def quarantine(reports: DataFrame, archive_dir: str, source: str) -> DataFrame:
     """Store the rejected text reports with their ``reason``, and return them as stored.
 
     ``source`` says where the reports came from, such as their folder. They replace the earlier
-    rejects of that source, and of no other.
+    rejects of that source, and of no other, even if there are none now.
     """
-    schema = f"{SCHEMAS['ais_reports']}, reason string, source string, source_id string"
-    table = StoredTable(reports.sparkSession, f"{archive_dir}/quarantine", schema, "source_id")
-    source_id = uuid.uuid5(uuid.NAMESPACE_URL, source).hex
-    rejected = rejected_reports(reports.select(*REPORT_COLUMNS))
-    table.replace(rejected.withColumns({"source": F.lit(source), "source_id": F.lit(source_id)}))
-    return table.read().where(F.col("source_id") == source_id).select(*rejected.columns)
+    return _replace_rejects(rejected_reports(reports.select(*REPORT_COLUMNS)), archive_dir, source)
+
+
+def _replace_rejects(rejected: DataFrame, archive_dir: str, source: str) -> DataFrame:
+    partition = f"{archive_dir}/quarantine/source_id={uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    rejected.withColumn("source", F.lit(source)).hint("rebalance").write.mode("overwrite").parquet(partition)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(partition)
 
 
 def store_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:
     """Store the fixes of the text reports, replacing the days that they cover, and return the table."""
-    table = fixes_table(reports.sparkSession, archive_dir)
-    table.replace(_archived_fixes(reports))
+    return _store_pings(valid_pings(reports.select(*REPORT_COLUMNS)), archive_dir)
+
+
+def _store_pings(pings: DataFrame, archive_dir: str) -> DataFrame:
+    table = fixes_table(pings.sparkSession, archive_dir)
+    table.replace(_archived_fixes(pings))
     return table.read()
 
 
@@ -68,23 +83,26 @@ def add_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:
     What is stored stays, unless a new report of the same vessel and instant comes first in ping
     order. No report displaces a fix from the feed.
     """
+    return _add_pings(valid_pings(reports.select(*REPORT_COLUMNS)), archive_dir)
+
 
+def _add_pings(pings: DataFrame, archive_dir: str) -> DataFrame:
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(new), ["ts", "mmsi"], [F.isnull("msg_id"), *ping_order(new)])
 
-    table = fixes_table(reports.sparkSession, archive_dir)
-    table.merge(materialize(_archived_fixes(reports)), combine)
+    table = fixes_table(pings.sparkSession, archive_dir)
+    with scratch_scope():
+        table.merge(materialize(_archived_fixes(pings)), combine)
     return table.read()
 
 
-def _archived_fixes(reports: DataFrame) -> DataFrame:
-    fixes = first_per_instant(valid_pings(reports.select(*REPORT_COLUMNS)))
+def _archived_fixes(pings: DataFrame) -> DataFrame:
     provenance = {
         "origin": F.lit("archive"),
         "received_at": F.lit(None).cast("timestamp_ntz"),
         "msg_id": F.lit(None).cast("bigint"),
     }
-    return fixes.withColumns(provenance | {"day": day_of("ts")})
+    return first_per_instant(pings).withColumns(provenance | {"day": day_of("ts")})
 
 
 def merge_feed(feed: DataFrame, archive_dir: str) -> DataFrame:
@@ -95,7 +113,8 @@ def merge_feed(feed: DataFrame, archive_dir: str) -> DataFrame:
     """
     table = fixes_table(feed.sparkSession, archive_dir)
     changes = believable_messages(feed).withColumns({"origin": F.lit("inserted"), "day": day_of("ts")})
-    table.merge(materialize(changes), _latest_versions)
+    with scratch_scope():
+        table.merge(materialize(changes), _latest_versions)
     return table.read()
 
 

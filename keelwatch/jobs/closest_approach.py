@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from importlib import resources
 from typing import NamedTuple
 
@@ -15,7 +16,6 @@ from keelwatch.operators import report
 from keelwatch.operators.closest import assured_nm, closest_approach
 from keelwatch.operators.search import stored_search_pings
 from keelwatch.sources import files
-from keelwatch.sources.scratch import materialize
 from keelwatch.sources.stored import replace_partitions
 
 log = logging.getLogger(__name__)
@@ -44,15 +44,17 @@ def find(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> Finding:
 
 def write_summary(lines: DataFrame, output_dir: str) -> None:
     """Write the summary lines to ``results.txt`` and to the log; without an event, log an error instead."""
-    text = list(_SUMMARY_HEADING)
+    text, path = list(_SUMMARY_HEADING), f"{output_dir}/results.txt"
     numbered = sorted(lines.collect())
     if not numbered:
         log.error("No two vessels of the search reported at the same instant from neighbouring cells")
+        if files.exists(lines.sparkSession, path):
+            log.error("%s, and any tracks and map beside it, are from an earlier run", path)
         return
     for number, line in numbered:
         text += ["", line] if number in _PARAGRAPH_STARTS else [line]
         log.info("%s", line)
-    files.write_text(lines.sparkSession, f"{output_dir}/results.txt", "\n".join(text) + "\n")
+    files.write_text(lines.sparkSession, path, "\n".join(text) + "\n")
 
 
 def write_map(event: DataFrame, layers: DataFrame, output_dir: str) -> None:
@@ -75,12 +77,15 @@ def run(pings: DataFrame, output_dir: str, search: Search = DEFAULT_SEARCH, full
     written. With ``full_tracks`` the tracks include the pings that the search left out.
     """
     event, searched = find(pings, search)
-    tracks = materialize(report.event_tracks(event, pings if full_tracks else searched))
+    tracks = report.event_tracks(event, pings if full_tracks else searched)
+    # Twenty minutes of two vessels, all of which the map shows, are fetched once and serve every output.
+    fetched = tracks.toArrow()
     write_summary(report.summary_lines(event), output_dir)
-    if not event.isEmpty():
+    if fetched.num_rows:
+        tracks = pings.sparkSession.createDataFrame(fetched, tracks.schema).coalesce(1)
         replace_partitions(tracks, f"{output_dir}/tracks", "side")
         write_map(event, report.map_layers(event, tracks), output_dir)
 
-    points = dict(tracks.groupBy(F.lower("side")).count().collect())
+    points = Counter(side.lower() for side in fetched["side"].to_pylist())
     names = {f"name_{side}": or_else(f"name_{side}") for side in "ab"}
     return event.withColumns(names | {f"points_{side}": F.lit(points.get(side)).cast("bigint") for side in "ab"})

@@ -22,8 +22,7 @@ WHERE mmsi BETWEEN 100000000 AND 999999999 AND ts IS NOT NULL AND name <> '' GRO
 def ping_archive_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fixes by day, quarantine the rejected reports, and return the archive's manifest."""
     reports, archive_dir = load_table(spark, data_dir, "ais_reports"), output_dir or fresh_path(spark, "archive")
-    archive.quarantine(reports, archive_dir, source=data_dir)
-    return archive.manifest(archive.store_fixes(reports, archive_dir))
+    return archive.manifest(archive.load_reports(reports, archive_dir, source=data_dir))
 
 
 ARCHIVE_MANIFEST_SQL = f"""
