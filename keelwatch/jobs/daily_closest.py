@@ -13,7 +13,6 @@ from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.functions.clock import day_of
 from keelwatch.operators.closest import closest_per_group, count_candidate_pairs
 from keelwatch.operators.search import drop_jumps_and_repeats, transit_pings
-from keelwatch.sources.scratch import materialize
 from keelwatch.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -45,7 +44,7 @@ def backfill(
     wanted = (first_day + timedelta(days) for days in range((last_day - first_day).days + 1))
     pending = sorted(set(wanted) - set(finished))
     if pending:
-        searched = materialize(_search_pings_of_days(pings, pending, search))
+        searched = _search_pings_of_days(pings, pending, search)
         for first in range(0, len(pending), days_per_commit):
             days = pending[first : first + days_per_commit]
             table.replace(_results_of_days(searched, days, search))

@@ -11,7 +11,6 @@ from keelwatch.operators.closest import closest_per_group
 from keelwatch.operators.joins import broadcast_if_small
 from keelwatch.operators.search import drop_jumps_and_repeats, has_ordinary_name, in_speed_band
 from keelwatch.operators.timeline import runs, with_recent_previous
-from keelwatch.sources.scratch import materialize
 
 
 def index_areas(areas: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def closest_approach_per_area(
     """Run the search on valid pings for every area, with its circle and period in place of those of ``search``."""
     moving = pings.where(in_speed_band(pings, search) & has_ordinary_name(pings, search.names))
     inside = join_areas(moving, index_areas(areas)).select("area_id", "mmsi", "ts", "lat", "lon")
-    searched = materialize(drop_jumps_and_repeats(inside, search.jump_nm, by=["area_id"]))
+    searched = drop_jumps_and_repeats(inside, search.jump_nm, by=["area_id"])
     counts = searched.groupBy("area_id").agg(F.count("*").alias("pings"))
     closest = closest_per_group(searched, ["area_id"], within_nm, search.cell_deg)
     return (

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.batches import Arrays, chain_ends, map_groups
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import materialize, stored_result
 
 TASK_EDGES = 1_000_000
 
 
+@stored_result
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Give every ``node`` of the two-column ``edges`` a ``component``, equal where a path connects them.
 
@@ -33,8 +34,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     remainder = edges.withColumn("graph", F.lit(0))
     labels = map_groups(remainder, ["graph"], [], _label_nodes, "node bigint, component bigint")
     for merged_into in reversed(merges):
-        inherited = merged_into.join(labels.toDF("_into", "component"), "_into", "left")
-        labels = materialize(inherited.selectExpr("node", "coalesce(component, _into) AS component"))
+        known = labels if merged_into is merges[-1] else materialize(labels)
+        inherited = merged_into.join(known.toDF("_into", "component"), "_into", "left")
+        labels = inherited.selectExpr("node", "coalesce(component, _into) AS component")
     return labels
 
 

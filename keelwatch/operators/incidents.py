@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import TRACK_WINDOW_S
@@ -10,7 +10,8 @@ from keelwatch.functions.clock import HOUR_S, seconds_between
 from keelwatch.functions.geo import haversine_nm, on_globe
 from keelwatch.functions.names import has_keyword
 from keelwatch.functions.parsing import whole_number
-from keelwatch.operators.joins import lookup_join
+from keelwatch.operators.cleaning import first_per_instant
+from keelwatch.operators.joins import lookup_join, summary_side
 from keelwatch.operators.proximity import join_nearby_in_time
 from keelwatch.operators.tracks import fixes_in_windows, join_windows, windows_around
 from keelwatch.sources.scratch import materialize
@@ -56,12 +57,24 @@ def reconstruct(incidents: DataFrame, tracks: DataFrame) -> DataFrame:
     return incidents.select("incident_id").join(measured, "incident_id", "left").fillna(0, ["points_a", "points_b"])
 
 
-def _bystanders(incidents: DataFrame, fixes: DataFrame, within_nm: float, before_s: float, after_s: float) -> DataFrame:
-    """The fixes near each located incident, except those of its own two vessels."""
+def _bystanders(
+    incidents: DataFrame, pings: DataFrame, wanted: Column, within_nm: float, before_s: float, after_s: float
+) -> DataFrame:
+    """The ``wanted`` fixes near each located incident, except those of its own two vessels.
+
+    Only the vessel instants that have a ping nearby are made into fixes, each from all of its pings.
+    """
+    reach = within_nm, before_s, after_s
+    instants = _nearby(incidents, pings.where(wanted), *reach).select("mmsi", "ts").distinct()
+    fixes = first_per_instant(pings.join(summary_side(instants), ["mmsi", "ts"], "semi"))
+    return _nearby(incidents, fixes.where(wanted), *reach)
+
+
+def _nearby(incidents: DataFrame, pings: DataFrame, within_nm: float, before_s: float, after_s: float) -> DataFrame:
     located = incidents.where(F.isnotnull("reported_ts") & on_globe("lat", "lon")).select(
         "incident_id", F.col("reported_ts").alias("ts"), "lat", "lon", F.array("mmsi_a", "mmsi_b").alias("involved")
     )
-    positions = fixes.select("mmsi", "ts", "lat", "lon")
+    positions = pings.select("mmsi", "ts", "lat", "lon")
     return (
         join_nearby_in_time(located, positions, within_nm, before_s, after_s, join=lookup_join)
         .where(~F.coalesce(F.array_contains("involved_a", F.col("mmsi_b")), F.lit(False)))
@@ -70,11 +83,11 @@ def _bystanders(incidents: DataFrame, fixes: DataFrame, within_nm: float, before
 
 
 def witnesses(
-    incidents: DataFrame, fixes: DataFrame, within_nm: float = 2.0, within_s: float = TRACK_WINDOW_S
+    incidents: DataFrame, pings: DataFrame, within_nm: float = 2.0, within_s: float = TRACK_WINDOW_S
 ) -> DataFrame:
-    """The other vessels that were near each incident when it happened."""
+    """The other vessels that were near each incident when it happened, by their valid pings."""
     return (
-        _bystanders(incidents, fixes, within_nm, within_s, within_s)
+        _bystanders(incidents, pings, F.lit(True), within_nm, within_s, within_s)
         .groupBy("incident_id", "mmsi")
         .agg(F.count("*").alias("fixes"), F.min(F.struct("distance_nm", "ts")).alias("nearest"))
         .selectExpr("incident_id", "mmsi", "fixes", "nearest.distance_nm", "nearest.ts AS nearest_ts")
@@ -82,13 +95,12 @@ def witnesses(
 
 
 def responders(
-    incidents: DataFrame, fixes: DataFrame, within_nm: float = 1.0, within_s: float = 2 * HOUR_S
+    incidents: DataFrame, pings: DataFrame, within_nm: float = 1.0, within_s: float = 2 * HOUR_S
 ) -> DataFrame:
-    """For every incident, the first rescue, patrol, pilot or tug vessel to arrive, if any did."""
-    service = fixes.where(has_keyword("ship_name", whole_words=True))
+    """For every incident, the first rescue, patrol, pilot or tug vessel to arrive by its valid pings, if any did."""
     first = F.min(F.struct("ts", "mmsi"))
     arrivals = (
-        _bystanders(incidents, service, within_nm, 0, within_s)
+        _bystanders(incidents, pings, has_keyword("ship_name", whole_words=True), within_nm, 0, within_s)
         .where(F.col("ts") > F.col("reported_ts"))
         .groupBy("incident_id")
         .agg(first["mmsi"].alias("responder_mmsi"), first["ts"].alias("arrival_ts"))

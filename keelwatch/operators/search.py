@@ -6,7 +6,7 @@ from the preceding ping that passed the first four, even if that one is a jump i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -19,7 +19,7 @@ from keelwatch.functions.geo import bounding_box, haversine_nm
 from keelwatch.functions.names import passes_name_rule
 from keelwatch.operators.cleaning import PING_ORDER, first_per_instant, is_valid, narrowed, ping_order
 from keelwatch.operators.timeline import is_crowded, with_neighbours, with_previous_in_ranges, with_stretch
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import cached, materialize
 
 # Optional flags on a ping whose source has no such field at all; the rule on that field is skipped.
 NO_NAME_FIELD = "no_name_field"
@@ -78,8 +78,10 @@ def _counted(pings: DataFrame) -> DataFrame:
     return materialize(pings.groupBy(*pings.columns).agg(F.count("*").alias("copies")))
 
 
-def _with_previous(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the preceding position to materialized pings, of which each may then stand for several ``copies``.
+def _with_previous(
+    pings: DataFrame, by: Sequence[str] = (), per_instant: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add the preceding position to stored or cached pings, of which each may then stand for several ``copies``.
 
     If a stretch is crowded, copies are folded into one row first. If different pings still crowd
     it, as those of a shared identifier with a stopped clock do, ranges take the place of stretches.
@@ -90,8 +92,8 @@ def _with_previous(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         pings = _counted(pings) if crowded else pings.withColumn("copies", F.lit(1))
         crowded = crowded and is_crowded(pings, keys)
     if crowded:
-        return with_stretch(with_previous_in_ranges(pings, keys, position, ties))
-    return with_neighbours(pings, keys, position, ties=ties)
+        return per_instant(with_stretch(with_previous_in_ranges(pings, keys, position, ties)))
+    return with_neighbours(pings, keys, position, ties=ties, per_instant=per_instant)
 
 
 def with_steps(pings: DataFrame) -> DataFrame:
@@ -111,19 +113,24 @@ def with_steps(pings: DataFrame) -> DataFrame:
     )
 
 
-def _without_jumps(pings: DataFrame, jump_nm: float, by: Sequence[str] = ()) -> DataFrame:
-    """Materialized pings with the ``copies`` that are left; only the first copy can be a jump."""
-    is_jump = (step_nm() > jump_nm).cast("int")
-    return _with_previous(pings, by).withColumn("copies", F.col("copies") - is_jump).where("copies > 0")
+def _without_jumps(stepped: DataFrame, jump_nm: float) -> DataFrame:
+    """Pings from :func:`_with_previous` with the ``copies`` that are left; only the first copy can be a jump."""
+    return stepped.withColumn("copies", F.col("copies") - (step_nm() > jump_nm).cast("int")).where("copies > 0")
 
 
-def drop_jumps_and_repeats(pings: DataFrame, jump_nm: float = JUMP_NM, by: Sequence[str] = ()) -> DataFrame:
-    """Remove pings over ``jump_nm`` from their predecessor, then keep one per vessel and instant.
+def drop_jumps_and_repeats(
+    pings: DataFrame, jump_nm: float = JUMP_NM, by: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Remove pings over ``jump_nm`` from their predecessor, keep one per vessel and instant, and materialize those.
 
-    Each value of ``by``, such as an area, is a search of its own.
+    Each value of ``by``, such as an area, is a search of its own. ``columns`` narrows the result.
     """
-    survivors = _without_jumps(materialize(pings), jump_nm, by).drop("copies", "prev_lat", "prev_lon")
-    return first_per_instant(survivors, keys=["mmsi", *by, "stretch", "ts"]).drop("stretch")
+
+    def survivors(stepped: DataFrame) -> DataFrame:
+        return first_per_instant(_without_jumps(stepped, jump_nm), keys=["mmsi", *by, "stretch", "ts"])
+
+    with cached(pings.select("*")) as held:
+        return materialize(_with_previous(held, by, survivors).select(*(columns or pings.columns)))
 
 
 def search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -132,9 +139,9 @@ def search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
 
 
 def stored_search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH, *extra: str) -> DataFrame:
-    """Vessel, time, position and the ``extra`` columns of :func:`search_pings`, materialized for pairing."""
+    """Only vessel, time, position and the ``extra`` columns of :func:`search_pings`, as pairing needs them."""
     moving = narrowed(transit_pings(pings, search), through=max(["lon", *extra], key=PING_ORDER.index))
-    return materialize(drop_jumps_and_repeats(moving, search.jump_nm).select("mmsi", "ts", "lat", "lon", *extra))
+    return drop_jumps_and_repeats(moving, search.jump_nm, columns=["mmsi", "ts", "lat", "lon", *extra])
 
 
 def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -147,6 +154,10 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
     }
     stages = ["raw", *rules, "jumps", "repeats"]
 
+    def copies_left(stepped: DataFrame) -> DataFrame:
+        instants = _without_jumps(stepped, search.jump_nm).groupBy("mmsi", "stretch", "ts")
+        return instants.agg(F.sum("copies").alias("copies"))
+
     first_failed = (F.when(rule, None).otherwise(number) for number, rule in enumerate(rules.values()))
     # Time and position only matter for pings that pass all these rules, so the rest shrink to a count per vessel.
     track = (f"IF(passed = {len(rules)}, {name}, NULL) AS {name}" for name in ("ts", "lat", "lon"))
@@ -156,9 +167,7 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
         *(F.expr(f"sum(IF(passed >= {number}, copies, 0)) AS {stage}") for number, stage in enumerate(["raw", *rules]))
     )
     by_track_rules = (
-        _without_jumps(tally.where(f"passed = {len(rules)}"), search.jump_nm)
-        .groupBy("mmsi", "stretch", "ts")
-        .agg(F.sum("copies").alias("copies"))
+        _with_previous(tally.where(f"passed = {len(rules)}"), per_instant=copies_left)
         .groupBy("mmsi")
         .agg(F.sum("copies").alias("jumps"), F.count("*").alias("repeats"))
     )

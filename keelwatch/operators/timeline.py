@@ -18,6 +18,9 @@ from keelwatch.sources.scratch import materialize
 
 STRETCH_S = HOUR_S
 
+# The stretch in which the seams of all others meet.
+_SEAMS = -1
+
 # Where rows are copied across seams, stretches are at least this many times as long as the copied part.
 _STRETCH_PER_OVERLAP = 8
 
@@ -80,14 +83,14 @@ def with_neighbours(
     previous: Sequence[str],
     following: Sequence[str] = (),
     ties: Sequence[Column] = (),
+    per_instant: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add ``prev_<column>`` and ``next_<column>`` from the key's adjacent rows, however far in time.
 
     Rows are ordered by ``ts`` and then by ``ties``, and the columns hold no nulls. A first window
-    serves the inside of each stretch; a second brings together the first and last instants of a
-    key's stretches and fills in what the first left open. The result is partitioned by the keys
-    and a new column ``stretch`` that never splits an instant, so a step per instant can follow
-    without a shuffle.
+    serves the inside of each stretch. Only the first and last instants of a key's stretches are
+    shuffled again, to fill in what it left open. A step ``per_instant`` is applied to both parts
+    while they are partitioned by the keys and a new column ``stretch``, so it needs no shuffle.
     """
 
     def adjacent(window: WindowSpec) -> dict[str, Column]:
@@ -100,13 +103,15 @@ def with_neighbours(
     on_seam = column("ts").isin(F.min("ts").over(whole_stretch), F.max("ts").over(whole_stretch))
     # Rows that tie must keep the places that the first window gave them.
     across_seams = adjacent(stretch.orderBy("ts", *ties, "_in_stretch"))
-    return (
-        with_stretch(rows)
-        .withColumns(adjacent(in_stretch) | {"_on_seam": on_seam, "_in_stretch": F.row_number().over(in_stretch)})
-        .withColumn("stretch", F.expr("IF(_on_seam, NULL, stretch)"))
+    inside = with_stretch(rows).withColumns(adjacent(in_stretch) | {"_on_seam": on_seam})
+    seams = (
+        inside.withColumn("_in_stretch", F.row_number().over(in_stretch))
+        .where("_on_seam")
+        .withColumn("stretch", F.lit(_SEAMS).cast("bigint"))
         .withColumns({name: F.coalesce(name, value) for name, value in across_seams.items()})
-        .drop("_on_seam", "_in_stretch")
+        .drop("_in_stretch")
     )
+    return per_instant(inside.where("NOT _on_seam")).union(per_instant(seams)).drop("_on_seam")
 
 
 def with_previous_in_ranges(

@@ -13,7 +13,6 @@ from keelwatch.plans.pings import (
     distance_sql,
     seconds_sql,
     valid_pings,
-    vessel_fixes,
     whole_number_sql,
 )
 from keelwatch.sources.scratch import fresh_path, materialize
@@ -67,7 +66,7 @@ def _bystanders_sql(in_time: str) -> str:
 
 def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other vessels that were within two miles of each incident when it happened."""
-    return incidents.witnesses(_typed_incidents(spark, data_dir), vessel_fixes(spark, data_dir, through="lon"))
+    return incidents.witnesses(_typed_incidents(spark, data_dir), valid_pings(spark, data_dir, through="lon"))
 
 
 INCIDENT_WITNESSES_SQL = f"""
@@ -79,7 +78,7 @@ FROM ({_bystanders_sql(_AROUND_REPORT_SQL)}) WHERE distance_nm <= 2 GROUP BY inc
 
 def incident_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon a rescue, patrol, pilot or tug vessel reached each incident."""
-    return incidents.responders(_typed_incidents(spark, data_dir), vessel_fixes(spark, data_dir, through="ship_name"))
+    return incidents.responders(_typed_incidents(spark, data_dir), valid_pings(spark, data_dir, through="ship_name"))
 
 
 INCIDENT_RESPONDERS_SQL = f"""

@@ -9,11 +9,16 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from keelwatch.operators import cleaning, closest, joins, proximity, search, timeline, tracks
+from keelwatch.functions.motion import velocity
+from keelwatch.jobs import archive
+from keelwatch.operators import cleaning, closest, courses, incidents, joins, proximity, search, timeline, tracks
+from keelwatch.operators.components import connected_components
 from keelwatch.operators.quality import duplicate_conflicts, moving_fixes
 from keelwatch.plans import quality
-from keelwatch.sources.scratch import materialize
-from tests.support import assert_rows, frame, miles, ping, plan_of
+from keelwatch.sources import files
+from keelwatch.sources.scratch import materialize, shared_folder
+from keelwatch.sources.tables import SCHEMAS
+from tests.support import LAT, LON, as_report, assert_rows, at, frame, miles, ping, plan_of, travelled, tuples
 
 ROWS = 120_000
 TASKS = 16
@@ -33,11 +38,23 @@ def pings(spark):
     return materialize(numbered.withColumns({name: F.expr(value) for name, value in changes.items()}).drop("n"))
 
 
+@pytest.fixture
+def unstored_search(monkeypatch):
+    """Leaves the search as a plan that can be inspected."""
+    monkeypatch.setattr(search, "materialize", lambda rows: materialize(rows) if "copies" in rows.columns else rows)
+
+
 def executed_plan(rows):
     rows.collect()
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """The number of rows that each shuffle of the plan writes."""
+    stages = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+).*\n.*- Exchange", executed_plan(rows))
+    return sorted(map(float, stages), reverse=True)
+
+
 @pytest.mark.parametrize(
     "step",
     [
@@ -48,7 +65,7 @@ def executed_plan(rows):
     ],
     ids=["fixes", "search", "legs", "neighbours"],
 )
-def test_no_task_ends_up_with_the_history_of_a_busy_identifier(pings, step):
+def test_no_task_ends_up_with_the_history_of_a_busy_identifier(pings, step, unstored_search):
     sizes = step(pings).select(F.spark_partition_id().alias("task"), "*").toPandas().groupby("task").size()
     assert sizes.max() < 2 * sizes.sum() / TASKS
 
@@ -83,10 +100,67 @@ def test_a_busy_identifier_is_crowded_only_if_its_times_pile_up(pings, seconds,
     assert timeline.is_crowded(pings.sparkSession.range(ROWS).selectExpr("1 AS mmsi", ts), ["mmsi"]) is crowded
 
 
-def test_copies_are_removed_before_they_are_shuffled(pings):
+def test_copies_are_removed_before_they_are_shuffled(pings, unstored_search):
     for step in (cleaning.first_per_instant, search.search_pings):
-        shuffled = map(float, re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", executed_plan(step(pings))))
-        assert max(shuffled) < 0.7 * ROWS
+        assert max(shuffled_rows(step(pings))) < 0.7 * ROWS
+
+
+@pytest.mark.parametrize(
+    "step",
+    [search.search_pings, lambda fixes: timeline.with_neighbours(fixes, ["mmsi"], ["lat"], ["ts"])],
+    ids=["search", "neighbours"],
+)
+def test_only_the_seams_are_shuffled_a_second_time(pings, step, unstored_search):
+    whole, seams = shuffled_rows(step(pings.where("mmsi % 10000 = 0")))
+    assert seams < whole / 50
+
+
+@pytest.mark.parametrize("question", [incidents.witnesses, incidents.responders], ids=lambda step: step.__name__)
+def test_only_the_pings_around_an_incident_are_shuffled(pings, question):
+    reported = frame(pings.sparkSession, [(1, at(90_000), "1", "2", LAT, LON, None, None)], SCHEMAS["incidents"])
+    named = pings.withColumn("ship_name", F.lit("PILOT"))
+    assert max(shuffled_rows(question(incidents.type_incidents(reported), named))) < ROWS / 100
+
+
+def crowd_around(spark, centre):
+    chance = random.Random(0)
+    places = (travelled(*centre, chance.uniform(0, 360), 6 * chance.random() ** 0.5) for _ in range(500))
+    fleet = [ping(n, 0, *spot, sog=chance.uniform(5, 20), cog=chance.uniform(0, 360)) for n, spot in enumerate(places)]
+    return materialize(frame(spark, fleet).select("mmsi", "ts", "lat", "lon", "sog", "cog"))
+
+
+def test_course_warnings_compare_few_of_the_pairs_in_range(spark):
+    crowd = crowd_around(spark, (LAT, LON))
+    compared = courses.converging_pairs(crowd.withColumns(velocity("sog", "cog").columns("knots")), 0.1, 10, 0.25)
+    assert compared.select("mmsi_a", "mmsi_b").distinct().count() < proximity.pairs_within(crowd, 5).count() / 4
+
+
+@pytest.mark.parametrize("centre", [(LAT, LON), (-87.0, 180.0), (87.78, 0.0)])
+def test_projected_paths_lose_no_warning_that_all_pairs_in_range_give(spark, monkeypatch, centre):
+    crowd = crowd_around(spark, centre)
+    warnings = tuples(courses.collision_course_warnings(crowd))
+    monkeypatch.setattr(courses, "_POLAR_LOOKAHEADS", 400)
+    assert len(warnings) > 100
+    assert_rows(courses.collision_course_warnings(crowd), warnings)
+
+
+def test_building_the_archive_reads_each_report_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    reports = frame(spark, map(as_report, [ping(1), ping(2), ping(3, lat=91.0)]), SCHEMAS["ais_reports"])
+    assert archive.load_reports(reports.mapInArrow(counted, reports.schema), str(tmp_path), "test").count() == 2
+    assert reads.value == 3
+
+
+def test_a_step_of_many_passes_leaves_only_its_result_in_the_shared_folder(spark):
+    before = files.list_names(spark, shared_folder(spark))
+    connected_components(spark.range(8).selectExpr("id", "id + 1"), task_edges=2)
+    assert len(files.list_names(spark, shared_folder(spark))) == len(before) + 1
 
 
 @pytest.mark.parametrize(
