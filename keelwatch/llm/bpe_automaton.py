@@ -41,9 +41,9 @@ class BpeAutomaton:
 
         self._tokens = sorted(tokens)
         self._index = {token: index for index, token in enumerate(self._tokens)}
-        self._left_edges = np.array(
-            [(index, self._index[part], end) for token, index in self._index.items() for part, end in self._edge(token, 0)]
-        ).T.copy()
+        edges = ((token, part, end) for token in self._tokens for part, end in self._edge(token, 0))
+        numbered = [(self._index[token], self._index[part], end) for token, part, end in edges]
+        self._left_edges = np.ascontiguousarray(np.transpose(numbered))
         self._followers: dict[str, int] = {}
         self._ranges: dict[str, tuple[int, int]] = {"": (0, len(self._tokens))}
 

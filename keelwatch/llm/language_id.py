@@ -116,8 +116,8 @@ class _Features:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number beside each of its features. Feature 0 stands for none and is left out."""
-        sizes = self._spellings.sizes
-        word = np.concatenate([owners_of(sizes)] * len(self._of_positions) + [np.arange(len(sizes))] * len(self._of_words))
+        by_position, by_word = owners_of(self._spellings.sizes), np.arange(len(self._spellings.sizes))
+        word = np.concatenate([by_position] * len(self._of_positions) + [by_word] * len(self._of_words))
         feature = np.concatenate(self._of_positions + self._of_words)
         return word[feature > 0], feature[feature > 0]
 

@@ -56,8 +56,8 @@ def odd_rows() -> list[Row]:
         (9009, prose(-4, 70)),
         (None, passage),
         (None, None),
-        (-(2**63), "Nul\x00byte, 🙂 and é"),
-        (2**63 - 1, "Nul\x00byte, 🙂 and é"),
+        (-(2**63), "Nul\x00byte, 🙂 and e\u0301"),
+        (2**63 - 1, "Nul\x00byte, 🙂 and e\u0301"),
     ]
 
 

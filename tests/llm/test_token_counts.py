@@ -20,8 +20,9 @@ from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_rows, plan_of
 
 FRAGMENTS = [
-    *["'", "'s", "'RE", "'r", "'l", "'ll", "'v", "e", "l", "!", "7", "²", " ", "\n", "\x1c", "\x85", " "],
-    *["İ", "Σ", "ß", "́", "̸", "Å", "한", "ᅡ", "中", "🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"],
+    *["'", "'s", "'RE", "'r", "'l", "'ll", "'v", "e", "l", "!", "7", "²", " ", "\n", "\x1c", "\x85", "\u00a0"],
+    *["İ", "Σ", "ß", "\u0301", "\u0338", "\u212b", "한", "\u1161", "中", "🙂"],
+    *["<|endoftext|>", "<|ENDOFTEXT|>", "</w>"],
 ]
 
 
@@ -76,7 +77,7 @@ def test_odd_rows_are_counted_without_a_shuffle(spark, library_count):
 def test_an_empty_table_and_broken_bytes(spark, library_count):
     # The byte FF is put there on purpose; it is not UTF-8.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF")).cast("string").alias("text"))
-    assert_rows(count_tokens(broken, tokenizer_path(WORD_BPE_FILE)), [(0, 2, library_count("a�"))])
+    assert_rows(count_tokens(broken, tokenizer_path(WORD_BPE_FILE)), [(0, 2, library_count("a\ufffd"))])
     assert count_tokens(documents(spark, []), tokenizer_path(WORD_BPE_FILE)).isEmpty()
 
 
