@@ -126,8 +126,8 @@ def _bits_by_bin(contexts: DataFrame, model: DataFrame) -> DataFrame:
             rows = with_costly(rows, "cast_votes", F.expr(_votes_of(group, aspect)))
             leaning = f"transform(shares, (share, at) -> {_support(aspect)} + share * {_PRIOR_VOTES}D)"
             rows = with_costly(rows, "shares", F.expr(leaning))
-            scaled = "aggregate(shares, 0D, (total, one) -> total + one, total -> transform(shares, one -> one / total))"
-            rows = with_costly(rows, "shares", F.expr(scaled))
+            rows = with_costly(rows, "total", F.expr("aggregate(shares, 0D, (total, one) -> total + one)"))
+            rows = with_costly(rows, "shares", F.expr("transform(shares, one -> one / total)"))
         rows = rows.withColumn(f"{aspect}_bits", F.expr("transform(shares, one -> log2(array_max(shares) / one))"))
 
     visits = f"aggregate({_votes_of('in_cell', 'place')}, 0D, (total, vote) -> total + vote.count)"

@@ -19,6 +19,9 @@ _CUBE_KNOTS = 48.0
 # Nearer to a pole than this many times the greatest look-ahead, the flat chart is too distorted to project paths on.
 _POLAR_LOOKAHEADS = 10
 
+# The chart takes a minute of latitude for a mile. On the globe it is at most this many.
+_MILES_PER_ARC_MINUTE = 1.001
+
 
 def collision_course_warnings(
     pings: DataFrame, within_nm: float = COLLISION_NM, within_min: float = 10, range_nm: float = VICINITY_NM
@@ -52,17 +55,18 @@ def converging_pairs(steering: DataFrame, within_nm: float, within_min: float, l
     """
     piece_h = within_min / 60 / _PIECES
     sailed = f"(piece + 0.5) * {sql(piece_h / NM_PER_DEGREE)}"
-    distortion = f"cos(radians(greatest(abs(lat) - {lookahead_deg}, 0))) / cos(radians(abs(lat) + {lookahead_deg})) * 1.001"
+    distortion = f"cos(radians(greatest(abs(lat) - {lookahead_deg}, 0))) / cos(radians(abs(lat) + {lookahead_deg}))"
+    flat_ball_nm = f"{sql(within_nm / 2)} + sog * {sql(piece_h)} * (0.5 + {_PIECES} * (distortion - 1))"
     balls = (
         steering.selectExpr("*", f"explode(sequence(0, {_PIECES - 1})) AS piece")
-        .withColumn("distortion", F.expr(distortion))
+        .withColumn("distortion", F.expr(distortion) * _MILES_PER_ARC_MINUTE)
         .selectExpr(
             "* EXCEPT (lat, lon, sog, distortion)",
             "lat AS own_lat",
             "lon AS own_lon",
             f"lat + knots_north * {sailed} AS lat",
             f"lon + knots_east * {sailed} / cos(radians(lat)) AS lon",
-            f"distortion * ({sql(within_nm / 2)} + sog * {sql(piece_h)} * (0.5 + {_PIECES} * (distortion - 1))) AS ball_nm",
+            f"distortion * ({flat_ball_nm}) AS ball_nm",
         )
     )
     listed = in_cubes_reached(balls, "ball_nm", _CUBE_KNOTS * piece_h + 3 * within_nm).drop("lat", "lon", "ball_nm")

@@ -79,7 +79,8 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     it could have sailed the distance, and without a name if it could have done so at about its own speed.
     A false position continues nothing, and has no hull.
     """
-    heading = (F.when(is_course("cog"), knots).alias(axis) for axis, knots in velocity("sog", "cog").columns("knots").items())
+    knots = velocity("sog", "cog").columns("knots")
+    heading = (F.when(is_course("cog"), value).alias(axis) for axis, value in knots.items())
     end = F.struct(epoch_micros("ts").alias("micros"), "lat", "lon", *heading)
     alone = first_per_instant(pings, keys=["ts", "mmsi", "lat", "lon"]).withColumns(
         {"first": end, "last": end, "name": clean_name("ship_name"), "hour": time_slot("ts", HOUR_S)}
@@ -192,7 +193,7 @@ def _steady_cost(ends: np.ndarray, start: np.ndarray, _: np.ndarray) -> np.ndarr
 def _return_cost(ends: np.ndarray, start: np.ndarray, same_name: np.ndarray) -> np.ndarray:
     """Across a silence or a sharp turn: a hull of the same name comes first, and then the one seen last and nearest."""
     hours, miles = _hours_and_miles(ends, start)
-    own_knots = np.fmax(np.hypot(ends[3], ends[4]), np.hypot(start[3], start[4])) * (1 + _MANOEUVRE_SHARE) + _DRIFT_KNOTS
-    top_knots = np.where(same_name, MAX_KNOTS, np.fmin(own_knots, MAX_KNOTS))
+    own_knots = np.fmax(np.hypot(ends[3], ends[4]), np.hypot(start[3], start[4]))
+    top_knots = np.where(same_name, MAX_KNOTS, np.fmin(own_knots * (1 + _MANOEUVRE_SHARE) + _DRIFT_KNOTS, MAX_KNOTS))
     effort = miles + hours * _WAITING_KNOTS
     return np.where(miles > top_knots * hours + _NOISE_NM, np.inf, effort / (1 + effort) + ~same_name)

@@ -45,7 +45,8 @@ def _follow_vessels(
         with cached(batch):
             if batch.count() == 0:
                 return
-            earlier = last_fixes.read(batch.sparkSession, batch_id).join(batch.select("mmsi").distinct(), "mmsi", "semi")
+            heard = batch.select("mmsi").distinct()
+            earlier = last_fixes.read(batch.sparkSession, batch_id).join(heard, "mmsi", "semi")
             known = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
             handle(with_neighbours(known, ["mmsi"], previous=position).where("is_new"), batch_id)
             last_fixes.add(batch, batch_id)

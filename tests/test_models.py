@@ -210,9 +210,8 @@ def test_lone_oddities_rank_above_all_lane_traffic_although_the_model_has_seen_t
 
 
 def test_a_forest_learns_every_label_however_many_there_are(spark, tmp_path):
-    examples = spark.range(1200).selectExpr(
-        "'type ' || id % 120 AS label", "'train' AS split", "transform(sequence(0, 6), bit -> double(getbit(id % 120, bit))) AS features"
-    )
+    features = "transform(sequence(0, 6), bit -> double(getbit(id % 120, bit))) AS features"
+    examples = spark.range(1200).selectExpr("'type ' || id % 120 AS label", "'train' AS split", features)
     model = classifier.train(examples, f"{tmp_path}/model")
     assert classifier.score(examples, model).where("predicted = label").select("label").distinct().count() == 120
 

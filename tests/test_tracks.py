@@ -144,9 +144,8 @@ def test_a_ferry_keeps_little_more_than_its_turns(spark, crossings, task_fixes):
 
 
 def test_a_moored_vessel_keeps_two_fixes_however_many_it_has(spark):
-    moored = spark.range(250_000).selectExpr(
-        "1L AS mmsi", "TIMESTAMP_NTZ '2021-12-01' + INTERVAL 10 SECONDS * id AS ts", "55 + sin(id) / 1e4 AS lat", "14D AS lon"
-    )
+    ts = "TIMESTAMP_NTZ '2021-12-01' + INTERVAL 10 SECONDS * id AS ts"
+    moored = spark.range(250_000).selectExpr("1L AS mmsi", ts, "55 + sin(id) / 1e4 AS lat", "14D AS lon")
     assert simplify.simplify(moored).count() == 2
 
 
