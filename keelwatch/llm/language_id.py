@@ -20,7 +20,7 @@ from keelwatch.llm.training import labelled_sample
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 20_000
-TRAINING_BYTES = 8 << 20
+TRAINING_BYTES = 4 << 20
 
 _WORD_BYTES = byte_class(rb"[A-Za-z\x80-\xFF]")
 _SLICE_BYTES = 1 << 21
