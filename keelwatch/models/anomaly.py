@@ -9,11 +9,15 @@ half as common, and further bits for a place that few others visit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import MAX_KNOTS, VOYAGE_GAP_S
-from keelwatch.functions import with_costly
 from keelwatch.functions.clock import day_of
 from keelwatch.functions.geo import grid_cell
 from keelwatch.functions.motion import is_course
@@ -27,8 +31,8 @@ _SPEED_BIN_KNOTS = 2.0
 _COURSE_BIN_DEG = 30
 _BINS = {"speed": int(MAX_KNOTS // _SPEED_BIN_KNOTS) + 1, "course": 360 // _COURSE_BIN_DEG, "place": 1}
 
-# A vote counts in full for its bin, and a quarter as much with each bin of distance.
-_VOTE_BY_DISTANCE = (64, 16, 4, 1)
+# A vote counts in full for its bin, and a quarter as much with each bin of distance, up to this many.
+_VOTE_REACH = 3
 
 _CONTEXT = ["mmsi", *CELL, "ship_type"]
 _GROUPS = {"anywhere": [], "of_type": ["ship_type"], "in_cell": [*CELL], "of_type_in_cell": [*CELL, "ship_type"]}
@@ -113,36 +117,54 @@ def score(fixes: DataFrame, model: DataFrame, gap_s: float = VOYAGE_GAP_S) -> Da
 
 def _bits_by_bin(contexts: DataFrame, model: DataFrame) -> DataFrame:
     """For each vessel, cell and ship type, what every bin of every aspect scores by the votes of other vessels."""
-    signed = "transform(votes, vote -> struct(group, vote.aspect, vote.bin, vote.count * sign AS count))"
-    rows = (
+    evidence = (
         contexts.select("*", _scopes())
         .join(broadcast_if_small(model), "scope", "left")
         .groupBy(*_CONTEXT)
-        .agg(F.expr(f"flatten(collect_list({signed})) AS votes"))
+        .agg(F.collect_list(F.struct("group", "sign", "votes")).alias("scopes"))
     )
-    for aspect, groups in _JUDGES.items():
-        rows = rows.withColumn("shares", F.expr(f"array_repeat(1D / {_BINS[aspect]}, {_BINS[aspect]})"))
-        for group in groups:
-            rows = with_costly(rows, "cast_votes", F.expr(_votes_of(group, aspect)))
-            leaning = f"transform(shares, (share, at) -> {_support(aspect)} + share * {_PRIOR_VOTES}D)"
-            rows = with_costly(rows, "shares", F.expr(leaning))
-            rows = with_costly(rows, "total", F.expr("aggregate(shares, 0D, (total, one) -> total + one)"))
-            rows = with_costly(rows, "shares", F.expr("transform(shares, one -> one / total)"))
-        rows = rows.withColumn(f"{aspect}_bits", F.expr("transform(shares, one -> log2(array_max(shares) / one))"))
-
-    visits = f"aggregate({_votes_of('in_cell', 'place')}, 0D, (total, vote) -> total + vote.count)"
-    place_bits = f"array(log2(({visits} + 1) / ({visits} + pow(0.5, {_EMPTY_SEA_BITS})))) AS place_bits"
-    return rows.selectExpr(*_CONTEXT, *(f"{aspect}_bits" for aspect in _JUDGES), place_bits)
+    bits = {f"{aspect}_bits": F.lit(None).cast("array<double>") for aspect in _BINS}
+    return evidence.mapInArrow(_add_bits, contexts.withColumns(bits).schema)
+
+
+def _add_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        votes, scored = _votes_of_others(batch["scopes"]), batch.drop_columns("scopes")
+        for aspect, n_bins in _BINS.items():
+            bits = _habit_bits(votes, aspect) if aspect in _JUDGES else _place_bits(votes["in_cell", aspect])
+            by_row = pa.FixedSizeListArray.from_arrays(bits.ravel(), n_bins).cast(pa.list_(pa.float64()))
+            scored = scored.append_column(f"{aspect}_bits", by_row)
+        yield scored
+
+
+def _votes_of_others(scopes: pa.Array) -> dict[tuple[str, str], np.ndarray]:
+    """For each group and aspect, every row's histogram: the votes of all vessels less those of its own."""
+    group, sign, votes = scopes.flatten().flatten()
+    aspect, bin_no, count = votes.flatten().flatten()
+    scope = votes.value_parent_indices()
+    group_no, aspect_no = pc.index_in(group, pa.array(_GROUPS.keys())), pc.index_in(aspect, pa.array(_BINS.keys()))
+    place = group_no.take(scope), aspect_no, scopes.value_parent_indices().take(scope), bin_no
+    totals = np.zeros((len(_GROUPS), len(_BINS), len(scopes), max(_BINS.values())))
+    np.add.at(totals, tuple(map(np.asarray, place)), np.asarray(count, dtype=float) * np.asarray(sign.take(scope)))
+    return {
+        (group, aspect): histograms[:, :n_bins]
+        for group, of_group in zip(_GROUPS, totals, strict=True)
+        for (aspect, n_bins), histograms in zip(_BINS.items(), of_group, strict=True)
+    }
 
 
-def _votes_of(group: str, aspect: str) -> str:
-    return f"filter(votes, vote -> vote.group = '{group}' AND vote.aspect = '{aspect}')"
+def _habit_bits(votes: dict[tuple[str, str], np.ndarray], aspect: str) -> np.ndarray:
+    """Smooth each group's histogram towards the wider one before it, and express the last in bits below its peak."""
+    n_bins = _BINS[aspect]
+    distance = np.abs(np.subtract.outer(np.arange(n_bins), np.arange(n_bins)))
+    if aspect == "course":
+        distance = np.minimum(distance, n_bins - distance)
+    spread, shares = np.where(distance <= _VOTE_REACH, 0.25**distance, 0), 1 / n_bins
+    for group in _JUDGES[aspect]:
+        support = votes[group, aspect] @ spread + shares * _PRIOR_VOTES
+        shares = support / support.sum(axis=1, keepdims=True)
+    return np.log2(shares.max(axis=1, keepdims=True) / shares)
 
 
-def _support(aspect: str) -> str:
-    """SQL for what ``cast_votes`` give the bin ``at``. Whole numbers are summed, so their order does not matter."""
-    distance = "abs(vote.bin - at)"
-    if aspect == "course":
-        distance = f"least({distance}, {_BINS[aspect]} - {distance})"
-    weight = f"coalesce(get(array{_VOTE_BY_DISTANCE}, {distance}), 0)"
-    return f"aggregate(cast_votes, 0L, (total, vote) -> total + vote.count * {weight}) / {_VOTE_BY_DISTANCE[0]}"
+def _place_bits(visits: np.ndarray) -> np.ndarray:
+    return np.log2((visits + 1) / (visits + 0.5**_EMPTY_SEA_BITS))
