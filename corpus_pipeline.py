@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.llm.byte_bpe import decode, encode, read_ranks
-from keelwatch.llm.corpus import read_corpus_table, rows_of, tokenizer_path
+from keelwatch.llm.corpus import read_corpus_table, rows_of, tokenizer_path, whole_text
 from keelwatch.llm.decontamination import find_contamination
 from keelwatch.llm.exact_dedup import mark_copies
 from keelwatch.llm.language_id import language_of_text, train_language_model
@@ -24,9 +24,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half is in one language, as learned from their own ``lang`` column.
 
-    Texts that are null or have no letter go, and so does everything if no row has a ``lang`` to learn from.
+    Texts that are null or have no letter go. If no row has a ``lang`` to learn from, all others stay.
     """
-    return docs.where(language_of_text(train_language_model(docs))["score"] >= MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    return docs.where(language_of_text(model)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
