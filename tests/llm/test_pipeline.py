@@ -56,6 +56,11 @@ def test_a_stage_on_odd_rows(spark, data_dir, name, stage):
     assert name == "bpe_encoding" or kept.dtypes == docs.dtypes
 
 
+def test_without_any_language_to_learn_only_texts_without_letters_go(spark, data_dir):
+    docs = documents(spark, [(1, "words", None), (2, "123", None), (3, None, None)], COLUMNS)
+    assert_rows(corpus_pipeline.keep_identified_languages(spark, docs, data_dir).select("doc_id"), [(1,)])
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
