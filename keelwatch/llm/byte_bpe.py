@@ -10,35 +10,43 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import lists_of, structs_of, text_slices
+from keelwatch.llm.arrays import lists_of, offsets_of, structs_of, text_slices
 from keelwatch.llm.corpus import doc_id, unicode_text
 from keelwatch.llm.text import Bytes, binary_array
+from keelwatch.sources.scratch import materialize, scratch_scope
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 1 << 25
 FOLDED_WORD_BYTES = 512
+SAMPLE_ROWS = 20_000
+
+# The bounds of the table of common words, which every task receives.
+_COMMON_WORDS, _COMMON_WORD_BYTES = 1_000_000, 24
 
 Ranks = Mapping[bytes, int]
 
 # The first bytes of all white space characters in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
-_PHRASES_AT_ONCE = 1 << 15
+_SLICE_BYTES, _PHRASES_AT_ONCE = 1 << 20, 1 << 15
+
+# While a word is merged, each token is one long: the rank of its merge with the next token, then its id.
+# The least of a word's cells is therefore its best pair.
+_ID_BITS = 24
+_NO_ID = (1 << _ID_BITS) - 1
+_NO_MERGE = _NO_ID << _ID_BITS
 
-# While a word is merged, each token is one long: the rank of its merge with the next token, its place, its id.
-# The least of a word's cells is therefore the leftmost pair of the best rank.
-_ID_BITS, _PLACE_BITS = 22, 16
-_RANK_SHIFT = _ID_BITS + _PLACE_BITS
-_NONE = (1 << _ID_BITS) - 1
-_MAP_BUCKETS, _MAP_STRIDE = 1 << 16, 40_503
+# A word is given byte by byte, each as ``byte * 257 + next byte``, with this for the next of its last.
+_WORD_END = 256
 
 _BLOCKS = (
-    "words array<struct<bytes: array<smallint>, ids: array<int>>>, "
+    "words array<struct<bytes: array<int>, ids: array<int>>>, "
     "docs array<struct<doc_id: bigint, word_nos: array<int>>>"
 )
 
@@ -47,36 +55,41 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""
     lines = (line.rpartition(b" ") for line in Path(rank_file).read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
-    if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= _NONE:
-        raise ValueError(f"{rank_file} must rank every single byte, and have ranks under {_NONE}")
+    if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= _NO_ID:
+        raise ValueError(f"{rank_file} must rank every single byte, and have ranks under {_NO_ID}")
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """For every row ``doc_id`` and the token ``ids`` that the ``tiktoken`` library would give, without special tokens.
 
     Each task packs its texts into blocks of about ``block_bytes``, as the block's distinct words and
     references to them. Spark folds the merges over each distinct word once and looks the results up, so
-    nothing is shuffled, however frequent a word is. The fold is quadratic in the length of a word; the
-    rare word beyond :data:`FOLDED_WORD_BYTES` gets the same merges from a heap while it is packed.
+    no text is shuffled, however frequent a word is. Two kinds of words enter a block with their ids,
+    which saves work and changes no result: those of about ``sample_rows`` rows are folded beforehand for
+    all blocks, and the rare word beyond :data:`FOLDED_WORD_BYTES`, on which a fold would take quadratic
+    time, gets the same merges from a heap.
 
     A null text is empty and has no ids. Each row is encoded by itself, whatever its ``doc_id``.
     """
+    texts, fold = docs.select(doc_id(), unicode_text()), _merge_fold(ranks)
+    common = _common_words(texts, fold, sample_rows)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, block_bytes):
-            words, word_nos = _distinct_words(batch["text"])
-            columns = {"words": _word_bytes(words, ranks), "docs": structs_of(doc_id=batch["doc_id"], word_nos=word_nos)}
-            yield pa.record_batch({name: lists_of(values, [len(values)]) for name, values in columns.items()})
+            words, word_nos = _distinct_words(batch)
+            ids = _known_ids(words, common, ranks)
+            words = structs_of(bytes=_byte_pairs(pc.if_else(ids.is_null(), words, "")), ids=ids)
+            rows = structs_of(doc_id=batch["doc_id"], word_nos=word_nos)
+            yield pa.record_batch({"words": lists_of(words, [len(words)]), "docs": lists_of(rows, [len(rows)])})
 
     def assembled(doc: Column) -> Column:
         ids = F.flatten(F.transform(doc["word_nos"], lambda word_no: F.col("word_ids")[word_no]))
         return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-    word_ids = F.transform("words", lambda word: F.coalesce(word["ids"], merge_bytes(word["bytes"], ranks)))
+    word_ids = F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
     return (
-        docs.select(doc_id(), unicode_text())
-        .mapInArrow(pack, _BLOCKS)
+        texts.mapInArrow(pack, _BLOCKS)
         .select("docs", word_ids.alias("word_ids"))
         .select(F.inline(F.transform("docs", assembled)))
     )
@@ -90,55 +103,84 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
-def merge_bytes(word: Column, ranks: Ranks) -> Column:
-    """The ids of a word that is given as an array of byte values: merge its best-ranked pair while there is one."""
-    rank_of = _pair_ranks(ranks)
-    byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<bigint>")
+def _common_words(texts: DataFrame, fold: Callable[[Column], Column], sample_rows: int) -> pa.Table:
+    """Each short ``word`` of a sample with its ``ids``; none if the sample would be most of the rows."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BLOCK_BYTES):
+            yield pa.record_batch({"word": _distinct_words(batch)[0]})
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("bytes", _byte_pairs(batch["word"])) for batch in batches)
+
+    share = sample_rows / max(texts.count(), 1)
+    if share > 0.5:
+        return pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+    words = texts.sample(share, seed=0).mapInArrow(list_words, "word string")
+    words = words.where(F.octet_length("word") <= _COMMON_WORD_BYTES).distinct()
+    encoded = words.mapInArrow(spell, "word string, bytes array<int>").select("word", fold(F.col("bytes")).alias("ids"))
+    with scratch_scope():
+        return materialize(encoded).limit(_COMMON_WORDS).toArrow().combine_chunks()
+
 
-    def cell(placed_id: Column, next_id: Column) -> Column:
-        return F.shiftleft(rank_of(placed_id.bitwiseAND(_NONE), next_id), _RANK_SHIFT).bitwiseOR(placed_id)
+def _merge_fold(ranks: Ranks) -> Callable[[Column], Column]:
+    """From a word's bytes to its ids: merge the leftmost pair of the best rank for as long as there is one.
 
-    def first_cell(value: Column, place: Column) -> Column:
-        placed_id = F.shiftleft(place.cast("bigint"), _ID_BITS).bitwiseOR(byte_ids[value])
-        return cell(placed_id, byte_ids[F.get(word, place + 1)])
+    Spark interprets a lambda node by node, so each value is computed once and tables hold finished cells.
+    """
+    merges = _merges(ranks)
+    guard_id = max(ranks.values()) + 1
+    by_left, by_right = (_rank_map(merges, guard_id, side) for side in (0, 1))
 
-    def merged_at(cells: Column, at: Column) -> Column:
-        """Replace the cell at the one-based position and the next by one cell, and rank both new pairs."""
-        merged = F.shiftright(cells[at - 1], _RANK_SHIFT)
-        place = cells[at - 1].bitwiseAND((1 << _RANK_SHIFT) - 1 - _NONE)
-        before = cell(cells[at - 2].bitwiseAND((1 << _RANK_SHIFT) - 1), merged)
-        joined = cell(place.bitwiseOR(merged), F.get(cells, at + 1).bitwiseAND(_NONE))
-        return F.concat(F.slice(cells, 1, at - 2), F.array(before, joined), F.slice(cells, at + 2, F.size(cells)))
+    def merged_at(cells: Column, at: Column, token: Column) -> Column:
+        """Replace the cell at the one-based position and the next by the token, and rank its pairs on both sides."""
+        left, right = cells[at - 2].bitwiseAND(_NO_ID), cells[at + 1].bitwiseAND(_NO_ID)
+        before = F.coalesce(by_right[left.bitwiseXOR(token)][token], cells[at - 2].bitwiseOR(_NO_MERGE))
+        joined = F.coalesce(by_left[right.bitwiseXOR(token)][token], token.bitwiseOR(_NO_MERGE))
+        return F.concat(F.slice(cells, 1, at - 2), F.array(before, joined), F.slice(cells, at + 2, FOLDED_WORD_BYTES))
 
     def merge_best(cells: Column, _: Column) -> Column:
-        best = F.array_min(cells)
-        once = F.array(F.array_position(cells, best).cast("int"))
-        return F.when(best < _NONE << _RANK_SHIFT, F.aggregate(once, cells, merged_at)).otherwise(cells)
+        def merge(best: Column) -> Column:
+            place, rank = F.array_position(cells, best).cast("int"), F.shiftright(best, _ID_BITS)
+            merged = _let(place, lambda at: _let(rank, lambda token: merged_at(cells, at, token)))
+            return F.when(best < _NO_MERGE, merged).otherwise(cells)
+
+        return _let(F.array_min(cells), merge)
 
     def ids(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, F.size(cells)), lambda one: one.bitwiseAND(_NONE).cast("int"))
+        return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda cell: cell.bitwiseAND(_NO_ID).cast("int"))
+
+    byte_ids = [ranks[bytes([value])] for value in range(256)]
+    pairs = ((left, right) for left in byte_ids for right in [*byte_ids, guard_id])
+    first_cells = _literal([merges.get(pair, _NO_ID) << _ID_BITS | pair[0] for pair in pairs], "array<bigint>")
+    # A token that merges with nothing stands at both ends, so that every pair has neighbours.
+    guard = F.array(F.lit(_NO_MERGE | guard_id))
+
+    def fold(word: Column) -> Column:
+        cells = F.concat(guard, F.transform(word, lambda pair: first_cells[pair]), guard)
+        return F.aggregate(word, cells, merge_best, ids)
+
+    return fold
+
 
-    # A cell that merges with nothing goes first, so that every pair has a cell before it.
-    guard = F.array(F.lit(_NONE << _RANK_SHIFT | _NONE))
-    return F.aggregate(word, F.concat(guard, F.transform(word, first_cell)), merge_best, ids)
+def _merges(ranks: Ranks) -> dict[tuple[int, int], int]:
+    """The pair of ids that each token is made of: those that its own bytes have become just before it."""
+    halves = ((_merge_with_heap(token, ranks, min_tokens=2), rank) for token, rank in ranks.items() if len(token) > 1)
+    return {(pair[0], pair[1]): rank for pair, rank in halves if len(pair) == 2}
 
 
-def _pair_ranks(ranks: Ranks) -> Callable[[Column, Column], Column]:
-    """A lookup of the token that two ids merge into. Spark searches a map linearly, so it is cut into tiny ones."""
-    buckets: list[dict[int, int]] = [{} for _ in range(_MAP_BUCKETS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
-                left, right = ranks[token[:cut]], ranks[token[cut:]]
-                buckets[(left * _MAP_STRIDE + right) % _MAP_BUCKETS][left << _ID_BITS | right] = rank
+def _rank_map(merges: Mapping[tuple[int, int], int], largest_id: int, side: int) -> Column:
+    """The cell of each pair, under ``[left ^ right][its id on one side]``: Spark searches a map linearly."""
+    buckets: list[dict[int, int]] = [{} for _ in range(1 << largest_id.bit_length())]
+    for pair, rank in merges.items():
+        buckets[pair[0] ^ pair[1]][pair[side]] = rank << _ID_BITS | pair[0]
     table = _literal([bucket or None for bucket in buckets], "array<map<string, bigint>>")
-    table = table.cast("array<map<bigint, bigint>>")
+    return table.cast("array<map<bigint, bigint>>")
 
-    def rank_of(left: Column, right: Column) -> Column:
-        bucket = table[(left * _MAP_STRIDE + right).bitwiseAND(_MAP_BUCKETS - 1)]
-        return F.coalesce(bucket[F.shiftleft(left, _ID_BITS).bitwiseOR(right)], F.lit(_NONE))
 
-    return rank_of
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, as a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -146,43 +188,56 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+def _distinct_words(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
     """The distinct matches of the split pattern, and each text as a list of their numbers.
 
-    A match always begins at a space that stands before anything but white space. Texts are first cut
-    into phrases there, so that the pattern only has to read each distinct phrase once.
+    The pattern reads each distinct phrase once, and only if it is not plainly a single word.
     """
+    phrases = pa.chunked_array(_phrases(part["text"]) for part in text_slices([batch], _SLICE_BYTES))
+    encoded = pc.list_flatten(phrases).dictionary_encode().combine_chunks()
+    is_word = np.asarray(pc.match_substring_regex(encoded.dictionary, r"\A ?\pL+\z"))
+    plain, others = encoded.dictionary.filter(is_word), encoded.dictionary.filter(~is_word)
+
+    split = regex.compile(SPLIT_PATTERN).findall
+    parts = [lists_of(plain, np.ones(len(plain), dtype=int))]
+    for at in range(0, len(others), _PHRASES_AT_ONCE):
+        parts.append(pa.array(map(split, others[at : at + _PHRASES_AT_ONCE].to_pylist()), parts[0].type))
+    matches = pa.concat_arrays(parts).take(np.where(is_word, np.cumsum(is_word), len(plain) + np.cumsum(~is_word)) - 1)
+
+    words = matches.flatten().dictionary_encode()
+    in_order = pa.ListArray.from_arrays(matches.offsets, words.indices).take(encoded.indices)
+    text_offsets = in_order.offsets.take(offsets_of(pc.list_value_length(phrases).to_numpy()))
+    return words.dictionary, pa.ListArray.from_arrays(text_offsets, in_order.values)
+
+
+def _phrases(texts: pa.Array) -> pa.Array:
+    """Cut each text at every space that stands before anything but white space. A match always begins there."""
     flat = Bytes.of(texts)
     opens = flat.data[:-1] == ord(" ")
     opens[opens] = ~_SPACE_LEADS[flat.data[1:][opens]]
     opens[flat.offsets[1:] - 1] = False
     opens[flat.offsets] = True
     cuts = np.flatnonzero(opens)
-    phrases = binary_array(flat.data, cuts).dictionary_encode()
+    phrases = binary_array(flat.data, cuts).cast(pa.binary()).view(pa.string())
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, flat.offsets), phrases)
 
-    split = regex.compile(SPLIT_PATTERN).findall
-    distinct = phrases.dictionary.cast(pa.large_string())
-    matches = pa.chunked_array(
-        (list(map(split, distinct[at : at + _PHRASES_AT_ONCE].to_pylist())) for at in range(0, len(distinct), _PHRASES_AT_ONCE)),
-        pa.list_(pa.string()),
-    ).combine_chunks()
-    words = matches.flatten().dictionary_encode()
-    in_order = pa.ListArray.from_arrays(matches.offsets, words.indices).take(phrases.indices)
-    text_offsets = in_order.offsets.take(np.searchsorted(cuts, flat.offsets))
-    return words.dictionary, pa.ListArray.from_arrays(text_offsets, in_order.values)
+
+def _known_ids(words: pa.Array, common: pa.Table, ranks: Ranks) -> pa.Array:
+    """The ids of each word that is common or too long to be folded; null for the others."""
+    long = words.filter(pc.greater(pc.binary_length(words), FOLDED_WORD_BYTES))
+    merged = pa.array([_merge_with_heap(word.encode(), ranks) for word in long.to_pylist()], pa.list_(pa.int32()))
+    known = pa.concat_arrays([long, *common["word"].chunks])
+    return pa.concat_arrays([merged, *common["ids"].cast(merged.type).chunks]).take(pc.index_in(words, known))
 
 
-def _word_bytes(words: pa.Array, ranks: Ranks) -> pa.Array:
-    """Each word's byte values, or its finished ids if it is too long to be folded."""
+def _byte_pairs(words: pa.Array) -> pa.Array:
     flat = Bytes.of(words)
-    is_long = flat.sizes > FOLDED_WORD_BYTES
-    merged = [_merge_with_heap(word.encode(), ranks) for word in words.filter(is_long).to_pylist()]
-    ids = pa.array(merged, pa.list_(pa.int32())).take(pa.array(np.cumsum(is_long) - 1, mask=~is_long))
-    values = flat.content[np.repeat(~is_long, flat.sizes)].astype(np.int16)
-    return structs_of(bytes=lists_of(values, flat.sizes * ~is_long), ids=ids)
+    following = flat.data[1 : len(flat.content) + 1].astype(np.int32)
+    following[flat.offsets[1:][flat.sizes > 0] - 1] = _WORD_END
+    return lists_of(flat.content * np.int32(_WORD_END + 1) + following, flat.sizes)
 
 
-def _merge_with_heap(word: bytes, ranks: Ranks) -> list[int]:
+def _merge_with_heap(word: bytes, ranks: Ranks, min_tokens: int = 1) -> list[int]:
     """The same merges in ``n log n`` time. ``stops[i]`` is where the token that starts at ``i`` ends, if one does."""
     stops: list[int | None] = [*range(1, len(word) + 1), None]
     previous = list(range(-1, len(word)))
@@ -195,10 +250,12 @@ def _merge_with_heap(word: bytes, ranks: Ranks) -> list[int]:
 
     for start in range(len(word)):
         offer(start)
-    while heap:
+    n_tokens = len(word)
+    while heap and n_tokens > min_tokens:
         _, start, middle, stop = heapq.heappop(heap)
         if stops[start] == middle and stops[middle] == stop:
             stops[start], stops[middle], previous[stop] = stop, None, start
+            n_tokens -= 1
             offer(previous[start])
             offer(start)
     return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
