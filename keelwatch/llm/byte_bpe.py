@@ -23,7 +23,7 @@ from keelwatch.sources.scratch import materialize, scratch_scope
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 12 << 20
 FOLDED_WORD_BYTES = 512
 SAMPLE_ROWS = 20_000
 
