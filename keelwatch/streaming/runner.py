@@ -34,11 +34,13 @@ class StreamJob:
         Spark drops rows that lie behind a watermark. Here that is a failure, :class:`OutOfOrderError`.
         """
         try:
-            ended = False
+            ended, inspected = False, {}
             while not ended:
                 ended = all([query.awaitTermination(1) for query in self.queries])
                 for query in self.queries:
-                    _refuse_dropped_rows(query)
+                    if (progress := query.lastProgress) and inspected.get(progress.id) != progress.timestamp:
+                        inspected[progress.id] = progress.timestamp
+                        _refuse_dropped_rows(query)
         finally:
             for query in self.queries:
                 query.stop()
