@@ -7,6 +7,7 @@ from the preceding ping that passed the first four, even if that one is a jump i
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from operator import and_
 
@@ -18,7 +19,13 @@ from keelwatch.functions.clock import within_period
 from keelwatch.functions.geo import bounding_box, haversine_nm
 from keelwatch.functions.names import passes_name_rule
 from keelwatch.operators.cleaning import PING_ORDER, first_per_instant, is_valid, narrowed, ping_order
-from keelwatch.operators.timeline import is_crowded, with_neighbours, with_previous_in_ranges, with_stretch
+from keelwatch.operators.timeline import (
+    fits_one_task,
+    is_crowded,
+    with_neighbours,
+    with_previous_in_ranges,
+    with_stretch,
+)
 from keelwatch.sources.scratch import cached, materialize
 
 # Optional flags on a ping whose source has no such field at all; the rule on that field is skipped.
@@ -81,7 +88,7 @@ def _counted(pings: DataFrame) -> DataFrame:
 def _with_previous(
     pings: DataFrame, by: Sequence[str] = (), per_instant: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
-    """Add the preceding position to stored or cached pings, of which each may then stand for several ``copies``.
+    """Add the preceding position to pings, of which each may then stand for several ``copies``.
 
     If a stretch is crowded, copies are folded into one row first. If different pings still crowd
     it, as those of a shared identifier with a stopped clock do, ranges take the place of stretches.
@@ -104,7 +111,7 @@ def with_steps(pings: DataFrame) -> DataFrame:
     """
     preceding = {f"prev_{name}": F.expr(f"IF(_copy = 1, prev_{name}, {name})") for name in ("lat", "lon")}
     return (
-        _with_previous(materialize(pings))
+        _with_previous(pings if fits_one_task(pings) else materialize(pings))
         .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS _first")
         .repartition("mmsi", "ts", "_first")
         .selectExpr("*", f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK} - 1, copies))) AS _copy")
@@ -129,7 +136,8 @@ def drop_jumps_and_repeats(
     def survivors(stepped: DataFrame) -> DataFrame:
         return first_per_instant(_without_jumps(stepped, jump_nm), keys=["mmsi", *by, "stretch", "ts"])
 
-    with cached(pings.select("*")) as held:
+    # Only the search for crowded stretches would read the pings a second time.
+    with nullcontext(pings) if fits_one_task(pings) else cached(pings.select("*")) as held:
         return materialize(_with_previous(held, by, survivors).select(*(columns or pings.columns)))
 
 

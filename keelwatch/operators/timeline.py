@@ -28,6 +28,9 @@ _STRETCH_PER_OVERLAP = 8
 _FEW_ROWS = 10_000
 _CENSUS_SHARE = 1 / 64
 
+# One task can take all rows of files of this size, however they are distributed.
+ONE_TASK_BYTES = 32 << 20
+
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Total = tuple[Callable[[Column], Column], ColumnLike]
 
@@ -37,11 +40,19 @@ def with_stretch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stretch", time_slot("ts", STRETCH_S))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the tables and files behind the rows are so small that no key can crowd a task. This runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size())) <= ONE_TASK_BYTES
+
+
 def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one stretch of a key, or all its seams together, hold more than one task's share of the rows.
 
     This is estimated from a sample, so it may only decide how work is divided.
     """
+    if fits_one_task(rows):
+        return False
     largest, total = (
         with_stretch(rows.sample(_CENSUS_SHARE, seed=0))
         .groupBy(*keys, "stretch", "ts")

@@ -38,6 +38,11 @@ def pings(spark):
     return materialize(numbered.withColumns({name: F.expr(value) for name, value in changes.items()}).drop("n"))
 
 
+@pytest.fixture(autouse=True)
+def every_input_counts_as_large(monkeypatch):
+    monkeypatch.setattr(timeline, "ONE_TASK_BYTES", 0)
+
+
 @pytest.fixture
 def unstored_search(monkeypatch):
     """Leaves the search as a plan that can be inspected."""
