@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from keelwatch.llm.arrays import lists_of, offsets_of, structs_of, text_slices
 from keelwatch.llm.corpus import doc_id, unicode_text
 from keelwatch.llm.text import Bytes, binary_array
-from keelwatch.sources.scratch import materialize, scratch_scope
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +28,7 @@ FOLDED_WORD_BYTES = 512
 SAMPLE_ROWS = 20_000
 
 # The bounds of the table of common words, which every task receives.
-_COMMON_WORDS, _COMMON_WORD_BYTES = 1_000_000, 24
+_COMMON_WORDS, _COMMON_WORD_BYTES = 250_000, 24
 
 Ranks = Mapping[bytes, int]
 
@@ -66,7 +66,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES, sample
     Each task packs its texts into blocks of about ``block_bytes``, as the block's distinct words and
     references to them. Spark folds the merges over each distinct word once and looks the results up, so
     no text is shuffled, however frequent a word is. Two kinds of words enter a block with their ids,
-    which saves work and changes no result: those of about ``sample_rows`` rows are folded beforehand for
+    which saves work and changes no result: the commonest of about ``sample_rows`` rows are folded once for
     all blocks, and the rare word beyond :data:`FOLDED_WORD_BYTES`, on which a fold would take quadratic
     time, gets the same merges from a heap.
 
@@ -104,10 +104,10 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
 
 
 def _common_words(texts: DataFrame, fold: Callable[[Column], Column], sample_rows: int) -> pa.Table:
-    """Each short ``word`` of a sample with its ``ids``; none if the sample would be most of the rows."""
+    """Each ``word`` that is widespread in a sample, with its ``ids``; none if the sample would be most of the rows."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, BLOCK_BYTES):
+        for batch in text_slices(batches, _SLICE_BYTES):
             yield pa.record_batch({"word": _distinct_words(batch)[0]})
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,11 +116,21 @@ def _common_words(texts: DataFrame, fold: Callable[[Column], Column], sample_row
     share = sample_rows / max(texts.count(), 1)
     if share > 0.5:
         return pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
-    words = texts.sample(share, seed=0).mapInArrow(list_words, "word string")
-    words = words.where(F.octet_length("word") <= _COMMON_WORD_BYTES).distinct()
-    encoded = words.mapInArrow(spell, "word string, bytes array<int>").select("word", fold(F.col("bytes")).alias("ids"))
-    with scratch_scope():
-        return materialize(encoded).limit(_COMMON_WORDS).toArrow().combine_chunks()
+    return (
+        texts.sample(share, seed=0)
+        .mapInArrow(list_words, "word string")
+        .where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+        .groupBy("word")
+        .count()
+        .where("count > 1")
+        .orderBy(F.desc("count"))
+        .limit(_COMMON_WORDS)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
+        .select("word")
+        .mapInArrow(spell, "word string, bytes array<int>")
+        .select("word", fold(F.col("bytes")).alias("ids"))
+        .toArrow()
+    )
 
 
 def _merge_fold(ranks: Ranks) -> Callable[[Column], Column]:
@@ -171,10 +181,10 @@ def _merges(ranks: Ranks) -> dict[tuple[int, int], int]:
 
 def _rank_map(merges: Mapping[tuple[int, int], int], largest_id: int, side: int) -> Column:
     """The cell of each pair, under ``[left ^ right][its id on one side]``: Spark searches a map linearly."""
-    buckets: list[dict[int, int]] = [{} for _ in range(1 << largest_id.bit_length())]
+    buckets: dict[int, dict[int, int]] = defaultdict(dict)
     for pair, rank in merges.items():
         buckets[pair[0] ^ pair[1]][pair[side]] = rank << _ID_BITS | pair[0]
-    table = _literal([bucket or None for bucket in buckets], "array<map<string, bigint>>")
+    table = _literal(list(map(buckets.get, range(1 << largest_id.bit_length()))), "array<map<string, bigint>>")
     return table.cast("array<map<bigint, bigint>>")
 
 
