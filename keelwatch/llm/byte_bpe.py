@@ -1,11 +1,9 @@
-"""Byte-level BPE encoding and decoding as Spark higher-order functions over literal tables."""
+"""Byte-level BPE encoding and decoding as Spark higher-order functions over constant tables."""
 
 from __future__ import annotations
 
 import base64
 import heapq
-import json
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
@@ -13,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import lists_of, offsets_of, structs_of, text_slices
@@ -45,10 +43,8 @@ _NO_MERGE = _NO_ID << _ID_BITS
 # A word is given byte by byte, each as ``byte * 257 + next byte``, with this for the next of its last.
 _WORD_END = 256
 
-_BLOCKS = (
-    "words array<struct<bytes: array<int>, ids: array<int>>>, "
-    "docs array<struct<doc_id: bigint, word_nos: array<int>>>"
-)
+_WORD = "struct<bytes: array<int>, ids: array<int>>"
+_BLOCKS = f"words array<{_WORD}>, docs array<struct<doc_id: bigint, word_nos: array<int>>>"
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -72,7 +68,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES, sample
 
     A null text is empty and has no ids. Each row is encoded by itself, whatever its ``doc_id``.
     """
-    texts, fold = docs.select(doc_id(), unicode_text()), _merge_fold(ranks)
+    texts, fold = docs.select(doc_id(), unicode_text()), _merge_fold(docs.sparkSession, ranks)
     common = _common_words(texts, fold, sample_rows)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,30 +76,26 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES, sample
             words, word_nos = _distinct_words(batch)
             ids = _known_ids(words, common, ranks)
             words = structs_of(bytes=_byte_pairs(pc.if_else(ids.is_null(), words, "")), ids=ids)
-            rows = structs_of(doc_id=batch["doc_id"], word_nos=word_nos)
-            yield pa.record_batch({"words": lists_of(words, [len(words)]), "docs": lists_of(rows, [len(rows)])})
+            yield pa.record_batch(_as_one_row(words=words, docs=structs_of(doc_id=batch["doc_id"], word_nos=word_nos)))
 
     def assembled(doc: Column) -> Column:
         ids = F.flatten(F.transform(doc["word_nos"], lambda word_no: F.col("word_ids")[word_no]))
         return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-    word_ids = F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
-    return (
-        texts.mapInArrow(pack, _BLOCKS)
-        .select("docs", word_ids.alias("word_ids"))
-        .select(F.inline(F.transform("docs", assembled)))
-    )
+    return fold(texts.mapInArrow(pack, _BLOCKS)).select(F.inline(F.transform("docs", assembled)))
 
 
-def decode(ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for. Null gives null, and an id outside the vocabulary adds nothing."""
-    tokens = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
-    pieces = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>").cast("array<string>")
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Set the column ``decoded`` to the bytes that ``ids`` stand for. Null gives null; an unknown id adds nothing."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    table = _constants(encoded.sparkSession, pieces=pa.array(map(tokens.get, range(max(tokens) + 1))))
     # Casts between binary and string keep the bytes, and array_join concatenates in linear time.
-    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
+    table = table.select(F.col("constants.pieces").cast("array<string>"))
+    pieces = F.transform("ids", lambda token: F.get("decoded", token))
+    return encoded.withColumn("decoded", table.scalar()).withColumn("decoded", F.array_join(pieces, "").cast("binary"))
 
 
-def _common_words(texts: DataFrame, fold: Callable[[Column], Column], sample_rows: int) -> pa.Table:
+def _common_words(texts: DataFrame, fold: Callable[[DataFrame], DataFrame], sample_rows: int) -> pa.Table:
     """Each ``word`` that is widespread in a sample, with its ``ids``; none if the sample would be most of the rows."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +103,10 @@ def _common_words(texts: DataFrame, fold: Callable[[Column], Column], sample_row
             yield pa.record_batch({"word": _distinct_words(batch)[0]})
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.append_column("bytes", _byte_pairs(batch["word"])) for batch in batches)
+        for batch in batches:
+            unknown = pa.nulls(len(batch), pa.list_(pa.int32()))
+            words = structs_of(bytes=_byte_pairs(batch["word"]), ids=unknown)
+            yield pa.record_batch(_as_one_row(words=words, spellings=batch["word"]))
 
     share = sample_rows / max(texts.count(), 1)
     if share > 0.5:
@@ -127,65 +122,84 @@ def _common_words(texts: DataFrame, fold: Callable[[Column], Column], sample_row
         .limit(_COMMON_WORDS)
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .select("word")
-        .mapInArrow(spell, "word string, bytes array<int>")
-        .select("word", fold(F.col("bytes")).alias("ids"))
+        .mapInArrow(spell, f"words array<{_WORD}>, spellings array<string>")
+        .transform(fold)
+        .select(F.inline(F.arrays_zip("spellings", "word_ids")).alias("word", "ids"))
         .toArrow()
     )
 
 
-def _merge_fold(ranks: Ranks) -> Callable[[Column], Column]:
-    """From a word's bytes to its ids: merge the leftmost pair of the best rank for as long as there is one.
+def _merge_fold(spark: SparkSession, ranks: Ranks) -> Callable[[DataFrame], DataFrame]:
+    """The step that replaces an array of ``words`` by their ``word_ids``.
 
     Spark interprets a lambda node by node, so each value is computed once and tables hold finished cells.
     """
-    merges = _merges(ranks)
-    guard_id = max(ranks.values()) + 1
-    by_left, by_right = (_rank_map(merges, guard_id, side) for side in (0, 1))
-
-    def merged_at(cells: Column, at: Column, token: Column) -> Column:
-        """Replace the cell at the one-based position and the next by the token, and rank its pairs on both sides."""
-        left, right = cells[at - 2].bitwiseAND(_NO_ID), cells[at + 1].bitwiseAND(_NO_ID)
-        before = F.coalesce(by_right[left.bitwiseXOR(token)][token], cells[at - 2].bitwiseOR(_NO_MERGE))
-        joined = F.coalesce(by_left[right.bitwiseXOR(token)][token], token.bitwiseOR(_NO_MERGE))
-        return F.concat(F.slice(cells, 1, at - 2), F.array(before, joined), F.slice(cells, at + 2, FOLDED_WORD_BYTES))
-
-    def merge_best(cells: Column, _: Column) -> Column:
-        def merge(best: Column) -> Column:
-            place, rank = F.array_position(cells, best).cast("int"), F.shiftright(best, _ID_BITS)
-            merged = _let(place, lambda at: _let(rank, lambda token: merged_at(cells, at, token)))
-            return F.when(best < _NO_MERGE, merged).otherwise(cells)
-
-        return _let(F.array_min(cells), merge)
-
-    def ids(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda cell: cell.bitwiseAND(_NO_ID).cast("int"))
-
+    merges, guard_id = _merges(ranks), max(ranks.values()) + 1
     byte_ids = [ranks[bytes([value])] for value in range(256)]
     pairs = ((left, right) for left in byte_ids for right in [*byte_ids, guard_id])
-    first_cells = _literal([merges.get(pair, _NO_ID) << _ID_BITS | pair[0] for pair in pairs], "array<bigint>")
-    # A token that merges with nothing stands at both ends, so that every pair has neighbours.
+    constants = _constants(
+        spark,
+        first_cells=pa.array(merges.get(pair, _NO_ID) << _ID_BITS | pair[0] for pair in pairs),
+        rank_map=_rank_map(merges, guard_id),
+    )
+    # A token that merges with nothing stands at both ends of a word, so that every pair has neighbours.
     guard = F.array(F.lit(_NO_MERGE | guard_id))
 
-    def fold(word: Column) -> Column:
+    def folded(word: Column, first_cells: Column, rank_map: Column) -> Column:
         cells = F.concat(guard, F.transform(word, lambda pair: first_cells[pair]), guard)
-        return F.aggregate(word, cells, merge_best, ids)
+        return F.aggregate(word, cells, lambda cells, _: _merge_best(cells, rank_map), _ids_of_cells)
+
+    def each(*tables: Column) -> Column:
+        return F.transform("words", lambda word: F.coalesce(word["ids"], folded(word["bytes"], *tables)))
+
+    def unpacked(both: Column) -> Column:
+        return _let(both["first_cells"], lambda cells: _let(both["rank_map"], lambda ranked: each(cells, ranked)))
+
+    def fold(blocks: DataFrame) -> DataFrame:
+        with_tables = blocks.withColumn("constants", constants.scalar())
+        return with_tables.withColumn("word_ids", _let(F.col("constants"), unpacked)).drop("words", "constants")
 
     return fold
 
 
+def _merge_best(cells: Column, rank_map: Column) -> Column:
+    """Merge the leftmost pair of the best rank, if there is one, and rank the new token's pairs on both sides."""
+
+    def merged_at(at: Column, token: Column) -> Column:
+        left, right = cells[at - 2].bitwiseAND(_NO_ID), cells[at + 1].bitwiseAND(_NO_ID)
+        before = F.coalesce(rank_map[left.bitwiseXOR(token)][F.bitwise_not(token)], cells[at - 2].bitwiseOR(_NO_MERGE))
+        joined = F.coalesce(rank_map[right.bitwiseXOR(token)][token], token.bitwiseOR(_NO_MERGE))
+        return F.concat(F.slice(cells, 1, at - 2), F.array(before, joined), F.slice(cells, at + 2, FOLDED_WORD_BYTES))
+
+    def merge(best: Column) -> Column:
+        place, rank = F.array_position(cells, best).cast("int"), F.shiftright(best, _ID_BITS)
+        merged = _let(place, lambda at: _let(rank, lambda token: merged_at(at, token)))
+        return F.when(best < _NO_MERGE, merged).otherwise(cells)
+
+    return _let(F.array_min(cells), merge)
+
+
+def _ids_of_cells(cells: Column) -> Column:
+    return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda cell: cell.bitwiseAND(_NO_ID).cast("int"))
+
+
 def _merges(ranks: Ranks) -> dict[tuple[int, int], int]:
     """The pair of ids that each token is made of: those that its own bytes have become just before it."""
     halves = ((_merge_with_heap(token, ranks, min_tokens=2), rank) for token, rank in ranks.items() if len(token) > 1)
     return {(pair[0], pair[1]): rank for pair, rank in halves if len(pair) == 2}
 
 
-def _rank_map(merges: Mapping[tuple[int, int], int], largest_id: int, side: int) -> Column:
-    """The cell of each pair, under ``[left ^ right][its id on one side]``: Spark searches a map linearly."""
-    buckets: dict[int, dict[int, int]] = defaultdict(dict)
-    for pair, rank in merges.items():
-        buckets[pair[0] ^ pair[1]][pair[side]] = rank << _ID_BITS | pair[0]
-    table = _literal(list(map(buckets.get, range(1 << largest_id.bit_length()))), "array<map<string, bigint>>")
-    return table.cast("array<map<bigint, bigint>>")
+def _rank_map(merges: Mapping[tuple[int, int], int], largest_id: int) -> pa.Array:
+    """The cell of each pair, under ``[left ^ right][left]`` and ``[left ^ right][~right]``.
+
+    Spark searches a map linearly, so it is cut into many tiny ones.
+    """
+    left, right = np.array(list(merges), dtype=np.int64).reshape(-1, 2).T
+    cells = np.tile(np.fromiter(merges.values(), np.int64) << _ID_BITS | left, 2)
+    buckets, keys = np.tile(left ^ right, 2), np.concatenate([left, ~right])
+    order = np.lexsort([cells, buckets])
+    offsets = offsets_of(np.bincount(buckets, minlength=1 << largest_id.bit_length()))
+    return pa.MapArray.from_arrays(offsets, keys[order], cells[order])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -193,9 +207,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant as one expression, which the optimizer folds into a single literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def _constants(spark: SparkSession, **tables: pa.Array) -> DataFrame:
+    """One row with a struct of ``constants``. As a scalar subquery, Spark makes it a literal when the query starts.
+
+    Written as a literal from the outset, a table would be spelled out in every description of the plan, at a
+    cost of hundreds of megabytes.
+    """
+    return spark.createDataFrame(pa.table({"constants": structs_of(**_as_one_row(**tables))}))
+
+
+def _as_one_row(**columns: pa.Array) -> dict[str, pa.Array]:
+    return {name: lists_of(values, [len(values)]) for name, values in columns.items()}
 
 
 def _distinct_words(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:

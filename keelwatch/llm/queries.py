@@ -165,11 +165,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again."""
     ranks = read_ranks(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
-    return encode(_documents(spark, data_dir), ranks).select(
+    return decode(encode(_documents(spark, data_dir), ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

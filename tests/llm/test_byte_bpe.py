@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from keelwatch.llm.byte_bpe import FOLDED_WORD_BYTES, SPLIT_PATTERN, decode, encode, read_ranks
 from keelwatch.llm.corpus import tokenizer_path
@@ -36,16 +36,18 @@ def test_odd_rows_and_random_texts_make_the_round_trip(spark, rank_file, sample_
     encoded = encode(documents(spark, rows), ranks, block_bytes=50_000, sample_rows=sample_rows)
     expected_ids = library_encoder(ranks)
     expected = [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
-    assert_rows(encoded.withColumn("decoded", decode("ids", ranks)), expected)
-    assert "hashpartitioning" not in plan_of(encoded)
+    assert_rows(decode(encoded, ranks), expected)
+    plan = plan_of(decode(encoded, ranks))
+    assert "hashpartitioning" not in plan and len(plan) < 50_000
+    assert not re.search(r"subquery#\d+, \[id=#\d+\] AS", plan), "a table is copied into every row"
 
 
 def test_an_empty_table_and_ids_that_mean_nothing(spark):
     ranks = {bytes([value]): value for value in range(256)}
     assert encode(documents(spark, []), ranks).isEmpty()
     assert_rows(encode(documents(spark, [(1, None)]), ranks), [(1, [])])
-    decoded = decode(F.lit([97, -1, 999, None, 255]), ranks), decode(F.lit(None).cast("array<int>"), ranks)
-    assert_rows(spark.range(1).select(decoded[0].alias("some"), decoded[1].alias("none")), [(b"a\xff", None)])
+    ids = spark.sql("SELECT explode(array(array(97, -1, 999, NULL, 255), NULL)) AS ids, 'old' AS decoded")
+    assert_rows(decode(ids, ranks).select("decoded"), [(b"a\xff",), (None,)])
 
 
 def test_a_rank_file_without_all_bytes_is_refused(tmp_path):
