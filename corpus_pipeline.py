@@ -51,11 +51,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row ``doc_id``, ``n_tokens``, the ``ids`` and the digest of what they decode to; null is empty."""
     ranks = read_ranks(tokenizer_path(BYTE_BPE_FILE))
-    return encode(docs, ranks).select(
+    return decode(encode(docs, ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
-        F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
