@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from keelwatch.llm.arrays import combine, group_minima, ranges, runs, text_slices, whole_groups, window_hashes
 from keelwatch.llm.corpus import SPANS_TYPE, covered, merged_spans, row_key, whole_text
 from keelwatch.llm.text import Bytes, Words
-from keelwatch.sources.scratch import materialize, stored_result
+from keelwatch.sources.scratch import materialize, scratch_scope, stored_result
 
 BUCKET_SEGMENTS = 2048
 
@@ -35,6 +35,9 @@ _SLICE_BYTES = 1 << 18
 _SAMPLED_PER_BUCKET = 32
 _MAX_CROWDED_ANCHORS = 2_000_000
 
+# Where tasks are large, a bucket may grow by this factor, but only up to this part of an average task's segments.
+_BUCKET_GROWTH, _BUCKET_TASK_SHARE = 8, 1 / 16
+
 _ROW = ["doc_id", "row_hash"]
 _SEGMENTS = "bucket bigint, parts int, doc_id bigint, row_hash bigint, start int, text binary"
 # A finding with a text is a segment whose windows came first in one part of a crowded anchor; one without is repeated.
@@ -99,7 +102,8 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, bucket_segments: int = BUC
 
 @stored_result
 def _repeated_spans(texts: DataFrame, matcher: Matcher, bucket_segments: int) -> DataFrame:
-    crowds = _crowded_anchors(texts, matcher, bucket_segments)
+    with scratch_scope():
+        crowds = _crowded_anchors(texts, matcher, bucket_segments)
     levels = [_compare(_shared_segments(texts, matcher, crowds), matcher)]
     while crowds.parts.max(initial=1) > bucket_segments ** (len(levels) - 1):
         undecided = levels[-1].where(F.col("text").isNotNull())
@@ -143,21 +147,22 @@ def _anchor_rows(texts: DataFrame, matcher: Matcher, skipped: _Crowds) -> DataFr
 
 
 def _crowded_anchors(texts: DataFrame, matcher: Matcher, bucket_segments: int) -> _Crowds:
-    """Estimate which anchors need several buckets.
+    """Estimate which anchors would unbalance a task, and so need several buckets.
 
     The sample only decides where segments meet, never which ones do. The limit bounds what is sent to every
     task; an anchor beyond it is compared in one bucket, and has under a two-millionth of all segments.
     """
     share = min(_SAMPLED_PER_BUCKET / bucket_segments, 1.0)
-    crowded = (
-        _anchor_rows(texts.sample(share, seed=0), matcher, _Crowds(np.empty(0), np.empty(0)))
-        .groupBy("anchor")
-        .agg(F.ceil(F.count("*") / (share * bucket_segments)).cast("int").alias("parts"))
-        .where("parts > 1")
-    )
-    crowded = materialize(crowded)
-    if crowded.count() > _MAX_CROWDED_ANCHORS:
-        crowded = materialize(crowded.orderBy(F.desc("parts")).limit(_MAX_CROWDED_ANCHORS))
+    sampled = _anchor_rows(texts.sample(share, seed=0), matcher, _Crowds(np.empty(0), np.empty(0)))
+    size = F.col("size")
+    sizes = materialize(sampled.groupBy("anchor").agg((F.count("*") / share).alias("size")))
+    total, n_large = sizes.agg(F.sum(size), F.count_if(size > bucket_segments)).first()
+
+    per_task = (total or 0) / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max(per_task * _BUCKET_TASK_SHARE, bucket_segments), bucket_segments * _BUCKET_GROWTH)
+    crowded = sizes.where(size > limit).select("anchor", F.ceil(size / limit).cast("int").alias("parts"))
+    if n_large > _MAX_CROWDED_ANCHORS:
+        crowded = crowded.orderBy(F.desc("parts")).limit(_MAX_CROWDED_ANCHORS)
     table = crowded.toArrow().sort_by("anchor")
     return _Crowds(table["anchor"].to_numpy(), table["parts"].to_numpy())
 
@@ -265,7 +270,8 @@ def _compare_windows(segments: pa.RecordBatch, matcher: Matcher) -> Iterator[pa.
     yield _findings(segments.take(segment[is_open]), skipped[is_open], sizes[is_open], texts)
 
 
-def _findings(segments: pa.RecordBatch, skipped: np.ndarray | int, sizes: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-    start = (segments["start"].to_numpy() + skipped).astype(np.int32)
-    row = {name: segments[name] for name in ("parts", *_ROW)}
-    return pa.record_batch(row | {"start": start, "stop": start + sizes.astype(np.int32), "text": texts.cast(pa.binary())})
+def _findings(rows: pa.RecordBatch, skipped: np.ndarray | int, sizes: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+    """A finding for ``sizes`` units of each segment, after its first ``skipped``."""
+    start = (rows["start"].to_numpy() + skipped).astype(np.int32)
+    span = {"start": start, "stop": start + sizes.astype(np.int32), "text": texts.cast(pa.binary())}
+    return pa.record_batch({name: rows[name] for name in ("parts", *_ROW)} | span)
