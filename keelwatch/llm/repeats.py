@@ -23,7 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import combine, group_minima, ranges, runs, text_slices, whole_groups, window_hashes
+from keelwatch.llm.arrays import (
+    combine,
+    group_minima,
+    owners_of,
+    ranges,
+    runs,
+    text_slices,
+    whole_groups,
+    window_hashes,
+)
 from keelwatch.llm.corpus import SPANS_TYPE, covered, merged_spans, row_key, whole_text
 from keelwatch.llm.text import Bytes, Words
 from keelwatch.sources.scratch import materialize, scratch_scope, stored_result
@@ -239,39 +248,57 @@ def _dealt(
 
 
 def _compare(segments: DataFrame, matcher: Matcher) -> DataFrame:
-    """The findings of every bucket. Of segments with the same text, only the earliest is searched window by window."""
+    """The findings of every bucket. Each distinct text is searched once, for the earliest document that has it."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(text_slices(batches, 4 * _SLICE_BYTES), "bucket"):
-            variants = batch["text"].dictionary_encode()
-            variant, doc_ids = variants.indices.to_numpy(), batch["doc_id"].to_numpy()
-            is_copy = group_minima(variant, doc_ids) < doc_ids
-            sizes = matcher.units(variants.dictionary).sizes[variant[is_copy]]
-            yield _findings(batch.filter(is_copy), 0, sizes, pa.nulls(len(sizes)))
-            yield from _compare_windows(batch.filter(~is_copy), matcher)
+            encoded = batch["text"].dictionary_encode()
+            units, variant = matcher.units(encoded.dictionary), encoded.indices.to_numpy()
+            earliest = group_minima(variant, batch["doc_id"].to_numpy())
+            is_copy = earliest < batch["doc_id"].to_numpy()
+            yield _findings(batch.filter(is_copy), 0, units.sizes[variant[is_copy]])
 
-    return materialize(segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, _FINDINGS))
+            _, example = np.unique(variant, return_index=True)
+            stretches = _judged_stretches(units, batch["bucket"].to_numpy()[example], earliest[example], matcher)
+            yield from _findings_of_stretches(batch.filter(~is_copy), variant[~is_copy], units, *stretches)
 
+    return materialize(segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, _FINDINGS))
 
-def _compare_windows(segments: pa.RecordBatch, matcher: Matcher) -> Iterator[pa.RecordBatch]:
-    units = matcher.units(segments["text"])
-    segment, first = units.windows(matcher.window)
-    doc_ids = segments["doc_id"].to_numpy()[segment]
-    classes = matcher.classes(units, first, segments["bucket"].to_numpy()[segment], matcher.window)
-    is_repeat = group_minima(classes, doc_ids) < doc_ids
 
-    opening, counts = runs(segment, is_repeat)
-    segment, first, is_repeat = segment[opening], first[opening], is_repeat[opening]
-    skipped, sizes = first - units.offsets[segment], counts + matcher.window - 1
-    yield _findings(segments.take(segment[is_repeat]), skipped[is_repeat], sizes[is_repeat], pa.nulls(is_repeat.sum()))
+def _judged_stretches(
+    units: Bytes | Words, buckets: np.ndarray, doc_ids: np.ndarray, matcher: Matcher
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first unit and size of each run of windows that all are repeats or all are not, and which it is."""
+    text, first = units.windows(matcher.window)
+    _, bucket_sizes = runs(buckets)
+    rivalled = np.repeat(bucket_sizes > 1, bucket_sizes)[text]
+    classes, holders = matcher.classes(units, first[rivalled], buckets[text[rivalled]], matcher.window), doc_ids[text]
+    is_repeat = np.zeros(len(text), dtype=bool)
+    is_repeat[rivalled] = group_minima(classes, holders[rivalled]) < holders[rivalled]
+    opening, counts = runs(text, is_repeat)
+    return text[opening], first[opening], counts + matcher.window - 1, is_repeat[opening]
+
+
+def _findings_of_stretches(
+    segments: pa.RecordBatch, variant: np.ndarray, units: Bytes | Words, text: np.ndarray, *stretches: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Give each segment the :func:`_judged_stretches` of its text."""
+    counts = np.bincount(text)[variant]
+    segment, own = owners_of(counts), ranges(np.searchsorted(text, variant), counts)
+    first, sizes, is_repeat = (column[own] for column in stretches)
+    skipped = first - units.offsets[text[own]]
+    yield _findings(segments.take(segment[is_repeat]), skipped[is_repeat], sizes[is_repeat])
 
     is_open = ~is_repeat & (segments["parts"].to_numpy()[segment] > 1)
     texts = units.excerpts(first[is_open], (first + sizes)[is_open])
     yield _findings(segments.take(segment[is_open]), skipped[is_open], sizes[is_open], texts)
 
 
-def _findings(rows: pa.RecordBatch, skipped: np.ndarray | int, sizes: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+def _findings(
+    segments: pa.RecordBatch, skipped: np.ndarray | int, sizes: np.ndarray, texts: pa.Array | None = None
+) -> pa.RecordBatch:
     """A finding for ``sizes`` units of each segment, after its first ``skipped``."""
-    start = (rows["start"].to_numpy() + skipped).astype(np.int32)
+    start = (segments["start"].to_numpy() + skipped).astype(np.int32)
+    texts = pa.nulls(len(segments)) if texts is None else texts
     span = {"start": start, "stop": start + sizes.astype(np.int32), "text": texts.cast(pa.binary())}
-    return pa.record_batch({name: rows[name] for name in ("parts", *_ROW)} | span)
+    return pa.record_batch({name: segments[name] for name in ("parts", *_ROW)} | span)
