@@ -35,6 +35,7 @@ from keelwatch.llm.arrays import (
 )
 from keelwatch.llm.corpus import SPANS_TYPE, covered, merged_spans, row_key, whole_text
 from keelwatch.llm.text import Bytes, Words
+from keelwatch.session import with_settings
 from keelwatch.sources.scratch import materialize, scratch_scope, stored_result
 
 BUCKET_SEGMENTS = 2048
@@ -113,7 +114,10 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, bucket_segments: int = BUC
 def _repeated_spans(texts: DataFrame, matcher: Matcher, bucket_segments: int) -> DataFrame:
     with scratch_scope():
         crowds = _crowded_anchors(texts, matcher, bucket_segments)
-    levels = [_compare(_shared_segments(texts, matcher, crowds), matcher)]
+    # The segments overlap and are the largest table of the job, so they are worth the stronger codec.
+    with with_settings(texts.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        segments = _shared_segments(texts, matcher, crowds)
+    levels = [_compare(segments, matcher)]
     while crowds.parts.max(initial=1) > bucket_segments ** (len(levels) - 1):
         undecided = levels[-1].where(F.col("text").isNotNull())
         levels.append(_compare(_single_windows(undecided, matcher, bucket_segments), matcher))
