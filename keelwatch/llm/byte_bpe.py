@@ -21,7 +21,7 @@ from keelwatch.llm.text import Bytes, binary_array
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 FOLDED_WORD_BYTES = 512
 SAMPLE_ROWS = 20_000
 
@@ -76,6 +76,8 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES, sample
             words, word_nos = _distinct_words(batch)
             ids = _known_ids(words, common, ranks)
             words = structs_of(bytes=_byte_pairs(pc.if_else(ids.is_null(), words, "")), ids=ids)
+            # The JVM needs the most memory while it folds this block, so what Arrow no longer uses is given back.
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch(_as_one_row(words=words, docs=structs_of(doc_id=batch["doc_id"], word_nos=word_nos)))
 
     def assembled(doc: Column) -> Column:
