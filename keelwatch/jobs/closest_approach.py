@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import html
 import logging
 from collections import Counter
 from importlib import resources
+from string import Template
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -64,10 +66,15 @@ def write_map(event: DataFrame, layers: DataFrame, output_dir: str) -> None:
         return
     collection = '{"type":"FeatureCollection","features":[\n' + ",\n".join(features) + "\n]}\n"
     files.write_text(event.sparkSession, f"{output_dir}/collision_map.geojson", collection)
-    # Vessels choose their own names, so none may close the script element that holds them.
-    template = resources.files(__package__).joinpath("collision_map.html").read_text("utf-8")
-    page = template.replace("MAP_LAYERS", collection.replace("<", r"\u003c"))
-    files.write_text(event.sparkSession, f"{output_dir}/collision_map.html", page)
+    files.write_text(event.sparkSession, f"{output_dir}/collision_map.html", _map_page(event, collection))
+
+
+def _map_page(event: DataFrame, collection: str) -> str:
+    """Fill the page in one pass. Vessels choose their own names, so none may be read as markup or as a placeholder."""
+    parts = {"layers": collection.replace("<", r"\u003c"), "marker": "", "legend": ""}
+    for element, _, line in sorted(report.map_texts(event.limit(1)).collect()):
+        parts[element] += f"<p>{html.escape(line)}</p>"
+    return Template(resources.files(__package__).joinpath("collision_map.html").read_text("utf-8")).substitute(parts)
 
 
 def run(pings: DataFrame, output_dir: str, search: Search = DEFAULT_SEARCH, full_tracks: bool = False) -> DataFrame:

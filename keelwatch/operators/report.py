@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import TRACK_WINDOW_S
-from keelwatch.functions import geojson
+from keelwatch.functions import ColumnLike, column, geojson
 from keelwatch.functions.clock import time_text, whole_second
 from keelwatch.functions.geo import METRES_PER_NM, midpoint
 from keelwatch.functions.names import or_else
@@ -15,6 +15,7 @@ from keelwatch.operators.tracks import windows_around
 EVENT_COLUMNS = ("mmsi_a", "mmsi_b", "event_ts", "lat_a", "lon_a", "lat_b", "lon_b", "name_a", "name_b", "distance_nm")
 
 _LABEL_WIDTH = 14
+_EVENT_LABEL = "Closest approach"
 
 
 def as_events(pairs: DataFrame, *leading: str) -> DataFrame:
@@ -22,6 +23,15 @@ def as_events(pairs: DataFrame, *leading: str) -> DataFrame:
     return pairs.withColumnsRenamed({"ship_name_a": "name_a", "ship_name_b": "name_b"}).select(*leading, *EVENT_COLUMNS)
 
 
+def _fixed(number: ColumnLike, decimals: int) -> Column:
+    """The nearest text with that many decimals. Java's ``%f`` rounds twice, first to the double's shortest digits."""
+    return F.call_function("format_number", column(number), F.lit(f"{0:.{decimals}f}"))
+
+
+def _distance_text() -> Column:
+    return F.format_string("%s nm (%s m)", _fixed("distance_nm", 4), _fixed(F.col("distance_nm") * METRES_PER_NM, 0))
+
+
 def summary_lines(event: DataFrame) -> DataFrame:
     """The eight numbered lines that say who, when, where and how close."""
     values = {
@@ -30,14 +40,35 @@ def summary_lines(event: DataFrame) -> DataFrame:
         "Vessel B MMSI": F.col("mmsi_b").cast("string"),
         "Vessel B Name": or_else("name_b"),
         "Timestamp": time_text("event_ts"),
-        "Latitude": F.format_string("%.6f", "lat_a"),
-        "Longitude": F.format_string("%.6f", "lon_a"),
-        "Distance": F.format_string("%.4f nm (%.0f m)", "distance_nm", F.col("distance_nm") * METRES_PER_NM),
+        "Latitude": _fixed("lat_a", 6),
+        "Longitude": _fixed("lon_a", 6),
+        "Distance": _distance_text(),
     }
     lines = F.array(*(F.concat(F.lit(f"{label:<{_LABEL_WIDTH}}: "), value) for label, value in values.items()))
     return event.select(F.posexplode(lines)).select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
 
 
+def map_texts(event: DataFrame) -> DataFrame:
+    """The numbered lines of each ``element`` of the map page, ``marker`` and ``legend``, as plain text."""
+    title, time = F.lit(_EVENT_LABEL), F.concat(F.lit("Time: "), time_text("event_ts"))
+    elements = {
+        "marker": [title, F.format_string("Distance: %s nm", _fixed("distance_nm", 4)), time],
+        "legend": [
+            *(F.format_string("MMSI %d — %s", f"mmsi_{side}", or_else(f"name_{side}")) for side in "ab"),
+            title,
+            time,
+            F.format_string("Distance: %s", _distance_text()),
+            F.format_string("Lat: %s Lon: %s", _fixed("lat_a", 5), _fixed("lon_a", 5)),
+        ],
+    }
+    rows = (
+        F.struct(F.lit(element).alias("element"), F.lit(number).alias("line_no"), line.alias("line"))
+        for element, lines in elements.items()
+        for number, line in enumerate(lines, start=1)
+    )
+    return event.select(F.inline(F.array(*rows)))
+
+
 def event_windows(event: DataFrame, reach_s: float = TRACK_WINDOW_S) -> DataFrame:
     """The event's two vessels, each with the time around the event, cut to whole seconds."""
     windows = windows_around(event.limit(1), "event_ts", reach_s)
@@ -84,7 +115,7 @@ def map_layers(event: DataFrame, tracks: DataFrame) -> DataFrame:
         of_vessel("end", F.format_string("%s — end", "name"), F.slice("points", -1, 1)),
     )
     event_layers = F.array(
-        of_event("event", "Closest approach", F.col("lat_a"), F.col("lon_a")),
+        of_event("event", _EVENT_LABEL, F.col("lat_a"), F.col("lon_a")),
         of_event("centre", None, *midpoint("lat_a", "lon_a", "lat_b", "lon_b")),
     )
     lines = tracks.groupBy("side", "mmsi").agg(in_order.alias("points")).join(F.broadcast(names), "side")

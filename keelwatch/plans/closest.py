@@ -38,6 +38,7 @@ IN_ADJACENT_CELLS_SQL = "abs(a.cell_lat - b.cell_lat) <= 1 AND abs(a.cell_lon -
 CLOSENESS_SQL = "distance_nm, event_ts, mmsi_a, mmsi_b"
 AROUND_EVENT_SQL = """ts BETWEEN date_trunc('second', event_ts) - INTERVAL 10 MINUTE
     AND date_trunc('second', event_ts) + INTERVAL 10 MINUTE"""
+_EVENT_TIME_SQL = "replace(strftime(event_ts, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
 FROM_AREA_CENTRE_SQL = distance_sql("centre_lat", "centre_lon", "lat", "lon")
 USABLE_AREAS_SQL = """
 SELECT * FROM watch_areas WHERE abs(centre_lat) <= 90 AND abs(centre_lon) <= 180 AND NOT isnan(radius_nm)
@@ -77,7 +78,7 @@ SELECT unnest(range(1, 9))::INT AS line_no, unnest([
     'Vessel A Name : ' || coalesce(nullif(name_a, ''), 'Unknown'),
     'Vessel B MMSI : ' || mmsi_b,
     'Vessel B Name : ' || coalesce(nullif(name_b, ''), 'Unknown'),
-    'Timestamp     : ' || replace(strftime(event_ts, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''),
+    'Timestamp     : ' || {_EVENT_TIME_SQL},
     printf('Latitude      : %.6f', lat_a),
     printf('Longitude     : %.6f', lon_a),
     printf('Distance      : %.4f nm (%.0f m)', distance_nm, distance_nm * 1852)]) AS line
@@ -114,9 +115,13 @@ def closest_approach_map_layers(
     spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, output_dir: str | None = None
 ) -> DataFrame:
     """The layers of the event map, which are also written as GeoJSON and as a web page."""
-    event, searched = job.find(valid_pings(spark, data_dir), search)
-    layers = materialize(report.map_layers(event, report.event_tracks(event, searched)))
-    job.write_map(event, layers, output_dir or fresh_path(spark, "closest-approach"))
+    return _draw_map(job.find(valid_pings(spark, data_dir), search), output_dir)
+
+
+def _draw_map(finding: job.Finding, output_dir: str | None) -> DataFrame:
+    """Write the map of a finding and return its layers."""
+    layers = materialize(report.map_layers(finding.event, report.event_tracks(*finding)))
+    job.write_map(finding.event, layers, output_dir or fresh_path(layers.sparkSession, "closest-approach"))
     return layers
 
 
@@ -135,6 +140,33 @@ UNION ALL SELECT 'centre', NULL, NULL, [struct_pack(lat := (lat_a + lat_b) / 2,
 """
 
 
+def closest_approach_map_page(
+    spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, output_dir: str | None = None
+) -> DataFrame:
+    """Write the event map as ``collision_map.html``, and return the lines of its event marker and its legend."""
+    finding = job.find(valid_pings(spark, data_dir), search)
+    _draw_map(finding, output_dir)
+    return report.map_texts(finding.event)
+
+
+CLOSEST_APPROACH_MAP_PAGE_SQL = f"""
+WITH event AS MATERIALIZED (
+    SELECT *, 'Time: ' || {_EVENT_TIME_SQL} AS time_line FROM ({CLOSEST_APPROACH_SQL})
+)
+SELECT 'marker' AS element, unnest(range(1, 4))::INT AS line_no,
+    unnest(['Closest approach', printf('Distance: %.4f nm', distance_nm), time_line]) AS line
+FROM event
+UNION ALL SELECT 'legend', unnest(range(1, 7))::INT, unnest([
+    'MMSI ' || mmsi_a || ' — ' || coalesce(nullif(name_a, ''), 'Unknown'),
+    'MMSI ' || mmsi_b || ' — ' || coalesce(nullif(name_b, ''), 'Unknown'),
+    'Closest approach',
+    time_line,
+    printf('Distance: %.4f nm (%.0f m)', distance_nm, distance_nm * 1852),
+    printf('Lat: %.5f Lon: %.5f', lat_a, lon_a)])
+FROM event
+"""
+
+
 def top_closest_pairs(
     spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH, count: int = 100
 ) -> DataFrame:
