@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.config import TRACK_WINDOW_S
+from keelwatch.config import COLLISION_NM, DEFAULT_SEARCH, TRACK_WINDOW_S, Search
 from keelwatch.functions.clock import HOUR_S, seconds_between
 from keelwatch.functions.geo import haversine_nm, on_globe
 from keelwatch.functions.names import has_keyword
 from keelwatch.functions.parsing import whole_number
 from keelwatch.operators.cleaning import first_per_instant
 from keelwatch.operators.joins import lookup_join, summary_side
-from keelwatch.operators.proximity import join_nearby_in_time
-from keelwatch.operators.tracks import fixes_in_windows, join_windows, windows_around
+from keelwatch.operators.proximity import join_nearby, join_nearby_in_time
+from keelwatch.operators.search import STAGES, stages_passed
+from keelwatch.operators.tracks import fixes_in_windows, in_hours_of, join_windows, windows_around
 from keelwatch.sources.scratch import materialize
 
 
@@ -119,3 +120,60 @@ def unreported(aftermath: DataFrame, incidents: DataFrame, within_s: float = HOU
     reported = join_windows(named, stricken.selectExpr("mmsi", "closest_ts AS ts").distinct())
     moments = reported.selectExpr("mmsi", "ts AS closest_ts")
     return stricken.join(moments, moments.columns, "anti").select(*aftermath.columns)
+
+
+def audit_search(
+    incidents: DataFrame,
+    pings: DataFrame,
+    search: Search = DEFAULT_SEARCH,
+    within_nm: float = COLLISION_NM,
+    reach_s: float = TRACK_WINDOW_S,
+) -> DataFrame:
+    """For every incident, whether the search sees its two vessels in contact, and if not, what hides them.
+
+    A contact is an instant around the reported time at which both have pings at most ``within_nm`` apart. They are
+    counted among valid pings and among search pings. The ``outcome`` is the first that applies: ``unusable`` without
+    a time and two different vessels, ``unheard`` if one of them has no valid ping around that time, ``no_contact``,
+    the name of the first stage of the search that leaves no contact, or ``found``.
+    """
+    usable = F.isnotnull("reported_ts") & F.isnotnull("mmsi_a") & F.isnotnull("mmsi_b")
+    tracks = _graded_tracks(incidents.where(usable), pings, search, reach_s)
+    heard = tracks.groupBy("incident_id").agg((F.min("side") < F.max("side")).alias("both_heard"))
+    sides = (tracks.where(F.col("side") == side).drop("side") for side in "AB")
+    # A pair of pings lasts until either is dropped, and a contact as long as its most lasting pair.
+    contacts = (
+        join_nearby(*sides, within_nm, on=["incident_id", "ts"])
+        .groupBy("incident_id", "ts")
+        .agg(F.max(F.least("passed_a", "passed_b")).alias("passed"))
+        .groupBy("incident_id")
+        .agg(
+            F.count("*").alias("valid_contacts"),
+            F.count_if(F.col("passed") == len(STAGES)).alias("search_contacts"),
+            F.max("passed").alias("passed"),
+        )
+    )
+    outcome = (
+        F.when(~usable, "unusable")
+        .when(~F.col("both_heard"), "unheard")
+        .when(F.col("valid_contacts") == 0, "no_contact")
+        .otherwise(F.get(F.lit([*STAGES, "found"]), F.col("passed")))
+    )
+    return (
+        incidents.join(heard, "incident_id", "left")
+        .join(contacts, "incident_id", "left")
+        .fillna({"both_heard": False, "valid_contacts": 0, "search_contacts": 0})
+        .select("incident_id", "verdict", "valid_contacts", "search_contacts", outcome.alias("outcome"))
+    )
+
+
+def _graded_tracks(incidents: DataFrame, pings: DataFrame, search: Search, reach_s: float) -> DataFrame:
+    """The positions of each incident's two sides around the reported time, with the stages that they ``passed``.
+
+    A jump is measured from a ping that may be any time earlier, so the named vessels are graded over their whole
+    history. Other vessels have no bearing on them, and are left out first.
+    """
+    windows = windows_around(incidents, "reported_ts", reach_s)
+    windows = windows.select("incident_id", "side", "mmsi", "from_ts", "to_ts")
+    named = pings.join(summary_side(windows.select("mmsi").distinct()), "mmsi", "semi")
+    graded = materialize(in_hours_of(windows, stages_passed(named, search)))
+    return materialize(join_windows(windows, graded).select("incident_id", "side", "ts", "lat", "lon", "passed"))

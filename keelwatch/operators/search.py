@@ -6,7 +6,7 @@ from the preceding ping that passed the first four, even if that one is a jump i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from functools import reduce
 from operator import and_
@@ -32,6 +32,9 @@ from keelwatch.sources.scratch import cached, materialize
 NO_NAME_FIELD = "no_name_field"
 NO_SPEED_FIELD = "no_speed_field"
 
+# The stages that lead from valid pings to search pings.
+STAGES = ("names", "month", "box", "circle", "speed", "jumps", "repeats")
+
 _COPIES_PER_TASK = 100_000
 
 
@@ -63,6 +66,17 @@ def _area_rules(pings: DataFrame, search: Search) -> dict[str, Column]:
     }
 
 
+def _row_rules(pings: DataFrame, search: Search) -> dict[str, Column]:
+    """The rules of those :data:`STAGES` that judge a ping alone."""
+    return _area_rules(pings, search) | {"speed": in_speed_band(pings, search)}
+
+
+def _rules_passed(rules: Mapping[str, Column]) -> Column:
+    """The number of rules that a row passes before it fails one."""
+    first_failed = (F.when(rule, None).otherwise(number) for number, rule in enumerate(rules.values()))
+    return F.coalesce(*first_failed, F.lit(len(rules)))
+
+
 def area_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The pings of ordinarily named vessels in the period and circle, with ``dist_to_centre``."""
     inside = pings.where(reduce(and_, _area_rules(pings, search).values()))
@@ -152,13 +166,27 @@ def stored_search_pings(pings: DataFrame, search: Search = DEFAULT_SEARCH, *extr
     return drop_jumps_and_repeats(moving, search.jump_nm, columns=["mmsi", "ts", "lat", "lon", *extra])
 
 
+def stages_passed(pings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
+    """Each vessel, time and position of valid pings, with the most :data:`STAGES` that any of its pings ``passed``."""
+    rules, position = _row_rules(pings, search), ["mmsi", "ts", "lat", "lon"]
+    tally = _counted(pings.select(*position, _rules_passed(rules).alias("passed")))
+    stepped = _with_previous(tally.where(F.col("passed") == len(rules)))
+    steady = materialize(_without_jumps(stepped, search.jump_nm).select(*position))
+    return (
+        tally.drop("copies")
+        .unionByName(steady.withColumn("passed", F.lit(STAGES.index("jumps") + 1)))
+        .unionByName(first_per_instant(steady).withColumn("passed", F.lit(len(STAGES))))
+        .groupBy(*position)
+        .agg(F.max("passed").alias("passed"))
+    )
+
+
 def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The rows and vessels left after each stage from typed pings to search pings, in one pass over them."""
     rules = {
         "essentials": reduce(and_, map(F.isnotnull, ("mmsi", "ts", "lat", "lon"))),
         "ranges": is_valid(),
-        **_area_rules(typed, search),
-        "speed": in_speed_band(typed, search),
+        **_row_rules(typed, search),
     }
     stages = ["raw", *rules, "jumps", "repeats"]
 
@@ -166,10 +194,9 @@ def stage_funnel(typed: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame
         instants = _without_jumps(stepped, search.jump_nm).groupBy("mmsi", "stretch", "ts")
         return instants.agg(F.sum("copies").alias("copies"))
 
-    first_failed = (F.when(rule, None).otherwise(number) for number, rule in enumerate(rules.values()))
     # Time and position only matter for pings that pass all these rules, so the rest shrink to a count per vessel.
     track = (f"IF(passed = {len(rules)}, {name}, NULL) AS {name}" for name in ("ts", "lat", "lon"))
-    graded = typed.withColumn("passed", F.coalesce(*first_failed, F.lit(len(rules))))
+    graded = typed.withColumn("passed", _rules_passed(rules))
     tally = _counted(graded.selectExpr("mmsi", "passed", *track))
     by_row_rules = tally.groupBy("mmsi").agg(
         *(F.expr(f"sum(IF(passed >= {number}, copies, 0)) AS {stage}") for number, stage in enumerate(["raw", *rules]))

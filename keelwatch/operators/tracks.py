@@ -173,6 +173,11 @@ def fixes_in_windows(windows: DataFrame, pings: DataFrame) -> DataFrame:
     Events touch a sliver of the archive, so the pings are cut down to the vessels and hours in
     question before they are shuffled to become fixes.
     """
+    return join_windows(windows, materialize(first_per_instant(in_hours_of(windows, pings))))
+
+
+def in_hours_of(windows: DataFrame, pings: DataFrame) -> DataFrame:
+    """The pings of those vessels and clock hours that any of the windows touches."""
     hours = windows.select("mmsi", F.explode(slots_spanned("from_ts", "to_ts", HOUR_S)).alias("_hour"))
     wanted = pings.withColumn("_hour", time_slot("ts", HOUR_S)).join(broadcast_if_small(hours), hours.columns, "semi")
-    return join_windows(windows, materialize(first_per_instant(wanted.drop("_hour"))))
+    return wanted.drop("_hour")

@@ -8,10 +8,17 @@ from keelwatch.config import DEFAULT_SEARCH, Search
 from keelwatch.operators import incidents
 from keelwatch.plans.encounters import ENCOUNTER_AFTERMATH_SQL, encounter_aftermath
 from keelwatch.plans.pings import (
+    FROM_CENTRE_SQL,
     HAS_KEYWORD_AS_WORD_SQL,
+    HAS_KEYWORD_SQL,
+    IN_BOX_SQL,
+    IN_MONTH_SQL,
+    VALID_PINGS_SQL,
     VESSEL_FIXES_SQL,
     distance_sql,
+    searched_sql,
     seconds_sql,
+    steps_sql,
     valid_pings,
     whole_number_sql,
 )
@@ -103,3 +110,45 @@ SELECT * FROM ({ENCOUNTER_AFTERMATH_SQL})
 ANTI JOIN ({_INCIDENTS_SQL}) ON mmsi IN (vessel_a, vessel_b) AND abs({seconds_sql("reported_ts", "closest_ts")}) <= 1800
 WHERE outcome IN ('slowed', 'silent')
 """
+
+
+def missed_incident_audit(spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
+    """Which reported incidents the search finds, and which cleaning rule hides each of the others."""
+    pings = valid_pings(spark, data_dir, through="ship_name")
+    return incidents.audit_search(_typed_incidents(spark, data_dir), pings, search)
+
+
+MISSED_INCIDENT_AUDIT_SQL = f"""
+WITH ranges AS MATERIALIZED ({VALID_PINGS_SQL}),
+reported AS MATERIALIZED ({_INCIDENTS_SQL}),
+named AS (SELECT * FROM ranges WHERE NOT {HAS_KEYWORD_SQL}),
+in_month AS (SELECT * FROM named WHERE {IN_MONTH_SQL}),
+box AS (SELECT * FROM in_month WHERE {IN_BOX_SQL}),
+circle AS (SELECT * FROM box WHERE {FROM_CENTRE_SQL} <= 50),
+speed AS (SELECT * FROM circle WHERE sog BETWEEN 5 AND 50),
+remaining AS MATERIALIZED (
+    SELECT 1 AS stage_no, mmsi, ts, lat, lon FROM ranges
+    UNION SELECT 2, mmsi, ts, lat, lon FROM named
+    UNION SELECT 3, mmsi, ts, lat, lon FROM in_month
+    UNION SELECT 4, mmsi, ts, lat, lon FROM box
+    UNION SELECT 5, mmsi, ts, lat, lon FROM circle
+    UNION SELECT 6, mmsi, ts, lat, lon FROM speed
+    UNION SELECT 7, mmsi, ts, lat, lon FROM ({steps_sql("FROM speed")}) WHERE step_nm <= 5
+    UNION SELECT 8, mmsi, ts, lat, lon FROM ({searched_sql("FROM speed")})
+),
+a AS (SELECT * FROM reported JOIN remaining ON mmsi = vessel_a AND {_AROUND_REPORT_SQL}),
+b AS (SELECT * FROM reported JOIN remaining ON mmsi = vessel_b AND {_AROUND_REPORT_SQL}),
+contacts AS (
+    SELECT incident_id, max(stage_no) AS last_stage_no,
+        count(DISTINCT ts) FILTER (stage_no = 1) AS at_first, count(DISTINCT ts) FILTER (stage_no = 8) AS at_last
+    FROM a JOIN b USING (incident_id, stage_no, ts)
+    WHERE {distance_sql("a.lat", "a.lon", "b.lat", "b.lon")} <= 0.1 GROUP BY incident_id
+)
+SELECT incident_id, verdict, coalesce(at_first, 0) AS valid_contacts, coalesce(at_last, 0) AS search_contacts,
+    CASE WHEN reported_ts IS NULL OR vessel_a IS NULL OR vessel_b IS NULL THEN 'unusable'
+        WHEN incident_id NOT IN (SELECT incident_id FROM a INTERSECT SELECT incident_id FROM b) THEN 'unheard'
+        WHEN last_stage_no IS NULL THEN 'no_contact'
+        ELSE ['names', 'month', 'box', 'circle', 'speed', 'jumps', 'repeats', 'found'][last_stage_no] END AS outcome
+FROM reported JOIN (SELECT incident_id, verdict FROM incidents) USING (incident_id)
+LEFT JOIN contacts USING (incident_id)
+"""

@@ -44,6 +44,7 @@ UPPER_NAME_SQL = "upper(replace(ship_name, 'ß', 'SS'))"
 HAS_KEYWORD_SQL = f"regexp_matches({UPPER_NAME_SQL}, {KEYWORDS_SQL})"
 HAS_KEYWORD_AS_WORD_SQL = rf"regexp_matches({UPPER_NAME_SQL}, '(^|\PL)(' || {KEYWORDS_SQL} || ')($|\PL)')"
 IN_MONTH_SQL = "ts BETWEEN TIMESTAMP '2021-12-01' AND TIMESTAMP '2021-12-31 23:59:59'"
+IN_BOX_SQL = "abs(lat - 55.225e0) <= 50 / 60 AND abs(lon - 14.245e0) <= 50 / 60 / cos(radians(55.225e0))"
 FROM_CENTRE_SQL = distance_sql("55.225e0", "14.245e0", "lat", "lon")
 STEP_SQL = distance_sql("prev_lat", "prev_lon", "lat", "lon")
 PING_ORDER_SQL = "ts, lat, lon, sog, cog, ship_name, ship_type, nav_status"
@@ -192,10 +193,7 @@ essentials AS (SELECT * FROM raw WHERE mmsi IS NOT NULL AND ts IS NOT NULL AND l
 ranges AS (SELECT * FROM essentials WHERE {IS_VALID_SQL}),
 named AS (SELECT * FROM ranges WHERE NOT {HAS_KEYWORD_SQL}),
 in_month AS (SELECT * FROM named WHERE {IN_MONTH_SQL}),
-box AS (
-    SELECT * FROM in_month
-    WHERE abs(lat - 55.225e0) <= 50 / 60 AND abs(lon - 14.245e0) <= 50 / 60 / cos(radians(55.225e0))
-),
+box AS (SELECT * FROM in_month WHERE {IN_BOX_SQL}),
 circle AS (SELECT * FROM box WHERE {FROM_CENTRE_SQL} <= 50),
 speed AS (SELECT * FROM circle WHERE sog BETWEEN 5 AND 50),
 counts (stage_no, stage, rows_left, vessels_left) AS (
