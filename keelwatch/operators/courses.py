@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from keelwatch.config import COLLISION_NM, MAX_KNOTS, VICINITY_NM
 from keelwatch.functions import sql, with_costly
-from keelwatch.functions.geo import NM_PER_DEGREE, haversine_nm
+from keelwatch.functions.geo import EARTH_RADIUS_NM, NM_PER_DEGREE, haversine_nm
 from keelwatch.functions.motion import Vector, is_course, offset, time_to_closest, velocity
 from keelwatch.operators.joins import tiled_join
-from keelwatch.operators.proximity import CUBE, in_cubes_reached, in_lowest_shared, pairs_within
+from keelwatch.operators.proximity import CUBE, in_cubes_along, in_lowest_shared, pairs_within
 
-# A projected path is cut into this many pieces. A cube's side is what a vessel of this speed sails on one.
-_PIECES = 8
-_CUBE_KNOTS = 48.0
+# A cube's side is what a vessel of this speed sails in the look-ahead time, so most paths touch one cube or two.
+_CUBE_KNOTS = 36.0
+
+# Added to the distance where pairs are only sifted, so that rounding cannot lose one.
+_SLACK_NM = 1e-6
 
 # Nearer to a pole than this many times the greatest look-ahead, the flat chart is too distorted to project paths on.
 _POLAR_LOOKAHEADS = 10
@@ -35,48 +37,52 @@ def collision_course_warnings(
     lookahead_deg = (range_nm + MAX_KNOTS * within_min / 60) / NM_PER_DEGREE
     polar_lat = 90 - _POLAR_LOOKAHEADS * lookahead_deg
 
-    temperate = steering.where(F.abs("lat") <= polar_lat + lookahead_deg)
-    pairs = converging_pairs(temperate, within_nm, within_min, lookahead_deg).where(F.abs("lat_a") <= polar_lat)
-    on_this_piece = F.least(F.floor(F.col("tcpa_min") / within_min * _PIECES), F.lit(_PIECES - 1)) == F.col("piece")
-    warnings = _warnings(pairs, within_nm, within_min, range_nm).where(on_this_piece)
+    pairs = converging_pairs(steering.where(F.abs("lat") <= polar_lat), within_nm, within_min, lookahead_deg)
+    warnings = _warnings(pairs, within_nm, within_min, range_nm)
 
     polar = steering.where(f"lat > {polar_lat - lookahead_deg} OR lat < {lookahead_deg - polar_lat}")
     if not polar.isEmpty():
-        pairs = pairs_within(polar, range_nm).where(F.abs("lat_a") > polar_lat)
+        pairs = pairs_within(polar, range_nm).where(F.greatest(F.abs("lat_a"), F.abs("lat_b")) > polar_lat)
         warnings = warnings.unionByName(_warnings(pairs, within_nm, within_min, range_nm), allowMissingColumns=True)
     return warnings.select("mmsi_a", "mmsi_b", "event_ts", "distance_nm", "tcpa_min", "dcpa_nm")
 
 
 def converging_pairs(steering: DataFrame, within_nm: float, within_min: float, lookahead_deg: float) -> DataFrame:
-    """The pairs of one instant, once for each ``piece`` of time in which their paths may come within the distance.
+    """The pairs of one instant whose paths may come within the distance at the same time, each once.
 
-    Each piece of a path is listed as a ball around its middle. The ball is grown by the most that the flat
-    chart of a pair can differ from the globe within ``lookahead_deg`` of latitude.
+    A ping is listed under the cubes along its whole path. The path is widened by the most that the flat chart of
+    a pair can differ from the globe within ``lookahead_deg`` of latitude, and by the most that it bends there.
     """
-    piece_h = within_min / 60 / _PIECES
-    sailed = f"(piece + 0.5) * {sql(piece_h / NM_PER_DEGREE)}"
+    hours = within_min / 60
+    sailed_nm, degrees_per_knot = f"(sog * {sql(hours)})", sql(hours / NM_PER_DEGREE)
     distortion = f"cos(radians(greatest(abs(lat) - {lookahead_deg}, 0))) / cos(radians(abs(lat) + {lookahead_deg}))"
-    flat_ball_nm = f"{sql(within_nm / 2)} + sog * {sql(piece_h)} * (0.5 + {_PIECES} * (distortion - 1))"
-    balls = (
-        steering.selectExpr("*", f"explode(sequence(0, {_PIECES - 1})) AS piece")
-        .withColumn("distortion", F.expr(distortion) * _MILES_PER_ARC_MINUTE)
-        .selectExpr(
-            "* EXCEPT (lat, lon, sog, distortion)",
-            "lat AS own_lat",
-            "lon AS own_lon",
-            f"lat + knots_north * {sailed} AS lat",
-            f"lon + knots_east * {sailed} / cos(radians(lat)) AS lon",
-            f"distortion * ({flat_ball_nm}) AS ball_nm",
-        )
+    bend_nm = f"{sailed_nm} * {sailed_nm} / ({sql(EARTH_RADIUS_NM)} * cos(radians(lat)))"
+    paths = steering.withColumn("distortion", F.expr(distortion) * _MILES_PER_ARC_MINUTE).selectExpr(
+        "* EXCEPT (ts, sog, distortion)",
+        "ts AS event_ts",
+        f"lat + knots_north * {degrees_per_knot} AS to_lat",
+        f"lon + knots_east * {degrees_per_knot} / cos(radians(lat)) AS to_lon",
+        f"distortion * ({sql(within_nm / 2)} + {sailed_nm} * (distortion - 1) + {bend_nm}) AS margin_nm",
     )
-    listed = in_cubes_reached(balls, "ball_nm", _CUBE_KNOTS * piece_h + 3 * within_nm).drop("lat", "lon", "ball_nm")
-    listed = listed.withColumnsRenamed({"own_lat": "lat", "own_lon": "lon", "ts": "event_ts"})
-    return in_lowest_shared(tiled_join(listed, listed, ["event_ts", "piece", *CUBE]).where("mmsi_a < mmsi_b"))
+    listed = in_cubes_along(paths, "to_lat", "to_lon", "margin_nm", _CUBE_KNOTS * hours + 3 * within_nm)
+    listed = listed.drop("to_lat", "to_lon", "margin_nm")
+    pairs = in_lowest_shared(tiled_join(listed, listed, ["event_ts", *CUBE]).where("mmsi_a < mmsi_b"))
 
+    apart, closing = _relative_motion()
+    later, reach_nm = apart.advanced(closing, F.lit(hours)), within_nm + _SLACK_NM
+    for gaps in ((apart.north, later.north), (apart.east, later.east)):
+        pairs = pairs.where((F.least(*gaps) <= reach_nm) & (F.greatest(*gaps) >= -reach_nm))
+    return pairs
 
-def _warnings(pairs: DataFrame, within_nm: float, within_min: float, range_nm: float) -> DataFrame:
+
+def _relative_motion() -> tuple[Vector, Vector]:
+    """The offset and the velocity of a pair's second vessel, as seen from the first."""
     own_a, own_b = (Vector(F.col(f"knots_east_{side}"), F.col(f"knots_north_{side}")) for side in "ab")
-    apart, closing = offset("lat_a", "lon_a", "lat_b", "lon_b"), own_b.minus(own_a)
+    return offset("lat_a", "lon_a", "lat_b", "lon_b"), own_b.minus(own_a)
+
+
+def _warnings(pairs: DataFrame, within_nm: float, within_min: float, range_nm: float) -> DataFrame:
+    apart, closing = _relative_motion()
     return (
         with_costly(pairs, "hours", time_to_closest(apart, closing))
         .withColumns({"tcpa_min": F.col("hours") * 60, "dcpa_nm": apart.advanced(closing, F.col("hours")).length()})

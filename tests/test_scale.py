@@ -140,6 +140,11 @@ def test_course_warnings_compare_few_of_the_pairs_in_range(spark):
     assert compared.select("mmsi_a", "mmsi_b").distinct().count() < proximity.pairs_within(crowd, 5).count() / 4
 
 
+def test_course_warnings_shuffle_each_ping_only_a_few_times(spark):
+    crowd = crowd_around(spark, (LAT, LON))
+    assert crowd.count() <= sum(shuffled_rows(courses.collision_course_warnings(crowd))) < 3 * crowd.count()
+
+
 @pytest.mark.parametrize("centre", [(LAT, LON), (-87.0, 180.0), (87.78, 0.0)])
 def test_projected_paths_lose_no_warning_that_all_pairs_in_range_give(spark, monkeypatch, centre):
     crowd = crowd_around(spark, centre)
