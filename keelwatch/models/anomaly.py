@@ -9,28 +9,32 @@ half as common, and further bits for a place that few others visit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import MAX_KNOTS, VOYAGE_GAP_S
-from keelwatch.functions.clock import day_of
+from keelwatch.functions.clock import day_of, time_slot
 from keelwatch.functions.geo import grid_cell
 from keelwatch.functions.motion import is_course
 from keelwatch.functions.names import UNDEFINED_TYPE, or_else
 from keelwatch.operators.joins import broadcast_if_small, summary_side
-from keelwatch.operators.timeline import sessions
+from keelwatch.operators.timeline import STRETCH_S, sessions
 from keelwatch.operators.traffic import CELL
-from keelwatch.sources.scratch import draft_of
+from keelwatch.sources.scratch import draft_of, materialize
 
 _SPEED_BIN_KNOTS = 2.0
 _COURSE_BIN_DEG = 30
 _BINS = {"speed": int(MAX_KNOTS // _SPEED_BIN_KNOTS) + 1, "course": 360 // _COURSE_BIN_DEG, "place": 1}
 
+# The bins of all aspects are numbered in one row, so that one integer holds a set of bins, or a bin and its votes.
+_FIRST_BIN = dict(zip(_BINS, accumulate(_BINS.values(), initial=0)))
+_ALL_BINS = sum(_BINS.values())
+
 # A vote counts in full for its bin, and a quarter as much with each bin of distance, up to this many.
 _VOTE_REACH = 3
 
@@ -45,6 +49,14 @@ _PRIOR_VOTES = 5.0
 _EMPTY_SEA_BITS = 10
 
 
+def stored_by_track(fixes: DataFrame) -> DataFrame:
+    """Materialize fixes for :func:`train` and :func:`score`, with each stretch of a vessel's track in one place.
+
+    Both then fold a vessel's like fixes before they shuffle them. Scattered fixes would travel one by one.
+    """
+    return materialize(fixes.repartition("mmsi", time_slot("ts", STRETCH_S)).sortWithinPartitions("mmsi", "ts"))
+
+
 def _binned(fixes: DataFrame) -> DataFrame:
     has_course = is_course("cog") & (F.col("sog") >= _SPEED_BIN_KNOTS)
     bins = {
@@ -55,18 +67,14 @@ def _binned(fixes: DataFrame) -> DataFrame:
     return fixes.withColumns(grid_cell() | bins | {"ship_type": or_else("ship_type", UNDEFINED_TYPE)})
 
 
-def _scopes() -> Column:
-    """A row for each ``group`` of a context, once for all vessels and once, with the opposite ``sign``, for its own.
-
-    The ``scope`` is the context with null for whatever the group does not tell apart.
-    """
+def _scope(keys: Sequence[str]) -> Column:
+    """The context with null for whatever the keys do not tell apart."""
+    return F.struct(*(F.expr(f"IF({name in keys}, {name}, NULL) AS {name}") for name in _CONTEXT))
 
-    def scope(group: str, keys: list[str], sign: int) -> str:
-        fields = ", ".join(f"IF({name in keys}, {name}, NULL) AS {name}" for name in _CONTEXT)
-        return f"struct('{group}' AS group, {sign} AS sign, struct({fields}) AS scope)"
 
-    both = (f"{scope(group, keys, 1)}, {scope(group, ['mmsi', *keys], -1)}" for group, keys in _GROUPS.items())
-    return F.expr(f"inline(array({', '.join(both)}))")
+def _own_scopes() -> list[Column]:
+    """The scope of each group, narrowed to the context's own vessel."""
+    return [_scope(["mmsi", *keys]) for keys in _GROUPS.values()]
 
 
 def train(fixes: DataFrame, model_path: str) -> DataFrame:
@@ -74,14 +82,17 @@ def train(fixes: DataFrame, model_path: str) -> DataFrame:
 
     A vessel votes once per day and cell for each bin that it uses, so a chatty transponder has no more say.
     """
-    aspects = (F.struct(F.lit(aspect).alias("aspect"), F.col(aspect).alias("bin")) for aspect in _BINS)
-    votes = _binned(fixes).select(*_CONTEXT, day_of("ts"), F.inline(F.array(*aspects))).dropna(subset="bin").distinct()
+    used = " | ".join(f"coalesce(shiftleft(1L, {first} + {aspect}), 0)" for aspect, first in _FIRST_BIN.items())
+    ballots = _binned(fixes).groupBy(*_CONTEXT, day_of("ts")).agg(F.expr(f"bit_or({used}) AS used"))
+    counts = ", ".join(
+        f"struct('{aspect}' AS aspect, {bin_no} AS bin, sum(getbit(used, {first + bin_no})) AS count)"
+        for aspect, first in _FIRST_BIN.items()
+        for bin_no in range(_BINS[aspect])
+    )
     histograms = (
-        votes.select("aspect", "bin", _scopes())
-        .groupBy("scope", "aspect", "bin")
-        .count()
+        ballots.select("used", F.explode(F.array(*map(_scope, _GROUPS.values()), *_own_scopes())).alias("scope"))
         .groupBy("scope")
-        .agg(F.collect_list(F.struct("aspect", "bin", "count")).alias("votes"))
+        .agg(F.expr(f"filter(array({counts}), vote -> vote.count > 0) AS votes"))
     )
     with draft_of(fixes.sparkSession, model_path) as draft:
         histograms.write.parquet(draft)
@@ -96,15 +107,16 @@ def load(spark: SparkSession, model_path: str) -> DataFrame:
 def score(fixes: DataFrame, model: DataFrame, gap_s: float = VOYAGE_GAP_S) -> DataFrame:
     """One row per voyage: the mean bits for speed, course and place, their sum ``anomaly_score``, and its oddest fix.
 
-    A fix scores nothing for a speed or course that it does not report. ``fixes`` is read twice.
+    A fix scores nothing for a speed or course that it does not report.
     """
-    binned = _binned(fixes)
-    known = binned.join(summary_side(_bits_by_bin(binned.select(*_CONTEXT).distinct(), model)), _CONTEXT)
-    scored = known.withColumns({aspect: F.coalesce(F.get(f"{aspect}_bits", aspect), F.lit(0.0)) for aspect in _BINS})
+    stints = materialize(_stints(fixes, gap_s))
+    evidence = _with_votes(stints, model)
+    scored = evidence.mapInArrow(_bins_to_bits, stints.withColumns(dict.fromkeys(_BINS, F.lit(0.0))).schema)
     bits = F.expr(" + ".join(_BINS))
     oddest = F.struct(bits.alias("peak_score"), *(F.col(name).alias(f"peak_{name}") for name in ("ts", "lat", "lon")))
-    totals = {aspect: (F.sum, aspect) for aspect in _BINS} | {"fixes": (F.sum, 1), "oddest": (F.max, oddest)}
-    return sessions(scored, ["mmsi"], gap_s, totals).select(
+    totals = {aspect: (F.sum, f"{aspect} * fixes") for aspect in _BINS}
+    totals |= {"fixes": (F.sum, "fixes"), "oddest": (F.max, oddest)}
+    return sessions(scored, ["mmsi"], gap_s, totals, since="first_ts").select(
         "mmsi",
         "start_ts",
         "end_ts",
@@ -115,44 +127,72 @@ def score(fixes: DataFrame, model: DataFrame, gap_s: float = VOYAGE_GAP_S) -> Da
     )
 
 
-def _bits_by_bin(contexts: DataFrame, model: DataFrame) -> DataFrame:
-    """For each vessel, cell and ship type, what every bin of every aspect scores by the votes of other vessels."""
-    evidence = (
-        contexts.select("*", _scopes())
-        .join(broadcast_if_small(model), "scope", "left")
+def _stints(fixes: DataFrame, gap_s: float) -> DataFrame:
+    """One row for the ``fixes`` of a time slot that score alike: the last of them, with the time of the first."""
+    last = [F.max("ts").alias("ts"), *(F.max_by(axis, "ts").alias(axis) for axis in ("lat", "lon"))]
+    return (
+        _binned(fixes)
+        .groupBy(*_CONTEXT, *_BINS, time_slot("ts", gap_s).alias("_slot"))
+        .agg(F.count("*").alias("fixes"), F.min("ts").alias("first_ts"), *last)
+        .drop("_slot")
+    )
+
+
+def _with_votes(stints: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the votes in each group: ``own_<group>`` of the row's vessel, and ``all_<group>`` of all vessels.
+
+    The latter are long and shared by many rows, so they are added last, and the widest last of all.
+    """
+    first_bin = " ".join(f"WHEN '{aspect}' THEN {first}" for aspect, first in _FIRST_BIN.items())
+    packed = f"transform(votes, vote -> vote.count * {_ALL_BINS} + CASE vote.aspect {first_bin} END + vote.bin)"
+    model = model.selectExpr("scope", f"{packed} AS votes")
+    of_group = {group: F.when(F.col("group_no") == number, F.col("votes")) for number, group in enumerate(_GROUPS)}
+    own = (
+        stints.select(*_CONTEXT)
+        .distinct()
+        .select("*", F.posexplode(F.array(*_own_scopes())).alias("group_no", "scope"))
+        .join(broadcast_if_small(model.where("scope.mmsi IS NOT NULL")), "scope", "left")
         .groupBy(*_CONTEXT)
-        .agg(F.collect_list(F.struct("group", "sign", "votes")).alias("scopes"))
+        .agg(*(F.flatten(F.collect_list(votes)).alias(f"own_{group}") for group, votes in of_group.items()))
     )
-    bits = {f"{aspect}_bits": F.lit(None).cast("array<double>") for aspect in _BINS}
-    return evidence.mapInArrow(_add_bits, contexts.withColumns(bits).schema)
+    evidence, common = stints.join(summary_side(own), _CONTEXT), materialize(model.where("scope.mmsi IS NULL"))
+    for group, keys in reversed(_GROUPS.items()):
+        in_group = " AND ".join(f"isnotnull(scope.{name}) = {name in keys}" for name in _CONTEXT)
+        votes = broadcast_if_small(common.where(in_group).withColumnRenamed("votes", f"all_{group}"))
+        evidence = evidence.withColumn("scope", _scope(keys)).join(votes, "scope", "left").drop("scope")
+    return evidence
 
 
-def _add_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bins_to_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the bin of each aspect by what it scores by the votes of other vessels, and drop the votes."""
     for batch in filter(len, batches):
-        votes, scored = _votes_of_others(batch["scopes"]), batch.drop_columns("scopes")
+        votes = _votes_of_others(batch)
+        scored = batch.drop_columns([f"{whose}_{group}" for whose in ("own", "all") for group in _GROUPS])
         for aspect, n_bins in _BINS.items():
             bits = _habit_bits(votes, aspect) if aspect in _JUDGES else _place_bits(votes["in_cell", aspect])
-            by_row = pa.FixedSizeListArray.from_arrays(bits.ravel(), n_bins).cast(pa.list_(pa.float64()))
-            scored = scored.append_column(f"{aspect}_bits", by_row)
+            is_used = np.asarray(batch[aspect].fill_null(-1))[:, None] == np.arange(n_bins)
+            at = scored.schema.get_field_index(aspect)
+            scored = scored.set_column(at, pa.field(aspect, pa.float64(), False), pa.array(bits.sum(1, where=is_used)))
         yield scored
 
 
-def _votes_of_others(scopes: pa.Array) -> dict[tuple[str, str], np.ndarray]:
+def _votes_of_others(batch: pa.RecordBatch) -> dict[tuple[str, str], np.ndarray]:
     """For each group and aspect, every row's histogram: the votes of all vessels less those of its own."""
-    group, sign, votes = scopes.flatten().flatten()
-    aspect, bin_no, count = votes.flatten().flatten()
-    scope = votes.value_parent_indices()
-    group_no, aspect_no = pc.index_in(group, pa.array(_GROUPS.keys())), pc.index_in(aspect, pa.array(_BINS.keys()))
-    place = group_no.take(scope), aspect_no, scopes.value_parent_indices().take(scope), bin_no
-    totals = np.zeros((len(_GROUPS), len(_BINS), len(scopes), max(_BINS.values())))
-    np.add.at(totals, tuple(map(np.asarray, place)), np.asarray(count, dtype=float) * np.asarray(sign.take(scope)))
+    others = {group: _unpacked(batch[f"all_{group}"]) - _unpacked(batch[f"own_{group}"]) for group in _GROUPS}
     return {
-        (group, aspect): histograms[:, :n_bins]
-        for group, of_group in zip(_GROUPS, totals, strict=True)
-        for (aspect, n_bins), histograms in zip(_BINS.items(), of_group, strict=True)
+        (group, aspect): votes[:, first : first + _BINS[aspect]]
+        for group, votes in others.items()
+        for aspect, first in _FIRST_BIN.items()
     }
 
 
+def _unpacked(votes: pa.Array) -> np.ndarray:
+    count, bin_no = np.divmod(np.asarray(votes.flatten()), _ALL_BINS)
+    histograms = np.zeros((len(votes), _ALL_BINS))
+    histograms[np.asarray(votes.value_parent_indices()), bin_no] = count
+    return histograms
+
+
 def _habit_bits(votes: dict[tuple[str, str], np.ndarray], aspect: str) -> np.ndarray:
     """Smooth each group's histogram towards the wider one before it, and express the last in bits below its peak."""
     n_bins = _BINS[aspect]

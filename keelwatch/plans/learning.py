@@ -80,5 +80,5 @@ def traffic_lane_clusters(
 def track_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every voyage, scored by how unusual its places, speeds and courses are among other vessels."""
     path = _model_path(spark, output_dir, "anomaly")
-    fixes = materialize(vessel_fixes(spark, data_dir, through="ship_type").drop("ship_name"))
+    fixes = anomaly.stored_by_track(vessel_fixes(spark, data_dir, through="ship_type").drop("ship_name"))
     return anomaly.score(fixes, anomaly.load(spark, path) if exists(spark, path) else anomaly.train(fixes, path))

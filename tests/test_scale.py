@@ -14,11 +14,24 @@ from keelwatch.jobs import archive
 from keelwatch.operators import cleaning, closest, courses, incidents, joins, proximity, search, timeline, tracks
 from keelwatch.operators.components import connected_components
 from keelwatch.operators.quality import duplicate_conflicts, moving_fixes
-from keelwatch.plans import quality
+from keelwatch.plans import learning, quality
 from keelwatch.sources import files
 from keelwatch.sources.scratch import materialize, shared_folder
 from keelwatch.sources.tables import SCHEMAS
-from tests.support import LAT, LON, as_report, assert_rows, at, frame, miles, ping, plan_of, travelled, tuples
+from tests.support import (
+    LAT,
+    LON,
+    as_report,
+    assert_rows,
+    at,
+    frame,
+    miles,
+    ping,
+    plan_of,
+    travelled,
+    tuples,
+    write_tables,
+)
 
 ROWS = 120_000
 TASKS = 16
@@ -154,6 +167,15 @@ def test_projected_paths_lose_no_warning_that_all_pairs_in_range_give(spark, mon
     assert_rows(courses.collision_course_warnings(crowd), warnings)
 
 
+def test_fixes_that_score_alike_are_not_shuffled_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    lane = [as_report(ping(number, seconds)) for number in range(10) for seconds in range(0, 3000, 10)]
+    scored = learning.track_anomaly_scores(spark, write_tables(tmp_path, ais_reports=lane))
+    assert max(shuffled_rows(scored)) < len(lane) / 10
+    voyages = [(row.start_ts, row.end_ts, row.fixes, row.peak_ts) for row in scored.collect()]
+    assert voyages == [(at(0), at(2990), 300, at(2990))] * 10
+
+
 def test_building_the_archive_reads_each_report_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
 
