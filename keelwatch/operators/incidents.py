@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import COLLISION_NM, DEFAULT_SEARCH, TRACK_WINDOW_S, Search
-from keelwatch.functions.clock import HOUR_S, seconds_between
+from keelwatch.functions.clock import HOUR_S, seconds_between, shifted, slots_spanned, time_slot
 from keelwatch.functions.geo import haversine_nm, on_globe
 from keelwatch.functions.names import has_keyword
 from keelwatch.functions.parsing import whole_number
 from keelwatch.operators.cleaning import first_per_instant
-from keelwatch.operators.joins import lookup_join, summary_side
+from keelwatch.operators.joins import Join, lookup_join, sifted, tiled_join
 from keelwatch.operators.proximity import join_nearby, join_nearby_in_time
 from keelwatch.operators.search import STAGES, stages_passed
 from keelwatch.operators.tracks import fixes_in_windows, in_hours_of, join_windows, windows_around
@@ -59,25 +59,27 @@ def reconstruct(incidents: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def _bystanders(
-    incidents: DataFrame, pings: DataFrame, wanted: Column, within_nm: float, before_s: float, after_s: float
+    incidents: DataFrame,
+    pings: DataFrame,
+    wanted: Column,
+    within_nm: float,
+    before_s: float,
+    after_s: float,
+    join: Join,
 ) -> DataFrame:
     """The ``wanted`` fixes near each located incident, except those of its own two vessels.
 
-    Only the vessel instants that have a ping nearby are made into fixes, each from all of its pings.
+    Only the hours around incidents are made into fixes. That keeps or drops all pings of an instant together,
+    so the pings are read once and meet the incidents once, however many of them lie near one.
     """
-    reach = within_nm, before_s, after_s
-    instants = _nearby(incidents, pings.where(wanted), *reach).select("mmsi", "ts").distinct()
-    fixes = first_per_instant(pings.join(summary_side(instants), ["mmsi", "ts"], "semi"))
-    return _nearby(incidents, fixes.where(wanted), *reach)
-
-
-def _nearby(incidents: DataFrame, pings: DataFrame, within_nm: float, before_s: float, after_s: float) -> DataFrame:
     located = incidents.where(F.isnotnull("reported_ts") & on_globe("lat", "lon")).select(
         "incident_id", F.col("reported_ts").alias("ts"), "lat", "lon", F.array("mmsi_a", "mmsi_b").alias("involved")
     )
-    positions = pings.select("mmsi", "ts", "lat", "lon")
+    hours = F.explode(slots_spanned(shifted("ts", -before_s), shifted("ts", after_s), HOUR_S))
+    around = sifted(pings.withColumn("_hour", time_slot("ts", HOUR_S)), located.select(hours.alias("_hour")))
+    positions = materialize(first_per_instant(around).where(wanted).select("mmsi", "ts", "lat", "lon"))
     return (
-        join_nearby_in_time(located, positions, within_nm, before_s, after_s, join=lookup_join)
+        join_nearby_in_time(located, positions, within_nm, before_s, after_s, join=join)
         .where(~F.coalesce(F.array_contains("involved_a", F.col("mmsi_b")), F.lit(False)))
         .withColumnsRenamed({"incident_id_a": "incident_id", "ts_a": "reported_ts", "mmsi_b": "mmsi", "ts_b": "ts"})
     )
@@ -86,9 +88,13 @@ def _nearby(incidents: DataFrame, pings: DataFrame, within_nm: float, before_s:
 def witnesses(
     incidents: DataFrame, pings: DataFrame, within_nm: float = 2.0, within_s: float = TRACK_WINDOW_S
 ) -> DataFrame:
-    """The other vessels that were near each incident when it happened, by their valid pings."""
+    """The other vessels that were near each incident when it happened, by their valid pings.
+
+    The join gathers fixes by time and place, so that those of one witness are counted where they meet the
+    incident. After a broadcast they would lie scattered, and each would be shuffled once per incident.
+    """
     return (
-        _bystanders(incidents, pings, F.lit(True), within_nm, within_s, within_s)
+        _bystanders(incidents, pings, F.lit(True), within_nm, within_s, within_s, tiled_join)
         .groupBy("incident_id", "mmsi")
         .agg(F.count("*").alias("fixes"), F.min(F.struct("distance_nm", "ts")).alias("nearest"))
         .selectExpr("incident_id", "mmsi", "fixes", "nearest.distance_nm", "nearest.ts AS nearest_ts")
@@ -99,9 +105,10 @@ def responders(
     incidents: DataFrame, pings: DataFrame, within_nm: float = 1.0, within_s: float = 2 * HOUR_S
 ) -> DataFrame:
     """For every incident, the first rescue, patrol, pilot or tug vessel to arrive by its valid pings, if any did."""
-    first = F.min(F.struct("ts", "mmsi"))
+    first, in_service = F.min(F.struct("ts", "mmsi")), has_keyword("ship_name", whole_words=True)
+    candidates = sifted(pings, pings.where(in_service).select("mmsi"))
     arrivals = (
-        _bystanders(incidents, pings, has_keyword("ship_name", whole_words=True), within_nm, 0, within_s)
+        _bystanders(incidents, candidates, in_service, within_nm, 0, within_s, lookup_join)
         .where(F.col("ts") > F.col("reported_ts"))
         .groupBy("incident_id")
         .agg(first["mmsi"].alias("responder_mmsi"), first["ts"].alias("arrival_ts"))

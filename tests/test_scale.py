@@ -30,6 +30,7 @@ from tests.support import (
     plan_of,
     travelled,
     tuples,
+    vessel,
     write_tables,
 )
 
@@ -140,6 +141,22 @@ def test_only_the_pings_around_an_incident_are_shuffled(pings, question):
     assert max(shuffled_rows(question(incidents.type_incidents(reported), named))) < ROWS / 100
 
 
+def test_witnesses_are_found_in_one_pass_over_the_pings(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    # The fix of the second vessel is its far ping, which comes first in ping order.
+    heard = frame(spark, [ping(1), ping(1, 600), ping(1, 601), ping(2), ping(2, lat=LAT - 1)])
+    reported = frame(spark, [(7, at(0), "1", "2", LAT, LON, None, None)], SCHEMAS["incidents"])
+    found = incidents.witnesses(incidents.type_incidents(reported), heard.mapInArrow(counted, heard.schema))
+    assert_rows(found, [(7, vessel(1), 2, 0.0, at(0))])
+    assert reads.value == 5
+
+
 def crowd_around(spark, centre):
     chance = random.Random(0)
     places = (travelled(*centre, chance.uniform(0, 360), 6 * chance.random() ** 0.5) for _ in range(500))
