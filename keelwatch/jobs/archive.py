@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import Period
@@ -12,7 +13,6 @@ from keelwatch.functions.clock import day_of, within_period
 from keelwatch.operators.cleaning import (
     PING_COLUMNS,
     REPORT_COLUMNS,
-    first_per_instant,
     judge_reports,
     ping_order,
     rejected_reports,
@@ -20,6 +20,7 @@ from keelwatch.operators.cleaning import (
 )
 from keelwatch.operators.feed import believable_messages
 from keelwatch.operators.ranking import first_per_key
+from keelwatch.operators.timeline import has_crowded_instant
 from keelwatch.sources.scratch import materialize, scratch_scope
 from keelwatch.sources.stored import StoredTable
 
@@ -29,10 +30,16 @@ _FIXES_SCHEMA = (
     "ship_name string, nav_status string, origin string, received_at timestamp_ntz, msg_id bigint, day date"
 )
 
+# What identifies a fix, in the order in which fixes are stored.
+_KEY = ("day", "mmsi", "ts")
+
+# Of two versions of a fix, the greater in these columns wins.
+_VERSION = ("received_at", "msg_id", *PING_COLUMNS[2:])
+
 
 def fixes_table(spark: SparkSession, archive_dir: str) -> StoredTable:
     """The archive's table of fixes."""
-    return StoredTable(spark, f"{archive_dir}/fixes", _FIXES_SCHEMA, "day")
+    return StoredTable(spark, f"{archive_dir}/fixes", _FIXES_SCHEMA, "day", presorted=True)
 
 
 def read_fixes(spark: SparkSession, archive_dir: str, period: Period) -> DataFrame:
@@ -68,7 +75,8 @@ def _replace_rejects(rejected: DataFrame, archive_dir: str, source: str) -> Data
 
 def store_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:
     """Store the fixes of the text reports, replacing the days that they cover, and return the table."""
-    return _store_pings(valid_pings(reports.select(*REPORT_COLUMNS)), archive_dir)
+    with scratch_scope():
+        return _store_pings(_stored_by_vessel(valid_pings(reports.select(*REPORT_COLUMNS))), archive_dir)
 
 
 def _store_pings(pings: DataFrame, archive_dir: str) -> DataFrame:
@@ -83,12 +91,13 @@ def add_fixes(reports: DataFrame, archive_dir: str) -> DataFrame:
     What is stored stays, unless a new report of the same vessel and instant comes first in ping
     order. No report displaces a fix from the feed.
     """
-    return _add_pings(valid_pings(reports.select(*REPORT_COLUMNS)), archive_dir)
+    with scratch_scope():
+        return _add_pings(_stored_by_vessel(valid_pings(reports.select(*REPORT_COLUMNS))), archive_dir)
 
 
 def _add_pings(pings: DataFrame, archive_dir: str) -> DataFrame:
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(new), ["ts", "mmsi"], [F.isnull("msg_id"), *ping_order(new)])
+        return first_per_key(_in_ranges(stored.unionByName(new)), _KEY, [F.isnull("msg_id"), *ping_order(new)])
 
     table = fixes_table(pings.sparkSession, archive_dir)
     with scratch_scope():
@@ -102,7 +111,25 @@ def _archived_fixes(pings: DataFrame) -> DataFrame:
         "received_at": F.lit(None).cast("timestamp_ntz"),
         "msg_id": F.lit(None).cast("bigint"),
     }
-    return first_per_instant(pings).withColumns(provenance | {"day": day_of("ts")})
+    dated = _without_floods(pings, ping_order(pings)).withColumn("day", day_of("ts"))
+    return first_per_key(_in_ranges(dated), _KEY, ping_order(pings)).withColumns(provenance)
+
+
+def _stored_by_vessel(rows: DataFrame) -> DataFrame:
+    """Materialize rows so that those of a vessel follow each other, which makes files and shuffles much smaller."""
+    return materialize(rows.sortWithinPartitions("mmsi", "ts"))
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """The one shuffle that both brings the versions of a fix together and lays out the days. It reads rows twice."""
+    return rows.repartitionByRange(*_KEY)
+
+
+def _without_floods(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Materialized rows of which no vessel and instant overfills a range. If one would, each keeps only its first."""
+    if has_crowded_instant(rows, ["mmsi"]):
+        return _stored_by_vessel(first_per_key(rows, ["ts", "mmsi"], order))
+    return rows
 
 
 def merge_feed(feed: DataFrame, archive_dir: str) -> DataFrame:
@@ -114,16 +141,16 @@ def merge_feed(feed: DataFrame, archive_dir: str) -> DataFrame:
     table = fixes_table(feed.sparkSession, archive_dir)
     changes = believable_messages(feed).withColumns({"origin": F.lit("inserted"), "day": day_of("ts")})
     with scratch_scope():
-        table.merge(materialize(changes), _latest_versions)
+        table.merge(_without_floods(_stored_by_vessel(changes), [F.struct(*_VERSION).desc()]), _latest_versions)
     return table.read()
 
 
 def _latest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    version = F.struct("received_at", "msg_id", *PING_COLUMNS[2:])
+    version = F.struct(*_VERSION)
     origin = F.when(F.isnull("latest.msg_id"), "archive").when(F.col("archived"), "updated").otherwise("inserted")
     return (
-        stored.unionByName(changes)
-        .groupBy("ts", "mmsi", "day")
+        _in_ranges(stored.unionByName(changes))
+        .groupBy(*_KEY)
         .agg(F.max(version).alias("latest"), F.bool_or(F.col("origin") != "inserted").alias("archived"))
         .select("mmsi", "ts", "latest.*", origin.alias("origin"), "day")
     )

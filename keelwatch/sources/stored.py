@@ -19,9 +19,11 @@ def vessel_bucket() -> Column:
     return F.pmod(F.hash("mmsi"), F.lit(_VESSEL_BUCKETS))
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet", **options: str
+) -> None:
     """Write the rows in place of the partitions that they fall into, leaving all others untouched."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
     writer.partitionBy(*partition_by).format(file_format).save(path)
 
 
@@ -37,12 +39,17 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` that is divided by one column with few values, such as the day."""
+    """A table at ``path`` that is divided by one column with few values, such as the day.
+
+    The writers of a ``presorted`` table bring their rows in ranges that begin with that column. Such rows
+    are stored as they come, with no further shuffle, and with a codec that makes the most of their order.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str
+    presorted: bool = False
 
     def read(self) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
@@ -65,7 +72,8 @@ class StoredTable:
         is_touched = F.col(self.partition).isin(touched)
         if touched:
             stage = files.OwnFolder(self.spark, f"{self._stages}/{uuid.uuid4().hex}")
-            combine(self.read().where(is_touched), changes).write.mode("append").parquet(stage.path)
+            combined = combine(self.read().where(is_touched), changes)
+            combined.write.mode("append").options(**self._file_options).parquet(stage.path)
             files.write_text(self.spark, f"{stage.path}/_COMPLETE", "")
             self._publish_stage(stage.path)
             stage.remove()
@@ -75,9 +83,14 @@ class StoredTable:
     def _stages(self) -> str:
         return f"{self.path}/_staged"
 
+    @property
+    def _file_options(self) -> dict[str, str]:
+        return {"compression": "zstd"} if self.presorted else {}
+
     def _publish(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        replace_partitions(rows.hint("rebalance", self.partition), self.path, self.partition)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks, as ranges do.
+        arranged = rows if self.presorted else rows.hint("rebalance", self.partition)
+        replace_partitions(arranged, self.path, self.partition, **self._file_options)
 
     def _publish_stage(self, stage: str) -> None:
         self._publish(self.spark.read.schema(self.schema).parquet(stage))

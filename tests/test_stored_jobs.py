@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -11,12 +12,13 @@ from pyspark import TaskContext
 
 from keelwatch import Period
 from keelwatch.jobs import archive, closest_approach, daily_closest, name_history
+from keelwatch.operators import timeline
 from keelwatch.operators.cleaning import valid_pings
 from keelwatch.plans import incidents
 from keelwatch.plans.archive import ARCHIVE_MANIFEST_SQL
 from keelwatch.plans.closest import CLOSEST_APPROACH_SQL
 from keelwatch.sources import files, scratch
-from keelwatch.sources.stored import StoredTable
+from keelwatch.sources.stored import StoredTable, replace_partitions
 from keelwatch.sources.tables import SCHEMAS, load_table
 from tests.support import (
     LAT,
@@ -89,6 +91,31 @@ def test_the_last_message_received_wins_whatever_the_order_of_merges(spark, tmp_
     assert data_files(tmp_path / "fixes/day=2021-12-14") == untouched != []
 
 
+def test_fixes_are_shuffled_once_to_be_stored_and_not_again_to_be_published(spark, tmp_path, monkeypatch):
+    shuffles = []
+
+    def count_shuffles(rows, *args, **options):
+        shuffles.append(len(re.findall(r"\(\d+\) Exchange", plan_of(rows))))
+        replace_partitions(rows, *args, **options)
+
+    monkeypatch.setattr("keelwatch.sources.stored.replace_partitions", count_shuffles)
+    archive.store_fixes(reports(spark, ping(1), ping(1), ping(2, DAY)), str(tmp_path))
+    merged = archive.merge_feed(feed(spark, as_message(ping(1), 1)), str(tmp_path))
+    assert_rows(merged.select("mmsi", "origin"), [(vessel(1), "updated"), (vessel(2), "archive")])
+    assert shuffles == [1, 0]
+
+
+def test_a_flood_on_one_instant_is_cut_before_the_days_are_laid_out(spark, tmp_path, monkeypatch):
+    laid_out, in_ranges = [], archive._in_ranges
+    monkeypatch.setattr(timeline, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(archive, "_in_ranges", lambda rows: laid_out.append(rows.count()) or in_ranges(rows))
+    flood = [ping(1, sog=number / 1000) for number in range(20_000)]
+    assert_rows(archive.store_fixes(reports(spark, *flood), str(tmp_path)).select("sog"), [(0.0,)])
+    merged = archive.merge_feed(feed(spark, *map(as_message, flood, range(len(flood)))), str(tmp_path))
+    assert_rows(merged.select("sog", "origin"), [(19.999, "updated")])
+    assert laid_out == [1, 2]
+
+
 def test_a_merge_that_stops_after_a_day_was_cleared_loses_nothing(spark, tmp_path, monkeypatch):
     archive.store_fixes(reports(spark, ping(1)), str(tmp_path))
     changes = feed(spark, as_message(ping(2), 1))
