@@ -144,13 +144,17 @@ def audit_search(
     the name of the first stage of the search that leaves no contact, or ``found``.
     """
     usable = F.isnotnull("reported_ts") & F.isnotnull("mmsi_a") & F.isnotnull("mmsi_b")
-    tracks = _graded_tracks(incidents.where(usable), pings, search, reach_s)
-    heard = tracks.groupBy("incident_id").agg((F.min("side") < F.max("side")).alias("both_heard"))
-    sides = (tracks.where(F.col("side") == side).drop("side") for side in "AB")
+    windows = windows_around(incidents.where(usable), "reported_ts", reach_s).selectExpr(
+        "incident_id", "mmsi", "IF(side = 'A', mmsi_b, mmsi_a) AS partner", "from_ts", "to_ts"
+    )
+    graded = _graded_positions(windows, pings, search)
+    quieter = _quieter_sides(windows, graded, 2 * reach_s)
+    heard = quieter.select("incident_id", F.lit(True).alias("both_heard"))
+    probes = join_windows(quieter, graded).selectExpr("incident_id", "partner AS mmsi", "ts", "lat", "lon", "passed")
     # A pair of pings lasts until either is dropped, and a contact as long as its most lasting pair.
     contacts = (
-        join_nearby(*sides, within_nm, on=["incident_id", "ts"])
-        .groupBy("incident_id", "ts")
+        join_nearby(materialize(probes), graded, within_nm, on=["mmsi", "ts"])
+        .groupBy(F.col("incident_id_a").alias("incident_id"), "ts")
         .agg(F.max(F.least("passed_a", "passed_b")).alias("passed"))
         .groupBy("incident_id")
         .agg(
@@ -173,14 +177,34 @@ def audit_search(
     )
 
 
-def _graded_tracks(incidents: DataFrame, pings: DataFrame, search: Search, reach_s: float) -> DataFrame:
-    """The positions of each incident's two sides around the reported time, with the stages that they ``passed``.
+def _graded_positions(windows: DataFrame, pings: DataFrame, search: Search) -> DataFrame:
+    """The positions of the windows' vessels in the hours of those windows, each once, with the stages it ``passed``.
 
     A jump is measured from a ping that may be any time earlier, so the named vessels are graded over their whole
-    history. Other vessels have no bearing on them, and are left out first.
+    history. Other vessels have no bearing on them.
     """
-    windows = windows_around(incidents, "reported_ts", reach_s)
-    windows = windows.select("incident_id", "side", "mmsi", "from_ts", "to_ts")
-    named = pings.join(summary_side(windows.select("mmsi").distinct()), "mmsi", "semi")
-    graded = materialize(in_hours_of(windows, stages_passed(named, search)))
-    return materialize(join_windows(windows, graded).select("incident_id", "side", "ts", "lat", "lon", "passed"))
+    return materialize(in_hours_of(windows, stages_passed(sifted(pings, windows.select("mmsi")), search)))
+
+
+def _quieter_sides(windows: DataFrame, positions: DataFrame, length_s: float) -> DataFrame:
+    """For each incident whose vessels were both heard in their windows, the window with about the fewer positions.
+
+    Only that one need be filled, so an identifier that many hulls share is not copied for every incident that
+    names it. A slot is no longer than a window, which thus holds its first or last position if it holds any.
+    """
+    slot = time_slot("ts", length_s) if length_s > 0 else F.col("ts")
+    ends = (
+        positions.groupBy("mmsi", slot.alias("_slot"))
+        .agg(F.count("*").alias("positions"), F.array(F.min("ts"), F.max("ts")).alias("ends"))
+        .select("mmsi", "positions", F.explode("ends").alias("ts"))
+    )
+    return materialize(
+        join_windows(windows, materialize(ends))
+        .groupBy(*windows.columns)
+        .agg(F.sum("positions").alias("positions"))
+        .groupBy("incident_id")
+        .agg(F.count("*").alias("sides"), F.min(F.struct("positions", *windows.columns)).alias("quieter"))
+        .where("sides = 2")
+        .select("quieter.*")
+        .drop("positions")
+    )

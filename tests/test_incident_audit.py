@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from keelwatch.plans.incidents import missed_incident_audit
+from keelwatch.sources import scratch
 from tests.support import LAT, MILE, as_report, assert_rows, at, ping, vessel, write_tables
 
 YEAR_S = 365 * 86_400
@@ -56,3 +57,15 @@ def test_every_filing_is_judged_within_its_own_window(spark, tmp_path):
         (filed(70), [ping(70), ping(71, 1), ping(71, 0, LAT + 0.11 * MILE)], 0, 0, "no_contact"),
     ]
     assert_audit(spark, tmp_path, cases)
+
+
+def test_a_busy_identifier_is_not_copied_for_every_incident_that_names_it(spark, tmp_path, monkeypatch):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: stored.append(store(rows, folder)) or stored[-1])
+    busy = [ping(1, seconds) for seconds in range(-250, 250)]
+    cases = [(filed(1), busy, 0, 0, "unheard")]
+    for number in range(10, 50):
+        incident = filed(number, mmsi_b=str(vessel(1))) if number % 2 else filed(number - 1, mmsi_a=str(vessel(1)))
+        cases.append((incident | {"incident_id": number}, [ping(number, number)], 1, 1, "found"))
+    assert_audit(spark, tmp_path, cases)
+    assert max(table.count() for table in stored) < 2 * len(busy)
